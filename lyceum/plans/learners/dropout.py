@@ -8,7 +8,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,14 +56,14 @@ def dropout_risks(days: DataFrame, cutoff: date = MODEL_CUTOFF) -> DataFrame:
         learners=sum_or_zero("count"),
         dropouts=sum_or_zero(F.col("count") * F.col("label")),
     )
-    present = learner_states(days, cutoff).withColumn("features", array_to_vector("features"))
     if 0 < seen["dropouts"] < seen["learners"]:
         trainer = LogisticRegression(weightCol="count", regParam=REGULARIZATION, tol=1e-4)
         model = trainer.fit(examples.withColumn("features", array_to_vector("features")))
-        scored = model.transform(present).withColumn("risk", vector_to_array("probability")[1])
+        terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients.toArray()))
+        risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
-        scored = present.withColumn("risk", F.lit((seen["dropouts"] + 1) / (seen["learners"] + 2)))
-    return scored.select("user_id", "idle_days", "dropped", "risk")
+        risk = F.lit((seen["dropouts"] + 1) / (seen["learners"] + 2))
+    return learner_states(days, cutoff).select("user_id", "idle_days", "dropped", risk.alias("risk"))
 
 
 def learner_dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,6 @@ class Warehouse:
     def _feed(self, reader, name: str) -> DataFrame:
         if name not in FEEDS:
             raise KeyError(f"the warehouse holds no input named {name}")
-        schema = FEEDS[name]
-        if name == "video_feed":
-            schema = StructType([StructField("line_seq", LongType()), *schema.fields[1:]])
-        return reader.schema(schema).json((self.dwd / FEED_PATHS[name]).path).withColumnRenamed("line_seq", "seq")
+        seq = "line_seq" if name == "video_feed" else "seq"
+        schema = StructType([StructField(seq, LongType()), *(field for field in FEEDS[name] if field.name != "seq")])
+        return reader.schema(schema).json((self.dwd / FEED_PATHS[name]).path).withColumnRenamed(seq, "seq")
