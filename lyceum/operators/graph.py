@@ -1,6 +1,6 @@
 """Algorithms on graphs given as DataFrames of edges from ``source`` to ``target``.
 
-Every pass is checkpointed to the shared folder, so plans stay short and a lost executor costs at most one pass.
+Every pass is written to the shared folder, so plans stay short and a lost executor costs at most one pass.
 """
 
 from __future__ import annotations

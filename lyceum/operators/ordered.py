@@ -80,11 +80,12 @@ class Total(Measure):
 def look_back(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add one column per measure, taken over the rows of the same key that come earlier in ``order``.
 
-    Keys must not be null. ``order`` is one numeric column, or two where the second breaks ties; nulls come first.
+    Keys must not be null; without any, all rows form one sequence.
+    ``order`` is one numeric column, or two where the second breaks ties; nulls come first.
     The input is read up to four times, so materialize it first if it is costly to compute.
     """
     rows = with_values(rows, measures)
-    blocked = _with_blocks(rows, keys, order)
+    blocked = with_blocks(rows, keys, order)
     if blocked is None:
         whole_key = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: measure.before(name, whole_key) for name, measure in measures.items()})
@@ -113,13 +114,13 @@ def summarize(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measur
     return rows.groupBy(*keys).agg(*(measure.summarize(name, order).alias(name) for name, measure in measures.items()))
 
 
-def _with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Add ``_hot`` and ``_block``, which rises with the order within a hot key; None if no key is hot."""
     settings = rows.sparkSession.conf
-    if rows.count() <= int(settings.get(SPLIT_THRESHOLD, str(DEFAULT_SPLIT_THRESHOLD))):
+    if keys and rows.count() <= int(settings.get(SPLIT_THRESHOLD, str(DEFAULT_SPLIT_THRESHOLD))):
         return None
     blocks = min(BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), MAX_BLOCKS)
-    key_hash = F.hash(*keys)
+    key_hash = F.hash(*keys) if keys else F.lit(0)
     hash_cuts, *order_cuts = rows.select(key_hash.alias("_hash"), *order).approxQuantile(
         ["_hash", *order], [step / blocks for step in range(1, blocks)], 0.25 / blocks
     )

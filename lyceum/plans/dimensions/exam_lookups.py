@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.operators.lookup import Missing, enrich, lookup
@@ -16,8 +14,6 @@ from lyceum.sources.tables import AppendTable, Snapshot
 from lyceum.streaming.history import with_history
 from lyceum.streaming.job import Batch, Job
 
-log = logging.getLogger(__name__)
-
 PAPER_TABLE = "test_paper"
 
 # Each lookup's dimension, the exam's key into it and the attributes that it adds, in the order in which they are made.
@@ -28,28 +24,27 @@ LOOKUPS = {
 }
 
 
-def wide_exams(source: Source, missing: Missing = "keep", misses: Observation | None = None) -> DataFrame:
-    """Exams with their paper, course and learner attributes, and the ``first_missing`` lookup, if any.
+def wide_exams(source: Source, missing: Missing = "keep") -> DataFrame:
+    """Exams with their paper, course and learner attributes, and a column per lookup that says if it found a row.
 
-    ``missing`` keeps or drops an exam that lacks a dimension row, or fails the job. Once the result has been
-    computed, ``misses`` holds the number of exams that each lookup did not find, dropped ones included.
+    ``missing`` keeps or drops an exam that lacks a dimension row, or fails the job.
     """
     exams = source.table("exam_paper_feed").select("seq", "exam_id", "user_id", "paper_id", "score")
-    each = "keep" if missing == "drop" else missing
     for name, (dimension, key, *attributes) in LOOKUPS.items():
-        exams = enrich(exams, source.table(dimension), key, *attributes, missing=each, found=name)
-    if misses is not None:
-        exams = exams.observe(misses, *(F.count_if(~F.col(name)).alias(name) for name in LOOKUPS))
-    exams = exams.withColumn("first_missing", F.coalesce(*(F.when(~F.col(name), name) for name in LOOKUPS)))
-    return (exams.where(F.isnull("first_missing")) if missing == "drop" else exams).drop(*LOOKUPS)
+        exams = enrich(exams, source.table(dimension), key, *attributes, missing=missing, found=name)
+    return exams.withColumn("first_missing", F.coalesce(*(F.when(~F.col(name), name) for name in LOOKUPS)))
+
+
+def lookup_misses(source: Source) -> DataFrame:
+    """The number of exams for which each ``lookup`` finds no row."""
+    counts = wide_exams(source).agg(*(F.count_if(~F.col(name)).alias(name) for name in LOOKUPS))
+    return counts.unpivot([], list(LOOKUPS), "lookup", "misses")
 
 
 def widen_exams(job: Job, missing: Missing = "keep") -> Snapshot:
-    """Write every exam with its dimension attributes, and log the misses of each lookup."""
-    misses = Observation()
-    table = Snapshot(job.warehouse.dwd / "exam_wide").replace(wide_exams(job.source, missing, misses))
-    log.info("%s: exams without a dimension row, per lookup: %s", job.name, misses.get)
-    return table
+    """Write every exam with its dimension attributes, after a report of each lookup's misses."""
+    Snapshot(job.warehouse.dws / "exam_lookup_misses").replace(lookup_misses(job.source))
+    return Snapshot(job.warehouse.dwd / "exam_wide").replace(wide_exams(job.source, missing).drop(*LOOKUPS))
 
 
 def exams_with_paper_versions(lines: DataFrame, papers: DataFrame, batch: Batch | None = None) -> DataFrame:

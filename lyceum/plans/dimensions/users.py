@@ -2,23 +2,18 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.functions.names import camel_case, respell
-from lyceum.functions.numbers import one_if
 from lyceum.functions.times import midnight_millis
 from lyceum.operators.ordered import Previous, Total, look_back
-from lyceum.operators.rows import latest_by_key, union_all
+from lyceum.operators.rows import latest_by_key, rejected, screen, union_all
 from lyceum.plans.dimensions.current import dimension_changes
 from lyceum.session import materialize
 from lyceum.sources.tables import KeyedTable, Snapshot
 from lyceum.streaming.job import Job
 
-log = logging.getLogger(__name__)
-
 USERS = "dim_user_info"
 TRACKED = ("user_level", "nick_name")
 
@@ -72,16 +67,14 @@ def build_user_history(job: Job) -> Snapshot:
 
 
 def export_users(job: Job) -> Snapshot:
-    """Write users as JSON for applications, with camelCase names and the birthday in epoch milliseconds."""
+    """Write users as JSON for applications, with camelCase names and the birthday in epoch milliseconds.
+
+    Users with an unreadable birthday are exported without that number, and reported in the job's quarantine table.
+    """
     users = job.source.table(USERS).withColumn("birthday_ts", midnight_millis("birthday"))
-    unreadable = F.isnotnull("birthday") & F.isnull("birthday_ts")
-    seen = Observation()
-    users = users.observe(
-        seen, F.sum(one_if(unreadable)).alias("count"), F.min(F.when(unreadable, F.col("id"))).alias("example")
-    )
     export = Snapshot(job.warehouse.root / "export" / "users", file_format="json").replace(respell(users, camel_case))
-    if seen.get["count"]:
-        log.warning("%(count)d users have an unreadable birthday, among them user %(example)s", seen.get)
+    screened = screen(users, bad_birthday=F.isnotnull("birthday") & F.isnull("birthday_ts"))
+    job.set_aside(rejected(screened).select("id", "birthday", "reason"))
     return export
 
 

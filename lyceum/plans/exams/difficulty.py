@@ -7,13 +7,15 @@ There is one parameter per learner, so they stay in DataFrames and each sweep is
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Iterator
 from datetime import date
+from itertools import count, islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lyceum.functions.numbers import sum_or_zero
 from lyceum.functions.times import epoch_seconds
 from lyceum.operators.lookup import lookup
 from lyceum.plans.exams.question_stats import correctness
@@ -21,17 +23,16 @@ from lyceum.plans.learners import MODEL_CUTOFF
 from lyceum.session import materialize, materialize_with
 from lyceum.sources.inputs import read_table
 
-log = logging.getLogger(__name__)
-
+# The furthest that a reported difficulty may be from the optimum, and the sweeps allowed for getting there.
+TOLERANCE = 0.019
 MAX_SWEEPS = 300
 
+# Predictions stop improving long before the parameters settle.
+PREDICTION_SWEEPS = 2
+
 # Newton steps overshoot far from the optimum, so none may be longer than this.
 MAX_STEP = 1.0
 
-# How far from the optimum a difficulty may still be when it is reported, and when it only feeds predictions.
-REPORT_TOLERANCE = 0.005
-PREDICTION_TOLERANCE = 0.15
-
 
 class Fit(NamedTuple):
     abilities: DataFrame
@@ -42,32 +43,35 @@ def pass_chance(ability: Column, difficulty: Column) -> Column:
     return 1 / (1 + F.exp(difficulty - ability))
 
 
-def fit_rasch(tallies: DataFrame, tolerance: float) -> Fit:
-    """Fit the model to ``responses`` and ``correct`` per ``user_id`` and ``question_id``.
+def rasch_fits(tallies: DataFrame) -> Iterator[tuple[Fit, float]]:
+    """Ever better fits to ``responses`` and ``correct`` per user and question, each with its steepest slope.
+
+    The penalty makes the objective so convex that no parameter is further from its optimum than that slope.
 
-    A sweep takes one Newton step for every ability and then for every difficulty. Shifting all parameters together
-    leaves the likelihood alone, which such steps would be slow to notice, so every sweep also centres them. The fit
-    ends when the steps still to come, judged by how fast the last ones shrank, add up to less than ``tolerance``.
+    A sweep takes one Newton step for every ability and then for every difficulty. Such steps are slow to notice that
+    whole groups of parameters can shift together, so every sweep also centres them all, and the steps are stretched
+    more the longer the fit takes (successive over-relaxation).
     """
     failure_odds = (F.sum("responses") - F.sum("correct") + 2) / (F.sum("correct") + 2)
-    difficulties = tallies.groupBy("question_id").agg(F.log(failure_odds).alias("difficulty"))
+    difficulties = materialize(tallies.groupBy("question_id").agg(F.log(failure_odds).alias("difficulty")))
     abilities = tallies.select("user_id").distinct().withColumn("ability", F.lit(0.0))
-    last_step = None
-    for _ in range(MAX_SWEEPS):
-        abilities, learners = _newton_step(tallies, Fit(abilities, difficulties), "user_id", "ability", 1)
-        difficulties, questions = _newton_step(tallies, Fit(abilities, difficulties), "question_id", "difficulty", -1)
-        if not questions["count"]:
-            break
-        centre = (learners["sum"] + questions["sum"]) / (learners["count"] + questions["count"])
+    for sweep in count():
+        stretch = 1 + sweep / (sweep + 15)
+        abilities, learners = _newton_step(tallies, Fit(abilities, difficulties), "user_id", "ability", stretch)
+        fit = Fit(abilities, difficulties)
+        difficulties, questions = _newton_step(tallies, fit, "question_id", "difficulty", stretch)
+        yield fit, max(learners["slope"] or 0.0, questions["slope"] or 0.0)
+        centre = (learners["sum"] + questions["sum"]) / max(learners["count"] + questions["count"], 1)
         abilities = abilities.withColumn("ability", F.col("ability") - centre)
         difficulties = difficulties.withColumn("difficulty", F.col("difficulty") - centre)
-        step = max(abs(side[end] - centre) for side in (learners, questions) for end in ("lowest", "highest"))
-        if last_step is not None and step * step <= tolerance * (last_step - step):
-            break
-        last_step = step
-    else:
-        log.warning("the fit still moved by %.2g after %d sweeps", last_step, MAX_SWEEPS)
-    return Fit(abilities, difficulties)
+
+
+def converged_fit(tallies: DataFrame, tolerance: float = TOLERANCE) -> Fit:
+    """The first fit that is within ``tolerance`` of the optimum."""
+    for fit, slope in islice(rasch_fits(tallies), MAX_SWEEPS):
+        if slope <= tolerance:
+            return fit
+    raise RuntimeError(f"the fit could still be off by {slope:.2g} after {MAX_SWEEPS} sweeps")
 
 
 def question_difficulties(answers: DataFrame) -> DataFrame:
@@ -78,7 +82,7 @@ def question_difficulties(answers: DataFrame) -> DataFrame:
     counts = tallies.groupBy("question_id").agg(
         F.sum("responses").alias("responses"), F.sum("correct").alias("correct_responses")
     )
-    fitted = counts.join(fit_rasch(tallies, REPORT_TOLERANCE).difficulties, "question_id")
+    fitted = counts.join(converged_fit(tallies).difficulties, "question_id")
     return fitted.withColumn("pass_chance", pass_chance(F.lit(0.0), F.col("difficulty")))
 
 
@@ -89,7 +93,7 @@ def predict_correctness(answers: DataFrame, cutoff: date = MODEL_CUTOFF) -> Data
     """
     usable = answers.dropna(subset=["user_id", "question_id", "ts"]).withColumn("correct", correctness())
     is_past = F.col("ts") < epoch_seconds(cutoff)
-    fit = fit_rasch(materialize(_tally(usable.where(is_past))), PREDICTION_TOLERANCE)
+    *_, (fit, _) = islice(rasch_fits(materialize(_tally(usable.where(is_past)))), PREDICTION_SWEEPS)
     averages = {name: side.agg(F.avg(name)).first()[0] or 0.0 for side, name in zip(fit, ("ability", "difficulty"))}
     return (
         _with_parameters(_tally(usable.where(~is_past)), fit)
@@ -123,18 +127,19 @@ def _with_parameters(tallies: DataFrame, fit: Fit) -> DataFrame:
     return lookup(lookup(tallies, fit.abilities, "user_id"), fit.difficulties, "question_id")
 
 
-def _newton_step(tallies: DataFrame, fit: Fit, key: str, name: str, sign: int) -> tuple[DataFrame, dict]:
-    """Improve one side's parameters with the other side fixed; also return their count, sum and extreme steps."""
+def _newton_step(tallies: DataFrame, fit: Fit, key: str, name: str, stretch: float) -> tuple[DataFrame, dict]:
+    """Improve one side's parameters with the other side fixed; also give their count, sum and steepest old slope."""
     chance = pass_chance(F.col("ability"), F.col("difficulty"))
-    slope = sign * F.sum(F.col("correct") - F.col("responses") * chance) - F.col(name)
-    curvature = F.sum(F.col("responses") * chance * (1 - chance)) + 1
-    step = F.greatest(F.lit(-MAX_STEP), F.least(F.lit(MAX_STEP), slope / curvature))
-    stepped = _with_parameters(tallies, fit).groupBy(key, name).agg(step.alias("step"))
+    surplus = F.sum(F.col("correct") - F.col("responses") * chance)
+    slopes = _with_parameters(tallies, fit).groupBy(key, name).agg(
+        ((surplus if name == "ability" else -surplus) - F.col(name)).alias("slope"),
+        (F.sum(F.col("responses") * chance * (1 - chance)) + 1).alias("curvature"),
+    )
+    step = F.greatest(F.lit(-MAX_STEP), F.least(F.lit(MAX_STEP), stretch * F.col("slope") / F.col("curvature")))
     moved, figures = materialize_with(
-        stepped.withColumn(name, F.col(name) + F.col("step")),
+        slopes.select(key, (F.col(name) + step).alias(name), "slope"),
         count=F.count("*"),
-        sum=F.sum(name),
-        lowest=F.min("step"),
-        highest=F.max("step"),
+        sum=sum_or_zero(name),
+        slope=F.max(F.abs("slope")),
     )
-    return moved.drop("step"), figures
+    return moved.drop("slope"), figures

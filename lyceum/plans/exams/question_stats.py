@@ -19,6 +19,7 @@ SITE_UTC_OFFSET = 8 * HOUR
 DAILY_ANSWERS = Windows(
     "question_id string, user_id string, answers bigint, correct bigint", measures={"answers": F.sum, "correct": F.sum}
 )
+DAILY_LEGACY_ANSWERS = Windows("question_id string, answers bigint, correct bigint", DAILY_ANSWERS.measures)
 
 
 def correctness() -> Column:
@@ -47,14 +48,23 @@ def question_figures(totals: DataFrame) -> DataFrame:
     )
 
 
+def legacy_question_figures(totals: DataFrame) -> DataFrame:
+    """The legacy figures, which never recognize a returning user: every answer counts as a user of its own."""
+    correct, answers = F.col("correct"), F.col("answers")
+    figures = {"correct_count": correct, "answer_times": answers, "correct_uct": correct, "answer_uct": answers}
+    return totals.withColumns({**figures, "rate": correct / answers}).drop("correct", "answers")
+
+
 def publish_question_stats(job: Job) -> DailyTable:
     """Publish the daily question figures from the exam-question feed."""
+    answers, table = job.source.stream("exam_question_feed"), DailyTable(job.warehouse.dws / TABLE)
+    return publish_windows(job, answers, _accept_answers, DAILY_ANSWERS, question_figures, table)
 
-    def prepare(batch: Batch) -> DataFrame:
-        return accept_timed(batch, screen_answers(batch.rows))
 
-    table = DailyTable(job.warehouse.dws / TABLE)
-    return publish_windows(job, job.source.stream("exam_question_feed"), prepare, DAILY_ANSWERS, question_figures, table)
+def publish_legacy_question_stats(job: Job) -> DailyTable:
+    """Publish the daily question figures by the legacy rules, to reconcile a migration."""
+    answers, table = job.source.stream("exam_question_feed"), DailyTable(job.warehouse.legacy.dws / TABLE)
+    return publish_windows(job, answers, _accept_answers, DAILY_LEGACY_ANSWERS, legacy_question_figures, table)
 
 
 def local_day_figures(answers: DataFrame, utc_offset: int) -> DataFrame:
@@ -76,6 +86,15 @@ def question_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_figures(publish_question_stats(Job.one_off(spark, "question_stats", data_dir)))
 
 
+def question_stats_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer figures per question and UTC day by the legacy rules."""
+    return published_figures(publish_legacy_question_stats(Job.one_off(spark, "legacy_question_stats", data_dir)))
+
+
 def question_stats_local_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer figures per question and day of the site's own calendar."""
     return published_figures(backfill_local_question_stats(Job.one_off(spark, "local_question_stats", data_dir)))
+
+
+def _accept_answers(batch: Batch) -> DataFrame:
+    return accept_timed(batch, screen_answers(batch.rows))

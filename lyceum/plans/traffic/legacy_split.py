@@ -48,12 +48,17 @@ def legacy_records(events: DataFrame) -> DataFrame:
     )
 
 
+def legacy_feeds(job: Job) -> AppendTable:
+    """The feeds by topic. A record's shape leaves no room for its line's ``seq``, so that is stored beside the JSON."""
+    return AppendTable(job.warehouse.legacy.dwd / FEEDS, ["topic"])
+
+
 def split_legacy_traffic(job: Job, correct_flags: bool = False) -> AppendTable:
-    """Write the legacy feeds; with ``correct_flags`` the records carry the legacy new-visitor flag, not the one sent.
+    """Write the six traffic feeds in their legacy shapes.
 
-    A record's shape leaves no room for its line's ``seq``, so that is stored beside the JSON text.
+    With ``correct_flags`` the records carry the new-visitor flag of the legacy rules instead of the one that was sent.
     """
-    feeds = AppendTable(job.warehouse.legacy.dwd / FEEDS, ["topic"])
+    feeds = legacy_feeds(job)
 
     def split(batch: Batch) -> None:
         events = batch.accept(screen_whole_log(batch.rows, dated=correct_flags), raw_lines=True)

@@ -16,7 +16,7 @@ from lyceum.operators.rows import union_all
 from lyceum.sources.behaviour_log import screen_log
 from lyceum.sources.tables import AppendTable, KeyedTable
 from lyceum.streaming.job import Batch, Job
-from lyceum.streaming.windows import accept_timed
+from lyceum.streaming.windows import accept_timed, append_closed
 
 IDLE_MS = 30 * MINUTE * MILLIS
 COUNTS = ("line_count", "page_views", "errors", "watch_sec")
@@ -87,7 +87,7 @@ def _append_ended_visits(job: Job) -> AppendTable:
     # Spark keeps a session open for an event that comes exactly at the end of the gap.
     session = F.session_window("event_time", f"{IDLE_MS - 1} milliseconds").alias("session")
     ended = ends.withWatermark("event_time", job.lateness).groupBy("mid", session).agg(*_visit_figures()).drop("session")
-    job.each_batch(ended, lambda batch: batch.write(table.append, batch.rows), step="close")
+    append_closed(job, ended, table)
     return table
 
 

@@ -56,25 +56,28 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="lyceum-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="lyceum-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    """A new path inside the shared folder, below one folder per application that can go when it has ended."""
+    application = f"{shared_folder(spark).rstrip('/')}/lyceum-scratch/{spark.sparkContext.applicationId}"
+    return f"{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into a table in the shared folder, where the result outlives any executor.
+
+    Unlike a checkpoint, a table tells Spark its true size, from which later joins choose their strategy.
+    """
+    path = scratch_folder(rows.sparkSession, "interim")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:

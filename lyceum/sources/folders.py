@@ -53,14 +53,11 @@ class Folder:
             stream.close()
 
     def publish(self, name: str, fill: Callable[[Folder], None]) -> None:
-        """Make the subfolder ``name`` appear all at once; do nothing if it is already there.
+        """Make the new subfolder ``name`` appear all at once.
 
         ``fill`` writes into a hidden folder, which is then renamed. An attempt that fails halfway stays hidden.
         """
-        final = self / name
-        if final.exists():
-            return
-        staging = self / f"_staging-{uuid.uuid4().hex}"
+        staging, final = self / f"_staging-{uuid.uuid4().hex}", self / name
         fill(staging)
         if final.exists() or not self._file_system.rename(staging._location, final._location):
             raise OSError(f"could not publish {final.path}; is another job writing to the same table?")

@@ -2,39 +2,38 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import Protocol
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lyceum.session import configure
 from lyceum.sources.folders import Folder
-from lyceum.sources.schemas import RAW_TOPICS, SCHEMAS
+from lyceum.sources.schemas import DIMENSIONS, SCHEMAS
 
-# A Kafka record's seq is its offset followed by this many bits for its partition.
-PARTITION_BITS = 16
 
-
-class Source(Protocol):
+class Source(ABC):
     """Gives the inputs named in :mod:`lyceum.sources.schemas` their rows."""
 
+    @abstractmethod
     def table(self, name: str) -> DataFrame:
         """Everything that the input holds now."""
 
     def stream(self, name: str) -> DataFrame:
         """The input as a stream."""
+        raise TypeError(f"{type(self).__name__} cannot stream {name}")
 
     def version(self, name: str) -> object:
-        """A value that changes when the dimension ``name`` does."""
+        """A value that changes when the dimension ``name`` does. A source that cannot tell gives a new one each time."""
+        return object()
 
 
 @dataclass(frozen=True)
-class ParquetSource:
+class ParquetSource(Source):
     """A folder with one ``<name>.parquet`` file or subfolder per input; streams follow the files added to these.
 
     Without ``files_per_batch`` all waiting files form one batch, which is put in ``seq`` order as a whole.
@@ -63,52 +62,21 @@ class ParquetSource:
 
 
 @dataclass(frozen=True)
-class KafkaSource:
-    """Raw topics and fact feeds as Kafka topics of the same names, with dimensions from another source.
-
-    Needs Spark's Kafka connector. Kafka orders records only within a partition, so producers must key them by
-    device or by primary key. ``options`` override the defaults, such as ``startingOffsets``.
-    """
+class SplitSource(Source):
+    """Raw topics and fact feeds from one source, and dimensions from another."""
 
-    spark: SparkSession
-    servers: str
+    topics: Source
     dimensions: Source
-    options: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
-        if name.startswith("dim_"):
-            return self.dimensions.table(name)
-        return from_kafka(self.spark.read.format("kafka").load(**self.settings(name, "earliest")), name)
+        return (self.dimensions if name in DIMENSIONS else self.topics).table(name)
 
     def stream(self, name: str) -> DataFrame:
-        return from_kafka(self.spark.readStream.format("kafka").load(**self.settings(name, "latest")), name)
+        return self.topics.stream(name)
 
     def version(self, name: str) -> object:
         return self.dimensions.version(name)
 
-    def settings(self, topic: str, start: str) -> dict[str, str]:
-        """The connector's options; records of open or aborted transactions are never read."""
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "kafka.isolation.level": "read_committed",
-            "subscribe": topic,
-            "startingOffsets": start,
-            **self.options,
-        }
-
-
-def from_kafka(records: DataFrame, name: str) -> DataFrame:
-    """Give Kafka records the schema of the input ``name``. A feed record keeps its own ``seq`` if it has one."""
-    position = F.shiftleft("offset", PARTITION_BITS) + F.col("partition")
-    text = F.col("value").cast("string")
-    if name in RAW_TOPICS:
-        return records.select(position.alias("seq"), F.col("timestamp").alias("arrived_at"), text.alias("payload"))
-    parsed = records.withColumn("record", F.from_json(text, SCHEMAS[name]))
-    columns = {column: F.col("record")[column] for column in SCHEMAS[name].names}
-    if "seq" in columns:
-        columns["seq"] = F.coalesce(columns["seq"], position)
-    return parsed.select(*(value.alias(column) for column, value in columns.items()))
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input from a folder of Parquet inputs."""

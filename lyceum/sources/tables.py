@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lyceum.operators.rows import latest_by_key, union_all
 from lyceum.sources.folders import Folder
@@ -20,6 +20,9 @@ from lyceum.sources.folders import Folder
 NOTES = "_batch.json"
 COMPACT_AFTER = 16
 
+# The local property in which Spark names the running streaming query. The name lasts as long as its progress record.
+STREAMING_QUERY_ID = "sql.streaming.queryId"
+
 
 class Table:
     """Numbered batch folders, each with a small note of its schema and of what it supersedes."""
@@ -34,8 +37,18 @@ class Table:
         numbers = (int(name.removeprefix("batch=")) for name in self.folder.names() if name.startswith("batch="))
         return sorted(number for number in numbers if before is None or number < before)
 
+    def stream(self, schema: StructType | str | None = None) -> DataFrame:
+        """Follow the rows as they are written, superseded or not. Given its ``schema``, the table may be unwritten."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema or self._schema(self.batches())
+        in_files = [field for field in schema if field.name not in self.partition_by]
+        in_paths = [StructField("batch", LongType()), *(schema[name] for name in self.partition_by)]
+        self.folder.create()
+        reader = self.folder.spark.readStream.schema(StructType(in_files + in_paths))
+        return reader.format(self.file_format).load(self.folder.path).select(*schema.names)
+
     def _commit(self, rows: DataFrame | None, batch: int | None, **notes) -> None:
-        """Write one batch; without a number it becomes the next one."""
+        """Write one batch unless the same streaming query already has; without a number it becomes the next one."""
+        notes["writer"] = self.folder.spark.sparkContext.getLocalProperty(STREAMING_QUERY_ID)
 
         def fill(staging: Folder) -> None:
             if rows is not None:
@@ -43,9 +56,14 @@ class Table:
                 notes["schema"] = rows.schema.jsonValue()
             staging.write_note(NOTES, json.dumps(notes))
 
-        if batch is None:
-            batch = max(self.batches(), default=-1) + 1
-        self.folder.publish(f"batch={batch}", fill)
+        batch = self._next_batch() if batch is None else batch
+        if not self._batch_folder(batch).exists():
+            self.folder.publish(f"batch={batch}", fill)
+        elif self._notes(batch)["writer"] != notes["writer"]:
+            raise ValueError(f"{self.folder.path} was written by a job with another progress record")
+
+    def _next_batch(self) -> int:
+        return max(self.batches(), default=-1) + 1
 
     def _batch_folder(self, batch: int) -> Folder:
         return self.folder / f"batch={batch}"
@@ -53,11 +71,14 @@ class Table:
     def _notes(self, batch: int) -> dict:
         return json.loads(self._batch_folder(batch).read_note(NOTES))
 
-    def _scan(self, batches: Sequence[int], parts: Iterable[Folder] | None = None) -> DataFrame:
-        """The rows of ``batches``, or of some ``parts`` of them, in the schema of the last."""
+    def _schema(self, batches: Sequence[int]) -> StructType:
         if not batches:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-        schema = StructType.fromJson(self._notes(batches[-1])["schema"])
+        return StructType.fromJson(self._notes(batches[-1])["schema"])
+
+    def _scan(self, batches: Sequence[int], parts: Iterable[Folder] | None = None) -> DataFrame:
+        """The rows of ``batches``, or of some ``parts`` of them, in the schema of the last."""
+        schema = self._schema(batches)
         paths = [part.path for part in (map(self._batch_folder, batches) if parts is None else parts)]
         reader = self.folder.spark.read.schema(schema)
         if self.partition_by:
@@ -77,10 +98,6 @@ class AppendTable(Table):
     def read_batch(self, batch: int) -> DataFrame:
         return self._scan([batch])
 
-    def stream(self, schema: str) -> DataFrame:
-        """Follow an unpartitioned table as a stream; it may still be unwritten."""
-        return self.folder.spark.readStream.schema(schema).parquet((self.folder / "batch=*").path)
-
 
 class Snapshot(Table):
     """A table that every run writes anew."""
@@ -170,8 +187,7 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, batch: int | None = None, deleted: Column | None = None) -> None:
         """Write at most one row per key; rows for which ``deleted`` holds remove their key instead."""
-        if batch is None:
-            batch = max(self.batches(), default=-1) + 1
+        batch = self._next_batch() if batch is None else batch
         rows = self._stamp(rows, batch, deleted)
         current = self._current(batch)
         if len(current) > COMPACT_AFTER:

@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from lyceum.sources.dimension_table import DimensionTable
 from lyceum.sources.folders import Folder
-from lyceum.sources.inputs import local_frame
+from lyceum.sources.inputs import Source, local_frame
 from lyceum.sources.schemas import DIMENSIONS, FEEDS
 
 # Where the jobs that make each fact feed put its JSON records, below the ``dwd`` folder.
@@ -21,7 +21,7 @@ FEED_PATHS = {
 
 
 @dataclass(frozen=True)
-class Warehouse:
+class Warehouse(Source):
     """One folder per layer: raw copies, dimensions, detail feeds and summaries, and the rows set aside."""
 
     root: Folder

@@ -75,7 +75,8 @@ class Job:
 
     def set_aside(self, rejects: DataFrame) -> None:
         """Record what a job that reads all of its input has rejected, in place of what its last run did."""
-        Snapshot(self.quarantine.folder).replace(rejects)
+        folder = self.quarantine.folder
+        log.info("%s: %d rows set aside in %s", self.name, Snapshot(folder).replace(rejects).read().count(), folder.path)
 
     def dimension(self, name: str, *attributes: str) -> DataFrame:
         """``id`` and some attributes of a dimension as it stands now; cached if the job keeps running."""
@@ -94,6 +95,8 @@ class Job:
 
     def append_files(self, rows: DataFrame, folder: Folder, file_format: str, partition_by: Sequence[str] = ()) -> None:
         """Append a stream to a folder exactly once, with Spark's own file sink."""
+        if folder.exists() and not (self._progress / "main").exists():
+            raise ValueError(f"{folder.path} was written by a job with another progress record")
         self.start(rows.writeStream.format(file_format).partitionBy(*partition_by).option("path", folder.path))
 
     def start(self, writer: DataStreamWriter, step: str = "main") -> None:
@@ -108,14 +111,12 @@ class Job:
     def _check_progress_record(self) -> None:
         """Refuse the restarts that would silently lose or double rows.
 
-        Batch numbers tie outputs to one progress record, and live and other runs remember different things.
+        A new target lacks what the progress record says is done, and live and other runs remember different things.
         """
         mode, other = ("live", "catch-up") if self.live else ("catch-up", "live")
         claim = self.warehouse.root / "_jobs" / storage_name(self.name)
         if (self._progress / f"mode={other}").exists():
             raise ValueError(f"{self.name} was started in {other} mode and must be resumed in it")
-        if claim.exists() and not self._progress.exists():
-            raise ValueError(f"{self.name} has written to {self.target} with another checkpoint folder")
         if (self._progress / "main").exists() and not claim.exists():
             raise ValueError(f"the progress of {self.name} in {self.checkpoint} belongs to another target")
         (self._progress / f"mode={mode}").create()

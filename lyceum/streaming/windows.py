@@ -107,10 +107,6 @@ def publish_windows(
     def store_panes(batch: Batch) -> None:
         batch.write(panes.append, windows.panes(prepare(batch)))
 
-    def append_closed_windows(batch: Batch) -> None:
-        if not batch.keep(batch.rows).isEmpty():
-            batch.write(table.append, figures(batch.rows))
-
     def replace_touched_days(batch: Batch) -> None:
         panes.append(windows.panes(prepare(batch)).sortWithinPartitions("event_date"), batch.number)
         if panes.batches(before=batch.number):
@@ -122,12 +118,25 @@ def publish_windows(
     if job.live:
         job.each_batch(stream, store_panes)
         timed = panes.stream(f"{windows.columns}, event_time timestamp").withWatermark("event_time", job.lateness)
-        job.each_batch(windows.totals(timed), append_closed_windows, step="close")
+        append_closed(job, windows.totals(timed), table, figures)
     else:
         job.each_batch(stream, replace_touched_days)
     return table
 
 
+def append_closed(job: Job, closed: DataFrame, table: AppendTable | DailyTable, finish: Finish | None = None) -> None:
+    """Append the output of a watermarked aggregation, which emits all rows of a window in one batch, to a table."""
+
+    def append(batch: Batch) -> None:
+        # The aggregation must run once and in full even if the write is skipped as a repeat, or its state is not
+        # saved. Coalescing moves no rows; it sheds a sort order with which Spark 4.1 cannot cache the batch.
+        rows = batch.keep(batch.rows.coalesce(batch.rows.rdd.getNumPartitions()))
+        if batch.number == 0 or not rows.isEmpty():
+            batch.write(table.append, finish(rows) if finish else rows)
+
+    job.each_batch(closed, append, step="close")
+
+
 def published_figures(table: DailyTable) -> DataFrame:
     """A summary table without its write times and its folder column."""
     return table.read().drop("ts", "event_date")
