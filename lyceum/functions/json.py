@@ -16,13 +16,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-OPEN_OBJECT = "map<string,variant>"
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
 
-# Marks a quoted number that is to be written out as a number again. Unicode reserves U+FFFF for such private use.
-_NUMBER_MARK = chr(0xFFFF)
-
 _FRAGILE_NUMBER = r"""(?x)
     : (?= \s*+ (?: -?[0-9]++[.eE] | -0 | -?[0-9]{19} ))     # a number whose spelling parsing could change
     (?<= [^\s:,\[{\\] " \s{0,16} : )                        # the colon follows a name, so it is not in a string
@@ -35,26 +30,27 @@ def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def quote_numbers(text: Column, mark: str = "") -> Column:
+    """Turn the member values whose spelling a parser would change into strings that start with ``mark``."""
+    return F.regexp_replace(text, _FRAGILE_NUMBER, f':"{mark}$1"')
+
+
 def with_object(lines: DataFrame, schema: str, *, decimals_expected: bool = False, text: str = "payload") -> DataFrame:
     """Add the column ``line``: ``text`` read as ``schema``, or null unless it is exactly one strict JSON object.
 
     String fields take any scalar as text, a number as it was written. A member of another shape than the schema
     declares is null. ``decimals_expected`` only affects speed: set it when most lines have a dot in a wanted field.
-    With :data:`OPEN_OBJECT` as the schema, values keep their JSON types; read them with :func:`member_text` and
-    write them with :func:`object_text`.
     """
-    is_open = schema == OPEN_OBJECT
     frame = f"found array<{schema}>, whole boolean"
-    framed = F.concat(F.lit('{"found":['), F.col(text), F.lit('],"whole":true}'))
-    quoted = F.regexp_replace(framed, _FRAGILE_NUMBER, f':"{_NUMBER_MARK if is_open else ""}$1"')
-    quote_first = decimals_expected or is_open
+    raw, line = F.col(text), F.col("line")
+    framed = F.concat(F.lit('{"found":['), raw, F.lit('],"whole":true}'))
 
-    line = F.col("line")
     doubtful = line.trouble.isNotNull()
-    if not quote_first:
-        doubtful |= line.found.cast("string").contains(".") | F.col(text).contains("-0")
-    quick = F.from_json(quoted if quote_first else framed, f"{frame}, trouble string", _STRICT)
-    careful = F.try_variant_get(F.try_parse_json(quoted), "$", f"struct<{frame}>")
+    if not decimals_expected:
+        minus_zero = raw.contains("-0") & reduce(or_, (raw.contains(f"-0{end}") for end in ",} \t\r\n"))
+        doubtful |= line.found.cast("string").contains(".") | minus_zero
+    quick = F.from_json(quote_numbers(framed) if decimals_expected else framed, f"{frame}, trouble string", _STRICT)
+    careful = F.try_variant_get(F.try_parse_json(quote_numbers(framed)), "$", f"struct<{frame}>")
     lines = evaluated_once(lines, "line", quick)
     lines = evaluated_once(lines, "line", F.when(doubtful, careful).otherwise(line.dropFields("trouble")))
     return lines.withColumn("line", F.when(line.whole & (F.size(line.found) == 1), F.get(line.found, 0)))
@@ -65,33 +61,3 @@ def may_hold_string(text: Column, values: Iterable[str]) -> Column:
     values = list(values)
     escape = "\\u" if all(value.replace("-", "_").isidentifier() for value in values) else "\\"
     return reduce(or_, [*(text.contains(f'"{value}"') for value in values), text.contains(escape)])
-
-
-def members(value: Column) -> Column:
-    """The members of a variant as an open object; null if it is not an object."""
-    return F.try_variant_get(value, "$", OPEN_OBJECT)
-
-
-def elements(value: Column) -> Column:
-    """The elements of a variant as open objects, null where one is not an object; null if it is not an array."""
-    return F.try_variant_get(value, "$", f"array<{OPEN_OBJECT}>")
-
-
-def member_text(value: Column, path: str = "$") -> Column:
-    """A value within an open object as text, a number as it was written; null for JSON null."""
-    return F.ltrim(F.try_variant_get(value, path, "string"), F.lit(_NUMBER_MARK))
-
-
-def open_object(**values: Column) -> Column:
-    """An open object with the given members."""
-    return F.create_map(*(part for name, value in values.items() for part in (F.lit(name), value.cast("variant"))))
-
-
-def without(record: Column, *names: str) -> Column:
-    """An open object less the named members."""
-    return F.map_filter(record, lambda name, _: ~name.isin(*names))
-
-
-def object_text(record: Column) -> Column:
-    """An open object as JSON text in which every value has the type that it arrived with."""
-    return F.regexp_replace(F.to_json(record), f'":"{_NUMBER_MARK}(-?[0-9][-+.eE0-9]*)"', '":$1')

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lyceum.functions.times import SECONDS, clock_text, instant, utc_day
 from lyceum.operators.rows import screen, spread
 from lyceum.sources.change_log import parse_changes
-from lyceum.sources.tables import AppendTable
+from lyceum.sources.tables import PlainTable
 from lyceum.streaming.job import Batch, Job
 
 LAYOUT = ("table_folder", "event_date")
@@ -32,9 +32,9 @@ def typed_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def land_change_log(job: Job) -> AppendTable:
+def land_change_log(job: Job) -> PlainTable:
     """Land every well-formed change by source table and day, and quarantine the other lines."""
-    table = AppendTable(job.warehouse.ods / "changes", LAYOUT)
+    table = PlainTable(job.warehouse.ods / "changes", LAYOUT)
 
     def land(batch: Batch) -> None:
         parsed = parse_changes(spread(batch.rows), ["data", "old"])
@@ -45,7 +45,7 @@ def land_change_log(job: Job) -> AppendTable:
     return table
 
 
-def landed_changes(table: AppendTable, source_table: str, first: date, last: date) -> DataFrame:
+def landed_changes(table: PlainTable, source_table: str, first: date, last: date) -> DataFrame:
     """One source table's changes from day ``first`` to day ``last``; only their folders are read."""
     in_folders = (F.col("table_folder") == _table_folder(F.lit(source_table))) & F.col("event_date").between(first, last)
     return table.read().where(in_folders & (F.col("source_table") == source_table)).drop("table_folder")

@@ -18,7 +18,7 @@ from lyceum.operators.rows import screen, spread, union_all
 from lyceum.sources.change_log import UPSERTS, is_site_change, parse_changes
 from lyceum.sources.inputs import local_frame
 from lyceum.sources.rules import ALL_TYPES, DELETED, DIMENSION_SINK, RULE_FIELDS, UPDATED, rule_events
-from lyceum.sources.tables import AppendTable
+from lyceum.sources.tables import PlainTable
 from lyceum.streaming.job import Batch, Job
 
 MAX_RULE_EVENTS = 100_000
@@ -65,7 +65,7 @@ class Rulebook:
     @classmethod
     def advance(cls, batch: Batch) -> Rulebook:
         """Add the batch's config lines to those that the job remembers. A replayed line is not new."""
-        log = AppendTable(batch.job.state / "rules")
+        log = PlainTable(batch.job.state / "rules")
         known = log.read(batch.number).withColumn("known", F.lit(True)) if log.batches(batch.number) else None
         arrived = rule_events(batch.rows.where("is_config")).withColumn("known", F.lit(False))
         rows = [row.asDict() for row in union_all(arrived, known).orderBy("seq").take(MAX_RULE_EVENTS + 1)]

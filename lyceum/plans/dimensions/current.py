@@ -11,7 +11,7 @@ from lyceum.operators.rows import latest_by_key, union_all
 from lyceum.session import concurrently, materialize
 from lyceum.sources.change_log import UPSERTS, table_changes
 from lyceum.sources.schemas import DIMENSIONS
-from lyceum.sources.tables import Snapshot
+from lyceum.sources.tables import PlainTable
 from lyceum.streaming.job import Job
 
 
@@ -30,7 +30,7 @@ def update_dimensions(job: Job, *names: str) -> list[DataFrame]:
         stored = job.source.table(name)
         changed = latest.where(F.col("table") == _source_table(name)).select(*stored.columns)
         updated = union_all(changed, stored.join(changed, "id", "left_anti"))
-        return Snapshot(job.warehouse.backfill.dim / name).replace(updated).read()
+        return PlainTable(job.warehouse.backfill.dim / name).replace(updated).read()
 
     return concurrently(job.spark, update, names)
 

@@ -10,7 +10,7 @@ from lyceum.operators.ordered import Highest
 from lyceum.plans.changelog.facts import EXAM_TABLE
 from lyceum.sources.change_log import UPSERTS, table_changes
 from lyceum.sources.inputs import Source
-from lyceum.sources.tables import AppendTable, Snapshot
+from lyceum.sources.tables import PlainTable
 from lyceum.streaming.history import with_history
 from lyceum.streaming.job import Batch, Job
 
@@ -41,10 +41,10 @@ def lookup_misses(source: Source) -> DataFrame:
     return counts.unpivot([], list(LOOKUPS), "lookup", "misses")
 
 
-def widen_exams(job: Job, missing: Missing = "keep") -> Snapshot:
+def widen_exams(job: Job, missing: Missing = "keep") -> PlainTable:
     """Write every exam with its dimension attributes, after a report of each lookup's misses."""
-    Snapshot(job.warehouse.dws / "exam_lookup_misses").replace(lookup_misses(job.source))
-    return Snapshot(job.warehouse.dwd / "exam_wide").replace(wide_exams(job.source, missing).drop(*LOOKUPS))
+    PlainTable(job.warehouse.dws / "exam_lookup_misses").replace(lookup_misses(job.source))
+    return PlainTable(job.warehouse.dwd / "exam_wide").replace(wide_exams(job.source, missing).drop(*LOOKUPS))
 
 
 def exams_with_paper_versions(lines: DataFrame, papers: DataFrame, batch: Batch | None = None) -> DataFrame:
@@ -66,9 +66,9 @@ def exams_with_paper_versions(lines: DataFrame, papers: DataFrame, batch: Batch
     )
 
 
-def attach_current_papers(job: Job) -> AppendTable:
+def attach_current_papers(job: Job) -> PlainTable:
     """Append each arriving exam with the course that its paper belongs to at that moment."""
-    table = AppendTable(job.warehouse.dwd / "exam_courses")
+    table = PlainTable(job.warehouse.dwd / "exam_courses")
 
     def attach(batch: Batch) -> None:
         papers = job.dimension("dim_test_paper", "course_id", "paper_title")

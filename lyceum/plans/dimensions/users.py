@@ -11,7 +11,7 @@ from lyceum.operators.ordered import Previous, Total, look_back
 from lyceum.operators.rows import latest_by_key, rejected, screen, union_all
 from lyceum.plans.dimensions.current import dimension_changes
 from lyceum.session import materialize
-from lyceum.sources.tables import KeyedTable, Snapshot
+from lyceum.sources.tables import KeyedTable, PlainTable
 from lyceum.streaming.job import Job
 
 USERS = "dim_user_info"
@@ -60,19 +60,19 @@ def user_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def build_user_history(job: Job) -> Snapshot:
+def build_user_history(job: Job) -> PlainTable:
     """Write every version of each user's level and nickname with its period of validity."""
     versions = user_versions(job.source.table(USERS), dimension_changes(job.source.table("ods_db"), [USERS]))
-    return Snapshot(job.warehouse.backfill.dim / "dim_user_history").replace(versions)
+    return PlainTable(job.warehouse.backfill.dim / "dim_user_history").replace(versions)
 
 
-def export_users(job: Job) -> Snapshot:
+def export_users(job: Job) -> PlainTable:
     """Write users as JSON for applications, with camelCase names and the birthday in epoch milliseconds.
 
     Users with an unreadable birthday are exported without that number, and reported in the job's quarantine table.
     """
     users = job.source.table(USERS).withColumn("birthday_ts", midnight_millis("birthday"))
-    export = Snapshot(job.warehouse.root / "export" / "users", file_format="json").replace(respell(users, camel_case))
+    export = PlainTable(job.warehouse.root / "export" / "users", file_format="json").replace(respell(users, camel_case))
     screened = screen(users, bad_birthday=F.isnotnull("birthday") & F.isnull("birthday_ts"))
     job.set_aside(rejected(screened).select("id", "birthday", "reason"))
     return export

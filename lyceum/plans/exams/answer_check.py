@@ -79,7 +79,7 @@ def check_exam_answers(job: Job) -> DailyTable:
     def prepare(batch: Batch) -> DataFrame:
         return accept_timed(batch, screen_entries(batch.rows))
 
-    entries = union_all(job.source.stream("exam_paper_feed"), job.source.stream("exam_question_feed"))
+    entries = union_all(job.source.stream("exam_paper_feed"), job.source.stream("exam_question_feed").drop("seq"))
     return publish_windows(job, entries, prepare, SHEETS, verdicts, DailyTable(job.warehouse.dws / "exam_verdicts"))
 
 

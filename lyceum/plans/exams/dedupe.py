@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.operators.rows import earliest_by_key
-from lyceum.sources.tables import AppendTable, KeyedTable
+from lyceum.sources.tables import KeyedTable, PlainTable
 from lyceum.streaming.job import Batch, Job
 
 
@@ -16,9 +16,9 @@ def first_arrivals(exams: DataFrame) -> DataFrame:
     return earliest_by_key(told_apart, ["exam_id", "unmatched"], ["seq"]).select(*exams.columns)
 
 
-def dedupe_exams(job: Job) -> AppendTable:
+def dedupe_exams(job: Job) -> PlainTable:
     """Append each exam's first row to the clean feed. Ids are remembered for good: a copy can come at any time."""
-    clean = AppendTable(job.warehouse.dwd / "exam_paper_clean")
+    clean = PlainTable(job.warehouse.dwd / "exam_paper_clean")
     seen = KeyedTable(job.state / "seen", ["exam_id"])
 
     def dedupe(batch: Batch) -> None:

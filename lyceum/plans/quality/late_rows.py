@@ -13,7 +13,7 @@ from lyceum.operators.rows import spread, union_all
 from lyceum.session import concurrently, materialize
 from lyceum.sources.change_log import parse_changes
 from lyceum.sources.inputs import read_table
-from lyceum.sources.tables import Snapshot
+from lyceum.sources.tables import PlainTable
 from lyceum.streaming.job import Job
 
 FEED_TIME_UNITS = {"exam_paper_feed": SECONDS, "video_feed": MILLIS}
@@ -42,12 +42,12 @@ def late_rows(feed: DataFrame, unit: int) -> DataFrame:
     return timed.dropna(subset="late").select("late.*", behind_ms.alias("behind_ms"))
 
 
-def collect_late_rows(job: Job) -> dict[str, Snapshot]:
+def collect_late_rows(job: Job) -> dict[str, PlainTable]:
     """Write each fact feed's late rows to a side table, from which they can be replayed."""
 
-    def collect(feed: str) -> Snapshot:
+    def collect(feed: str) -> PlainTable:
         rows = late_rows(job.source.table(feed), FEED_TIME_UNITS[feed])
-        return Snapshot(job.warehouse.quarantine / f"late_{feed}").replace(rows)
+        return PlainTable(job.warehouse.quarantine / f"late_{feed}").replace(rows)
 
     return dict(zip(FEED_TIME_UNITS, concurrently(job.spark, collect, FEED_TIME_UNITS)))
 

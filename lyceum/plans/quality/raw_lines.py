@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lyceum.operators.rows import screen, spread, union_all
 from lyceum.sources.behaviour_log import screen_log
 from lyceum.sources.change_log import ROW_CHANGES, parse_changes
-from lyceum.sources.tables import AppendTable
+from lyceum.sources.tables import PlainTable
 from lyceum.streaming.job import Batch, Job
 
 
@@ -31,9 +31,9 @@ def sort_lines(lines: DataFrame) -> DataFrame:
     return screened.withColumn("verdict", F.when(F.isnull("reason"), "good").otherwise("bad")).fillna({"reason": "none"})
 
 
-def quarantine_raw_lines(job: Job) -> AppendTable:
+def quarantine_raw_lines(job: Job) -> PlainTable:
     """File every raw line under its verdict, topic and reason. It is one write, so a line lands exactly once."""
-    table = AppendTable(job.warehouse.ods / "lines", ["verdict", "topic", "reason"])
+    table = PlainTable(job.warehouse.ods / "lines", ["verdict", "topic", "reason"])
     lines = union_all(*(job.source.stream(topic).withColumn("topic", F.lit(topic)) for topic in ("ods_log", "ods_db")))
 
     def file_lines(batch: Batch) -> None:

@@ -13,7 +13,7 @@ from lyceum.operators.lookup import lookup
 from lyceum.operators.ordered import Highest
 from lyceum.operators.rows import union_all
 from lyceum.sources.behaviour_log import log_events, screen_log
-from lyceum.sources.tables import AppendTable, KeyedTable
+from lyceum.sources.tables import KeyedTable, PlainTable
 from lyceum.streaming.history import with_history
 from lyceum.streaming.job import Batch, Job
 
@@ -97,9 +97,9 @@ def correct_flags_the_legacy_way(events: DataFrame, batch: Batch | None = None)
     return judged.withColumn("is_new", F.when(refused, RETURNING).otherwise(F.col("is_new"))).drop("claim_before")
 
 
-def publish_legacy_flags(job: Job) -> AppendTable:
+def publish_legacy_flags(job: Job) -> PlainTable:
     """Append every line's flag as sent and as the legacy rules correct it, to reconcile a migration."""
-    table = AppendTable(job.warehouse.legacy.dwd / "visitor_flags")
+    table = PlainTable(job.warehouse.legacy.dwd / "visitor_flags")
 
     def correct(batch: Batch) -> None:
         events = batch.accept(screen_log(batch.rows, "common.is_new"), raw_lines=True)

@@ -9,51 +9,48 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lyceum.functions.json import OPEN_OBJECT, elements, members, object_text, open_object, with_object
+from lyceum.functions.json import with_object
 from lyceum.functions.numbers import integer
+from lyceum.functions.records import member, merged, with_value
 from lyceum.plans.traffic.first_visits import correct_flags_the_legacy_way
-from lyceum.plans.traffic.split import FEEDS, error_report, with_common
-from lyceum.sources.behaviour_log import screen_whole_log
-from lyceum.sources.tables import AppendTable
+from lyceum.plans.traffic.split import FEEDS, accept_lines, with_texts
+from lyceum.sources.behaviour_log import ARRAY_PARTS
+from lyceum.sources.tables import PlainTable
 from lyceum.streaming.job import Batch, Job
 
 
 def legacy_records(events: DataFrame) -> DataFrame:
     """The ``topic`` and JSON ``value`` of at most one record per line and topic. Later fields win; nulls are left out."""
-    line, common = F.col("line"), F.col("common")
-    ts, launch = open_object(ts=line["ts"]), members(line["start"])
+    common, ts = F.col("common_text"), member("ts", F.col("ts"))
 
-    def merged(part: str) -> Column:
-        nothing = F.create_map().cast(OPEN_OBJECT)
-        return F.aggregate(F.array_compact(elements(line[part])), nothing, lambda so_far, more: F.map_concat(so_far, more))
-
-    def if_present(part: str, record: Column) -> Column:
-        return F.when(F.isnotnull(members(line[part])), record)
+    def all_elements(part: str) -> Column:
+        objects = F.zip_with(part, F.col("text")[part], lambda shape, text: F.when(shape.isNotNull(), text))
+        return F.aggregate(objects, F.lit("{}"), lambda so_far, more: merged(so_far, more))
 
     shapes = {
-        "display": F.map_concat(merged("displays"), ts, common),
-        "action": F.map_concat(merged("actions"), common),
-        "video": F.map_concat(common, ts, members(line["appVideo"])),
-        "page": if_present("page", F.map_concat(common, ts)),
-        "err": if_present("err", error_report()),
+        "start": ("start", F.col("text.start")),
+        "display": ("displays", merged(F.col("displays"), ts, common)),
+        "action": ("actions", merged(F.col("actions"), common)),
+        "video": ("appVideo", merged(common, ts, F.col("text.appVideo"))),
+        "page": ("page", merged(common, ts)),
+        "err": ("err", F.col("error_report")),
     }
-    by_topic = F.create_map(*(part for topic, record in shapes.items() for part in (F.lit(topic), record)))
-    records = F.when(launch.isNotNull(), F.create_map(F.lit("start"), launch)).otherwise(by_topic)
-    filled = F.map_filter("record", lambda _, value: ~F.is_variant_null(value))
-    return (
-        with_common(events)
-        .select("seq", F.explode(records).alias("topic", "record"))
+    records = F.array(*(F.when(F.isnotnull(part), record) for part, record in shapes.values()))
+    reached = (
+        with_texts(events)
+        .withColumns({part: all_elements(part) for part in ARRAY_PARTS})
+        .select("seq", F.inline(F.arrays_zip(F.lit(list(shapes)), records)).alias("topic", "record"))
         .dropna(subset="record")
-        .select("seq", "topic", object_text(filled).alias("value"))
     )
+    return with_value(reached, F.col("record"), keep_nulls=False).drop("record")
 
 
-def legacy_feeds(job: Job) -> AppendTable:
+def legacy_feeds(job: Job) -> PlainTable:
     """The feeds by topic. A record's shape leaves no room for its line's ``seq``, so that is stored beside the JSON."""
-    return AppendTable(job.warehouse.legacy.dwd / FEEDS, ["topic"])
+    return PlainTable(job.warehouse.legacy.dwd / FEEDS, ["topic"])
 
 
-def split_legacy_traffic(job: Job, correct_flags: bool = False) -> AppendTable:
+def split_legacy_traffic(job: Job, correct_flags: bool = False) -> PlainTable:
     """Write the six traffic feeds in their legacy shapes.
 
     With ``correct_flags`` the records carry the new-visitor flag of the legacy rules instead of the one that was sent.
@@ -61,7 +58,7 @@ def split_legacy_traffic(job: Job, correct_flags: bool = False) -> AppendTable:
     feeds = legacy_feeds(job)
 
     def split(batch: Batch) -> None:
-        events = batch.accept(screen_whole_log(batch.rows, dated=correct_flags), raw_lines=True)
+        events = accept_lines(batch, dated=correct_flags)
         batch.write(feeds.append, legacy_records(correct_flags_the_legacy_way(events, batch) if correct_flags else events))
 
     job.each_batch(job.source.stream("ods_log"), split)
@@ -71,12 +68,6 @@ def split_legacy_traffic(job: Job, correct_flags: bool = False) -> AppendTable:
 def traffic_split_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names and main fields of every legacy record."""
     records = split_legacy_traffic(Job.one_off(spark, "legacy_traffic_split", data_dir)).read()
-    record = F.col("line")
-    return with_object(records, "map<string,string>", decimals_expected=True, text="value").select(
-        "seq",
-        "topic",
-        F.array_join(F.sort_array(F.map_keys(record)), ",").alias("field_names"),
-        record["mid"].alias("mid"),
-        record["item"].alias("item"),
-        integer(record["ts"]).alias("ts"),
-    )
+    field_names = F.array_join(F.sort_array(F.json_object_keys("value")), ",").alias("field_names")
+    parsed = with_object(records, "struct<mid string, item string, ts string>", text="value")
+    return parsed.select("seq", "topic", field_names, "line.mid", "line.item", integer("line.ts").alias("ts"))

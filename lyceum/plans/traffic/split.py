@@ -10,18 +10,19 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lyceum.functions.json import elements, evaluated_once, member_text, members, object_text, open_object, without
 from lyceum.functions.numbers import integer
+from lyceum.functions.records import member, merged, object_of, protected, rebuilt, with_value
 from lyceum.plans.traffic.first_visits import correct_flags
-from lyceum.sources.behaviour_log import ARRAY_PARTS, screen_whole_log
+from lyceum.sources.behaviour_log import ARRAY_PARTS, screen_log
 from lyceum.sources.tables import JsonFeeds
 from lyceum.streaming.job import Batch, Job
 
 FEEDS = "traffic"
+FLAT_PARTS = ("page", "appVideo", *ARRAY_PARTS)
 
 
 class Topic(NamedTuple):
-    """The ``part`` of a line that feeds a topic, and the field of that part that says what it is about."""
+    """The ``part`` of a line that feeds a topic, and the field of its records that says what they are about."""
 
     part: str
     subject: str
@@ -33,52 +34,56 @@ TOPICS = {
     "display": Topic("displays", "item"),
     "action": Topic("actions", "action_id"),
     "video": Topic("appVideo", "video_id"),
-    "err": Topic("err", "code"),
+    "err": Topic("err", "err.code"),
 }
 
 
-def with_common(events: DataFrame) -> DataFrame:
-    """Add ``common`` as an open object that holds the corrected flag from ``is_new``."""
-    sent = F.col("line")["common"]
-    corrected = F.map_concat(members(sent), open_object(is_new=F.col("is_new")))
-    is_corrected = F.col("is_new") != member_text(sent, "$.is_new")
-    return evaluated_once(events, "common", F.when(is_corrected, corrected).otherwise(members(sent)))
+def accept_lines(batch: Batch, dated: bool = True) -> DataFrame:
+    """The usable lines of a batch, with the shapes of their parts and the flag as sent in ``is_new``."""
+    screened = screen_log(batch.rows, "common.is_new", "page", "appVideo", "err", "displays.ts", "actions.ts", dated=dated)
+    return batch.accept(batch.keep(screened.withColumn("is_new", F.col("common.is_new"))))
 
 
-def error_report() -> Column:
-    """The line, still nested and with the corrected ``common``, without the parts that have feeds of their own."""
-    rest = without(F.col("line"), "page", "displays", "actions", "appVideo")
-    return F.map_concat(rest, open_object(common=F.to_variant_object("common")))
+def with_texts(events: DataFrame) -> DataFrame:
+    """Add JSON texts: ``text`` has those of the parts, and ``common_text`` holds the flag from ``is_new``.
+
+    ``error_report`` is a line with an error, still nested, without the parts that have feeds of their own.
+    """
+    parts = ("common", "start", *FLAT_PARTS)
+    schema = ", ".join(f"{part} {'array<string>' if part in ARRAY_PARTS else 'string'}" for part in parts)
+    line, sent = protected(F.col("payload")), F.col("text.common")
+    corrected = F.when(_is_corrected(), rebuilt(merged(sent, object_of(is_new=F.col("is_new"))))).otherwise(sent)
+    report = F.when(F.isnotnull("err"), rebuilt(line, without=FLAT_PARTS))
+    events = events.withColumn("text", F.from_json(line, schema)).withColumns({"common_text": corrected, "error_report": report})
+    correction = F.when(_is_corrected(), member("common", F.col("common_text")))
+    return events.withColumn("error_report", F.when(F.isnotnull("err"), merged(F.col("error_report"), correction)))
 
 
 def traffic_records(events: DataFrame) -> DataFrame:
     """The ``topic`` and JSON ``value`` of one record per part of a line, or per element of its arrays.
 
-    A record is the common fields and then the part's. Over these go ``ts`` (an element's own, if it has one), the
-    line's device and flag, and ``line_seq`` and ``element_no``, which identify the record.
+    A record has the common fields, the part's fields, ``ts`` (an element's own, if it has one), and ``line_seq`` and
+    ``element_no``, which identify it. If names clash, the device and flag are the line's and the subject the part's.
     """
-    line, topic, part = F.col("line"), F.col("topic"), F.col("part")
-
-    def objects(name: str) -> Column:
-        value = line[TOPICS[name].part]
-        found = elements(value) if TOPICS[name].part in ARRAY_PARTS else F.array(members(value))
-        return F.struct(F.lit(name).alias("topic"), found.alias("objects"))
-
-    launch, others = F.array(objects("start")), F.array(*(objects(name) for name in TOPICS if name != "start"))
+    launch, others = F.array(_objects("start")), F.array(*(_objects(name) for name in TOPICS if name != "start"))
+    topic, part, common, number = F.col("topic"), F.col("part"), F.col("common_text"), F.col("element_no")
     parts = (
-        with_common(events)
-        .select("*", F.inline(F.when(F.isnotnull(members(line["start"])), launch).otherwise(others)))
-        .select("*", F.posexplode("objects").alias("element_no", "part"))
-        .dropna(subset="part")
+        with_texts(events)
+        .select("*", F.inline(F.when(F.isnotnull("start"), launch).otherwise(others)))
+        .select("*", F.posexplode("shapes").alias("element_no", "shape"))
+        .dropna(subset="shape")
+        .withColumn("part", F.get("texts", number))
+    )
+    is_flat = topic != "err"
+    subject = F.concat(F.lit('"'), "subject", F.lit('"'))
+    no_subject = F.when(common.contains(subject), F.concat(F.lit("{"), subject, F.lit(":null}")))
+    identity = F.when(
+        part.contains('"mid"') | part.contains('"is_new"'), object_of(mid=F.col("mid"), is_new=F.col("is_new"))
     )
-    is_element = topic.isin([name for name, source in TOPICS.items() if source.part in ARRAY_PARTS])
-    ts = F.coalesce(F.when(is_element, integer(member_text(part["ts"]))), "ts")
-    subject = F.coalesce(*(F.when(topic == name, source.subject) for name, source in TOPICS.items()))
-    no_subject = F.create_map(subject, F.lit(None).cast("variant"))
-    fields = F.when(topic == "err", error_report()).otherwise(F.map_concat("common", no_subject, part))
-    identity = {name: F.col("common")[name] for name in ("mid", "is_new")}
-    stamps = open_object(ts=ts, **identity, line_seq=F.col("seq"), element_no=F.col("element_no"))
-    return parts.select("topic", object_text(F.map_concat(fields, stamps)).alias("value"))
+    ts = member("ts", F.when(F.isnull(integer("shape.ts")), F.col("ts")))
+    stamps = (member("line_seq", F.col("seq")), member("element_no", number))
+    record = merged(F.when(is_flat, common), no_subject, part, identity, ts, *stamps)
+    return with_value(parts, record).select("topic", "value")
 
 
 def split_traffic(job: Job) -> JsonFeeds:
@@ -86,8 +91,7 @@ def split_traffic(job: Job) -> JsonFeeds:
     feeds = JsonFeeds(job.warehouse.dwd / FEEDS)
 
     def split(batch: Batch) -> None:
-        events = batch.accept(screen_whole_log(batch.rows), raw_lines=True)
-        batch.write(feeds.append, traffic_records(correct_flags(events, batch)))
+        batch.write(feeds.append, traffic_records(correct_flags(accept_lines(batch), batch)))
 
     job.each_batch(job.source.stream("ods_log"), split)
     return feeds
@@ -95,14 +99,28 @@ def split_traffic(job: Job) -> JsonFeeds:
 
 def traffic_index(feeds: JsonFeeds) -> DataFrame:
     """Every written record's identity, device, flag, time and subject."""
-    subjects = {name: "err.code" if name == "err" else source.subject for name, source in TOPICS.items()}
-    flat = ", ".join(f"{field} string" for field in ("mid", "is_new", *subjects.values()) if "." not in field)
-    subject = F.coalesce(*(F.when(F.col("topic") == name, F.col(field)) for name, field in subjects.items()))
-    return feeds.read(f"line_seq bigint, element_no int, ts bigint, err struct<code string>, {flat}").select(
-        F.col("line_seq").alias("seq"), "topic", "element_no", "mid", "is_new", "ts", subject.alias("subject")
-    )
+    flat = ["mid", "is_new", "ts", *(topic.subject for name, topic in TOPICS.items() if name != "err")]
+    fields = ", ".join(["line_seq bigint", "element_no int", "err struct<code string>", *(f"{name} string" for name in flat)])
+    subject = F.coalesce(*(F.when(F.col("topic") == name, F.col(topic.subject)) for name, topic in TOPICS.items()))
+    records = feeds.read(fields).withColumns({"seq": F.col("line_seq"), "ts": F.col("ts").cast("bigint"), "subject": subject})
+    return records.select("seq", "topic", "element_no", "mid", "is_new", "ts", "subject")
 
 
 def traffic_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of the six traffic feeds."""
     return traffic_index(split_traffic(Job.one_off(spark, "traffic_split", data_dir)))
+
+
+def _is_corrected() -> Column:
+    return F.col("is_new") != F.col("common.is_new")
+
+
+def _objects(name: str) -> Column:
+    """A topic's objects in a line: their JSON ``texts``, and ``shapes`` that are null where there is no object."""
+    part, subject = TOPICS[name]
+    shapes, texts = F.col(part), F.col("text")[part]
+    if part not in ARRAY_PARTS:
+        texts = F.when(shapes.isNotNull(), F.array(F.col("error_report") if name == "err" else texts))
+        shapes = F.when(shapes.isNotNull(), F.array(F.struct(F.lit(None).cast("string").alias("ts"))))
+    columns = {"topic": F.lit(name), "subject": F.lit(subject), "shapes": shapes, "texts": texts}
+    return F.struct(*(value.alias(column) for column, value in columns.items()))

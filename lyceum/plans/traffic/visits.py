@@ -14,7 +14,7 @@ from lyceum.functions.numbers import floor_div, quantity, sum_or_zero
 from lyceum.functions.times import MILLIS, MINUTE, instant
 from lyceum.operators.rows import union_all
 from lyceum.sources.behaviour_log import screen_log
-from lyceum.sources.tables import AppendTable, KeyedTable
+from lyceum.sources.tables import KeyedTable, PlainTable
 from lyceum.streaming.job import Batch, Job
 from lyceum.streaming.windows import accept_timed, append_closed
 
@@ -49,7 +49,7 @@ def merge_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
-def publish_visits(job: Job) -> AppendTable | KeyedTable:
+def publish_visits(job: Job) -> PlainTable | KeyedTable:
     """Keep the table of visits up to date with the behaviour log."""
     return _append_ended_visits(job) if job.live else _revise_visits(job)
 
@@ -77,8 +77,8 @@ def _revise_visits(job: Job) -> KeyedTable:
     return table
 
 
-def _append_ended_visits(job: Job) -> AppendTable:
-    table, pieces = AppendTable(job.warehouse.dws / "visits"), AppendTable(job.state / "pieces")
+def _append_ended_visits(job: Job) -> PlainTable:
+    table, pieces = PlainTable(job.warehouse.dws / "visits"), PlainTable(job.state / "pieces")
     job.each_batch(job.source.stream("ods_log"), lambda batch: batch.write(pieces.append, _pieces_of(batch)))
 
     # A piece enters the session as its first and its last instant, and only the last carries the counts.

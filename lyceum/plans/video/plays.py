@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lyceum.functions.numbers import one_if, quantity
 from lyceum.operators.ordered import Highest, Previous
 from lyceum.operators.rows import screen
-from lyceum.sources.tables import AppendTable
+from lyceum.sources.tables import PlainTable
 from lyceum.streaming.history import with_history
 from lyceum.streaming.job import Batch, Job
 
@@ -33,9 +33,9 @@ def mark_plays(reports: DataFrame, batch: Batch | None = None) -> DataFrame:
     return seen.withColumn("play", one_if(is_long | is_browsing)).drop("before", "has_played")
 
 
-def publish_play_marks(job: Job) -> AppendTable:
+def publish_play_marks(job: Job) -> PlainTable:
     """Append every usable report with its mark to a feed that other jobs can reuse."""
-    table = AppendTable(job.warehouse.dwd / "play_marks")
+    table = PlainTable(job.warehouse.dwd / "play_marks")
 
     def mark(batch: Batch) -> None:
         screened = screen(

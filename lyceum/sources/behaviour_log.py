@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lyceum.functions.json import OPEN_OBJECT, evaluated_once, member_text, with_object
+from lyceum.functions.json import evaluated_once, with_object
 from lyceum.functions.numbers import integer
 from lyceum.functions.times import MILLIS, utc_day
 from lyceum.operators.rows import accepted, screen, spread
@@ -37,28 +37,15 @@ def screen_log(lines: DataFrame, *wanted: str, dated: bool = True) -> DataFrame:
     line = F.col("line")
     columns = {part: F.when(F.isnull(line.start), line[part]) for part in parts}
     columns |= {"common": line.common, "start": line.start, "mid": line.common.mid}
-    return _screen(evaluated_once(parsed.withColumns(columns), "ts", integer(line.ts)), dated).drop("line")
+    return screen(
+        evaluated_once(parsed.withColumns(columns), "ts", integer(line.ts)).withColumn("event_date", utc_day("ts", MILLIS)),
+        empty=F.isnull("payload") | (F.col("payload") == ""),
+        not_object=line.isNull(),
+        no_mid=F.isnull("mid"),
+        bad_ts=F.isnull("event_date" if dated else "ts"),
+    ).drop("line")
 
 
 def log_events(lines: DataFrame, *wanted: str, dated: bool = True) -> DataFrame:
     """The usable lines of :func:`screen_log`."""
     return accepted(screen_log(lines.select("seq", "payload"), *wanted, dated=dated)).drop("payload")
-
-
-def screen_whole_log(lines: DataFrame, dated: bool = True) -> DataFrame:
-    """Like :func:`screen_log`, with ``is_new`` and with all members, known or not, in the open object ``line``."""
-    line = F.col("line")
-    parsed = with_object(spread(lines), OPEN_OBJECT).withColumns(
-        {"mid": member_text(line["common"], "$.mid"), "is_new": member_text(line["common"], "$.is_new")}
-    )
-    return _screen(evaluated_once(parsed, "ts", member_text(line["ts"])).withColumn("ts", integer("ts")), dated)
-
-
-def _screen(parsed: DataFrame, dated: bool) -> DataFrame:
-    return screen(
-        parsed.withColumn("event_date", utc_day("ts", MILLIS)),
-        empty=F.isnull("payload") | (F.col("payload") == ""),
-        not_object=F.isnull("line"),
-        no_mid=F.isnull("mid"),
-        bad_ts=F.isnull("event_date" if dated else "ts"),
-    )

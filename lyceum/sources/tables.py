@@ -86,30 +86,24 @@ class Table:
         return reader.format(self.file_format).load(paths).select(*schema.names)
 
 
-class AppendTable(Table):
-    """Rows that only accumulate."""
+class PlainTable(Table):
+    """Rows without a key. A table's job either appends to it batch by batch, or replaces it with every run."""
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         self._commit(rows, batch)
 
+    def replace(self, rows: DataFrame) -> PlainTable:
+        self._commit(rows, None, whole=True)
+        return self
+
     def read(self, before: int | None = None) -> DataFrame:
-        return self._scan(self.batches(before))
+        batches = self.batches(before)
+        return self._scan(batches[-1:] if batches and self._notes(batches[-1]).get("whole") else batches)
 
     def read_batch(self, batch: int) -> DataFrame:
         return self._scan([batch])
 
 
-class Snapshot(Table):
-    """A table that every run writes anew."""
-
-    def replace(self, rows: DataFrame) -> Snapshot:
-        self._commit(rows, None)
-        return self
-
-    def read(self) -> DataFrame:
-        return self._scan(self.batches()[-1:])
-
-
 class JsonFeeds(Table):
     """Feeds of JSON records, one subfolder per topic. A topic's first record creates its feed."""
 

@@ -18,7 +18,7 @@ from lyceum.operators.rows import accepted, rejected
 from lyceum.session import CONCURRENT_ACTIONS, configure, scratch_folder
 from lyceum.sources.folders import Folder
 from lyceum.sources.inputs import ParquetSource, Source
-from lyceum.sources.tables import AppendTable, Snapshot
+from lyceum.sources.tables import PlainTable
 from lyceum.sources.warehouse import Warehouse
 from lyceum.streaming.dimension_cache import DimensionCache
 
@@ -69,14 +69,14 @@ class Job:
         return self._progress / "state"
 
     @property
-    def quarantine(self) -> AppendTable:
+    def quarantine(self) -> PlainTable:
         """The rows that the job has rejected, each with its reason."""
-        return AppendTable(self.warehouse.quarantine / storage_name(self.name))
+        return PlainTable(self.warehouse.quarantine / storage_name(self.name))
 
     def set_aside(self, rejects: DataFrame) -> None:
         """Record what a job that reads all of its input has rejected, in place of what its last run did."""
-        folder = self.quarantine.folder
-        log.info("%s: %d rows set aside in %s", self.name, Snapshot(folder).replace(rejects).read().count(), folder.path)
+        table = self.quarantine.replace(rejects)
+        log.info("%s: %d rows set aside in %s", self.name, table.read().count(), table.folder.path)
 
     def dimension(self, name: str, *attributes: str) -> DataFrame:
         """``id`` and some attributes of a dimension as it stands now; cached if the job keeps running."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lyceum.functions.times import DAY, clock_text, day_of
-from lyceum.sources.tables import AppendTable, DailyTable
+from lyceum.sources.tables import DailyTable, PlainTable
 from lyceum.streaming.job import Batch, Job
 
 Finish = Callable[[DataFrame], DataFrame]
@@ -99,7 +99,7 @@ def publish_windows(
     ``prepare`` turns a batch into rows for ``windows`` to add up. ``finish`` turns the totals of whole windows into
     the published figures and keeps the column ``window``. Rows are stored with their write time as ``ts``.
     """
-    panes = AppendTable(job.state / "panes")
+    panes = PlainTable(job.state / "panes")
 
     def figures(totals: DataFrame) -> DataFrame:
         return with_bounds(finish(totals)).withColumn("ts", F.unix_millis(F.current_timestamp()))
@@ -124,7 +124,7 @@ def publish_windows(
     return table
 
 
-def append_closed(job: Job, closed: DataFrame, table: AppendTable | DailyTable, finish: Finish | None = None) -> None:
+def append_closed(job: Job, closed: DataFrame, table: PlainTable | DailyTable, finish: Finish | None = None) -> None:
     """Append the output of a watermarked aggregation, which emits all rows of a window in one batch, to a table."""
 
     def append(batch: Batch) -> None:
@@ -142,7 +142,7 @@ def published_figures(table: DailyTable) -> DataFrame:
     return table.read().drop("ts", "event_date")
 
 
-def _totals_of_touched_days(windows: Windows, panes: AppendTable, batch: int) -> tuple[list[str], DataFrame]:
+def _totals_of_touched_days(windows: Windows, panes: PlainTable, batch: int) -> tuple[list[str], DataFrame]:
     """The days on which the windows of a batch start, and the totals of all windows of those days."""
     start_day = day_of("window.start").cast("string")
     days = [row[0] for row in panes.read_batch(batch).select(windows.window()).select(start_day).distinct().collect()]

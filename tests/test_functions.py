@@ -8,9 +8,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from lyceum.functions.json import OPEN_OBJECT, may_hold_string, member_text, object_text, with_object
+from lyceum.functions.json import may_hold_string, with_object
 from lyceum.functions.names import camel_case, original_name, snake_case, storage_name
 from lyceum.functions.numbers import floor_div, integer, plain_decimal, quantity
+from lyceum.functions.records import member, merged, protected, with_value
 from lyceum.functions.text import distinct_words, listed_names, tidy_answer
 from lyceum.functions.times import (
     CALENDAR_END,
@@ -31,7 +32,7 @@ def check(spark, expression, cases: dict, data_type: str = "string", prepare=lam
     assert dict(map(tuple, rows.select("payload", expression).collect())) == cases
 
 
-@pytest.mark.parametrize("schema", ["struct<a string, b struct<c string>>", "map<string,string>", OPEN_OBJECT])
+@pytest.mark.parametrize("schema", ["struct<a string, b struct<c string>>", "map<string,string>"])
 def test_only_one_strict_object_is_accepted(spark, schema):
     good = ["{}", ' {"a" : 1}\n', '{"b":5}', '{"b":[{"c":1}],"z":[1,{"y":null}]}', '{"a":1,"a":2}', '{"a":"\\u00e9"}']
     bad = [None, "", " ", "null", "7", '""', "[]", '[{"a":1}]', "{'a':1}", "{a:1}", '{"a":1', '{"a":1,}', '{"a":01}']
@@ -58,12 +59,17 @@ def test_a_member_of_the_wrong_type_spares_its_neighbours(spark):
     assert tuple(parsed.select("line.list.x", "line.after").first()) == ([None, "kept", None], "also kept")
 
 
-def test_open_objects_keep_types_and_spellings(spark):
-    line = '{"a":30.0,"b":"30.0","c":null,"d":{"e":[true,7],"f":1.50},"g":"é\\n"}'
-    parsed = with_object(frame(spark, "payload string", [(line,)]), OPEN_OBJECT)
-    record = F.col("line")
-    found = parsed.select(object_text(record), member_text(record["a"]), member_text(record["d"], "$.f")).first()
-    assert tuple(found) == (line, "30.0", "1.50")
+def test_merged_records_have_each_name_once_and_keep_types_and_spellings(spark):
+    rest = '"b":"30.0","d":{"e":[true,null],"f":1.50},"g":"é\\n"'
+    record = merged(protected(F.col("payload")), F.lit(None).cast("string"), member("n", F.lit(7)))
+    cases = {
+        "{}": '{"n":7}',
+        f'{{"a":30.0,"c":null,{rest}}}': f'{{"a":30.0,"c":null,{rest},"n":7}}',
+        f'{{"n":1,"a":30.0,"c":null,{rest}}}': f'{{"n":7,"a":30.0,"c":null,{rest}}}',
+    }
+    check(spark, "value", cases, prepare=lambda rows: with_value(rows, record))
+    without_nulls = {given: value.replace('"c":null,', "") for given, value in cases.items()}
+    check(spark, "value", without_nulls, prepare=lambda rows: with_value(rows, record, keep_nulls=False))
 
 
 def test_row_images_hold_scalars_as_text_and_nested_values_as_json(spark):

@@ -160,7 +160,6 @@ def test_dropout_risk_ranks_learners_well_and_is_calibrated(spark, large_dir):
     scored = learner_dropout_model(spark, large_dir).toPandas()
     dropouts, stayers = scored.dropped.sum(), (~scored.dropped).sum()
     area_under_curve = (scored.risk.rank()[scored.dropped].sum() - dropouts * (dropouts + 1) / 2) / (dropouts * stayers)
-    print(area_under_curve, scored.risk.mean(), scored.dropped.mean())
     assert area_under_curve >= 0.8
     assert scored.risk.mean() == pytest.approx(scored.dropped.mean(), abs=0.1)
     assert scored.user_id.is_unique and scored.idle_days.min() == 1

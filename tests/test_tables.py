@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lyceum.sources import tables
 from lyceum.sources.folders import Folder
-from lyceum.sources.tables import AppendTable, DailyTable, JsonFeeds, KeyedTable, Snapshot
+from lyceum.sources.tables import DailyTable, JsonFeeds, KeyedTable, PlainTable
 from tests.support import frame, rows_of
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
@@ -22,7 +22,7 @@ def folder(spark, tmp_path) -> Folder:
 
 
 def test_a_repeated_batch_is_written_once(spark, folder):
-    table = AppendTable(folder)
+    table = PlainTable(folder)
     for batch in (0, 1, 1, 0):
         table.append(spark.range(batch, batch + 1), batch)
     assert rows_of(table.read()) == [(0,), (1,)]
@@ -30,7 +30,7 @@ def test_a_repeated_batch_is_written_once(spark, folder):
 
 
 def test_a_failed_write_is_invisible_and_can_be_repeated(spark, folder):
-    table = AppendTable(folder)
+    table = PlainTable(folder)
     table.append(spark.range(1), 0)
     with pytest.raises(PySparkException, match="disk full"):
         table.append(spark.range(100).where(F.assert_true(F.col("id") < 99, "disk full").isNull()), 1)
@@ -41,11 +41,11 @@ def test_a_failed_write_is_invisible_and_can_be_repeated(spark, folder):
 
 def test_reading_an_unwritten_table_says_so(folder):
     with pytest.raises(FileNotFoundError, match="nothing has been written"):
-        Snapshot(folder).read()
+        PlainTable(folder).read()
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, folder):
-    table = Snapshot(folder).replace(spark.range(2))
+    table = PlainTable(folder).replace(spark.range(2))
     opened_earlier = table.read()
     table.replace(spark.range(7, 8))
     assert (rows_of(opened_earlier), rows_of(table.read())) == ([(0,), (1,)], [(7,)])
