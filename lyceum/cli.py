@@ -1,4 +1,4 @@
-"""The command line: run a job, compute a query, or relay an output to Kafka or a database."""
+"""The command line: run a job, compute a query, read a table, or relay an output to Kafka or a database."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lyceum.plans import relay
 from lyceum.plans.registry import BATCH_JOBS, QUERIES, STREAMING_JOBS
@@ -16,6 +16,7 @@ from lyceum.sources.connectors import JdbcSource, KafkaSource, Sink
 from lyceum.sources.folders import Folder
 from lyceum.sources.inputs import ParquetSource, Source, SplitSource
 from lyceum.sources.schemas import DIMENSIONS
+from lyceum.sources.tables import open_table
 from lyceum.sources.warehouse import Warehouse
 from lyceum.streaming.job import Job
 
@@ -35,29 +36,24 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Carry out one command, in a new session unless one is given."""
     parser = _parser()
     args = parser.parse_args(arguments)
-    if args.command == "list":
-        _list()
-        return
-    options = {name: value for name in JOB_OPTIONS if (value := getattr(args, name, None)) is not None}
-    for name in options:
+    for name in _job_options(args):
         if name not in inspect.signature(JOBS[args.what]).parameters:
             parser.error(f"{args.what} takes no {_flag(name)}")
-    if spark is None:
-        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-        logging.getLogger("lyceum").setLevel(logging.INFO)
-        spark = build_session(f"lyceum {args.what}", args.master, dict(pair.split("=", 1) for pair in args.conf))
-
-    if args.command == "query":
-        _query(spark, args)
+    if args.command == "list":
+        _list()
         return
-    if args.command == "run":
-        JOBS[args.what](_job(spark, args, args.what, _sources(spark, args)), **options)
-    else:
-        _relay(spark, args)
-    if args.every:
+    spark = spark or _start_session(args)
+    {"run": _run, "query": _query, "read": _read, "relay": _relay}[args.command](spark, args)
+    if spark.streams.active:
         spark.streams.awaitAnyTermination()
 
 
+def _start_session(args: argparse.Namespace) -> SparkSession:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("lyceum").setLevel(logging.INFO)
+    return build_session(f"lyceum {args.what}", args.master, dict(pair.split("=", 1) for pair in args.conf))
+
+
 def _list() -> None:
     for title, entries in {"Streaming jobs": STREAMING_JOBS, "Batch jobs": BATCH_JOBS, "Queries": QUERIES}.items():
         print(f"\n{title}")
@@ -65,10 +61,26 @@ def _list() -> None:
             print(f"  {name:28}{inspect.getdoc(function).splitlines()[0]}")
 
 
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    JOBS[args.what](_job(spark, args, args.what, _sources(spark, args)), **_job_options(args))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = QUERIES[args.what](spark, args.source)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(QUERIES[args.what](spark, args.source), args.output)
+
+
+def _read(spark: SparkSession, args: argparse.Namespace) -> None:
+    table = open_table(spark, args.what)
+    if args.superseded:
+        for folder in table.superseded():
+            print(folder.path)
+    else:
+        _deliver(table.read(), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
@@ -99,6 +111,10 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Source:
     return SplitSource(source(args.source), source(args.dimensions or args.source))
 
 
+def _job_options(args: argparse.Namespace) -> dict[str, object]:
+    return {name: value for name in JOB_OPTIONS if (value := getattr(args, name, None)) is not None}
+
+
 def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 
@@ -129,10 +145,16 @@ def _parser() -> argparse.ArgumentParser:
     for name, settings in JOB_OPTIONS.items():
         run.add_argument(_flag(name), **settings)
 
-    query = commands.add_parser("query", parents=[session], help="compute one query over a folder of Parquet inputs")
+    result = argparse.ArgumentParser(add_help=False, parents=[session])
+    result.add_argument("--output", help="new folder for the whole result (default: print the first rows)")
+
+    query = commands.add_parser("query", parents=[result], help="compute one query over a folder of Parquet inputs")
     query.add_argument("what", choices=QUERIES, metavar="QUERY")
     query.add_argument("--source", required=True, help="the folder of Parquet inputs")
-    query.add_argument("--output", help="new folder for the whole result (default: print the first rows)")
+
+    read = commands.add_parser("read", parents=[result], help="read the current rows of a table that a job wrote")
+    read.add_argument("what", metavar="FOLDER")
+    read.add_argument("--superseded", action="store_true", help="instead, list its folders that may be expired")
 
     forward = commands.add_parser("relay", parents=[job], help="pass an output on to Kafka or a database")
     forward.add_argument("what", metavar="OUTPUT", help=f"a daily summary table, or a feed: {', '.join(relay.FEEDS)}")

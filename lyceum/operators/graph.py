@@ -32,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     renamings = []
     for salt in count():
         both_ways = F.array(F.struct(source, target), F.struct(target.alias("source"), source.alias("target")))
-        edges, size = materialize_with(edges.where(source != target).select(F.inline(both_ways)).distinct(), edges=F.count("*"))
+        links = edges.where(source != target).select(F.inline(both_ways)).distinct()
+        edges, size = materialize_with(links, edges=F.count("*"))
         if renamings and not size["edges"]:
             break
         ranked = [F.struct(F.xxhash64(F.lit(salt), end).alias("rank"), end.alias("node")) for end in (source, target)]

@@ -35,6 +35,7 @@ def lookup(
     packed = F.struct(*keys)
     attributes = [name for name in table.columns if name not in keys]
     entries = table.dropna(subset=keys).select(packed.alias("_entry"), *attributes)
+    # Equal keys have equal hashes; comparing these too gives a shuffled join a plain number to sort by.
     matches = (F.hash(packed) == F.hash("_entry")) & (packed == F.col("_entry"))
     joined = facts.join(entries, matches, "inner" if missing == "drop" else "left")
     if missing == "fail":

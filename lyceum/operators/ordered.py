@@ -22,7 +22,10 @@ SPLIT_THRESHOLD = "lyceum.ordered.splitThreshold"
 DEFAULT_SPLIT_THRESHOLD = 250_000
 
 BLOCKS_PER_PARTITION = 8
-MAX_BLOCKS = 8192
+MAX_BLOCKS = 32_768
+
+# Cuts only have to balance the blocks, so like Spark's own range partitioning they are placed from this many rows.
+PROBE_ROWS = 5_000_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -116,14 +119,16 @@ def summarize(rows: DataFrame, keys: Sequence[str], order: Sequence[str], measur
 
 def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Add ``_hot`` and ``_block``, which rises with the order within a hot key; None if no key is hot."""
-    settings = rows.sparkSession.conf
-    if keys and rows.count() <= int(settings.get(SPLIT_THRESHOLD, str(DEFAULT_SPLIT_THRESHOLD))):
+    settings, size = rows.sparkSession.conf, rows.count()
+    if keys and size <= int(settings.get(SPLIT_THRESHOLD, str(DEFAULT_SPLIT_THRESHOLD))):
         return None
     blocks = min(BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), MAX_BLOCKS)
     key_hash = F.hash(*keys) if keys else F.lit(0)
-    hash_cuts, *order_cuts = rows.select(key_hash.alias("_hash"), *order).approxQuantile(
-        ["_hash", *order], [step / blocks for step in range(1, blocks)], 0.25 / blocks
-    )
+    probe = rows.select(key_hash.alias("_hash"), *order)
+    if size > PROBE_ROWS:
+        probe = probe.sample(PROBE_ROWS / size, seed=0)
+    shares = [step / blocks for step in range(1, blocks)]
+    hash_cuts, *order_cuts = probe.approxQuantile(probe.columns, shares, 0.25 / blocks)
     # A key whose hash fills the space between two quantiles has about a block's worth of rows, or more.
     hot = [int(value) for value, quantiles in Counter(hash_cuts).items() if quantiles > 1]
     if not hot:

@@ -47,7 +47,8 @@ def land_change_log(job: Job) -> PlainTable:
 
 def landed_changes(table: PlainTable, source_table: str, first: date, last: date) -> DataFrame:
     """One source table's changes from day ``first`` to day ``last``; only their folders are read."""
-    in_folders = (F.col("table_folder") == _table_folder(F.lit(source_table))) & F.col("event_date").between(first, last)
+    in_table = F.col("table_folder") == _table_folder(F.lit(source_table))
+    in_folders = in_table & F.col("event_date").between(first, last)
     return table.read().where(in_folders & (F.col("source_table") == source_table)).drop("table_folder")
 
 

@@ -44,5 +44,5 @@ def route_changes(job: Job) -> JsonFeeds:
 def routed_change_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all routed feeds."""
     feeds = route_changes(Job.one_off(spark, "change_routing", data_dir))
-    records = feeds.read("seq bigint, op_type string, kept_values map<string,string>")
+    records = feeds.parsed("seq bigint, op_type string, kept_values map<string,string>")
     return records.select("seq", "topic", "op_type", "kept_values")

@@ -23,7 +23,8 @@ from lyceum.streaming.job import Batch, Job
 
 MAX_RULE_EVENTS = 100_000
 
-_RULE_SCHEMA = "seq bigint, arrival bigint, until bigint, op string, " + ", ".join(f"{name} string" for name in RULE_FIELDS)
+_RULE_TEXTS = ", ".join(f"{name} string" for name in ("op", *RULE_FIELDS))
+_RULE_SCHEMA = f"seq bigint, arrival bigint, until bigint, {_RULE_TEXTS}"
 
 
 @dataclass(frozen=True)

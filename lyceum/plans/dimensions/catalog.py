@@ -10,9 +10,10 @@ from lyceum.sources.inputs import Source
 
 def reports_by_course(source: Source) -> DataFrame:
     """The player reports whose video has a course, with ``chapter_id`` and ``course_id``."""
-    videos = enrich(source.table("dim_video_info"), source.table("dim_chapter_info"), "chapter_id", "course_id")
-    placed = videos.dropna(subset="course_id")
-    return enrich(source.table("video_feed"), placed, "video_id", "chapter_id", "course_id", missing="drop")
+    # Each lookup goes to a stored table, whose size Spark knows; joining the two first would hide that they are small.
+    reports = enrich(source.table("video_feed"), source.table("dim_video_info"), "video_id", "chapter_id")
+    placed = source.table("dim_chapter_info").dropna(subset="course_id")
+    return enrich(reports, placed, "chapter_id", "course_id", missing="drop")
 
 
 def exams_by_course(source: Source) -> DataFrame:

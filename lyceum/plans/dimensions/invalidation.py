@@ -39,4 +39,4 @@ def publish_stale_keys(job: Job) -> JsonFeeds:
 def cache_invalidation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stale cache key with its number of updates and the last of them."""
     feed = publish_stale_keys(Job.one_off(spark, "stale_keys", data_dir))
-    return feed.read("cache_key string, update_count bigint, last_seq bigint").drop("topic")
+    return feed.parsed("cache_key string, update_count bigint, last_seq bigint").drop("topic")

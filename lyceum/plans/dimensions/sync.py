@@ -20,7 +20,7 @@ from lyceum.operators.rows import latest_by_key, union_all
 from lyceum.plans.changelog.rulebook import Rule, Rulebook, route, rules_and_changes, screen_changes
 from lyceum.plans.dimensions import invalidation
 from lyceum.sources.change_log import RELOAD_PREFIX, UPSERTS, is_site_change, parse_changes
-from lyceum.sources.dimension_table import DimensionTable, rows_from_changes, rows_from_snapshot
+from lyceum.sources.dimension_table import CELL, DimensionTable, rows_from_changes, rows_from_snapshot
 from lyceum.sources.folders import Folder
 from lyceum.sources.inputs import local_frame
 from lyceum.sources.rules import DIMENSION_SINK
@@ -64,7 +64,7 @@ def sync_legacy_dimensions(job: Job) -> Folder:
 
 def dimension_cells(folder: Folder) -> DataFrame:
     """The contents of all dimension tables in a folder, one row per stored value."""
-    nothing = local_frame(folder.spark, [], "sink_table string, row_key string, column_name string, column_value string")
+    nothing = local_frame(folder.spark, [], CELL)
     return union_all(nothing, *(table.cells() for table in DimensionTable.all_in(folder)))
 
 

@@ -49,7 +49,8 @@ def signatures(mistakes: DataFrame) -> DataFrame:
     splits = F.array_distinct(F.array(_parts_needed(size), _parts_needed(F.floor(size / MIN_SIMILARITY))))
     hashed = mistakes.select("sheet", F.xxhash64("mistake").alias("hash"), F.explode(splits).alias("parts"))
     filled = hashed.withColumn("part", F.pmod("hash", "parts"))
-    every_part = hashed.select("sheet", "parts").distinct().withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    part_numbers = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    every_part = hashed.select("sheet", "parts").distinct().withColumn("part", part_numbers)
     parts = union_all(filled, every_part).groupBy("sheet", "parts", "part")
     parts = parts.agg(F.coalesce(F.bit_xor("hash"), F.lit(0)).alias("content"), F.collect_list("hash").alias("hashes"))
     content = F.col("content").bitwiseXOR(F.col("left_out"))

@@ -40,8 +40,9 @@ DAILY_LEGACY_TOTALS = Windows(
 def screen_exams(exams: DataFrame, papers: DataFrame) -> DataFrame:
     """Add ``course_id``, ``event_time`` and the parsed ``exam``, and a reason to exams that cannot be counted."""
     exam = F.struct("ts", "seq", plain_decimal("score").alias("score"), plain_decimal("duration_sec").alias("duration"))
+    parsed = {"event_time": instant("ts", SECONDS), "exam": exam}
     return screen(
-        enrich(exams, papers, "paper_id", "course_id").withColumns({"event_time": instant("ts", SECONDS), "exam": exam}),
+        enrich(exams, papers, "paper_id", "course_id").withColumns(parsed),
         no_course=F.isnull("course_id"),
         no_user=F.isnull("user_id"),
         bad_ts=F.isnull("event_time"),
@@ -63,7 +64,8 @@ def course_figures(last_exams: DataFrame, courses: DataFrame) -> DataFrame:
 def legacy_amounts(exams: DataFrame, batch: Batch | None = None) -> DataFrame:
     """What each accepted exam adds to its day's totals under the legacy rules."""
     exams = exams.select("course_id", "user_id", "seq", "event_time", "exam.score", "exam.duration")
-    return with_history(exams, ["course_id", "user_id"], batch, duration_before=Previous(F.col("duration"))).withColumns(
+    linked = with_history(exams, ["course_id", "user_id"], batch, duration_before=Previous(F.col("duration")))
+    return linked.withColumns(
         {
             "number_exam": one_if(F.isnull("duration_before")),
             "total_score": F.col("score"),

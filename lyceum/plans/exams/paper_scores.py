@@ -54,7 +54,8 @@ def publish_paper_scores(job: Job) -> DailyTable:
         return with_bands(accept_timed(batch, screen_scores(batch.rows)))
 
     table = DailyTable(job.warehouse.dws / TABLE)
-    return publish_windows(job, job.source.stream("exam_paper_feed"), prepare, DAILY_BANDS, lambda totals: totals, table)
+    exams = job.source.stream("exam_paper_feed")
+    return publish_windows(job, exams, prepare, DAILY_BANDS, lambda totals: totals, table)
 
 
 def paper_score_job(spark: SparkSession, data_dir: str) -> DataFrame:

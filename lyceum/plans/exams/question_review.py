@@ -31,7 +31,8 @@ def item_analysis(answers: DataFrame) -> DataFrame:
     point, rest = F.col("point"), F.col("total") - F.col("point")
 
     def co_moment(left: Column, right: Column) -> Column:
-        count, joint, first, second = (F.sum(term).cast("decimal(19,0)") for term in (F.lit(1), left * right, left, right))
+        terms = (F.lit(1), left * right, left, right)
+        count, joint, first, second = (F.sum(term).cast("decimal(19,0)") for term in terms)
         return (count * joint - first * second).cast("double")
 
     spread = F.sqrt(co_moment(point, point) * co_moment(rest, rest))

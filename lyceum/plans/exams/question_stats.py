@@ -30,7 +30,9 @@ def correctness() -> Column:
 def screen_answers(answers: DataFrame) -> DataFrame:
     """Add ``event_time`` and the measures, and a reason to answers that cannot be counted."""
     timed = answers.withColumns({"event_time": instant("ts", SECONDS), "answers": F.lit(1), "correct": correctness()})
-    return screen(timed, no_question=F.isnull("question_id"), no_user=F.isnull("user_id"), bad_ts=F.isnull("event_time"))
+    return screen(
+        timed, no_question=F.isnull("question_id"), no_user=F.isnull("user_id"), bad_ts=F.isnull("event_time")
+    )
 
 
 def question_figures(totals: DataFrame) -> DataFrame:

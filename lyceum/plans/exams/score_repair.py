@@ -22,7 +22,8 @@ def counted_exams(exams: DataFrame) -> DataFrame:
     """Each countable exam as a one-exam summary row, with ``late_count`` 1 and its ``merged_seq`` if it came late."""
     late = F.col("is_late")
     banded = with_bands(with_lateness(exams, SECONDS).dropna(subset="paper_id"))
-    return banded.select(*KEYS, *BANDS, one_if(late).alias("late_count"), F.when(late, F.col("seq")).alias("merged_seq"))
+    merged_seq = F.when(late, F.col("seq")).alias("merged_seq")
+    return banded.select(*KEYS, *BANDS, one_if(late).alias("late_count"), merged_seq)
 
 
 def add_up(counts: DataFrame) -> DataFrame:

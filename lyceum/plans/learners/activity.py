@@ -21,9 +21,12 @@ def daily_overview(source: Source) -> DataFrame:
     """Per day and course: watch time, exams, and the distinct learners who watched, were examined, or either."""
     keys = ["event_date", "course_id"]
     reports = reports_by_course(source).select(
-        utc_day("ts", MILLIS).alias("event_date"), "course_id", F.col("uid").alias("user_id"), quantity("play_sec").alias("seconds")
+        utc_day("ts", MILLIS).alias("event_date"),
+        "course_id",
+        F.col("uid").alias("user_id"),
+        quantity("play_sec").alias("seconds"),
     )
-    exams = exams_by_course(source).select(utc_day("ts", SECONDS).alias("event_date"), "course_id", "user_id", "exam_id")
+    exams = exams_by_course(source).withColumn("event_date", utc_day("ts", SECONDS)).select(*keys, "user_id", "exam_id")
     reports, exams = reports.dropna(subset=[*keys, "seconds"]), exams.dropna(subset=[*keys, "exam_id"])
     learners = union_all(reports, exams).groupBy(*keys, "user_id")
     learners = learners.agg(F.sum("seconds").alias("seconds"), F.count("exam_id").alias("attempts"))
@@ -69,7 +72,8 @@ def course_progress(source: Source) -> DataFrame:
     )
     progress = (F.col("chapters_watched") + F.col("papers_taken")) / (F.col("chapters_total") + F.col("papers_total"))
     counts = ("chapters_watched", "chapters_total", "papers_taken", "papers_total")
-    return lookup(done, sizes, "course_id").select("user_id", "course_id", *counts, progress.alias("progress"), "last_date")
+    sized = lookup(done, sizes, "course_id")
+    return sized.select("user_id", "course_id", *counts, progress.alias("progress"), "last_date")
 
 
 def study_days(source: Source) -> DataFrame:

@@ -3,7 +3,8 @@ WITH activity AS (
     UNION ALL BY NAME
     SELECT event_date, course_id, user_id, exam_id FROM $exams WHERE exam_id IS NOT NULL
 )
-SELECT event_date, course_id, course_name, sum(coalesce(played, 0))::BIGINT AS watch_sec, count(DISTINCT exam_id) AS exams,
+SELECT event_date, course_id, course_name,
+       sum(coalesce(played, 0))::BIGINT AS watch_sec, count(DISTINCT exam_id) AS exams,
        count(DISTINCT uid) AS viewers, count(DISTINCT user_id) AS exam_takers,
        count(DISTINCT coalesce(uid, user_id)) AS active_learners
 FROM activity LEFT JOIN dim_course_info ON id = course_id

@@ -20,8 +20,8 @@ from lyceum.sources.inputs import ParquetSource
 
 HORIZON_DAYS = 7
 
-# Features look back this far and no further, so that they mean the same in training and a week later.
-MEMORY_DAYS = 14
+# Idle days added when a learner's pace is worked out, so that a single visit does not look like a daily habit.
+PACE_SMOOTHING_DAYS = 3
 
 REGULARIZATION = 0.01
 
@@ -31,15 +31,14 @@ def learner_states(days: DataFrame, as_of: date) -> DataFrame:
     age = F.datediff(F.lit(as_of), "day")
     states = days.groupBy("user_id").agg(
         F.min(F.when(age > 0, age)).alias("idle_days"),
-        F.least(F.max(age), F.lit(MEMORY_DAYS)).alias("known_days"),
-        F.count_if(age.between(1, HORIZON_DAYS)).alias("last_week"),
-        F.count_if(age.between(1, MEMORY_DAYS)).alias("remembered"),
+        F.max(age).alias("known_days"),
+        F.count_if(age > 0).alias("study_days"),
         (F.count_if(age.between(1 - HORIZON_DAYS, 0)) == 0).alias("dropped"),
     )
-    idle = F.least("idle_days", F.lit(MEMORY_DAYS))
-    pace = F.col("remembered") / (F.col("known_days") - idle + HORIZON_DAYS)
-    # A pause says more about someone who used to study often, hence the product of pause and pace.
-    features = F.array(F.log(idle), F.log1p("last_week"), F.log1p("remembered"), pace, (idle - 1) * pace)
+    idle = F.col("idle_days")
+    pace = F.col("study_days") / (F.col("known_days") - idle + 1 + PACE_SMOOTHING_DAYS)
+    # A pause says more about someone who used to study often: the product is the study days that they have missed.
+    features = F.array(F.log(pace), (idle - 1) * pace)
     return states.dropna(subset="idle_days").select("user_id", "idle_days", "dropped", features.alias("features"))
 
 

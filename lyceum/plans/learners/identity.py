@@ -46,7 +46,8 @@ def identity_groups(seen: DataFrame) -> DataFrame:
     # A device that was never signed in on has no component, and is a group alone.
     return (
         lookup(placed, groups, "component")
-        .select("node_type", "node_id", F.coalesce("group_id", "node_id").alias("group_id"), "group_devices", "group_users")
+        .withColumn("group_id", F.coalesce("group_id", "node_id"))
+        .select("node_type", "node_id", "group_id", "group_devices", "group_users")
         .fillna({"group_devices": 1, "group_users": 0})
     )
 

@@ -46,7 +46,8 @@ def watch_time_before(exams: DataFrame, reports: DataFrame, span: int = WEEK) ->
     """Each exam with the seconds and distinct videos watched in the ``span`` before it, and the pause since."""
     exam = F.struct("seq", "exam_id", *LEARNER, "score").alias("exam")
     points = F.create_map(F.lit(1), "ts", F.lit(-1), F.try_subtract("ts", F.lit(span)))
-    readings = exams.dropna(subset=["user_id", "ts"]).select(*LEARNER, "seq", exam, F.explode(points).alias("sign", "at"))
+    usable = exams.dropna(subset=["user_id", "ts"])
+    readings = usable.select(*LEARNER, "seq", exam, F.explode(points).alias("sign", "at"))
     # Entries have no seq, which puts them before the readings of the same second.
     read = look_back(
         materialize(union_all(readings, viewing_timeline(reports, span))),

@@ -28,7 +28,7 @@ def with_lateness(feed: DataFrame, unit: int) -> DataFrame:
     days = dated.groupBy("event_date").agg(F.min("seq").alias("opened_by"))
     # This window spans one row per calendar day, not the feed.
     later_days = Window.orderBy(F.desc("event_date")).rowsBetween(Window.unboundedPreceding, -1)
-    closings = days.select("event_date", F.min("opened_by").over(later_days).alias("closed_by_seq"))
+    closings = materialize(days.select("event_date", F.min("opened_by").over(later_days).alias("closed_by_seq")))
     is_late = F.coalesce(F.col("closed_by_seq") < F.col("seq"), F.lit(False))
     return lookup(dated, closings, "event_date").withColumn("is_late", is_late)
 
@@ -63,14 +63,17 @@ def delivery_report(lines: DataFrame) -> DataFrame:
         F.struct(F.col("table").alias("source_table"), utc_day("ts", SECONDS).alias("event_date")).alias("group"),
         F.try_subtract(F.unix_seconds("arrived_at"), "ts").alias("p99_delay_sec"),
     )
-    timed = look_back(materialize(changes.where(F.isnotnull("group.event_date"))), [], ["seq"], newest=Highest(F.col("ts")))
+    dated = materialize(changes.where(F.isnotnull("group.event_date")))
+    timed = look_back(dated, [], ["seq"], newest=Highest(F.col("ts")))
     lag = F.greatest(F.col("newest") - F.col("ts"), F.lit(0))
     delays = timed.groupBy("group", "p99_delay_sec").agg(
         F.count("*").alias("observations"), F.count_if(lag > ALLOWANCE_SEC).alias("behind"), F.max(lag).alias("lag")
     )
     delays = materialize(delays)
     counts = delays.groupBy("group").agg(
-        F.sum("observations").alias("line_count"), F.sum("behind").alias("behind_count"), F.max("lag").alias("max_lag_sec")
+        F.sum("observations").alias("line_count"),
+        F.sum("behind").alias("behind_count"),
+        F.max("lag").alias("max_lag_sec"),
     )
     report = counts.join(exact_percentile(delays, "group", "p99_delay_sec", 99), "group")
     return report.select("group.*", *report.columns[1:])

@@ -28,7 +28,8 @@ def sort_lines(lines: DataFrame) -> DataFrame:
     events = screen_log(lines.where(F.col("topic") == "ods_log"), dated=False)
     changes = screen_change_lines(lines.where(F.col("topic") == "ods_db"))
     screened = union_all(*(side.select(*lines.columns, "reason") for side in (events, changes)))
-    return screened.withColumn("verdict", F.when(F.isnull("reason"), "good").otherwise("bad")).fillna({"reason": "none"})
+    verdict = F.when(F.isnull("reason"), "good").otherwise("bad")
+    return screened.withColumn("verdict", verdict).fillna({"reason": "none"})
 
 
 def quarantine_raw_lines(job: Job) -> PlainTable:

@@ -41,7 +41,7 @@ def version_health(lines: DataFrame) -> DataFrame:
         (F.sum("errors") / F.sum("observations")).alias("error_rate"),
         F.count_distinct("failing_mid").alias("error_devices"),
     )
-    codes = tallies.dropna(subset="top_error_code").groupBy("release", "top_error_code").agg(F.sum("errors").alias("hits"))
+    codes = tallies.groupBy("release", "top_error_code").agg(F.sum("errors").alias("hits")).dropna()
     commonest = top_per_key(codes, ["release"], [F.desc("hits"), "top_error_code"], 1).drop("hits", "place")
     loading = exact_percentile(tallies, "release", "p95_loading_ms", 95)
     report = counts.join(commonest, "release", "left").join(loading, "release", "left")

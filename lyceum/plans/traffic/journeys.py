@@ -63,13 +63,17 @@ def funnel(lines: DataFrame, steps: Mapping[str, str] = PURCHASE_STEPS) -> DataF
     for page in steps:
         candidates = views.where(F.col("page_id") == page)
         if reached:
-            candidates = lookup(candidates, reached[-1].drop("page_id"), journey).where(F.col("ts") > F.col("reached_at"))
+            timed = lookup(candidates, reached[-1].drop("page_id"), journey)
+            candidates = timed.where(F.col("ts") > F.col("reached_at"))
         reached.append(candidates.groupBy(*journey, "page_id").agg(F.min("ts").alias("reached_at")))
     first, *_, last = steps.values()
     return (
         union_all(*reached)
         .groupBy("event_date", "course_id")
-        .agg(*(F.count(F.when(F.col("page_id") == page, F.col("reached_at"))).alias(name) for page, name in steps.items()))
+        .pivot("page_id", list(steps))
+        .agg(F.count("reached_at"))
+        .withColumnsRenamed(dict(steps))
+        .fillna(0)
         .withColumn("conversion", F.col(last) / F.col(first))
     )
 

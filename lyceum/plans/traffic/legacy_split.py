@@ -20,7 +20,7 @@ from lyceum.streaming.job import Batch, Job
 
 
 def legacy_records(events: DataFrame) -> DataFrame:
-    """The ``topic`` and JSON ``value`` of at most one record per line and topic. Later fields win; nulls are left out."""
+    """The ``topic`` and JSON ``value`` of at most one record per line and topic. Later fields win; nulls go."""
     common, ts = F.col("common_text"), member("ts", F.col("ts"))
 
     def all_elements(part: str) -> Column:
@@ -59,7 +59,9 @@ def split_legacy_traffic(job: Job, correct_flags: bool = False) -> PlainTable:
 
     def split(batch: Batch) -> None:
         events = accept_lines(batch, dated=correct_flags)
-        batch.write(feeds.append, legacy_records(correct_flags_the_legacy_way(events, batch) if correct_flags else events))
+        if correct_flags:
+            events = correct_flags_the_legacy_way(events, batch)
+        batch.write(feeds.append, legacy_records(events))
 
     job.each_batch(job.source.stream("ods_log"), split)
     return feeds

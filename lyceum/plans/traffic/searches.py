@@ -118,5 +118,8 @@ def _spaced() -> Column:
         )
         return F.when(match.position >= done.length, taken).otherwise(done)
 
+    def add_rest(done: Column) -> Column:
+        return F.concat_ws(" ", done.output, F.substr("text", done.length + 1))
+
     nothing = F.struct(F.lit(0).alias("length"), F.lit("").alias("output"))
-    return F.aggregate("matches", nothing, take, lambda done: F.concat_ws(" ", done.output, F.substr("text", done.length + 1)))
+    return F.aggregate("matches", nothing, take, add_rest)

@@ -40,7 +40,8 @@ TOPICS = {
 
 def accept_lines(batch: Batch, dated: bool = True) -> DataFrame:
     """The usable lines of a batch, with the shapes of their parts and the flag as sent in ``is_new``."""
-    screened = screen_log(batch.rows, "common.is_new", "page", "appVideo", "err", "displays.ts", "actions.ts", dated=dated)
+    wanted = ("common.is_new", "page", "appVideo", "err", "displays.ts", "actions.ts")
+    screened = screen_log(batch.rows, *wanted, dated=dated)
     return batch.accept(batch.keep(screened.withColumn("is_new", F.col("common.is_new"))))
 
 
@@ -54,7 +55,8 @@ def with_texts(events: DataFrame) -> DataFrame:
     line, sent = protected(F.col("payload")), F.col("text.common")
     corrected = F.when(_is_corrected(), rebuilt(merged(sent, object_of(is_new=F.col("is_new"))))).otherwise(sent)
     report = F.when(F.isnotnull("err"), rebuilt(line, without=FLAT_PARTS))
-    events = events.withColumn("text", F.from_json(line, schema)).withColumns({"common_text": corrected, "error_report": report})
+    events = events.withColumn("text", F.from_json(line, schema))
+    events = events.withColumns({"common_text": corrected, "error_report": report})
     correction = F.when(_is_corrected(), member("common", F.col("common_text")))
     return events.withColumn("error_report", F.when(F.isnotnull("err"), merged(F.col("error_report"), correction)))
 
@@ -100,9 +102,10 @@ def split_traffic(job: Job) -> JsonFeeds:
 def traffic_index(feeds: JsonFeeds) -> DataFrame:
     """Every written record's identity, device, flag, time and subject."""
     flat = ["mid", "is_new", "ts", *(topic.subject for name, topic in TOPICS.items() if name != "err")]
-    fields = ", ".join(["line_seq bigint", "element_no int", "err struct<code string>", *(f"{name} string" for name in flat)])
+    texts = ", ".join(f"{name} string" for name in flat)
+    records = feeds.parsed(f"line_seq bigint, element_no int, err struct<code string>, {texts}")
     subject = F.coalesce(*(F.when(F.col("topic") == name, F.col(topic.subject)) for name, topic in TOPICS.items()))
-    records = feeds.read(fields).withColumns({"seq": F.col("line_seq"), "ts": F.col("ts").cast("bigint"), "subject": subject})
+    records = records.withColumns({"seq": F.col("line_seq"), "ts": F.col("ts").cast("bigint"), "subject": subject})
     return records.select("seq", "topic", "element_no", "mid", "is_new", "ts", "subject")
 
 

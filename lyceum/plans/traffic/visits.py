@@ -83,10 +83,11 @@ def _append_ended_visits(job: Job) -> PlainTable:
 
     # A piece enters the session as its first and its last instant, and only the last carries the counts.
     ends = pieces.stream(PIECE).select("*", F.posexplode(F.array("start_ts", "end_ts")).alias("weight", "ts"))
-    ends = ends.withColumns({"event_time": instant("ts", MILLIS), **{name: ends[name] * ends.weight for name in COUNTS}})
+    counts = {name: ends[name] * ends.weight for name in COUNTS}
+    ends = ends.withColumns({"event_time": instant("ts", MILLIS), **counts}).withWatermark("event_time", job.lateness)
     # Spark keeps a session open for an event that comes exactly at the end of the gap.
     session = F.session_window("event_time", f"{IDLE_MS - 1} milliseconds").alias("session")
-    ended = ends.withWatermark("event_time", job.lateness).groupBy("mid", session).agg(*_visit_figures()).drop("session")
+    ended = ends.groupBy("mid", session).agg(*_visit_figures()).drop("session")
     append_closed(job, ended, table)
     return table
 
@@ -97,4 +98,5 @@ def _pieces_of(batch: Batch) -> DataFrame:
 
 
 def _visit_figures() -> list[Column]:
-    return [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), *(F.sum(name).alias(name) for name in COUNTS)]
+    sums = (F.sum(name).alias(name) for name in COUNTS)
+    return [F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), *sums]

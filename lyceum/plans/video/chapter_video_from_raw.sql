@@ -21,6 +21,7 @@ marked AS (
     WINDOW device AS (PARTITION BY mid ORDER BY seq)
 )
 SELECT event_date, chapter_id, chapter_name, count(*) FILTER (is_play) AS number_playback,
-       sum(played)::BIGINT AS duration_playback, count(DISTINCT mid) AS views, duration_playback / views AS duration_capita
+       sum(played)::BIGINT AS duration_playback, count(DISTINCT mid) AS views,
+       duration_playback / views AS duration_capita
 FROM marked LEFT JOIN chapters USING (chapter_id)
 GROUP BY event_date, chapter_id, chapter_name

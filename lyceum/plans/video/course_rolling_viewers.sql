@@ -1,5 +1,7 @@
 WITH viewing AS (
-    SELECT DISTINCT course_id, event_date, mid FROM $reports WHERE COLUMNS(['course_id', 'event_date', 'mid']) IS NOT NULL
+    SELECT DISTINCT course_id, event_date, mid
+    FROM $reports
+    WHERE COLUMNS(['course_id', 'event_date', 'mid']) IS NOT NULL
 )
 SELECT today.course_id, today.event_date,
        count(DISTINCT mid) FILTER (past.event_date = today.event_date) AS viewers_1d,

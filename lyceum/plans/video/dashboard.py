@@ -32,7 +32,9 @@ def screen_viewing(reports: DataFrame, *needed: str) -> DataFrame:
 
 def trending(viewing: DataFrame) -> DataFrame:
     """Each window's videos with the most viewers; watch time breaks ties."""
-    videos = viewing.groupBy("window", "video_id").agg(F.count("*").alias("viewers"), F.sum("seconds").alias("watch_sec"))
+    videos = viewing.groupBy("window", "video_id").agg(
+        F.count("*").alias("viewers"), F.sum("seconds").alias("watch_sec")
+    )
     top = top_per_key(videos, ["window"], [F.desc("viewers"), F.desc("watch_sec"), "video_id"], TRENDING_VIDEOS)
     return top.select("window", "place", "video_id", "viewers", "watch_sec")
 

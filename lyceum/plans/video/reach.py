@@ -22,9 +22,13 @@ SKETCH_BITS = 13
 def catalog_rollup(source: Source) -> DataFrame:
     """Weekly watch time and exact viewers per chapter, course and subject, and for the whole site."""
     reports = source.table("video_feed").select(
-        F.trunc(utc_day("ts", MILLIS), "week").alias("week_start"), "mid", quantity("play_sec").alias("seconds"), "video_id"
+        F.trunc(utc_day("ts", MILLIS), "week").alias("week_start"),
+        "mid",
+        "video_id",
+        quantity("play_sec").alias("seconds"),
     )
-    reports = enrich(reports.dropna(subset=reports.columns[:3]), source.table("dim_video_info"), "video_id", "chapter_id")
+    usable = reports.dropna(subset=["week_start", "mid", "seconds"])
+    reports = enrich(usable, source.table("dim_video_info"), "video_id", "chapter_id")
     viewing = reports.groupBy("week_start", "chapter_id", "mid").agg(F.sum("seconds").alias("seconds"))
     viewing = enrich(viewing, source.table("dim_chapter_info"), "chapter_id", "course_id")
     viewing = enrich(viewing, source.table("dim_course_info"), "course_id", "subject_id")

@@ -63,7 +63,7 @@ def inventory(job: Job) -> DataFrame:
     summaries = {name: DailyTable(warehouse.dws / name) for name in SUMMARY_TABLES}
     outputs |= {("dws", name): table.read() for name, table in summaries.items() if table.batches()}
     records = [rows.select(*map(F.lit, label)) for label, rows in outputs.items()]
-    records.append(JsonFeeds(warehouse.dwd / split.FEEDS).records().select(F.lit("dwd"), "topic"))
+    records.append(JsonFeeds(warehouse.dwd / split.FEEDS).read().select(F.lit("dwd"), "topic"))
     label = ["layer", "output_name"]
     counts = union_all(*(rows.toDF(*label) for rows in records)).groupBy(*label).agg(F.count("*").alias("row_count"))
 

@@ -37,8 +37,8 @@ UNION ALL SELECT 'dwd', 'start', count(start) FROM events
 UNION ALL SELECT 'dwd', 'page', count(page) FROM events
 UNION ALL SELECT 'dwd', 'video', count(video) FROM events
 UNION ALL SELECT 'dwd', 'err', count(err) FROM events
-UNION ALL SELECT 'dwd', 'display', count(*) FROM events, unnest(displays) AS parts(part) WHERE json_type(part) = 'OBJECT'
-UNION ALL SELECT 'dwd', 'action', count(*) FROM events, unnest(actions) AS parts(part) WHERE json_type(part) = 'OBJECT'
+UNION ALL SELECT 'dwd', 'display', count(*) FROM events, unnest(displays) AS _(part) WHERE json_type(part) = 'OBJECT'
+UNION ALL SELECT 'dwd', 'action', count(*) FROM events, unnest(actions) AS _(part) WHERE json_type(part) = 'OBJECT'
 UNION ALL
 SELECT 'dws', 'dws_exam_paper_score_window', count(DISTINCT (event_date, paper_id))
 FROM facts

@@ -24,6 +24,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Cached results get partitions that fit their size, so a small batch does not become hundreds of files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A busy device's events are merged into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }

@@ -31,14 +31,17 @@ def screen_log(lines: DataFrame, *wanted: str, dated: bool = True) -> DataFrame:
         part, _, name = path.partition(".")
         parts.setdefault(part, []).extend([f"{name} string"] if name else [])
     shapes = {part: f"struct<{', '.join(names)}>" for part, names in parts.items()}
-    schema = ", ".join(f"{part} {f'array<{shape}>' if part in ARRAY_PARTS else shape}" for part, shape in shapes.items())
-    parsed = with_object(spread(lines), f"struct<ts string, {schema}>", decimals_expected="common.app_version" in wanted)
+    shapes |= {part: f"array<{shapes[part]}>" for part in ARRAY_PARTS if part in shapes}
+    schema = ", ".join(f"{part} {shape}" for part, shape in shapes.items())
+    has_dots = "common.app_version" in wanted
+    parsed = with_object(spread(lines), f"struct<ts string, {schema}>", decimals_expected=has_dots)
 
     line = F.col("line")
     columns = {part: F.when(F.isnull(line.start), line[part]) for part in parts}
     columns |= {"common": line.common, "start": line.start, "mid": line.common.mid}
+    timed = evaluated_once(parsed.withColumns(columns), "ts", integer(line.ts))
     return screen(
-        evaluated_once(parsed.withColumns(columns), "ts", integer(line.ts)).withColumn("event_date", utc_day("ts", MILLIS)),
+        timed.withColumn("event_date", utc_day("ts", MILLIS)),
         empty=F.isnull("payload") | (F.col("payload") == ""),
         not_object=line.isNull(),
         no_mid=F.isnull("mid"),

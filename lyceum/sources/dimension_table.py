@@ -12,6 +12,8 @@ from lyceum.functions.text import listed_names
 from lyceum.sources.folders import Folder
 from lyceum.sources.tables import KeyedTable
 
+CELL = "sink_table string, row_key string, column_name string, column_value string"
+
 
 class DimensionTable(KeyedTable):
     """A keyed table with one string column per configured column.

@@ -30,7 +30,10 @@ class Folder:
         """The names of the folder's entries; none if it does not exist."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._location)]
+        # One call into the JVM for the whole listing: a long-running job's table has thousands of entries.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._location))
+        listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listing.split("\n") if path]
 
     def modified_at(self) -> int:
         """The time of the last change, in epoch milliseconds."""
@@ -62,9 +65,12 @@ class Folder:
         if final.exists() or not self._file_system.rename(staging._location, final._location):
             raise OSError(f"could not publish {final.path}; is another job writing to the same table?")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):

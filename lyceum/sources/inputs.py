@@ -28,7 +28,7 @@ class Source(ABC):
         raise TypeError(f"{type(self).__name__} cannot stream {name}")
 
     def version(self, name: str) -> object:
-        """A value that changes when the dimension ``name`` does. A source that cannot tell gives a new one each time."""
+        """A value that changes with the dimension ``name``; a new one each time if the source cannot tell."""
         return object()
 
 

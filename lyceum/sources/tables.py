@@ -8,9 +8,10 @@ batch, and nothing is ever deleted: a newer batch supersedes older rows. A table
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -24,7 +25,7 @@ COMPACT_AFTER = 16
 STREAMING_QUERY_ID = "sql.streaming.queryId"
 
 
-class Table:
+class Table(ABC):
     """Numbered batch folders, each with a small note of its schema and of what it supersedes."""
 
     def __init__(self, folder: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet"):
@@ -32,22 +33,35 @@ class Table:
         self.partition_by = list(partition_by)
         self.file_format = file_format
 
+    @abstractmethod
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table's current rows, or those that it held before a batch."""
+
+    @abstractmethod
+    def superseded(self) -> list[Folder]:
+        """The folders that neither the current rows nor a repeat of the last batch need, and that may be expired."""
+
+    @abstractmethod
+    def _definition(self) -> dict:
+        """What :func:`open_table` needs to open the table again."""
+
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the written batches in rising order, optionally only those below ``before``."""
         numbers = (int(name.removeprefix("batch=")) for name in self.folder.names() if name.startswith("batch="))
         return sorted(number for number in numbers if before is None or number < before)
 
-    def stream(self, schema: StructType | str | None = None) -> DataFrame:
+    def stream(self, schema: str | None = None) -> DataFrame:
         """Follow the rows as they are written, superseded or not. Given its ``schema``, the table may be unwritten."""
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema or self._schema(self.batches())
-        in_files = [field for field in schema if field.name not in self.partition_by]
-        in_paths = [StructField("batch", LongType()), *(schema[name] for name in self.partition_by)]
+        columns = StructType.fromDDL(schema) if schema else self._schema(self.batches())
+        in_files = [column for column in columns if column.name not in self.partition_by]
+        in_paths = [StructField("batch", LongType()), *(columns[name] for name in self.partition_by)]
         self.folder.create()
         reader = self.folder.spark.readStream.schema(StructType(in_files + in_paths))
-        return reader.format(self.file_format).load(self.folder.path).select(*schema.names)
+        return reader.format(self.file_format).load(self.folder.path).select(*columns.names)
 
     def _commit(self, rows: DataFrame | None, batch: int | None, **notes) -> None:
         """Write one batch unless the same streaming query already has; without a number it becomes the next one."""
+        notes["table"] = self._definition()
         notes["writer"] = self.folder.spark.sparkContext.getLocalProperty(STREAMING_QUERY_ID)
 
         def fill(staging: Folder) -> None:
@@ -71,10 +85,13 @@ class Table:
     def _notes(self, batch: int) -> dict:
         return json.loads(self._batch_folder(batch).read_note(NOTES))
 
-    def _schema(self, batches: Sequence[int]) -> StructType:
+    def _last_notes(self, batches: Sequence[int]) -> dict:
         if not batches:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
-        return StructType.fromJson(self._notes(batches[-1])["schema"])
+        return self._notes(batches[-1])
+
+    def _schema(self, batches: Sequence[int]) -> StructType:
+        return StructType.fromJson(self._last_notes(batches)["schema"])
 
     def _scan(self, batches: Sequence[int], parts: Iterable[Folder] | None = None) -> DataFrame:
         """The rows of ``batches``, or of some ``parts`` of them, in the schema of the last."""
@@ -97,63 +114,76 @@ class PlainTable(Table):
         return self
 
     def read(self, before: int | None = None) -> DataFrame:
-        batches = self.batches(before)
-        return self._scan(batches[-1:] if batches and self._notes(batches[-1]).get("whole") else batches)
+        return self._scan(self._current(before))
 
     def read_batch(self, batch: int) -> DataFrame:
         return self._scan([batch])
 
+    def superseded(self) -> list[Folder]:
+        return [self._batch_folder(batch) for batch in self.batches(before=self._current(None)[0])]
+
+    def _current(self, before: int | None) -> list[int]:
+        batches = self.batches(before)
+        return batches[-1:] if self._last_notes(batches).get("whole") else batches
+
+    def _definition(self) -> dict:
+        return {"kind": "plain", "partition_by": self.partition_by, "file_format": self.file_format}
 
-class JsonFeeds(Table):
+
+class JsonFeeds(PlainTable):
     """Feeds of JSON records, one subfolder per topic. A topic's first record creates its feed."""
 
     def __init__(self, folder: Folder):
         super().__init__(folder, ["topic"], "text")
 
-    def append(self, records: DataFrame, batch: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Send each row's JSON ``value`` to the feed named by its ``topic``."""
-        self._commit(records.select("value", "topic"), batch)
+        super().append(rows.select("value", "topic"), batch)
 
-    def read(self, fields: str) -> DataFrame:
+    def parsed(self, fields: str) -> DataFrame:
         """The declared ``fields`` of every record, with its ``topic``."""
         return self.folder.spark.read.schema(f"{fields}, topic string").json(self.folder.path).drop("batch")
 
-    def records(self) -> DataFrame:
-        """Every record's ``topic`` and unparsed ``value``."""
-        return self._scan(self.batches())
-
 
 class DailyTable(Table):
-    """Rows laid out by day, where a batch may replace whole days and leaves the others untouched."""
+    """Rows laid out by ``event_date``, where a batch may replace whole days and leaves the others untouched."""
 
-    def __init__(self, folder: Folder, day: str = "event_date"):
-        super().__init__(folder, [day])
-        self.day = day
+    def __init__(self, folder: Folder):
+        super().__init__(folder, ["event_date"])
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        self._commit(rows.hint("rebalance", self.day), batch)
+        self._commit(rows.hint("rebalance", "event_date"), batch)
 
     def replace_days(self, rows: DataFrame, batch: int | None = None, emptied: Iterable[str] = ()) -> DailyTable:
         """Replace the days that occur in ``rows``, and the ISO dates in ``emptied`` even if they do not."""
-        self._commit(rows.hint("rebalance", self.day), batch, replaces=sorted(emptied))
+        self._commit(rows.hint("rebalance", "event_date"), batch, replaces=sorted(emptied))
         return self
 
     def read(self, before: int | None = None) -> DataFrame:
         batches = self.batches(before)
-        return self._scan(batches, [folder for _, folder in self._day_folders(batches)])
+        return self._scan(batches, self._day_folders(batches)[0])
 
     def days(self) -> list[str]:
         """The ISO dates for which the table has rows, in rising order."""
-        return sorted({day for day, _ in self._day_folders(self.batches())})
+        return sorted({folder.path.rpartition("=")[2] for folder in self._day_folders(self.batches())[0]})
+
+    def superseded(self) -> list[Folder]:
+        return self._day_folders(self.batches())[1]
 
-    def _day_folders(self, batches: Sequence[int]) -> Iterator[tuple[str, Folder]]:
-        replaced: set[str] = set()
+    def _day_folders(self, batches: Sequence[int]) -> tuple[list[Folder], list[Folder]]:
+        """The folders of days that are current, and of those that a later batch has replaced."""
+        current, outdated, replaced = [], [], set()
         for batch in reversed(batches):
             folder, notes = self._batch_folder(batch), self._notes(batch)
-            days = {name.partition("=")[2] for name in folder.names() if name.startswith(f"{self.day}=")}
-            yield from ((day, folder / f"{self.day}={day}") for day in sorted(days - replaced))
+            days = sorted(name.partition("=")[2] for name in folder.names() if name.startswith("event_date="))
+            for day in days:
+                (outdated if day in replaced else current).append(folder / f"event_date={day}")
             if "replaces" in notes:
-                replaced |= days | set(notes["replaces"])
+                replaced.update(days, notes["replaces"])
+        return current, outdated
+
+    def _definition(self) -> dict:
+        return {"kind": "daily"}
 
 
 class KeyedTable(Table):
@@ -166,7 +196,7 @@ class KeyedTable(Table):
     def __init__(self, folder: Folder, keys: Sequence[str], order: Sequence[str] = ()):
         super().__init__(folder)
         self.keys = list(keys)
-        self.order = [*order, "_batch"]
+        self.order = list(order)
 
     def exists(self, before: int | None = None) -> bool:
         return bool(self._current(before))
@@ -175,29 +205,32 @@ class KeyedTable(Table):
         return self._merge(self._current(before))
 
     def recall(self, wanted: DataFrame, before: int) -> DataFrame | None:
-        """The rows that matched ``wanted`` in all of its columns before a batch; None if there was no table."""
+        """The rows that matched ``wanted``, which has key columns only, before a batch; None if there was no table."""
         current = self._current(before)
         return self._merge(current, wanted.distinct()) if current else None
 
     def upsert(self, rows: DataFrame, batch: int | None = None, deleted: Column | None = None) -> None:
         """Write at most one row per key; rows for which ``deleted`` holds remove their key instead."""
         batch = self._next_batch() if batch is None else batch
-        rows = self._stamp(rows, batch, deleted)
-        current = self._current(batch)
+        rows, current = _stamped(rows, batch, deleted), self._current(batch)
         if len(current) > COMPACT_AFTER:
-            merged = latest_by_key(union_all(self._stack(current), rows), self.keys, self.order)
+            merged = self._latest(union_all(self._stack(current), rows))
             self._commit(merged.where(~F.col("_deleted")), batch, whole=True)
         else:
             self._commit(rows, batch, whole=not current)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> KeyedTable:
         """Start the table afresh with one row per key."""
-        self._commit(self._stamp(rows, -1, None), batch, whole=True)
+        self._commit(_stamped(rows, -1, None), batch, whole=True)
         return self
 
     def drop(self, batch: int | None = None) -> None:
         self._commit(None, batch, dropped=True)
 
+    def superseded(self) -> list[Folder]:
+        last = self._next_batch() - 1
+        return [self._batch_folder(batch) for batch in self.batches(before=min(self._current(last), default=last))]
+
     def _current(self, before: int | None) -> list[int]:
         """The last whole copy and the upserts since."""
         current = []
@@ -214,15 +247,29 @@ class KeyedTable(Table):
         """Scan each batch in its own schema, because columns may have been added in between."""
         return union_all(self._scan(batches[:1]), *(self._scan([batch]) for batch in batches[1:]))
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_by_key(rows, self.keys, [*self.order, "_batch"])
+
     def _merge(self, batches: Sequence[int], wanted: DataFrame | None = None) -> DataFrame:
         rows = self._stack(batches)
         if wanted is not None:
             rows = rows.join(wanted, wanted.columns, "left_semi")
         if len(batches) > 1:
-            rows = latest_by_key(rows, self.keys, self.order)
+            rows = self._latest(rows)
         return rows.where(~F.col("_deleted")).drop("_batch", "_deleted")
 
-    @staticmethod
-    def _stamp(rows: DataFrame, batch: int, deleted: Column | None) -> DataFrame:
-        gone = F.lit(False) if deleted is None else deleted
-        return rows.withColumns({"_batch": F.lit(batch).cast("bigint"), "_deleted": gone})
+    def _definition(self) -> dict:
+        return {"kind": "keyed", "keys": self.keys, "order": self.order}
+
+
+def open_table(spark: SparkSession, path: str) -> Table:
+    """The table that a job has written to ``path``, of whichever kind it is."""
+    table = PlainTable(Folder(spark, path))
+    definition = table._last_notes(table.batches())["table"]
+    kind = {"plain": PlainTable, "daily": DailyTable, "keyed": KeyedTable}[definition.pop("kind")]
+    return kind(table.folder, **definition)
+
+
+def _stamped(rows: DataFrame, batch: int, deleted: Column | None) -> DataFrame:
+    gone = F.lit(False) if deleted is None else deleted
+    return rows.withColumns({"_batch": F.lit(batch).cast("bigint"), "_deleted": gone})

@@ -89,7 +89,8 @@ class Chance(random.Random):
         }
 
         def element(**fields):
-            return self.mostly({"item": self.key(3), "ts": self.choice([ABSENT, 5, "soon", None]), **fields}, WRONG_SHAPES)
+            own_ts = self.choice([ABSENT, 5, "soon", None])
+            return self.mostly({"item": self.key(3), "ts": own_ts, **fields}, WRONG_SHAPES)
 
         return {
             "common": self.mostly(common, WRONG_SHAPES, 0.03),
@@ -98,7 +99,7 @@ class Chance(random.Random):
             "page": self.part(0.7, page),
             "err": self.part(0.3, {"code": self.choice(["500", "500", "404", "1.10", None]), "msg": 'a\n":1.50,"'}),
             "appVideo": self.part(0.5, {"video_id": self.key(), "play_sec": self.played()}),
-            "displays": self.part(0.4, [element(item_type=kind) for kind in self.choices(["course_id", "ad"], [4, 1], k=3)]),
+            "displays": self.part(0.4, [element(item_type=self.mostly("course_id", ["ad"], 0.2)) for _ in range(3)]),
             "actions": self.part(0.4, [element(action_id=self.choice(["click", "share"])) for _ in range(2)]),
             "extra": self.part(0.1, {"depth": [1, {"on": True}]}),
         }
@@ -180,7 +181,7 @@ def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
     ]
     ids = ["1", "2", "3", "4", "5", "8", "9", "10", "", "a", "😀", "ﬁ"]
     return {
-        **{name: chance.arrivals([{"payload": chance.payload(line)} for line in lines]) for name, lines in topics.items()},
+        **{name: chance.arrivals([{"payload": chance.payload(line)} for line in topics[name]]) for name in topics},
         **{f"dim_{table}": [{**chance.fields(table), "id": key} for key in ids] for table in TABLES},
         "exam_paper_feed": chance.arrivals(
             [{**exam, "exam_id": exam["id"], "ts": chance.extreme(chance.second())} for exam in exams]

@@ -55,7 +55,7 @@ def test_updates_invalidate_cache_keys_and_malformed_lines_are_set_aside(site):
     changes = [change("a", id=1, code="p"), change("a", "update", id=1, code="p"), '{"table":"a",}', "words"]
     synced(site, [rule("r", "a", sink_pk="code"), '{"op":"c"'], changes)
     feed = JsonFeeds(site.job().warehouse.dwd / "cache_invalidation")
-    assert rows_of(feed.read("cache_key string"), "cache_key") == [("DIM_A:1",)]
+    assert rows_of(feed.parsed("cache_key string"), "cache_key") == [("DIM_A:1",)]
     assert rows_of(site.job().quarantine.read(), "payload") == [("words",), ('{"op":"c"',), ('{"table":"a",}',)]
 
 
@@ -74,8 +74,9 @@ def test_too_many_rules_stop_the_job_instead_of_being_cut_off(site, monkeypatch)
 
 def test_a_new_rule_starts_a_new_feed(site):
     route_changes(site.deliver(config_changes=[rule("r", "a")], ods_db=[change("a", id=1), change("b", id=2)]).job())
-    site.deliver(config_changes=[rule("c", "b", sink_table="b_feed")], ods_db=[change("b", "update", id=3, name=None, x=1)])
-    records = route_changes(site.job()).read("op_type string, kept_values map<string,string>")
+    site.deliver(config_changes=[rule("c", "b", sink_table="b_feed")])
+    site.deliver(ods_db=[change("b", "update", id=3, name=None, x=1)])
+    records = route_changes(site.job()).parsed("op_type string, kept_values map<string,string>")
     assert rows_of(records) == [("insert", {"id": "1"}, "dim_a"), ("update", {"id": "3", "name": None}, "b_feed")]
 
 
@@ -89,7 +90,8 @@ def test_landed_changes_are_read_by_table_and_day(site):
 
 def test_merging_the_same_user_changes_again_writes_nothing(site):
     stored = [{"id": "1", "nick_name": "same"}, {"id": "2", "nick_name": "old"}]
-    changes = [change("user_info", "update", id=key, nick_name=name) for key, name in [(1, "same"), (2, None), (3, "new")]]
+    names = {1: "same", 2: None, 3: "new"}
+    changes = [change("user_info", "update", id=key, nick_name=name) for key, name in names.items()]
     job = site.deliver(dim_user_info=stored, ods_db=changes).job()
     merged = rows_of(merge_users(job), "id", "nick_name", "outcome")
     assert merged == [("1", "same", "unchanged"), ("2", None, "updated"), ("3", "new", "inserted")]
@@ -99,7 +101,8 @@ def test_merging_the_same_user_changes_again_writes_nothing(site):
 
 
 def test_the_export_reports_unreadable_birthdays(site):
-    job = site.deliver(dim_user_info=[{"id": "1", "birthday": "1970-01-02"}, {"id": "2", "birthday": "1/2/70"}, {"id": "3"}]).job()
+    users = [{"id": "1", "birthday": "1970-01-02"}, {"id": "2", "birthday": "1/2/70"}, {"id": "3"}]
+    job = site.deliver(dim_user_info=users).job()
     records = site.spark.read.text(export_users(job).folder.path)
     assert rows_of(records, "value")[0] == ('{"id":"1","birthday":"1970-01-02","birthdayTs":86400000}',)
     assert rows_of(job.quarantine.read()) == [("2", "1/2/70", "bad_birthday")]
@@ -110,13 +113,14 @@ def test_missing_dimension_rows_are_kept_dropped_or_fatal_and_always_reported(si
         dim_test_paper=[{"id": "p", "course_id": "c"}, {"id": "orphan"}],
         dim_course_info=[{"id": "c"}],
         dim_user_info=[{"id": "u"}],
-        exam_paper_feed=[{"paper_id": paper, "user_id": user} for paper, user in [("p", "u"), ("p", None), ("orphan", "v")]],
+        exam_paper_feed=[{"paper_id": "p", "user_id": "u"}, {"paper_id": "p"}, {"paper_id": "orphan", "user_id": "v"}],
     ).job()
     assert rows_of(widen_exams(job).read(), "first_missing") == [(None,), ("course",), ("user",)]
     assert rows_of(widen_exams(job, "drop").read(), "first_missing") == [(None,)]
     with pytest.raises(PySparkException, match="no row found"):
         widen_exams(job, "fail")
-    assert rows_of(PlainTable(job.warehouse.dws / "exam_lookup_misses").read()) == [("course", 1), ("paper", 0), ("user", 2)]
+    misses = PlainTable(job.warehouse.dws / "exam_lookup_misses").read()
+    assert rows_of(misses) == [("course", 1), ("paper", 0), ("user", 2)]
 
 
 def test_the_cache_serves_one_copy_until_the_table_changes_or_the_copy_expires(site):

@@ -36,7 +36,8 @@ def check(spark, expression, cases: dict, data_type: str = "string", prepare=lam
 def test_only_one_strict_object_is_accepted(spark, schema):
     good = ["{}", ' {"a" : 1}\n', '{"b":5}', '{"b":[{"c":1}],"z":[1,{"y":null}]}', '{"a":1,"a":2}', '{"a":"\\u00e9"}']
     bad = [None, "", " ", "null", "7", '""', "[]", '[{"a":1}]', "{'a':1}", "{a:1}", '{"a":1', '{"a":1,}', '{"a":01}']
-    bad += ['{"a":1}x', '{"a":1}}', '{"a":1}]', '{"a":1},{"a":2}', '{"a":1}{"a":2}', '{"a":NaN}', '{"a":1.}', '{"a":01.5}']
+    bad += ['{"a":1}x', '{"a":1}}', '{"a":1}]', '{"a":1},{"a":2}', '{"a":1}{"a":2}']
+    bad += ['{"a":NaN}', '{"a":1.}', '{"a":01.5}']
     bad += ['{"a":"tab\t"}', '{"a":"\\q"}', '{"b":{"c":NaN},"a":1}', '{"z":"\\q","a":1}', '{"a":1/**/}', '{"a":1}]}']
     cases = {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)}
     check(spark, F.isnotnull("line"), cases, prepare=lambda rows: with_object(rows, schema))
@@ -55,7 +56,8 @@ def test_numbers_are_read_as_written(spark, decimals_expected):
 
 def test_a_member_of_the_wrong_type_spares_its_neighbours(spark):
     line = '{"list":[1,{"x":"kept"},[2]],"after":"also kept"}'
-    parsed = with_object(frame(spark, "payload string", [(line,)]), "struct<list array<struct<x string>>, after string>")
+    schema = "struct<list array<struct<x string>>, after string>"
+    parsed = with_object(frame(spark, "payload string", [(line,)]), schema)
     assert tuple(parsed.select("line.list.x", "line.after").first()) == ([None, "kept", None], "also kept")
 
 
@@ -85,7 +87,8 @@ def test_the_text_test_never_hides_an_escaped_string(spark):
 
 
 def test_numbers_of_the_wrong_form_are_null(spark):
-    wrong = dict.fromkeys([None, "", " ", "-", "NaN", "Infinity", "1e2", "+5", "8,5", ".5", "5.", "5\n", "\t5", "٣", "5d"])
+    blank = [None, "", " ", "-"]
+    wrong = dict.fromkeys([*blank, "NaN", "Infinity", "1e2", "+5", "8,5", ".5", "5.", "5\n", "\t5", "٣", "5d"])
     check(spark, plain_decimal("payload"), {**wrong, " -7.50 ": -7.5, "007": 7.0})
     check(spark, integer("payload"), {**wrong, "-007": -7, " 7": None, "7.0": None, str(2**63): None})
     check(spark, quantity("payload"), {**wrong, "030": 30, "999999999": 999_999_999, "0000000001": None, "-3": None})

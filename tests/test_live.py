@@ -92,7 +92,8 @@ def test_an_open_visit_is_kept_across_a_restart_and_ends_after_exactly_thirty_mi
         return [(start / 1000 - T0, count) for start, count in rows_of(visits, "start_ts", "line_count")]
 
     assert run(event("m", 0), event("m", 100)) == []
-    assert run(event("m", 1899.999), event("m", 3699.999), event("other", DAY)) == [(0, 3), (pytest.approx(3699.999), 1)]
+    ended = run(event("m", 1899.999), event("m", 3699.999), event("other", DAY))
+    assert ended == [(0, 3), (pytest.approx(3699.999), 1)]
 
 
 def test_a_job_that_keeps_running_sees_new_rows_and_changed_dimensions(spark, site):
@@ -105,7 +106,8 @@ def test_a_job_that_keeps_running_sees_new_rows_and_changed_dimensions(spark, si
     table = publish_course_exams(site.job("courses", live=True, every="100 milliseconds"))
     try:
         settle()
-        site.deliver(dim_test_paper=[{"id": "new", "course_id": "d"}], dim_course_info=[{"id": "d", "course_name": "D"}])
+        site.deliver(dim_test_paper=[{"id": "new", "course_id": "d"}])
+        site.deliver(dim_course_info=[{"id": "d", "course_name": "D"}])
         site.deliver(exam_paper_feed=[exam(0.5, paper_id="new"), exam(1)])
         settle()
     finally:

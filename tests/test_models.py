@@ -90,7 +90,8 @@ def test_video_ranks_are_the_walks_stationary_distribution(spark, data_dir):
     walk = np.where(moves.sum(axis=1, keepdims=True) > 0, moves, 1)
     walk = 0.85 * walk / walk.sum(axis=1, keepdims=True)
     shares = np.linalg.solve(np.eye(len(index)) - walk.T, np.full(len(index), 0.15 / len(index)))
-    assert_same_rows(rows_of(video_path_rank(spark, data_dir)), zip(index, moves.sum(axis=0), moves.sum(axis=1), shares))
+    expected = zip(index, moves.sum(axis=0), moves.sum(axis=1), shares)
+    assert_same_rows(rows_of(video_path_rank(spark, data_dir)), expected)
 
 
 def exact_difficulties(data_dir: str) -> list[tuple]:
@@ -186,7 +187,7 @@ def test_recommendations_fill_up_with_unrelated_courses_until_none_is_left(site)
     site.deliver(
         dim_video_info=[{"id": course, "chapter_id": course} for course in "abcd"],
         dim_chapter_info=[{"id": course, "course_id": course} for course in "abcd"],
-        video_feed=[{"uid": user, "video_id": course, "ts": 0} for user, courses in watched.items() for course in courses],
+        video_feed=[{"uid": user, "video_id": course, "ts": 0} for user in watched for course in watched[user]],
     )
     lists = defaultdict(str)
     for user, _, course in site.query(course_recommendations, "uid", "place", "course_id"):

@@ -43,7 +43,8 @@ def test_looking_back_equals_a_sequential_pass(spark, keys, order):
         past.append(value)
     value = F.col("value")
     rows = frame(spark, "key string, ts bigint, seq bigint, value bigint", events)
-    result = look_back(rows, keys, order, previous=Previous(F.struct(value)), highest=Highest(value), total=Total(value))
+    measures = {"previous": Previous(F.struct(value)), "highest": Highest(value), "total": Total(value)}
+    result = look_back(rows, keys, order, **measures)
     assert_same_rows(rows_of(result, "seq", "previous.value", "highest", "total"), expected)
 
 
@@ -82,8 +83,10 @@ def test_exact_percentile_equals_sorting(spark, percent):
 
 def test_intervals_cover_every_point_once_and_stay_within_their_cells(spark):
     chance = random.Random(3)
-    spans = [(key % 9, start, start + chance.randint(0, 25)) for key, start in enumerate(chance.choices(range(-60, 60), k=90))]
-    pieces = cut_at_grid(without_overlaps(frame(spark, "key int, start bigint, end bigint", spans), ["key"]), 10, "cell")
+    starts = chance.choices(range(-60, 60), k=90)
+    spans = [(key % 9, start, start + chance.randint(0, 25)) for key, start in enumerate(starts)]
+    intervals = frame(spark, "key int, start bigint, end bigint", spans)
+    pieces = cut_at_grid(without_overlaps(intervals, ["key"]), 10, "cell")
     pieces = rows_of(pieces, "key", "start", "end", "cell")
     covered = [(key, point) for key, start, end, _ in pieces for point in range(start, end)]
     assert covered == sorted({(key, point) for key, start, end in spans for point in range(start, end)})
@@ -92,7 +95,8 @@ def test_intervals_cover_every_point_once_and_stay_within_their_cells(spark):
 
 def test_components_of_a_long_chain_a_star_and_pairs(spark):
     chain, star = [f"chain {n}" for n in range(600)], [f"star {n}" for n in range(300)]
-    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), ("x", ""), ("", "x"), ("alone", "alone"), ("y", None)]
+    odd = [("x", ""), ("", "x"), ("alone", "alone"), ("y", None)]
+    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), *odd]
     members = defaultdict(list)
     for node, component in rows_of(connected_components(frame(spark, "source string, target string", edges))):
         members[component].append(node)
@@ -120,6 +124,6 @@ def test_item_overlaps_equal_counting_pairs(spark, monkeypatch):
     chance, items = random.Random(9), ["", "é", *map(str, range(18))]
     baskets = [sorted(chance.sample(items, chance.choice([1, 1, 2, 3, 20]))) for _ in range(200)]
     shared = Counter(pair for basket in baskets for pair in product(basket, basket))
-    expected = [(item, other, count, shared[item, item], shared[other, other]) for (item, other), count in shared.items()]
+    expected = [(a, b, count, shared[a, a], shared[b, b]) for (a, b), count in shared.items()]
     owned = frame(spark, "basket array<string>", [(basket,) for basket in baskets])
     assert_same_rows(rows_of(overlap.item_overlaps(overlap.distinct_baskets(owned))), expected)

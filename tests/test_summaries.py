@@ -40,7 +40,8 @@ def test_score_bands_are_decided_at_single_precision(site):
 
 def test_question_figures_count_users_once_except_by_the_legacy_rules(site):
     marks = [("u", "1"), ("u", "0"), ("v", "true")]
-    site.deliver(exam_question_feed=[{"question_id": "q", "user_id": user, "is_correct": mark, "ts": T0} for user, mark in marks])
+    answers = [{"question_id": "q", "user_id": user, "is_correct": mark, "ts": T0} for user, mark in marks]
+    site.deliver(exam_question_feed=answers)
     columns = ("correct_count", "answer_times", "correct_uct", "answer_uct", "rate")
     assert site.query(question_stats_job, *columns) == [(1, 3, 1, 2, 1 / 2)]
     assert site.query(question_stats_as_coded, *columns) == [(1, 3, 1, 3, 1 / 3)]
@@ -95,7 +96,8 @@ def test_the_repair_rewrites_only_days_with_new_late_exams(site):
 
 def test_late_rows_are_kept_whole_for_replay(site):
     tables = collect_late_rows(site.deliver(exam_paper_feed=[exam(1), exam(0, "late")], video_feed=[]).job())
-    assert rows_of(tables["exam_paper_feed"].read(), "user_id", "score", "ts", "behind_ms") == [("u", "late", T0, DAY * 1000)]
+    late = tables["exam_paper_feed"].read()
+    assert rows_of(late, "user_id", "score", "ts", "behind_ms") == [("u", "late", T0, DAY * 1000)]
 
 
 def test_local_days_follow_the_offset_and_a_rerun_replaces_them(site):
@@ -127,7 +129,8 @@ def test_copy_suspects_equal_comparing_all_pairs_for_sheets_of_any_size(site):
         for copy in range(7):
             dropped = chance.sample(sorted(original), chance.randint(0, size // 6 + 1))
             added = {(question, "E") for question in chance.sample(range(400), chance.randint(0, size // 8))}
-            sheets[chance.choice("uvwxyz"), f"{size}-{copy}", chance.choice([0, 90, 180, 181])] = original - set(dropped) | added
+            sheet = (chance.choice("uvwxyz"), f"{size}-{copy}", chance.choice([0, 90, 180, 181]))
+            sheets[sheet] = original - set(dropped) | added
     expected = [
         (*a[:2], *b[:2], len(sheets[a] & sheets[b]))
         for a, b in combinations(sorted(sheets), 2)
@@ -142,7 +145,7 @@ def test_copy_suspects_equal_comparing_all_pairs_for_sheets_of_any_size(site):
 def test_a_crowded_minute_yields_few_candidate_pairs(spark, site):
     chance = random.Random(8)
     sheets = {
-        (str(user), "e", 0): {(question, chance.choice("ABCD")) for question in chance.sample(range(10), chance.randint(3, 7))}
+        (str(user), "e", 0): set(zip(chance.sample(range(10), chance.randint(3, 7)), chance.choices("ABCD", k=7)))
         for user in range(2000)
     }
     sheets |= {("demo", str(copy), 0): {(1, "X"), (2, "X"), (3, "X")} for copy in range(1000)}

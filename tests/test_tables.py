@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lyceum.sources import tables
 from lyceum.sources.folders import Folder
-from lyceum.sources.tables import DailyTable, JsonFeeds, KeyedTable, PlainTable
+from lyceum.sources.tables import DailyTable, JsonFeeds, KeyedTable, PlainTable, open_table
 from tests.support import frame, rows_of
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
@@ -21,6 +22,15 @@ def folder(spark, tmp_path) -> Folder:
     return Folder(spark, str(tmp_path / "table"))
 
 
+def after_expiry(table) -> list[tuple]:
+    """The rows that a new reader finds once everything superseded has been removed."""
+    expired = table.superseded()
+    assert expired
+    for folder in expired:
+        shutil.rmtree(folder.path)
+    return rows_of(open_table(table.folder.spark, table.folder.path).read())
+
+
 def test_a_repeated_batch_is_written_once(spark, folder):
     table = PlainTable(folder)
     for batch in (0, 1, 1, 0):
@@ -49,6 +59,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, folder):
     opened_earlier = table.read()
     table.replace(spark.range(7, 8))
     assert (rows_of(opened_earlier), rows_of(table.read())) == ([(0,), (1,)], [(7,)])
+    assert after_expiry(table) == [(7,)]
 
 
 def test_replacing_days_leaves_other_days_alone(spark, folder):
@@ -58,7 +69,7 @@ def test_replacing_days_leaves_other_days_alone(spark, folder):
     table = DailyTable(folder).replace_days(days((MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)))
     table.replace_days(days((TUESDAY, 20)), emptied=[WEDNESDAY.isoformat()])
     table.append(days((TUESDAY, 21)))
-    assert rows_of(table.read()) == [(MONDAY, 1), (TUESDAY, 20), (TUESDAY, 21)]
+    assert rows_of(table.read()) == after_expiry(table) == [(MONDAY, 1), (TUESDAY, 20), (TUESDAY, 21)]
     assert table.days() == ["2024-01-01", "2024-01-02"]
     assert rows_of(table.replace_days(days(), emptied=table.days()).read()) == []
 
@@ -66,12 +77,14 @@ def test_replacing_days_leaves_other_days_alone(spark, folder):
 def test_upserts_and_deletes_survive_compaction(spark, folder, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
     table, expected = KeyedTable(folder, ["key"]), {}
-    for changes in [{"a": 1, "b": 1}, {"a": None}, {"c": 2}, {"b": None, "d": 3}, {"a": 4}, {"c": 5, "e": None}, {"d": 6}]:
+    before_compaction = [{"a": 1, "b": 1}, {"a": None}, {"c": 2}]
+    for changes in [*before_compaction, {"b": None, "d": 3}, {"a": 4}, {"c": 5, "e": None}, {"d": 6}]:
         table.upsert(frame(spark, "key string, n int", changes.items()), deleted=F.isnull("n"))
         expected = {key: n for key, n in (expected | changes).items() if n is not None}
         assert dict(rows_of(table.read())) == expected
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
     assert rows_of(table.recall(frame(spark, "key string", [("b",), ("b",), ("z",)]), before=3)) == [("b", 1)]
+    assert dict(after_expiry(table)) == expected
 
 
 def test_the_order_column_outranks_the_time_of_writing(spark, folder):
@@ -87,5 +100,5 @@ def test_feeds_keep_odd_topic_names_inside_their_folder(spark, folder, tmp_path)
     topics = ["007", "../up", "a=b c", "数据"]
     feeds = JsonFeeds(folder)
     feeds.append(frame(spark, "topic string, value string", [(topic, '{"n":1}') for topic in topics]))
-    assert rows_of(feeds.read("n int"), "topic") == sorted((topic,) for topic in topics)
+    assert rows_of(feeds.parsed("n int"), "topic") == sorted((topic,) for topic in topics)
     assert [entry.name for entry in tmp_path.iterdir()] == ["table"]

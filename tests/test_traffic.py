@@ -43,7 +43,8 @@ def test_new_visitor_flags_by_the_regular_and_the_legacy_rules(site):
 
 
 def test_a_new_traffic_job_starts_from_the_rebuilt_device_table(spark, site):
-    history = Site(spark, site.root / "history").deliver(ods_log=[event("old", -9 * DAY, "1"), event("later", -DAY, "1")])
+    past = [event("old", -9 * DAY, "1"), event("later", -DAY, "1")]
+    history = Site(spark, site.root / "history").deliver(ods_log=past)
     rebuild_devices(history.job(target=site.job().target))
     split_traffic(site.deliver(ods_log=[event(mid, 0, "1", page={}) for mid in ("old", "new")]).job())
     feeds = split_traffic(site.deliver(ods_log=[event("later", 0, "1", page={})]).job())
@@ -52,13 +53,13 @@ def test_a_new_traffic_job_starts_from_the_rebuilt_device_table(spark, site):
 
 def test_records_keep_every_field_and_carry_the_corrected_flag(site):
     lines = [event("m", 0, "0", start={"entry": "icon"}, **PARTS), event("m", 0, "1", **PARTS), event("m", displays=[])]
-    records = by_topic(split_traffic(site.deliver(ods_log=[*lines, "[]", '{"ts":1}']).job()).records())
+    records = by_topic(split_traffic(site.deliver(ods_log=[*lines, "[]", '{"ts":1}']).job()).read())
     common = {"mid": "m", "is_new": "0"}
     stamps = {**TS, "line_seq": 2, "element_no": 0}
     assert records == {
         "start": [{**common, **stamps, "line_seq": 1, "entry": "icon"}],
         "page": [{**common, **stamps, **PARTS["page"]}],
-        "display": [{**common, **stamps, **shown, "element_no": number} for number, shown in enumerate(PARTS["displays"])],
+        "display": [{**common, **stamps, **shown, "element_no": n} for n, shown in enumerate(PARTS["displays"])],
         "action": [{**common, **stamps, "action_id": "a", "ts": 5}],
         "video": [{**common, **stamps, **PARTS["appVideo"]}],
         "err": [{**common, **stamps, "common": common, "err": {"code": 1}}],
@@ -85,7 +86,8 @@ def test_segmenting_equals_taking_the_longest_match_from_the_left(spark):
     words = {"".join(chance.choices(characters, k=chance.randint(2, 6))) for _ in range(25)}
     texts = ["".join(chance.choices(characters * 4 + "a \n😀", k=chance.choice([0, 1, 5, 30, 2000]))) for _ in range(60)]
     longest_first = "|".join(sorted(words, key=len, reverse=True))
-    expected = [re.sub(f"[{characters}]+", r" \g<0> ", re.sub(longest_first, r" \g<0> ", text)).split() for text in texts]
+    spaced = [re.sub(longest_first, r" \g<0> ", text) for text in texts]
+    expected = [re.sub(f"[{characters}]+", r" \g<0> ", text).split() for text in spaced]
     cut = segment(frame(spark, "n int, text string", enumerate(texts)), frame(spark, "word string", zip(words)))
     assert [text.split() for _, text in rows_of(cut, "n", "text")] == expected
 

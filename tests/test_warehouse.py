@@ -48,12 +48,13 @@ def test_later_jobs_read_what_earlier_ones_wrote_and_a_rerun_does_nothing(wareho
     assert {name for name, count in counts.items() if count != 1} == {"start", "display", "action", "err"}
 
 
-def test_any_job_can_read_the_warehouses_own_feeds(spark, warehouse):
+def test_any_job_can_read_the_warehouses_own_feeds(spark, warehouse, tmp_path):
     job = warehouse.job()
     for name in ("answer_check", "viewer_sketches"):
         main(["run", name, "--source", "warehouse", "--target", job.target, "--checkpoint", job.checkpoint], spark)
     assert rows_of(DailyTable(job.warehouse.dws / "exam_verdicts").read(), "exam_id", "status") == [("1", "ok")]
-    assert rows_of(DailyTable(job.warehouse.dws / "chapter_viewer_sketches").read(), "chapter_id") == [("c",)]
+    main(["read", f"{job.target}/dws/chapter_viewer_sketches", "--output", str(tmp_path / "copy")], spark)
+    assert rows_of(spark.read.parquet(str(tmp_path / "copy")), "chapter_id") == [("c",)]
 
 
 def test_relays_pass_each_record_on_once(spark, warehouse, tmp_path):
@@ -66,7 +67,8 @@ def test_relays_pass_each_record_on_once(spark, warehouse, tmp_path):
     assert [topic for topic, _ in sent] == ["dwd_exam_paper", "dwd_page", "dwd_video"]
     assert json.loads(sent[2][1])["play_sec"] == 30
     appended = spark.read.parquet(summary.options["path"])
-    assert (appended.columns, appended.count()) == (["stt", "edt", "paper_id", "cheer_up", "better_up", "super_up", "ts"], 1)
+    assert appended.columns == ["stt", "edt", "paper_id", "cheer_up", "better_up", "super_up", "ts"]
+    assert appended.count() == 1
 
 
 def test_the_keyed_relay_sends_each_keys_last_record(spark, site):
@@ -80,10 +82,11 @@ def test_the_keyed_relay_sends_each_keys_last_record(spark, site):
 def test_kafka_records_get_the_schema_of_their_input(spark):
     columns = "partition int, offset bigint, timestamp timestamp, value binary"
     values = [(0, 1, b'{"mid":"\xc3\xa9","play_sec":30,"ts":"5"}'), (1, 1, None), (0, 2, b'{"line_seq":9}')]
-    records = frame(spark, columns, [(partition, offset, datetime(2024, 1, 1), value) for partition, offset, value in values])
+    records = frame(spark, columns, [(*position, datetime(2024, 1, 1), value) for *position, value in values])
     raw, reports = from_kafka(records, "ods_log"), from_kafka(records, "video_feed")
-    assert (raw.schema.simpleString(), reports.columns) == (SCHEMAS["ods_log"].simpleString(), SCHEMAS["video_feed"].names)
-    assert [payload for _, payload in rows_of(raw, "seq", "payload")] == [value and value.decode() for *_, value in values]
+    assert raw.schema.simpleString() == SCHEMAS["ods_log"].simpleString()
+    assert reports.schema.simpleString() == SCHEMAS["video_feed"].simpleString()
+    assert [text for _, text in rows_of(raw, "seq", "payload")] == [value and value.decode() for *_, value in values]
     expected = [(9, None, None, None), (65_536, "é", "30", 5), (65_537, None, None, None)]
     assert rows_of(reports, "seq", "mid", "play_sec", "ts") == expected
     settings = KafkaSource(spark, "broker.invalid:9092", {"startingOffsets": "earliest"}).settings("ods_db", "latest")
@@ -92,14 +95,16 @@ def test_kafka_records_get_the_schema_of_their_input(spark):
 
 def test_database_rows_get_the_schema_of_their_input(spark):
     rows = frame(spark, "ID int, paperTitle string, COURSE_ID bigint, unused string", [(1, "Quiz", 10, "")])
-    assert from_database(rows, "dim_test_paper").first().asDict() == {"id": "1", "paper_title": "Quiz", "course_id": "10"}
+    papers = from_database(rows, "dim_test_paper")
+    assert papers.first().asDict() == {"id": "1", "paper_title": "Quiz", "course_id": "10"}
 
 
 def test_the_command_line_lists_computes_and_rejects(spark, sample_dir, tmp_path, capsys):
     main(["list"])
     assert {*JOBS, *QUERIES} <= set(capsys.readouterr().out.split())
     main(["query", "missing_dimension_keys", "--source", sample_dir, "--output", str(tmp_path / "keys")], spark)
-    assert rows_of(spark.read.parquet(str(tmp_path / "keys"))) == rows_of(QUERIES["missing_dimension_keys"](spark, sample_dir))
+    written = spark.read.parquet(str(tmp_path / "keys"))
+    assert rows_of(written) == rows_of(QUERIES["missing_dimension_keys"](spark, sample_dir))
     with pytest.raises(SystemExit):
         main(["run", "visits", "--source", sample_dir, "--target", str(tmp_path), "--missing", "drop"], spark)
     assert "visits takes no --missing" in capsys.readouterr().err
