@@ -12,10 +12,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Decimals = Literal["rare", "common", "irrelevant"]
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
 
 _FRAGILE_NUMBER = r"""(?x)
@@ -35,21 +38,22 @@ def quote_numbers(text: Column, mark: str = "") -> Column:
     return F.regexp_replace(text, _FRAGILE_NUMBER, f':"{mark}$1"')
 
 
-def with_object(lines: DataFrame, schema: str, *, decimals_expected: bool = False, text: str = "payload") -> DataFrame:
+def with_object(lines: DataFrame, schema: str, decimals: Decimals = "rare", text: str = "payload") -> DataFrame:
     """Add the column ``line``: ``text`` read as ``schema``, or null unless it is exactly one strict JSON object.
 
     String fields take any scalar as text, a number as it was written. A member of another shape than the schema
-    declares is null. ``decimals_expected`` only affects speed: set it when most lines have a dot in a wanted field.
+    declares is null. Whether ``decimals``, or other dots, are "rare" or "common" in the wanted fields only affects
+    speed. If they are "irrelevant", which is fastest, their spelling may change.
     """
     frame = f"found array<{schema}>, whole boolean"
     raw, line = F.col(text), F.col("line")
     framed = F.concat(F.lit('{"found":['), raw, F.lit('],"whole":true}'))
 
     doubtful = line.trouble.isNotNull()
-    if not decimals_expected:
+    if decimals == "rare":
         minus_zero = raw.contains("-0") & reduce(or_, (raw.contains(f"-0{end}") for end in ",} \t\r\n"))
         doubtful |= line.found.cast("string").contains(".") | minus_zero
-    quick = F.from_json(quote_numbers(framed) if decimals_expected else framed, f"{frame}, trouble string", _STRICT)
+    quick = F.from_json(quote_numbers(framed) if decimals == "common" else framed, f"{frame}, trouble string", _STRICT)
     careful = F.try_variant_get(F.try_parse_json(quote_numbers(framed)), "$", f"struct<{frame}>")
     lines = evaluated_once(lines, "line", quick)
     lines = evaluated_once(lines, "line", F.when(doubtful, careful).otherwise(line.dropFields("trouble")))

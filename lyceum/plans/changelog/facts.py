@@ -11,6 +11,8 @@ from lyceum.sources.change_log import table_changes
 from lyceum.sources.warehouse import FEED_PATHS
 from lyceum.streaming.job import Job
 
+FACT_FEEDS = (FEED_PATHS["exam_paper_feed"], FEED_PATHS["exam_question_feed"])
+
 EXAM_TABLE = "test_exam"
 ANSWER_TABLE = "test_exam_question"
 

@@ -22,10 +22,11 @@ from lyceum.streaming.windows import Windows, accept_timed, publish_windows, pub
 
 TOLERANCE_SEC = 60
 SCORE_TOLERANCE = 0.005
+DIGEST_BYTES = 16
 
 # An exam row is told apart by its seq, and an answer by a digest of all its columns, so that copies count once.
 SHEETS = Windows(
-    "exam_id string, ts bigint, seq bigint, answer_digest binary, correct int, points decimal(38,12)",
+    "exam_id string, ts bigint, seq bigint, answer_digest binary, correct int, points double",
     measures={"correct": F.max, "points": F.max},
     length=10 * MINUTE + 2 * TOLERANCE_SEC,
     slide=10 * MINUTE,
@@ -34,13 +35,13 @@ SHEETS = Windows(
 
 def screen_entries(entries: DataFrame) -> DataFrame:
     """Prepare the stacked rows of both feeds, where only exams have a ``seq``."""
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*FEEDS["exam_question_feed"].names)), 256))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*FEEDS["exam_question_feed"].names)), 256)).substr(1, DIGEST_BYTES)
     prepared = entries.withColumns(
         {
             "event_time": instant("ts", SECONDS),
             "answer_digest": F.when(F.isnull("seq"), digest),
             "correct": correctness(),
-            "points": plain_decimal("score", "decimal(38,12)"),
+            "points": plain_decimal("score"),
         }
     )
     return screen(prepared, no_exam=F.isnull("exam_id"), bad_ts=F.isnull("event_time"))
@@ -60,17 +61,15 @@ def verdicts(entries: DataFrame) -> DataFrame:
 
     offset = F.col("ts") - F.unix_seconds("window.start") - TOLERANCE_SEC
     exams = entries.where(~is_answer & offset.between(0, SHEETS.slide - 1))
+    difference = F.round(F.abs(F.col("points") - F.col("answer_score")), 9)
     status = (
         F.when(F.col("answers") == 0, "no_answers")
         .when(F.isnull("points"), "bad_score")
-        .when(F.abs(F.col("points") - F.col("answer_score")) > SCORE_TOLERANCE, "mismatch")
+        .when(difference > SCORE_TOLERANCE, "mismatch")
         .otherwise("ok")
     )
-    return (
-        lookup(exams, per_second.withColumns(sums), second)
-        .select("window", "seq", "exam_id", *sums, status.alias("status"))
-        .withColumn("answer_score", F.col("answer_score").cast("double"))
-    )
+    judged = lookup(exams, per_second.withColumns(sums), second)
+    return judged.select("window", "seq", "exam_id", *sums, status.alias("status"))
 
 
 def check_exam_answers(job: Job) -> DailyTable:

@@ -15,12 +15,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lyceum.functions.numbers import sum_or_zero
 from lyceum.functions.times import epoch_seconds
 from lyceum.operators.lookup import lookup
+from lyceum.operators.rows import union_all
 from lyceum.plans.exams.question_stats import correctness
 from lyceum.plans.learners import MODEL_CUTOFF
-from lyceum.session import materialize, materialize_with
+from lyceum.session import materialize
 from lyceum.sources.inputs import read_table
 
 # The furthest that a reported difficulty may be from the optimum, and the sweeps allowed for getting there.
@@ -57,13 +57,13 @@ def rasch_fits(tallies: DataFrame) -> Iterator[tuple[Fit, float]]:
     abilities = tallies.select("user_id").distinct().withColumn("ability", F.lit(0.0))
     for sweep in count():
         stretch = 1 + sweep / (sweep + 15)
-        abilities, learners = _newton_step(tallies, Fit(abilities, difficulties), "user_id", "ability", stretch)
-        fit = Fit(abilities, difficulties)
-        difficulties, questions = _newton_step(tallies, fit, "question_id", "difficulty", stretch)
-        yield fit, max(learners["slope"] or 0.0, questions["slope"] or 0.0)
-        centre = (learners["sum"] + questions["sum"]) / max(learners["count"] + questions["count"], 1)
-        abilities = abilities.withColumn("ability", F.col("ability") - centre)
-        difficulties = difficulties.withColumn("difficulty", F.col("difficulty") - centre)
+        fit = Fit(_newton_step(tallies, Fit(abilities, difficulties), "user_id", "ability", stretch), difficulties)
+        stepped = _newton_step(tallies, fit, "question_id", "difficulty", stretch)
+        both = union_all(fit.abilities, stepped)
+        centre, slope = both.agg(F.avg(F.coalesce("ability", "difficulty")), F.max(F.abs("slope"))).fillna(0).first()
+        yield fit, slope
+        abilities = fit.abilities.withColumn("ability", F.col("ability") - centre)
+        difficulties = stepped.select("question_id", (F.col("difficulty") - centre).alias("difficulty"))
 
 
 def converged_fit(tallies: DataFrame, tolerance: float = TOLERANCE) -> Fit:
@@ -124,11 +124,11 @@ def _tally(responses: DataFrame) -> DataFrame:
 
 
 def _with_parameters(tallies: DataFrame, fit: Fit) -> DataFrame:
-    return lookup(lookup(tallies, fit.abilities, "user_id"), fit.difficulties, "question_id")
+    return lookup(lookup(tallies, fit.abilities.drop("slope"), "user_id"), fit.difficulties, "question_id")
 
 
-def _newton_step(tallies: DataFrame, fit: Fit, key: str, name: str, stretch: float) -> tuple[DataFrame, dict]:
-    """Improve one side's parameters with the other side fixed; also give their count, sum and steepest old slope."""
+def _newton_step(tallies: DataFrame, fit: Fit, key: str, name: str, stretch: float) -> DataFrame:
+    """Improve one side's parameters with the other side fixed; ``slope`` is that from before the step."""
     chance = pass_chance(F.col("ability"), F.col("difficulty"))
     surplus = F.sum(F.col("correct") - F.col("responses") * chance)
     slopes = _with_parameters(tallies, fit).groupBy(key, name).agg(
@@ -136,10 +136,4 @@ def _newton_step(tallies: DataFrame, fit: Fit, key: str, name: str, stretch: flo
         (F.sum(F.col("responses") * chance * (1 - chance)) + 1).alias("curvature"),
     )
     step = F.greatest(F.lit(-MAX_STEP), F.least(F.lit(MAX_STEP), stretch * F.col("slope") / F.col("curvature")))
-    moved, figures = materialize_with(
-        slopes.select(key, (F.col(name) + step).alias(name), "slope"),
-        count=F.count("*"),
-        sum=sum_or_zero(name),
-        slope=F.max(F.abs("slope")),
-    )
-    return moved.drop("slope"), figures
+    return materialize(slopes.select(key, (F.col(name) + step).alias(name), "slope"))

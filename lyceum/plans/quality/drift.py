@@ -17,7 +17,7 @@ def field_drift(lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Every field that is sent or configured, as ``kept``, ``pruned``, ``never_sent`` or with ``no_rule``."""
     field = ["source_table", "field_name"]
     sent = (
-        parse_changes(spread(lines))
+        parse_changes(spread(lines), exact_values=False)
         .where(is_site_change(UPSERTS) & F.isnotnull("table"))
         .select("seq", F.col("table").alias("source_table"), F.explode("data").alias("field_name", "value"))
         .groupBy(*field)

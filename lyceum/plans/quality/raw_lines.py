@@ -15,7 +15,7 @@ from lyceum.streaming.job import Batch, Job
 def screen_change_lines(lines: DataFrame) -> DataFrame:
     """Change log lines, of any database, with a reason if they are unusable."""
     return screen(
-        parse_changes(spread(lines)),
+        parse_changes(spread(lines), exact_values=False),
         empty=F.isnull("payload") | (F.col("payload") == ""),
         not_object=~F.col("is_object"),
         bad_ts=F.isnull("ts"),

@@ -23,7 +23,7 @@ from lyceum.plans.exams import (
     score_repair,
 )
 from lyceum.plans.learners import activity, dropout, identity, preparation, recommendations, segments
-from lyceum.plans.quality import drift, keys, late_rows, raw_lines
+from lyceum.plans.quality import drift, keys, late_rows, migration, raw_lines, rejects
 from lyceum.plans.traffic import audience, errors, first_visits, journeys, legacy_split, searches, split, visits
 from lyceum.plans.video import chapter_stats, coverage, dashboard, paths, plays, reach
 from lyceum.streaming.job import Job
@@ -119,7 +119,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         keys.approx_hot_keys,
         late_rows.late_fact_rows,
         late_rows.change_log_lateness,
+        migration.legacy_differences,
         raw_lines.raw_line_quarantine,
+        rejects.summary_rejects,
         audience.traffic_channel_daily,
         audience.new_device_retention,
         errors.app_version_health,

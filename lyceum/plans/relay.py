@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from lyceum.functions.names import respell, snake_case
 from lyceum.operators.rows import latest_by_key
 from lyceum.plans.changelog import exam_upserts, routing
+from lyceum.plans.changelog.facts import FACT_FEEDS
 from lyceum.plans.dimensions import invalidation
 from lyceum.plans.traffic import legacy_split, split
 from lyceum.sources.connectors import Sink
 from lyceum.sources.tables import DailyTable, JsonFeeds
 from lyceum.streaming.job import Batch, Job
 
-FACT_FEEDS = ("exam_paper", "exam_question")
 MULTI_TOPIC_FEEDS = (split.FEEDS, routing.FEEDS, invalidation.FEED)
 LEGACY_TRAFFIC = "legacy_traffic"
 FEEDS = (*FACT_FEEDS, *MULTI_TOPIC_FEEDS, LEGACY_TRAFFIC, exam_upserts.FEED)

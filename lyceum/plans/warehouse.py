@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.operators.rows import union_all
-from lyceum.plans.changelog.facts import publish_answer_facts, publish_exam_facts
+from lyceum.plans.changelog.facts import FACT_FEEDS, publish_answer_facts, publish_exam_facts
 from lyceum.plans.dimensions.sync import sync_dimensions
 from lyceum.plans.exams import course_stats, paper_scores, question_stats
 from lyceum.plans.traffic import split
@@ -59,7 +59,7 @@ def inventory(job: Job) -> DataFrame:
     """The number of records in every configured dimension, every fact feed and every summary table."""
     warehouse = job.warehouse
     outputs = {("dim", table.name): table.read() for table in DimensionTable.all_in(warehouse.dim)}
-    outputs |= {("dwd", name): warehouse.table(f"{name}_feed") for name in ("exam_paper", "exam_question")}
+    outputs |= {("dwd", name): job.spark.read.text((warehouse.dwd / name).path) for name in FACT_FEEDS}
     summaries = {name: DailyTable(warehouse.dws / name) for name in SUMMARY_TABLES}
     outputs |= {("dws", name): table.read() for name, table in summaries.items() if table.batches()}
     records = [rows.select(*map(F.lit, label)) for label, rows in outputs.items()]
@@ -67,7 +67,7 @@ def inventory(job: Job) -> DataFrame:
     label = ["layer", "output_name"]
     counts = union_all(*(rows.toDF(*label) for rows in records)).groupBy(*label).agg(F.count("*").alias("row_count"))
 
-    fixed = {"dwd": ("exam_paper", "exam_question", *split.TOPICS), "dws": SUMMARY_TABLES}
+    fixed = {"dwd": (*FACT_FEEDS, *split.TOPICS), "dws": SUMMARY_TABLES}
     names = [{"layer": layer, "output_name": name} for layer, group in fixed.items() for name in group]
     rules = routing_rules(job.source.table("config_changes")).where(F.col("sink_type") == DIMENSION_SINK)
     configured = rules.select("sink_type", "sink_table").dropna().distinct().toDF(*label)

@@ -33,8 +33,8 @@ def screen_log(lines: DataFrame, *wanted: str, dated: bool = True) -> DataFrame:
     shapes = {part: f"struct<{', '.join(names)}>" for part, names in parts.items()}
     shapes |= {part: f"array<{shapes[part]}>" for part in ARRAY_PARTS if part in shapes}
     schema = ", ".join(f"{part} {shape}" for part, shape in shapes.items())
-    has_dots = "common.app_version" in wanted
-    parsed = with_object(spread(lines), f"struct<ts string, {schema}>", decimals_expected=has_dots)
+    decimals = "common" if "common.app_version" in wanted else "rare"
+    parsed = with_object(spread(lines), f"struct<ts string, {schema}>", decimals)
 
     line = F.col("line")
     columns = {part: F.when(F.isnull(line.start), line[part]) for part in parts}

@@ -22,12 +22,17 @@ _ENVELOPE = "database string, table string, type string, ts string"
 _ALL_FIELDS = "map<string,string>"
 
 
-def parse_changes(lines: DataFrame, images: Sequence[str] = ("data",)) -> DataFrame:
-    """Every line with ``is_object``, its envelope, and the row ``images`` (``data``, ``old``) as maps of text."""
+def parse_changes(lines: DataFrame, images: Sequence[str] = ("data",), exact_values: bool = True) -> DataFrame:
+    """Every line with ``is_object``, its envelope, and the row ``images`` (``data``, ``old``) as maps of text.
+
+    Checks that only ask which fields are there can do without ``exact_values``, and parse faster.
+    """
     members = "".join(f", {image} {_ALL_FIELDS}" for image in images)
-    parsed = with_object(lines, f"struct<{_ENVELOPE}{members}>", decimals_expected=bool(images))
+    decimals = ("common" if images else "rare") if exact_values else "irrelevant"
+    parsed = with_object(lines, f"struct<{_ENVELOPE}{members}>", decimals)
     for image in images:
-        parsed = evaluated_once(parsed, image, _row_image(image))
+        each_name_once = F.map_concat(F.col("line")[image])
+        parsed = evaluated_once(parsed, image, _mend_nested(each_name_once, image) if exact_values else each_name_once)
     return parsed.select(*lines.columns, F.isnotnull("line").alias("is_object"), *_envelope(), *images)
 
 
@@ -38,7 +43,7 @@ def table_changes(lines: DataFrame, tables: Sequence[str], types: Sequence[str],
     """
     candidates = spread(lines.select("seq", "payload").where(may_hold_string(F.col("payload"), tables)))
     data = ", ".join(f"{name} string" for name in fields)
-    parsed = with_object(candidates, f"struct<{_ENVELOPE}, data struct<{data}>>", decimals_expected=True)
+    parsed = with_object(candidates, f"struct<{_ENVELOPE}, data struct<{data}>>", decimals="common")
     return parsed.select("seq", *_envelope(), "line.data.*").where(is_site_change(types) & F.col("table").isin(*tables))
 
 
@@ -51,13 +56,12 @@ def _envelope() -> list[Column]:
     return [F.col("line.database"), F.col("line.table"), F.col("line.type"), integer("line.ts").alias("ts")]
 
 
-def _row_image(image: str) -> Column:
-    """The image with each name once. Nested values are read from the untouched line, where numbers are unquoted."""
+def _mend_nested(values: Column, image: str) -> Column:
+    """Read the rare nested value again from the untouched line, in which its numbers have not been put in quotes."""
 
     def is_nested(value: Column) -> Column:
         return value.startswith("{") | value.startswith("[")
 
-    values = F.map_concat(F.col("line")[image])
     untouched = F.from_json("payload", f"{image} {_ALL_FIELDS}")[image]
     mended = F.map_zip_with(values, untouched, lambda _, text, nested: F.when(is_nested(text), nested).otherwise(text))
     return F.when(F.exists(F.map_values(F.col("line")[image]), is_nested), mended).otherwise(values)

@@ -50,7 +50,8 @@ class ParquetSource(Source):
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default Spark would ignore a file that is copied in with a modification time over a week old.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A plain path must be a folder, whereas a pattern may also match a single file.

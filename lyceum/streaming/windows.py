@@ -54,13 +54,21 @@ class Windows:
         panes = self._add_up(rows, pane, F.max("event_time").alias("event_time")).drop("window")
         return panes.withColumn("event_date", day_of("event_time"))
 
+    def first_totals(self, panes: DataFrame) -> DataFrame:
+        """:meth:`totals` from the panes of a single batch, which need no shuffle if a total has only one pane."""
+        if self.slide and "ts" not in self._keys():
+            return self.totals(panes)
+        return panes.select(self.window(), *self._keys(), *self.measures)
+
     def window(self) -> Column:
         return F.window("event_time", f"{self.length} seconds", f"{self.slide or self.length} seconds")
 
+    def _keys(self) -> list[str]:
+        return [name for name in StructType.fromDDL(self.columns).names if name not in self.measures]
+
     def _add_up(self, rows: DataFrame, window: Column, *extras: Column) -> DataFrame:
-        keys = [name for name in StructType.fromDDL(self.columns).names if name not in self.measures]
         aggregates = [combine(name).alias(name) for name, combine in self.measures.items()]
-        return rows.groupBy(window, *keys).agg(*aggregates, *extras)
+        return rows.groupBy(window, *self._keys()).agg(*aggregates, *extras)
 
 
 def with_bounds(figures: DataFrame) -> DataFrame:
@@ -112,7 +120,7 @@ def publish_windows(
         if panes.batches(before=batch.number):
             days, totals = _totals_of_touched_days(windows, panes, batch.number)
         else:
-            days, totals = [], windows.totals(panes.read())
+            days, totals = [], windows.first_totals(panes.read())
         batch.write(table.replace_days, figures(totals), emptied=days)
 
     if job.live:

@@ -43,15 +43,15 @@ def test_only_one_strict_object_is_accepted(spark, schema):
     check(spark, F.isnotnull("line"), cases, prepare=lambda rows: with_object(rows, schema))
 
 
-@pytest.mark.parametrize("decimals_expected", [False, True])
-def test_numbers_are_read_as_written(spark, decimals_expected):
+@pytest.mark.parametrize("decimals", ["rare", "common"])
+def test_numbers_are_read_as_written(spark, decimals):
     numbers = ["30", "-3", "199.00", "0.0000001", "12345678.90", "1e3", "1E+03", "-0", "-0.0", "1" + "0" * 30]
     cases = {f'{{"x":"1.5", "a" : {number} }}': number for number in numbers}
     lookalikes = [":1.50,", '":1.50,"', 'x":1.50}', "\\", "true"]
     cases |= {json.dumps({"a": text, "b": 2.5}, separators=",:"): text for text in lookalikes}
     cases |= {'{"a":true}': "true", '{"a":null}': None, '{"A":1}': None, '{"a":1,"a":2.50}': "2.50"}
     schema = "struct<a string, x string>"
-    check(spark, "line.a", cases, prepare=lambda rows: with_object(rows, schema, decimals_expected=decimals_expected))
+    check(spark, "line.a", cases, prepare=lambda rows: with_object(rows, schema, decimals))
 
 
 def test_a_member_of_the_wrong_type_spares_its_neighbours(spark):
