@@ -44,8 +44,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     spark = spark or _start_session(args)
     {"run": _run, "query": _query, "read": _read, "relay": _relay}[args.command](spark, args)
-    if spark.streams.active:
+    while spark.streams.active:
+        # This raises if a query has failed, but also returns at once for those that have merely caught up.
         spark.streams.awaitAnyTermination()
+        spark.streams.resetTerminated()
 
 
 def _start_session(args: argparse.Namespace) -> SparkSession:

@@ -134,13 +134,19 @@ def publish_windows(
 
 def append_closed(job: Job, closed: DataFrame, table: PlainTable | DailyTable, finish: Finish | None = None) -> None:
     """Append the output of a watermarked aggregation, which emits all rows of a window in one batch, to a table."""
+    totals = PlainTable(job.state / "closed")
 
     def append(batch: Batch) -> None:
         # The aggregation must run once and in full even if the write is skipped as a repeat, or its state is not
         # saved. Coalescing moves no rows; it sheds a sort order with which Spark 4.1 cannot cache the batch.
         rows = batch.keep(batch.rows.coalesce(batch.rows.rdd.getNumPartitions()))
-        if batch.number == 0 or not rows.isEmpty():
-            batch.write(table.append, finish(rows) if finish else rows)
+        if batch.number and rows.isEmpty():
+            return
+        if finish:
+            # A stateful query runs without adaptive execution. Read back from a table, skewed joins are split again.
+            totals.append(rows, batch.number)
+            rows = finish(totals.read_batch(batch.number))
+        batch.write(table.append, rows)
 
     job.each_batch(closed, append, step="close")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -57,6 +58,20 @@ def test_any_job_can_read_the_warehouses_own_feeds(spark, warehouse, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "copy")), "chapter_id") == [("c",)]
 
 
+def test_a_warehouse_that_keeps_running_outlives_its_catching_up(spark, warehouse):
+    job = warehouse.job()
+    folders = ["--source", warehouse.inputs, "--target", job.target, "--checkpoint", job.checkpoint]
+    with ThreadPoolExecutor(1) as pool:
+        command = pool.submit(main, ["run", "all", *folders, "--every", "1 second"], spark)
+        while len(spark.streams.active) < 8 and not command.done():
+            wait([command], timeout=0.2)
+        still_running = wait([command], timeout=2).not_done
+        for query in spark.streams.active:
+            query.stop()
+        command.result()
+    assert still_running
+
+
 def test_relays_pass_each_record_on_once(spark, warehouse, tmp_path):
     records, summary = (Sink("parquet", {"path": str(tmp_path / name)}) for name in ("records", "summary"))
     for _ in range(2):
