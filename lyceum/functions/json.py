@@ -65,3 +65,8 @@ def may_hold_string(text: Column, values: Iterable[str]) -> Column:
     values = list(values)
     escape = "\\u" if all(value.replace("-", "_").isidentifier() for value in values) else "\\"
     return reduce(or_, [*(text.contains(f'"{value}"') for value in values), text.contains(escape)])
+
+
+def looks_damaged(text: Column) -> Column:
+    """A cheap test before parsing: whether ``text`` lacks the usual start or end of a JSON object."""
+    return text.isNull() | ~(text.startswith('{"') & text.endswith("}"))

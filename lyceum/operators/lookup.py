@@ -8,6 +8,8 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lyceum.operators.rows import present
+
 Missing = Literal["keep", "drop", "fail"]
 
 
@@ -34,7 +36,7 @@ def lookup(
     keys = [keys] if isinstance(keys, str) else list(keys)
     packed = F.struct(*keys)
     attributes = [name for name in table.columns if name not in keys]
-    entries = table.dropna(subset=keys).select(packed.alias("_entry"), *attributes)
+    entries = table.where(present(*keys)).select(packed.alias("_entry"), *attributes)
     # Equal keys have equal hashes; comparing these too gives a shuffled join a plain number to sort by.
     matches = (F.hash(packed) == F.hash("_entry")) & (packed == F.col("_entry"))
     joined = facts.join(entries, matches, "inner" if missing == "drop" else "left")

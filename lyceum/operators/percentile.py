@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lyceum.operators.lookup import lookup
+from lyceum.operators.rows import present
 
 RANGE_BITS = 18
 
@@ -17,7 +18,7 @@ def exact_percentile(counts: DataFrame, key: str, value: str, percent: int) -> D
     that holds the answer, and only that range's distinct values, at most ``2 ** RANGE_BITS``, are then sorted.
     """
     histogram = (
-        counts.dropna(subset=[value])
+        counts.where(present(value))
         .groupBy(key, value)
         .agg(F.sum("observations").alias("observations"))
         .withColumn("range", F.shiftright(value, RANGE_BITS))

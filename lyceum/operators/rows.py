@@ -4,15 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def present(*names: str) -> Column:
+    """Whether none of the named columns is null. Unlike ``dropna``, this is pushed through joins and into scans."""
+    return reduce(and_, map(F.isnotnull, names))
+
+
+def complete(rows: DataFrame) -> DataFrame:
+    """The rows without any null."""
+    return rows.where(present(*rows.columns))
+
+
 def union_all(*frames: DataFrame | None) -> DataFrame:
     """Stack frames by column name, skipping ``None`` and filling absent columns with null."""
-    present = [frame for frame in frames if frame is not None]
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), present)
+    given = [frame for frame in frames if frame is not None]
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), given)
 
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extras: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lyceum.operators.rows import latest_by_key
+from lyceum.operators.rows import latest_by_key, present
 from lyceum.plans.changelog.facts import EXAM_FIELDS, EXAM_TABLE
 from lyceum.sources.change_log import ROW_CHANGES, table_changes
 from lyceum.sources.folders import Folder
@@ -18,7 +18,7 @@ RECORD = "seq bigint, key string, value string"
 def keyed_exam_records(lines: DataFrame) -> DataFrame:
     """One record per change of an exam, with a JSON ``key`` and a JSON ``value`` that is null for a delete."""
     changes = table_changes(lines, [EXAM_TABLE], ROW_CHANGES, ["id", *EXAM_FIELDS]).withColumnRenamed("id", "exam_id")
-    return changes.dropna(subset="exam_id").select(
+    return changes.where(present("exam_id")).select(
         "seq",
         F.to_json(F.struct("exam_id")).alias("key"),
         F.when(F.col("type") != "delete", F.to_json(F.struct("exam_id", *EXAM_FIELDS))).alias("value"),

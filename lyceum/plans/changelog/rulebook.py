@@ -13,7 +13,7 @@ from operator import attrgetter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lyceum.functions.json import may_hold_string
+from lyceum.functions.json import looks_damaged, may_hold_string
 from lyceum.operators.rows import screen, spread, union_all
 from lyceum.sources.change_log import UPSERTS, is_site_change, parse_changes
 from lyceum.sources.inputs import local_frame
@@ -114,9 +114,9 @@ def screen_changes(lines: DataFrame, routes: Iterable[Rule]) -> DataFrame:
     A line that looks whole and names none of the routed tables is skipped unparsed.
     """
     payload = F.col("payload")
-    looks_whole = F.coalesce(payload.startswith('{"') & payload.endswith("}"), F.lit(False))
     routed = ~F.col("is_config") & may_hold_string(payload, {route.source_table for route in routes})
-    return screen(parse_changes(spread(lines.where(routed | ~looks_whole))), not_object=~F.col("is_object"))
+    parsed = parse_changes(spread(lines.where(routed | looks_damaged(payload))))
+    return screen(parsed, not_object=~F.col("is_object"))
 
 
 def route(changes: DataFrame, routes: Sequence[Rule]) -> DataFrame:

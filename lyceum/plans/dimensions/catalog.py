@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lyceum.operators.lookup import enrich
+from lyceum.operators.rows import present
 from lyceum.sources.inputs import Source
 
 
@@ -12,13 +13,13 @@ def reports_by_course(source: Source) -> DataFrame:
     """The player reports whose video has a course, with ``chapter_id`` and ``course_id``."""
     # Each lookup goes to a stored table, whose size Spark knows; joining the two first would hide that they are small.
     reports = enrich(source.table("video_feed"), source.table("dim_video_info"), "video_id", "chapter_id")
-    placed = source.table("dim_chapter_info").dropna(subset="course_id")
+    placed = source.table("dim_chapter_info").where(present("course_id"))
     return enrich(reports, placed, "chapter_id", "course_id", missing="drop")
 
 
 def exams_by_course(source: Source) -> DataFrame:
     """The exams whose paper has a course, with ``course_id``."""
-    placed = source.table("dim_test_paper").dropna(subset="course_id")
+    placed = source.table("dim_test_paper").where(present("course_id"))
     return enrich(source.table("exam_paper_feed"), placed, "paper_id", "course_id", missing="drop")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lyceum.operators.rows import latest_by_key, union_all
+from lyceum.operators.rows import latest_by_key, present, union_all
 from lyceum.session import concurrently, materialize
 from lyceum.sources.change_log import UPSERTS, table_changes
 from lyceum.sources.schemas import DIMENSIONS
@@ -18,7 +18,7 @@ from lyceum.streaming.job import Job
 def dimension_changes(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """The inserts, updates and reloads of the named dimensions' source tables that have an ``id``."""
     fields = dict.fromkeys(column for name in names for column in DIMENSIONS[name].names)
-    return table_changes(lines, [_source_table(name) for name in names], UPSERTS, list(fields)).dropna(subset="id")
+    return table_changes(lines, [_source_table(name) for name in names], UPSERTS, list(fields)).where(present("id"))
 
 
 def update_dimensions(job: Job, *names: str) -> list[DataFrame]:

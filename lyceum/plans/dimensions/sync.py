@@ -16,7 +16,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lyceum.operators.rows import latest_by_key, union_all
+from lyceum.functions.json import evaluated_once
+from lyceum.operators.rows import latest_by_key, present, union_all
 from lyceum.plans.changelog.rulebook import Rule, Rulebook, route, rules_and_changes, screen_changes
 from lyceum.plans.dimensions import invalidation
 from lyceum.sources.change_log import RELOAD_PREFIX, UPSERTS, is_site_change, parse_changes
@@ -88,7 +89,7 @@ def _store(
 ) -> None:
     """Write one batch of routed changes, starting the tables in ``reset`` afresh or dropping those without a rule."""
     batch.write(JsonFeeds(warehouse.dwd / invalidation.FEED).append, invalidation.stale_key_records(routed))
-    keyed = routed.withColumn("row_key", F.col("data")[F.col("sink_pk")]).dropna(subset=["sink_table", "row_key"])
+    keyed = routed.withColumn("row_key", F.col("data")[F.col("sink_pk")]).where(present("sink_table", "row_key"))
     latest = latest_by_key(keyed, ["sink_table", "row_key"], ["arrival", "seq"])
     latest = batch.keep(latest.sortWithinPartitions("sink_table"))
     changed = {row.sink_table for row in latest.select("sink_table").distinct().collect()}
@@ -114,4 +115,4 @@ def _without_reload_prefix(lines: DataFrame) -> DataFrame:
     affected = F.coalesce(F.col("payload").contains(RELOAD_PREFIX), F.lit(False))
     stripped = F.when(F.col("is_object"), F.replace("payload", F.lit(RELOAD_PREFIX))).otherwise(F.col("payload"))
     parsed = parse_changes(lines.where(affected), images=[]).where(~F.col("is_object") | is_site_change(UPSERTS))
-    return union_all(lines.where(~affected), parsed.withColumn("payload", stripped).select(*lines.columns))
+    return union_all(lines.where(~affected), evaluated_once(parsed, "payload", stripped).select(*lines.columns))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lyceum.functions.names import camel_case, respell
 from lyceum.functions.times import midnight_millis
 from lyceum.operators.ordered import Previous, Total, look_back
-from lyceum.operators.rows import latest_by_key, rejected, screen, union_all
+from lyceum.operators.rows import latest_by_key, present, rejected, screen, union_all
 from lyceum.plans.dimensions.current import dimension_changes
 from lyceum.session import materialize
 from lyceum.sources.tables import KeyedTable, PlainTable
@@ -48,7 +48,7 @@ def user_versions(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
     Changes take their place by ``ts``, however late they arrive. The stored row has no time and comes first.
     """
-    states = union_all(changes.dropna(subset="ts").select("id", *TRACKED, "ts", "seq"), stored.select("id", *TRACKED))
+    states = union_all(changes.where(present("ts")).select("id", *TRACKED, "ts", "seq"), stored.select("id", *TRACKED))
     state = F.struct(*TRACKED)
     compared = look_back(materialize(states), ["id"], ["ts", "seq"], before=Previous(state))
     openings = materialize(compared.where(~state.eqNullSafe(F.col("before"))).drop("before"))

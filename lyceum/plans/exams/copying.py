@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lyceum.functions.numbers import floor_div
 from lyceum.operators.lookup import lookup
-from lyceum.operators.rows import union_all
+from lyceum.operators.rows import present, union_all
 from lyceum.plans.exams.question_review import wrong_answer
 from lyceum.session import materialize
 from lyceum.sources.inputs import read_table
@@ -28,14 +28,15 @@ def sheet_mistakes(answers: DataFrame) -> DataFrame:
     """One row per ``mistake`` of each ``sheet`` that has enough of them; a sheet knows its time and size."""
     keys = ["paper_id", "user_id", "exam_id"]
     entries = (
-        answers.dropna(subset=[*keys, "question_id", "ts"])
+        answers.where(present(*keys, "question_id", "ts"))
         .withColumn("answer", wrong_answer())
         .groupBy(*keys, F.when(F.isnotnull("answer"), F.struct("question_id", "answer")).alias("mistake"))
         .agg(F.min("ts").alias("ts"))
     )
     entries = materialize(entries)
     sheets = entries.groupBy(*keys).agg(F.min("ts").alias("time"), F.count("mistake").alias("size"))
-    mistakes = lookup(entries.dropna(subset="mistake"), sheets.where(F.col("size") >= MIN_SHARED), keys, missing="drop")
+    eligible = sheets.where(F.col("size") >= MIN_SHARED)
+    mistakes = lookup(entries.where(present("mistake")), eligible, keys, missing="drop")
     return mistakes.select(F.struct(*keys, "time", "size").alias("sheet"), "mistake")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lyceum.operators.rows import earliest_by_key
+from lyceum.operators.rows import earliest_by_key, present
 from lyceum.sources.tables import KeyedTable, PlainTable
 from lyceum.streaming.job import Batch, Job
 
@@ -23,7 +23,7 @@ def dedupe_exams(job: Job) -> PlainTable:
 
     def dedupe(batch: Batch) -> None:
         firsts = batch.keep(first_arrivals(batch.rows))
-        fresh = firsts.dropna(subset="exam_id")
+        fresh = firsts.where(present("exam_id"))
         if (known := seen.recall(fresh.select("exam_id"), batch.number)) is not None:
             fresh = batch.keep(fresh.join(known, "exam_id", "left_anti"))
         batch.write(seen.upsert, fresh.select("exam_id"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lyceum.functions.times import epoch_seconds
 from lyceum.operators.lookup import lookup
-from lyceum.operators.rows import union_all
+from lyceum.operators.rows import present, union_all
 from lyceum.plans.exams.question_stats import correctness
 from lyceum.plans.learners import MODEL_CUTOFF
 from lyceum.session import materialize
@@ -77,7 +77,7 @@ def converged_fit(tallies: DataFrame, tolerance: float = TOLERANCE) -> Fit:
 def question_difficulties(answers: DataFrame) -> DataFrame:
     """Each question's fitted difficulty. The rows of one exam, user and question are one response."""
     response = ["exam_id", "user_id", "question_id"]
-    responses = answers.dropna(subset=response).groupBy(*response).agg(F.max(correctness()).alias("correct"))
+    responses = answers.where(present(*response)).groupBy(*response).agg(F.max(correctness()).alias("correct"))
     tallies = materialize(_tally(responses))
     counts = tallies.groupBy("question_id").agg(
         F.sum("responses").alias("responses"), F.sum("correct").alias("correct_responses")
@@ -91,7 +91,7 @@ def predict_correctness(answers: DataFrame, cutoff: date = MODEL_CUTOFF) -> Data
 
     A learner or question that the model has not seen is taken to be average.
     """
-    usable = answers.dropna(subset=["user_id", "question_id", "ts"]).withColumn("correct", correctness())
+    usable = answers.where(present("user_id", "question_id", "ts")).withColumn("correct", correctness())
     is_past = F.col("ts") < epoch_seconds(cutoff)
     *_, (fit, _) = islice(rasch_fits(materialize(_tally(usable.where(is_past)))), PREDICTION_SWEEPS)
     averages = {name: side.agg(F.avg(name)).first()[0] or 0.0 for side, name in zip(fit, ("ability", "difficulty"))}

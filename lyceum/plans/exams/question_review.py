@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lyceum.functions.text import tidy_answer
 from lyceum.operators.lookup import lookup
-from lyceum.operators.rows import top_per_key
+from lyceum.operators.rows import complete, present, top_per_key
 from lyceum.plans.exams.question_stats import correctness
 from lyceum.sources.inputs import read_table
 
@@ -25,7 +25,7 @@ def item_analysis(answers: DataFrame) -> DataFrame:
     The correlation is built from exact integer sums, so "does not vary" is decided without floating-point noise.
     """
     sheet = ["paper_id", "exam_id"]
-    known = answers.dropna(subset=[*sheet, "question_id"])
+    known = answers.where(present(*sheet, "question_id"))
     responses = known.groupBy(*sheet, "question_id").agg(F.max(correctness()).alias("point"))
     totals = responses.groupBy(*sheet).agg(F.sum("point").alias("total"))
     point, rest = F.col("point"), F.col("total") - F.col("point")
@@ -49,7 +49,7 @@ def item_analysis(answers: DataFrame) -> DataFrame:
 
 def top_wrong_answers(answers: DataFrame, count: int = LISTED_WRONG_ANSWERS) -> DataFrame:
     """Each question's wrong answers that the most distinct users gave, with their share of those who erred."""
-    mistakes = answers.select("question_id", "user_id", wrong_answer().alias("answer")).dropna().distinct()
+    mistakes = answers.select("question_id", "user_id", wrong_answer().alias("answer")).transform(complete).distinct()
     tallies = mistakes.groupBy("question_id", "answer").agg(F.count("*").alias("users"))
     erring = mistakes.groupBy("question_id").agg(F.count_distinct("user_id").alias("erring"))
     top = top_per_key(tallies, ["question_id"], [F.desc("users"), "answer"], count)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.functions.numbers import one_if
-from lyceum.operators.rows import latest_by_key, union_all
+from lyceum.operators.rows import latest_by_key, present, union_all
 from lyceum.plans.changelog.facts import EXAM_TABLE
 from lyceum.plans.exams.paper_scores import BANDS, with_bands
 from lyceum.sources.change_log import ROW_CHANGES, table_changes
@@ -18,7 +18,7 @@ COUNTS = (*BANDS, "regraded")
 
 def contributions(exams: DataFrame, sign: int = 1) -> DataFrame:
     """What exams in their current state add to their papers' counts, or with ``sign`` -1 take back."""
-    counting = with_bands(exams.where(F.col("type") != "delete").dropna(subset="paper_id"))
+    counting = with_bands(exams.where(F.col("type") != "delete").where(present("paper_id")))
     counting = counting.withColumn("regraded", one_if(F.col("type") == "update"))
     return counting.select("paper_id", *((F.col(name) * sign).alias(name) for name in COUNTS))
 
@@ -34,7 +34,7 @@ def track_regrades(job: Job) -> KeyedTable:
 
     def update(batch: Batch) -> None:
         changes = table_changes(batch.rows, [EXAM_TABLE], ROW_CHANGES, ["id", "paper_id", "score"])
-        changes = changes.dropna(subset=["id", "ts"]).drop("database", "table")
+        changes = changes.where(present("id", "ts")).drop("database", "table")
         current = batch.keep(latest_by_key(changes, ["id"], ["ts", "seq"]))
         taken_back = None
         if (former := exams.recall(current.select("id"), batch.number)) is not None:

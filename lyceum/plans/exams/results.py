@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lyceum.functions.numbers import plain_decimal
 from lyceum.operators.lookup import lookup
 from lyceum.operators.ordered import Total, look_back
-from lyceum.operators.rows import earliest_by_key
+from lyceum.operators.rows import earliest_by_key, present
 from lyceum.plans.exams.paper_scores import GOOD_SCORE
 from lyceum.session import materialize
 from lyceum.sources.inputs import read_table
@@ -21,14 +21,14 @@ PERCENTILE_ACCURACY = 1000
 
 def scored(exams: DataFrame) -> DataFrame:
     """The exams of a known learner and paper whose score is a number from 0 up, with ``score`` as that number."""
-    known = exams.dropna(subset=["user_id", "paper_id"])
+    known = exams.where(present("user_id", "paper_id"))
     return known.withColumn("score", plain_decimal("score")).where(F.col("score") >= 0)
 
 
 def retake_summary(exams: DataFrame) -> DataFrame:
     """Per learner and paper: the first, last and best score, and the attempt that first reached a good one."""
     keys, order = ["user_id", "paper_id"], F.struct("ts", "seq")
-    usable = scored(exams).dropna(subset=["exam_id", "ts"]).select("exam_id", *keys, "score", "ts", "seq")
+    usable = scored(exams).where(present("exam_id", "ts")).select("exam_id", *keys, "score", "ts", "seq")
     attempts = earliest_by_key(usable, ["exam_id"], ["seq"])
     breakthroughs = attempts.where(F.col("score") >= GOOD_SCORE).groupBy(*keys).agg(F.min(order).alias("breakthrough"))
     return (
@@ -62,7 +62,7 @@ def learner_ranks(exams: DataFrame) -> DataFrame:
 def exam_percentiles(exams: DataFrame) -> DataFrame:
     """Estimated percentiles of each paper's scores and durations, from mergeable sketches."""
     values = (
-        exams.dropna(subset="paper_id")
+        exams.where(present("paper_id"))
         .unpivot("paper_id", ["score", "duration_sec"], "measure", "text")
         .withColumn("value", plain_decimal("text"))
         .where(F.col("value") >= 0)

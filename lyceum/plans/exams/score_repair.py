@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lyceum.functions.numbers import one_if
 from lyceum.functions.times import SECONDS
 from lyceum.operators.lookup import lookup
-from lyceum.operators.rows import union_all
+from lyceum.operators.rows import present, union_all
 from lyceum.plans.exams.paper_scores import BANDS, with_bands
 from lyceum.plans.quality.late_rows import with_lateness
 from lyceum.session import materialize
@@ -21,7 +21,7 @@ KEYS = ("event_date", "paper_id")
 def counted_exams(exams: DataFrame) -> DataFrame:
     """Each countable exam as a one-exam summary row, with ``late_count`` 1 and its ``merged_seq`` if it came late."""
     late = F.col("is_late")
-    banded = with_bands(with_lateness(exams, SECONDS).dropna(subset="paper_id"))
+    banded = with_bands(with_lateness(exams, SECONDS).where(present("paper_id")))
     merged_seq = F.when(late, F.col("seq")).alias("merged_seq")
     return banded.select(*KEYS, *BANDS, one_if(late).alias("late_count"), merged_seq)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lyceum.functions.numbers import quantity, sum_or_zero
 from lyceum.functions.times import MILLIS, SECONDS, utc_day
 from lyceum.operators.lookup import lookup
-from lyceum.operators.rows import union_all
+from lyceum.operators.rows import complete, present, union_all
 from lyceum.plans.dimensions.catalog import exams_by_course, reports_by_course, with_course_name
 from lyceum.plans.video.plays import PLAY_THRESHOLD_SEC
 from lyceum.sources.inputs import ParquetSource, Source
@@ -27,7 +27,7 @@ def daily_overview(source: Source) -> DataFrame:
         quantity("play_sec").alias("seconds"),
     )
     exams = exams_by_course(source).withColumn("event_date", utc_day("ts", SECONDS)).select(*keys, "user_id", "exam_id")
-    reports, exams = reports.dropna(subset=[*keys, "seconds"]), exams.dropna(subset=[*keys, "exam_id"])
+    reports, exams = reports.where(present(*keys, "seconds")), exams.where(present(*keys, "exam_id"))
     learners = union_all(reports, exams).groupBy(*keys, "user_id")
     learners = learners.agg(F.sum("seconds").alias("seconds"), F.count("exam_id").alias("attempts"))
     signed_in = F.isnotnull("user_id")
@@ -53,7 +53,7 @@ def course_progress(source: Source) -> DataFrame:
         exams_by_course(source).select("user_id", "course_id", "paper_id", utc_day("ts", SECONDS).alias("day")),
     )
     done = (
-        steps.dropna(subset=["user_id", "day"])
+        steps.where(present("user_id", "day"))
         .groupBy("user_id", "course_id", "chapter_id", "paper_id")
         .agg(F.max("day").alias("day"))
         .groupBy("user_id", "course_id")
@@ -80,7 +80,7 @@ def study_days(source: Source) -> DataFrame:
     """One row per ``user_id`` and UTC ``day`` with a player report or an exam."""
     watched = source.table("video_feed").select(F.col("uid").alias("user_id"), utc_day("ts", MILLIS).alias("day"))
     examined = source.table("exam_paper_feed").select("user_id", utc_day("ts", SECONDS).alias("day"))
-    return union_all(watched, examined).dropna().distinct()
+    return union_all(watched, examined).transform(complete).distinct()
 
 
 def streaks(days: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.functions.numbers import sum_or_zero
+from lyceum.operators.rows import present
 from lyceum.plans.learners import MODEL_CUTOFF
 from lyceum.plans.learners.activity import study_days
 from lyceum.session import materialize, materialize_with
@@ -39,7 +40,7 @@ def learner_states(days: DataFrame, as_of: date) -> DataFrame:
     pace = F.col("study_days") / (F.col("known_days") - idle + 1 + PACE_SMOOTHING_DAYS)
     # A pause says more about someone who used to study often: the product is the study days that they have missed.
     features = F.array(F.log(pace), (idle - 1) * pace)
-    return states.dropna(subset="idle_days").select("user_id", "idle_days", "dropped", features.alias("features"))
+    return states.where(present("idle_days")).select("user_id", "idle_days", "dropped", features.alias("features"))
 
 
 def dropout_risks(days: DataFrame, cutoff: date = MODEL_CUTOFF) -> DataFrame:

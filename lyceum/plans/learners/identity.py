@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lyceum.functions.json import with_object
 from lyceum.operators.graph import connected_components
 from lyceum.operators.lookup import lookup
-from lyceum.operators.rows import spread, union_all
+from lyceum.operators.rows import complete, spread, union_all
 from lyceum.session import materialize
 from lyceum.sources.behaviour_log import STAND_IN_DEVICE
 from lyceum.sources.inputs import read_table
@@ -29,7 +29,7 @@ def identity_groups(seen: DataFrame) -> DataFrame:
     seen = materialize(seen)
     owners = seen.groupBy("mid").agg(F.min("uid").alias("owner"))
     links = lookup(seen, owners, "mid").select(F.col("owner").alias("source"), F.col("uid").alias("target"))
-    users = seen.select("uid").dropna().distinct()
+    users = seen.select("uid").transform(complete).distinct()
     nodes = union_all(
         owners.select(F.lit("device").alias("node_type"), F.col("mid").alias("node_id"), F.col("owner").alias("node")),
         users.select(F.lit("user").alias("node_type"), F.col("uid").alias("node_id"), F.col("uid").alias("node")),

@@ -6,14 +6,14 @@ has one timeline of running totals, and an exam reads that timeline at two point
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.functions.numbers import floor_div, quantity, sum_or_zero
 from lyceum.functions.times import MILLIS, WEEK
 from lyceum.operators.intervals import edges, without_overlaps
 from lyceum.operators.ordered import Highest, Total, look_back
-from lyceum.operators.rows import union_all
+from lyceum.operators.rows import complete, present, union_all
 from lyceum.plans.dimensions.catalog import exams_by_course, reports_by_course
 from lyceum.session import materialize
 from lyceum.sources.inputs import ParquetSource
@@ -34,7 +34,8 @@ def viewing_timeline(reports: DataFrame, span: int) -> DataFrame:
         (floor_div("ts", MILLIS) + 1).alias("at"),
         quantity("play_sec").alias("seconds"),
         F.col("ts").alias("watched_at"),
-    ).dropna()
+        (-_turn()).alias("turn"),
+    ).transform(complete)
     # Reports in the same slot are less than a span apart, so together they keep their video recent without a break.
     recent = viewing.groupBy(*LEARNER, "video_id", floor_div("at", span)).agg(
         F.min("at").alias("start"), (F.max("at") + span).alias("end")
@@ -46,13 +47,12 @@ def watch_time_before(exams: DataFrame, reports: DataFrame, span: int = WEEK) ->
     """Each exam with the seconds and distinct videos watched in the ``span`` before it, and the pause since."""
     exam = F.struct("seq", "exam_id", *LEARNER, "score").alias("exam")
     points = F.create_map(F.lit(1), "ts", F.lit(-1), F.try_subtract("ts", F.lit(span)))
-    usable = exams.dropna(subset=["user_id", "ts"])
-    readings = usable.select(*LEARNER, "seq", exam, F.explode(points).alias("sign", "at"))
-    # Entries have no seq, which puts them before the readings of the same second.
+    usable = exams.where(present("user_id", "ts"))
+    readings = usable.select(*LEARNER, _turn().alias("turn"), exam, F.explode(points).alias("sign", "at"))
     read = look_back(
         materialize(union_all(readings, viewing_timeline(reports, span))),
         LEARNER,
-        ["at", "seq"],
+        ["at", "turn"],
         watched=Total(F.col("seconds")),
         recent=Total(F.col("change")),
         latest=Highest(F.col("watched_at")),
@@ -60,7 +60,7 @@ def watch_time_before(exams: DataFrame, reports: DataFrame, span: int = WEEK) ->
     at_exam = F.col("sign") == 1
     idle = F.try_subtract(F.try_multiply("at", F.lit(MILLIS)), "latest")
     figures = (
-        read.dropna(subset="exam")
+        read.where(present("exam"))
         .groupBy("exam")
         .agg(
             sum_or_zero(F.col("sign") * F.col("watched")).alias("watch_sec"),
@@ -75,3 +75,8 @@ def watch_time_before_exam(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exam with the learner's viewing of that course in the week before."""
     source = ParquetSource(spark, data_dir)
     return watch_time_before(exams_by_course(source), reports_by_course(source))
+
+
+def _turn() -> Column:
+    """A positive number that lets a crowded second be split. Entries negate it, which puts them before readings."""
+    return F.pmod(F.xxhash64("seq"), F.lit(2**31)) + 1

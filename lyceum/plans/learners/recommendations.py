@@ -11,7 +11,7 @@ from lyceum.functions.numbers import quantity
 from lyceum.functions.times import MILLIS, epoch_seconds
 from lyceum.operators.lookup import lookup
 from lyceum.operators.overlap import distinct_baskets, item_overlaps
-from lyceum.operators.rows import top_per_key, union_all
+from lyceum.operators.rows import complete, top_per_key, union_all
 from lyceum.plans.dimensions.catalog import reports_by_course
 from lyceum.plans.learners import MODEL_CUTOFF
 from lyceum.plans.video.plays import PLAY_THRESHOLD_SEC
@@ -23,7 +23,7 @@ LISTED_COURSES = 5
 
 def courses_per_learner(reports: DataFrame) -> DataFrame:
     """Each ``uid`` with the ``basket`` of courses they watched, which cannot be longer than the catalogue."""
-    enrolled = reports.select("uid", "course_id").dropna().distinct()
+    enrolled = reports.select("uid", "course_id").transform(complete).distinct()
     return enrolled.groupBy("uid").agg(F.sort_array(F.collect_list("course_id")).alias("basket"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lyceum.functions.numbers import quantity
 from lyceum.functions.times import MILLIS, utc_day
+from lyceum.operators.rows import complete
 from lyceum.session import concurrently, materialize_with
 from lyceum.sources.inputs import read_table
 
@@ -23,7 +24,7 @@ def viewing_habits(reports: DataFrame) -> DataFrame:
     """Each learner's active days, distinct videos and watch time."""
     usable = reports.select(
         "uid", "video_id", utc_day("ts", MILLIS).alias("day"), quantity("play_sec").alias("seconds")
-    ).dropna()
+    ).transform(complete)
     sittings = usable.groupBy("uid", "video_id", "day").agg(F.sum("seconds").alias("seconds"))
     return sittings.groupBy("uid").agg(
         F.count_distinct("day").alias("active_days"),
@@ -49,7 +50,8 @@ def segment_learners(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     points = habits.withColumn("features", array_to_vector(F.array(*point)))
 
     def cluster(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, tol=0.01, maxIter=50).fit(points)
+        # The block solver fails when there are fewer distinct points than segments.
+        return KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, solver="row").fit(points)
 
     model = min(concurrently(habits.sparkSession, cluster, range(STARTS)), key=lambda fit: fit.summary.trainingCost)
     weights = [(centre.sum(), number) for number, centre in enumerate(model.clusterCenters())]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.operators.lookup import enrich
-from lyceum.operators.rows import union_all
+from lyceum.operators.rows import present, union_all
 from lyceum.sources.inputs import ParquetSource, Source
 
 # Each feed's chain of lookups, as the key and the dimension that it points into.
@@ -38,7 +38,7 @@ def broken_links(source: Source, feed: str) -> DataFrame:
         links = enrich(links, source.table(chain[key]), key, *filter(None, [next_key]), found=f"has_{key}")
         failure = F.struct(F.lit(chain[key]).alias("dim_table"), F.col(key).alias("missing_id"))
         failures.append(F.when(~F.col(f"has_{key}"), failure))
-    blocked = links.withColumn("failure", F.coalesce(*failures)).dropna(subset="failure")
+    blocked = links.withColumn("failure", F.coalesce(*failures)).where(present("failure"))
     return blocked.groupBy("failure.dim_table", "failure.missing_id").agg(*totals)
 
 

@@ -9,7 +9,7 @@ from lyceum.functions.times import MILLIS, SECONDS, utc_day
 from lyceum.operators.lookup import lookup
 from lyceum.operators.ordered import Highest, look_back
 from lyceum.operators.percentile import exact_percentile
-from lyceum.operators.rows import spread, union_all
+from lyceum.operators.rows import present, spread, union_all
 from lyceum.session import concurrently, materialize
 from lyceum.sources.change_log import parse_changes
 from lyceum.sources.inputs import read_table
@@ -24,7 +24,7 @@ ALLOWANCE_SEC = 3
 
 def with_lateness(feed: DataFrame, unit: int) -> DataFrame:
     """The dated rows of a feed with ``closed_by_seq``, the first arrival from any later day, and ``is_late``."""
-    dated = feed.withColumn("event_date", utc_day("ts", unit)).dropna(subset="event_date")
+    dated = feed.withColumn("event_date", utc_day("ts", unit)).where(present("event_date"))
     days = dated.groupBy("event_date").agg(F.min("seq").alias("opened_by"))
     # This window spans one row per calendar day, not the feed.
     later_days = Window.orderBy(F.desc("event_date")).rowsBetween(Window.unboundedPreceding, -1)
@@ -39,7 +39,7 @@ def late_rows(feed: DataFrame, unit: int) -> DataFrame:
     whole = F.when(F.col("is_late"), F.struct(*feed.columns, "event_date", "closed_by_seq"))
     timed = look_back(marked.select("seq", "ts", whole.alias("late")), [], ["seq"], newest=Highest(F.col("ts")))
     behind_ms = (F.col("newest") - F.col("ts")) * (MILLIS // unit)
-    return timed.dropna(subset="late").select("late.*", behind_ms.alias("behind_ms"))
+    return timed.where(present("late")).select("late.*", behind_ms.alias("behind_ms"))
 
 
 def collect_late_rows(job: Job) -> dict[str, PlainTable]:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lyceum.functions.names import respell, snake_case
-from lyceum.operators.rows import latest_by_key
+from lyceum.operators.rows import latest_by_key, present
 from lyceum.plans.changelog import exam_upserts, routing
 from lyceum.plans.changelog.facts import FACT_FEEDS
 from lyceum.plans.dimensions import invalidation
@@ -34,7 +34,7 @@ def relay_feed(job: Job, feed: str, sink: Sink, topic_prefix: str = "") -> None:
         if "key" in records.columns:
             # Tasks send in no particular order, so only each key's last record of the batch may go out.
             records = latest_by_key(records, ["key"], ["seq"])
-        sink.append(records.dropna(subset="topic").drop("seq"))
+        sink.append(records.where(present("topic")).drop("seq"))
 
     job.each_batch(_records(job, feed), send)
 

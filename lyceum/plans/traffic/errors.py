@@ -9,7 +9,7 @@ from lyceum.functions.numbers import quantity
 from lyceum.functions.times import MILLIS, MINUTE, instant
 from lyceum.operators.lookup import lookup
 from lyceum.operators.percentile import exact_percentile
-from lyceum.operators.rows import top_per_key
+from lyceum.operators.rows import complete, present, top_per_key
 from lyceum.session import materialize
 from lyceum.sources.behaviour_log import log_events, screen_log
 from lyceum.sources.inputs import read_table
@@ -41,7 +41,7 @@ def version_health(lines: DataFrame) -> DataFrame:
         (F.sum("errors") / F.sum("observations")).alias("error_rate"),
         F.count_distinct("failing_mid").alias("error_devices"),
     )
-    codes = tallies.groupBy("release", "top_error_code").agg(F.sum("errors").alias("hits")).dropna()
+    codes = tallies.groupBy("release", "top_error_code").agg(F.sum("errors").alias("hits")).transform(complete)
     commonest = top_per_key(codes, ["release"], [F.desc("hits"), "top_error_code"], 1).drop("hits", "place")
     loading = exact_percentile(tallies, "release", "p95_loading_ms", 95)
     report = counts.join(commonest, "release", "left").join(loading, "release", "left")
@@ -52,7 +52,7 @@ def bursts(device_errors: DataFrame) -> DataFrame:
     """The windows and error codes that pass both alert thresholds."""
     active = device_errors.groupBy("window").agg(F.count_distinct("mid").alias("active_devices"))
     hit = (
-        device_errors.dropna(subset="error_code")
+        device_errors.where(present("error_code"))
         .groupBy("window", "error_code")
         .agg(F.count("*").alias("error_devices"), F.min("ts").alias("first_ts"))
         .where(F.col("error_devices") >= BURST_DEVICES)

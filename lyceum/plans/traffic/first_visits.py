@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lyceum.operators.lookup import lookup
 from lyceum.operators.ordered import Highest
-from lyceum.operators.rows import union_all
+from lyceum.operators.rows import complete, union_all
 from lyceum.sources.behaviour_log import log_events, screen_log
 from lyceum.sources.tables import KeyedTable, PlainTable
 from lyceum.streaming.history import with_history
@@ -74,12 +74,12 @@ def rebuild_devices(job: Job) -> KeyedTable:
 def correct_flags(events: DataFrame, batch: Batch) -> DataFrame:
     """Turn ``is_new`` off on every day but the device's first, which is remembered from batch to batch."""
     remembered = KeyedTable(batch.job.state / "first_days", ["mid"])
-    fresh = events.groupBy("mid").agg(F.min_by(claim().first_day, claim().seq).alias("first_day")).dropna()
+    fresh = events.groupBy("mid").agg(F.min_by(claim().first_day, claim().seq).alias("first_day")).transform(complete)
     known = remembered.recall(fresh.select("mid"), batch.number)
     if known is not None:
         fresh = fresh.join(batch.keep(known), "mid", "left_anti")
     elif device_table(batch.job).exists():
-        rebuilt = device_table(batch.job).read().select("mid", "first_day").dropna()
+        rebuilt = device_table(batch.job).read().select("mid", "first_day").transform(complete)
         fresh = union_all(rebuilt, fresh.join(rebuilt, "mid", "left_anti"))
     batch.write(remembered.upsert, batch.keep(fresh))
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from lyceum.functions.times import MILLIS, MINUTE
 from lyceum.operators.lookup import lookup
 from lyceum.operators.ordered import Previous, look_back
-from lyceum.operators.rows import union_all
+from lyceum.operators.rows import present, union_all
 from lyceum.plans.dimensions.catalog import with_course_name
 from lyceum.session import materialize
-from lyceum.sources.behaviour_log import log_events
+from lyceum.sources.behaviour_log import log_events, mentioning
 from lyceum.sources.inputs import read_table
 
 MAX_MOVE_MS = 30 * MINUTE * MILLIS
@@ -26,10 +26,10 @@ PURCHASE_STEPS = {"course_detail": "viewed", "cart": "carted", "checkout": "chec
 def transitions(lines: DataFrame) -> DataFrame:
     """Moves from each page to the next one viewed; ``to_page`` is null where none followed in time."""
     views = (
-        log_events(lines, "page.page_id", dated=False)
+        log_events(mentioning(lines, "page_id"), "page.page_id", dated=False)
         .groupBy("mid", "ts", F.col("page.page_id").alias("from_page"))
         .agg(F.min("seq").alias("seq"))
-        .dropna(subset="from_page")
+        .where(present("from_page"))
     )
     # Flipping every bit reverses the order, so that looking back finds the following view.
     backwards = {"ts_reversed": F.bitwise_not("ts"), "seq_reversed": F.bitwise_not("seq")}
@@ -54,7 +54,7 @@ def funnel(lines: DataFrame, steps: Mapping[str, str] = PURCHASE_STEPS) -> DataF
     """
     journey = ["event_date", "course_id", "mid"]
     views = (
-        log_events(lines, "page.page_id", "page.item_type", "page.item")
+        log_events(mentioning(lines, *steps), "page.page_id", "page.item_type", "page.item")
         .where((F.col("page.item_type") == COURSE_ITEM) & F.isnotnull("page.item") & F.col("page.page_id").isin(*steps))
         .select("event_date", F.col("page.item").alias("course_id"), "mid", "page.page_id", "ts")
     )
@@ -80,7 +80,8 @@ def funnel(lines: DataFrame, steps: Mapping[str, str] = PURCHASE_STEPS) -> DataF
 
 def click_through(lines: DataFrame, courses: DataFrame) -> DataFrame:
     """Impressions and clicks per course and slot. A click goes to the first slot of its line that shows the course."""
-    events = log_events(lines, "displays.item", "displays.item_type", "actions.action_id", "actions.item", dated=False)
+    wanted = ("displays.item", "displays.item_type", "actions.action_id", "actions.item")
+    events = log_events(mentioning(lines, "displays"), *wanted, dated=False)
     shown = F.transform("displays", lambda display: F.when(display.item_type == COURSE_ITEM, display.item))
     clicks = F.transform("actions", lambda action: F.when(action.action_id == "click", action.item))
     course, slot = F.col("course_id"), F.col("position") + 1
@@ -88,7 +89,7 @@ def click_through(lines: DataFrame, courses: DataFrame) -> DataFrame:
     figures = (
         events.select("mid", shown.alias("shown"), clicks.alias("clicks"))
         .select("*", F.posexplode("shown").alias("position", "course_id"))
-        .dropna(subset="course_id")
+        .where(present("course_id"))
         .groupBy("course_id", slot.alias("slot"))
         .agg(
             F.count("*").alias("impressions"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lyceum.functions.json import with_object
 from lyceum.functions.numbers import integer
 from lyceum.functions.records import member, merged, with_value
+from lyceum.operators.rows import present
 from lyceum.plans.traffic.first_visits import correct_flags_the_legacy_way
 from lyceum.plans.traffic.split import FEEDS, accept_lines, with_texts
 from lyceum.sources.behaviour_log import ARRAY_PARTS
@@ -40,7 +41,7 @@ def legacy_records(events: DataFrame) -> DataFrame:
         with_texts(events)
         .withColumns({part: all_elements(part) for part in ARRAY_PARTS})
         .select("seq", F.inline(F.arrays_zip(F.lit(list(shapes)), records)).alias("topic", "record"))
-        .dropna(subset="record")
+        .where(present("record"))
     )
     return with_value(reached, F.col("record"), keep_nulls=False).drop("record")
 

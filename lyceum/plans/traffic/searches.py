@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from lyceum.functions.text import distinct_words
 from lyceum.operators.lookup import lookup
-from lyceum.operators.rows import union_all
+from lyceum.operators.rows import present, union_all
 from lyceum.session import materialize
-from lyceum.sources.behaviour_log import log_events
+from lyceum.sources.behaviour_log import log_events, mentioning
 from lyceum.sources.inputs import local_frame, read_table
 
+KEYWORD_ITEM = "keyword"
 LONGEST_WORD = 6
 
 # A string counts as a word once this many different characters have stood on each side of it.
@@ -33,8 +34,9 @@ STARTER_WORDS = """
 
 def keyword_searches(lines: DataFrame) -> DataFrame:
     """The day, device and ``text`` of every search."""
-    events = log_events(lines, "page.item_type", "page.item").where(F.col("page.item_type") == "keyword")
-    return events.select("event_date", "mid", F.col("page.item").alias("text")).dropna(subset="text")
+    events = log_events(mentioning(lines, KEYWORD_ITEM), "page.item_type", "page.item")
+    searches = events.where(F.col("page.item_type") == KEYWORD_ITEM)
+    return searches.select("event_date", "mid", F.col("page.item").alias("text")).where(present("text"))
 
 
 def count_words(searches: DataFrame) -> DataFrame:

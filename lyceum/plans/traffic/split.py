@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lyceum.functions.numbers import integer
 from lyceum.functions.records import member, merged, object_of, protected, rebuilt, with_value
+from lyceum.operators.rows import present
 from lyceum.plans.traffic.first_visits import correct_flags
 from lyceum.sources.behaviour_log import ARRAY_PARTS, screen_log
 from lyceum.sources.tables import JsonFeeds
@@ -66,6 +67,7 @@ def traffic_records(events: DataFrame) -> DataFrame:
 
     A record has the common fields, the part's fields, ``ts`` (an element's own, if it has one), and ``line_seq`` and
     ``element_no``, which identify it. If names clash, the device and flag are the line's and the subject the part's.
+    An error record keeps ``common`` and ``err`` nested, with the device and flag beside them.
     """
     launch, others = F.array(_objects("start")), F.array(*(_objects(name) for name in TOPICS if name != "start"))
     topic, part, common, number = F.col("topic"), F.col("part"), F.col("common_text"), F.col("element_no")
@@ -73,10 +75,10 @@ def traffic_records(events: DataFrame) -> DataFrame:
         with_texts(events)
         .select("*", F.inline(F.when(F.isnotnull("start"), launch).otherwise(others)))
         .select("*", F.posexplode("shapes").alias("element_no", "shape"))
-        .dropna(subset="shape")
+        .where(present("shape"))
         .withColumn("part", F.get("texts", number))
     )
-    is_flat = topic != "err"
+    # These two rarely apply: they hide a common field named like the subject, and a part's own device or flag.
     subject = F.concat(F.lit('"'), "subject", F.lit('"'))
     no_subject = F.when(common.contains(subject), F.concat(F.lit("{"), subject, F.lit(":null}")))
     identity = F.when(
@@ -84,7 +86,7 @@ def traffic_records(events: DataFrame) -> DataFrame:
     )
     ts = member("ts", F.when(F.isnull(integer("shape.ts")), F.col("ts")))
     stamps = (member("line_seq", F.col("seq")), member("element_no", number))
-    record = merged(F.when(is_flat, common), no_subject, part, identity, ts, *stamps)
+    record = merged(F.when(topic != "err", common), no_subject, part, identity, ts, *stamps)
     return with_value(parts, record).select("topic", "value")
 
 

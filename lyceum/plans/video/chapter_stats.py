@@ -11,7 +11,7 @@ from lyceum.operators.rows import accepted, rejected, screen, union_all
 from lyceum.plans.dimensions.current import update_dimensions
 from lyceum.plans.video.plays import mark_plays, played_seconds
 from lyceum.session import materialize
-from lyceum.sources.behaviour_log import screen_log
+from lyceum.sources.behaviour_log import mentioning, screen_log
 from lyceum.sources.tables import DailyTable
 from lyceum.streaming.job import Batch, Job
 from lyceum.streaming.windows import Windows, accept_timed, publish_windows, published_figures, with_date
@@ -72,7 +72,7 @@ def backfill_chapter_viewing(job: Job) -> DailyTable:
     videos, chapters = update_dimensions(job, "dim_video_info", "dim_chapter_info")
     is_faulty = F.isnotnull("reason")
     lines = (
-        screen_log(job.source.table("ods_log"), "appVideo.video_id", "appVideo.play_sec")
+        screen_log(mentioning(job.source.table("ods_log"), "appVideo"), "appVideo.video_id", "appVideo.play_sec")
         .where(is_faulty | F.isnotnull("appVideo"))
         .select("seq", F.when(is_faulty, F.col("payload")).alias("payload"), "mid", "appVideo.*", "ts", "reason")
     )

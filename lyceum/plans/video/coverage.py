@@ -9,6 +9,7 @@ from lyceum.functions.numbers import quantity
 from lyceum.functions.times import HOUR, MILLIS, on_calendar
 from lyceum.operators.intervals import cut_at_grid, edges, without_overlaps
 from lyceum.operators.lookup import enrich, lookup
+from lyceum.operators.rows import complete
 from lyceum.sources.inputs import read_table
 
 SEGMENT_SEC = 30
@@ -17,10 +18,10 @@ COMPLETED_TENTHS = 9
 
 def watched_stretches(reports: DataFrame, videos: DataFrame, viewer: str) -> DataFrame:
     """Each usable report of a known ``viewer`` as the stretch of its video from ``start`` to ``end``."""
-    lengths = videos.select("id", quantity("during_sec").alias("length")).dropna()
+    lengths = videos.select("id", quantity("during_sec").alias("length")).transform(complete)
     usable = reports.select(
         viewer, "video_id", quantity("play_sec").alias("seconds"), quantity("position_sec").alias("position")
-    ).dropna()
+    ).transform(complete)
     start = F.least(F.greatest(F.col("position") - F.col("seconds"), F.lit(0)), "length")
     stretches = enrich(usable, lengths, "video_id", "length", missing="drop")
     return stretches.withColumns({"start": start, "end": F.least("position", "length")})
@@ -58,7 +59,7 @@ def peak_concurrency(reports: DataFrame) -> DataFrame:
     """
     end = on_calendar("ts", MILLIS)
     playing = reports.select("mid", (end - quantity("play_sec", digits=5) * MILLIS).alias("start"), end.alias("end"))
-    per_device = without_overlaps(cut_at_grid(playing.dropna(), HOUR * MILLIS, "hour_start"), ["hour_start", "mid"])
+    per_device = without_overlaps(cut_at_grid(complete(playing), HOUR * MILLIS, "hour_start"), ["hour_start", "mid"])
     changes = edges(per_device, ["hour_start"]).groupBy("hour_start", "at").agg(F.sum("change").alias("change"))
     return (
         changes.withColumn("devices", F.sum("change").over(Window.partitionBy("hour_start").orderBy("at")))

@@ -9,7 +9,7 @@ from lyceum.functions.numbers import sum_or_zero
 from lyceum.functions.times import MILLIS, MINUTE
 from lyceum.operators.graph import page_rank
 from lyceum.operators.ordered import Previous, look_back
-from lyceum.operators.rows import union_all
+from lyceum.operators.rows import complete, present, union_all
 from lyceum.session import materialize
 from lyceum.sources.inputs import read_table
 
@@ -21,7 +21,7 @@ FOLLOW_CHANCE = 0.85
 
 def video_steps(reports: DataFrame) -> DataFrame:
     """How many reports of ``target`` (the ``weight``) closely followed one of another video, ``source``, or none."""
-    usable = reports.select("uid", "video_id", "ts", "seq").dropna()
+    usable = reports.select("uid", "video_id", "ts", "seq").transform(complete)
     linked = look_back(usable, ["uid"], ["ts", "seq"], before=Previous(F.struct("video_id", "ts")))
     is_move = (F.col("before.video_id") != F.col("video_id")) & (F.try_subtract("ts", "before.ts") <= MAX_MOVE_MS)
     source = F.when(is_move, F.col("before.video_id")).alias("source")
@@ -31,7 +31,7 @@ def video_steps(reports: DataFrame) -> DataFrame:
 def rank_videos(reports: DataFrame) -> DataFrame:
     """Every watched video with its moves in and out and its PageRank among those moves."""
     steps = materialize(video_steps(reports))
-    moves = steps.dropna(subset="source")
+    moves = steps.where(present("source"))
     ranks = page_rank(steps.select(F.col("target").alias("node")).distinct(), moves, FOLLOW_CHANCE)
     arriving = moves.select(F.col("target").alias("node"), F.col("weight").alias("moves_in"))
     leaving = moves.select(F.col("source").alias("node"), F.col("weight").alias("moves_out"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lyceum.functions.numbers import one_if, quantity
 from lyceum.functions.times import MILLIS, utc_day
 from lyceum.operators.lookup import enrich
+from lyceum.operators.rows import complete, present
 from lyceum.plans.dimensions.catalog import reports_by_course
 from lyceum.sources.inputs import ParquetSource, Source
 from lyceum.sources.tables import DailyTable
@@ -27,7 +28,7 @@ def catalog_rollup(source: Source) -> DataFrame:
         "video_id",
         quantity("play_sec").alias("seconds"),
     )
-    usable = reports.dropna(subset=["week_start", "mid", "seconds"])
+    usable = reports.where(present("week_start", "mid", "seconds"))
     reports = enrich(usable, source.table("dim_video_info"), "video_id", "chapter_id")
     viewing = reports.groupBy("week_start", "chapter_id", "mid").agg(F.sum("seconds").alias("seconds"))
     viewing = enrich(viewing, source.table("dim_chapter_info"), "chapter_id", "course_id")
@@ -48,7 +49,7 @@ def rolling_viewers(reports: DataFrame) -> DataFrame:
     whichever is sooner. The rolling count is then a running sum over the course's days.
     """
     day = F.col("event_date")
-    visits = reports.select("course_id", "mid", utc_day("ts", MILLIS).alias("event_date")).dropna().distinct()
+    visits = complete(reports.select("course_id", "mid", utc_day("ts", MILLIS).alias("event_date"))).distinct()
     own_days = Window.partitionBy("course_id", "mid").orderBy("event_date")
     stays = visits.withColumns(
         {
@@ -80,7 +81,7 @@ def rolling_viewers(reports: DataFrame) -> DataFrame:
 def store_viewer_sketches(job: Job) -> DailyTable:
     """Store one mergeable sketch of the viewers per chapter and day; a rerun replaces its days."""
     placed = enrich(job.source.table("video_feed"), job.source.table("dim_video_info"), "video_id", "chapter_id")
-    reports = placed.select("chapter_id", utc_day("ts", MILLIS).alias("event_date"), "mid").dropna()
+    reports = placed.select("chapter_id", utc_day("ts", MILLIS).alias("event_date"), "mid").transform(complete)
     # The sketch would skip an empty id, so it is given the id's hash.
     sketches = reports.groupBy("chapter_id", "event_date").agg(
         F.count("*").alias("reports"), F.hll_sketch_agg(F.xxhash64("mid"), SKETCH_BITS).alias("sketch")

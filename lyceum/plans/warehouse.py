@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lyceum.operators.rows import union_all
+from lyceum.operators.rows import complete, union_all
 from lyceum.plans.changelog.facts import FACT_FEEDS, publish_answer_facts, publish_exam_facts
 from lyceum.plans.dimensions.sync import sync_dimensions
 from lyceum.plans.exams import course_stats, paper_scores, question_stats
@@ -70,7 +70,7 @@ def inventory(job: Job) -> DataFrame:
     fixed = {"dwd": (*FACT_FEEDS, *split.TOPICS), "dws": SUMMARY_TABLES}
     names = [{"layer": layer, "output_name": name} for layer, group in fixed.items() for name in group]
     rules = routing_rules(job.source.table("config_changes")).where(F.col("sink_type") == DIMENSION_SINK)
-    configured = rules.select("sink_type", "sink_table").dropna().distinct().toDF(*label)
+    configured = rules.select("sink_type", "sink_table").transform(complete).distinct().toDF(*label)
     expected = union_all(configured, local_frame(job.spark, names, "layer string, output_name string"))
     return expected.join(counts, label, "left").fillna({"row_count": 0})
 

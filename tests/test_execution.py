@@ -65,9 +65,10 @@ def test_lines_of_other_tables_are_skipped_at_the_scan(spark, sample_dir, plan_o
     assert 'StringContains(payload,"test_exam")' in plan
 
 
-def test_only_needed_columns_are_read(spark, sample_dir, plan_of):
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(QUERIES["learner_study_streaks"](spark, sample_dir)))
-    assert schemas == ["uid:string,ts:bigint", "user_id:string,ts:bigint"]
+def test_only_needed_columns_and_rows_are_read(spark, sample_dir, plan_of):
+    plan = plan_of(QUERIES["learner_study_streaks"](spark, sample_dir))
+    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["uid:string,ts:bigint", "user_id:string,ts:bigint"]
+    assert "IsNotNull(uid)" in plan and "IsNotNull(user_id)" in plan
 
 
 def test_top_lists_are_cut_before_their_shuffle(spark, sample_dir, plan_of):

@@ -228,6 +228,8 @@ def test_segments_are_tight_and_ordered_from_light_to_heavy(spark, large_dir):
     assert distances[np.arange(len(points)), learners.segment].sum() <= 0.2 * (points**2).sum()
 
 
-def test_identical_learners_share_one_segment(site):
-    site.deliver(video_feed=[{"uid": user, "video_id": "v", "play_sec": "30", "ts": T0 * 1000} for user in "abc"])
-    assert site.query(learner_segments, "segment") == [(0,)] * 3
+@pytest.mark.parametrize("seconds, segments", [([30], [0]), ([30, 5], [1, 0]), ([30, 30, 30], [0, 0, 0])])
+def test_few_distinct_learners_fill_few_segments(site, seconds, segments):
+    reports = [{"uid": str(n), "video_id": "v", "play_sec": str(each), "ts": T0} for n, each in enumerate(seconds)]
+    found = site.deliver(video_feed=reports).query(learner_segments, "uid", "segment")
+    assert [segment for _, segment in found] == segments
