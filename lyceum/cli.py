@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,7 @@ from lyceum.streaming.job import Job
 
 JOBS = {**STREAMING_JOBS, **BATCH_JOBS}
 
-# Settings that only some jobs have, by the name of the job function's parameter.
+# Settings that only some jobs or queries have, by the name of their function's parameter.
 JOB_OPTIONS = {
     "seed": {"nargs": "*", "choices": DIMENSIONS, "metavar": "DIMENSION", "help": "stored dimensions to start from"},
     "recreate_on_update": {"action": argparse.BooleanOptionalAction, "help": "empty a table when its rule is updated"},
@@ -30,21 +31,25 @@ JOB_OPTIONS = {
     "missing": {"choices": ("keep", "drop", "fail"), "help": "what to do with an exam that lacks a dimension row"},
     "utc_offset": {"type": int, "metavar": "SECONDS", "help": "how far the local calendar is ahead of UTC"},
 }
+QUERY_OPTIONS = {
+    "cutoff": {"type": date.fromisoformat, "metavar": "DATE", "help": "a model learns from the days before this one"},
+}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Carry out one command, in a new session unless one is given."""
     parser = _parser()
     args = parser.parse_args(arguments)
-    for name in _job_options(args):
-        if name not in inspect.signature(JOBS[args.what]).parameters:
+    for name in _options(args):
+        if name not in inspect.signature((JOBS if args.command == "run" else QUERIES)[args.what]).parameters:
             parser.error(f"{args.what} takes no {_flag(name)}")
     if args.command == "list":
         _list()
         return
     spark = spark or _start_session(args)
+    spark.streams.resetTerminated()
     {"run": _run, "query": _query, "read": _read, "relay": _relay}[args.command](spark, args)
-    while spark.streams.active:
+    while getattr(args, "every", None) and spark.streams.active:
         # This raises if a query has failed, but also returns at once for those that have merely caught up.
         spark.streams.awaitAnyTermination()
         spark.streams.resetTerminated()
@@ -64,11 +69,11 @@ def _list() -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    JOBS[args.what](_job(spark, args, args.what, _sources(spark, args)), **_job_options(args))
+    JOBS[args.what](_job(spark, args, args.what, _sources(spark, args)), **_options(args))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(QUERIES[args.what](spark, args.source), args.output)
+    _deliver(QUERIES[args.what](spark, args.source, **_options(args)), args.output)
 
 
 def _read(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -113,8 +118,8 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Source:
     return SplitSource(source(args.source), source(args.dimensions or args.source))
 
 
-def _job_options(args: argparse.Namespace) -> dict[str, object]:
-    return {name: value for name in JOB_OPTIONS if (value := getattr(args, name, None)) is not None}
+def _options(args: argparse.Namespace) -> dict[str, object]:
+    return {name: value for name in JOB_OPTIONS | QUERY_OPTIONS if (value := getattr(args, name, None)) is not None}
 
 
 def _flag(name: str) -> str:
@@ -153,6 +158,8 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[result], help="compute one query over a folder of Parquet inputs")
     query.add_argument("what", choices=QUERIES, metavar="QUERY")
     query.add_argument("--source", required=True, help="the folder of Parquet inputs")
+    for name, settings in QUERY_OPTIONS.items():
+        query.add_argument(_flag(name), **settings)
 
     read = commands.add_parser("read", parents=[result], help="read the current rows of a table that a job wrote")
     read.add_argument("what", metavar="FOLDER")

@@ -2,7 +2,7 @@
 
 A stream-to-stream join would pair every copy of an exam with every one of its answers. Instead both streams flow
 into the same windows, where answers are summed per exam and second first. Windows overlap by the tolerance on either
-side, so the window that judges an exam holds all of its answers, and closes only when none can still come.
+side, so the window that checks an exam holds all of its answers, and closes only when none can still come.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def screen_entries(entries: DataFrame) -> DataFrame:
 
 
 def verdicts(entries: DataFrame) -> DataFrame:
-    """Judge every exam in the one window that has it at least the tolerance away from both edges."""
+    """Check every exam in the one window that has it at least the tolerance away from both edges."""
     second = ["window", "exam_id", "ts"]
     is_answer = F.isnull("seq")
     per_second = entries.groupBy(*second).agg(
@@ -68,12 +68,15 @@ def verdicts(entries: DataFrame) -> DataFrame:
         .when(difference > SCORE_TOLERANCE, "mismatch")
         .otherwise("ok")
     )
-    judged = lookup(exams, per_second.withColumns(sums), second)
-    return judged.select("window", "seq", "exam_id", *sums, status.alias("status"))
+    matched = lookup(exams, per_second.withColumns(sums), second)
+    return matched.select("window", "seq", "exam_id", *sums, status.alias("status"))
 
 
 def check_exam_answers(job: Job) -> DailyTable:
-    """Publish one verdict per exam, whichever of the two streams is ahead."""
+    """Publish one verdict per exam, whichever of the two streams is ahead.
+
+    In a live run, the job's lateness must cover how far one stream can fall behind the other.
+    """
 
     def prepare(batch: Batch) -> DataFrame:
         return accept_timed(batch, screen_entries(batch.rows))

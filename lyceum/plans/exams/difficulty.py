@@ -113,9 +113,9 @@ def question_difficulty_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return question_difficulties(read_table(spark, data_dir, "exam_question_feed"))
 
 
-def answer_correctness_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_correctness_model(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
     """The predicted chance of a correct answer for every learner and question after the cutoff."""
-    return predict_correctness(read_table(spark, data_dir, "exam_question_feed"))
+    return predict_correctness(read_table(spark, data_dir, "exam_question_feed"), cutoff)
 
 
 def _tally(responses: DataFrame) -> DataFrame:

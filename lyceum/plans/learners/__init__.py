@@ -2,5 +2,5 @@
 
 from datetime import date
 
-# Unless told otherwise, models learn from the days before this one and are judged on the days from it on.
+# Unless told otherwise, models learn from the days before this one and are scored on the days from it on.
 MODEL_CUTOFF = date(2025, 2, 24)

@@ -66,6 +66,6 @@ def dropout_risks(days: DataFrame, cutoff: date = MODEL_CUTOFF) -> DataFrame:
     return learner_states(days, cutoff).select("user_id", "idle_days", "dropped", risk.alias("risk"))
 
 
-def learner_dropout_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def learner_dropout_model(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
     """Each learner's risk of not studying in the week after the cutoff."""
-    return dropout_risks(study_days(ParquetSource(spark, data_dir)))
+    return dropout_risks(study_days(ParquetSource(spark, data_dir)), cutoff)

@@ -78,6 +78,6 @@ def related_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     return most_related(reports_by_course(ParquetSource(spark, data_dir)))
 
 
-def course_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_recommendations(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
     """Five new courses for each learner."""
-    return recommend(reports_by_course(ParquetSource(spark, data_dir)))
+    return recommend(reports_by_course(ParquetSource(spark, data_dir)), cutoff)

@@ -92,9 +92,9 @@ def correct_flags(events: DataFrame, batch: Batch) -> DataFrame:
 
 def correct_flags_the_legacy_way(events: DataFrame, batch: Batch | None = None) -> DataFrame:
     """Keep ``is_new`` on only if the claim before it implied this very day, so a device's first claim always fails."""
-    judged = with_history(events, ["mid"], batch, claim_before=Highest(claim()))
+    linked = with_history(events, ["mid"], batch, claim_before=Highest(claim()))
     refused = (F.col("is_new") == NEW) & ~F.col("claim_before.first_day").eqNullSafe(F.col("event_date"))
-    return judged.withColumn("is_new", F.when(refused, RETURNING).otherwise(F.col("is_new"))).drop("claim_before")
+    return linked.withColumn("is_new", F.when(refused, RETURNING).otherwise(F.col("is_new"))).drop("claim_before")
 
 
 def publish_legacy_flags(job: Job) -> PlainTable:

@@ -34,7 +34,7 @@ class Source(ABC):
 
 @dataclass(frozen=True)
 class ParquetSource(Source):
-    """A folder with one ``<name>.parquet`` file or subfolder per input; streams follow the files added to these.
+    """A folder with one ``<name>.parquet`` file or subfolder per input; streams follow the files added below these.
 
     Without ``files_per_batch`` all waiting files form one batch, which is put in ``seq`` order as a whole.
     """
@@ -47,7 +47,7 @@ class ParquetSource(Source):
         configure(self.spark)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet", recursiveFileLookup=True)
 
     def stream(self, name: str) -> DataFrame:
         # By default Spark would ignore a file that is copied in with a modification time over a week old.
@@ -55,7 +55,7 @@ class ParquetSource(Source):
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A plain path must be a folder, whereas a pattern may also match a single file.
-        return reader.parquet(f"{self.path}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.path}/{{{name}.parquet}}", recursiveFileLookup=True)
 
     def version(self, name: str) -> object:
         location = Folder(self.spark, f"{self.path}/{name}.parquet")

@@ -43,7 +43,7 @@ def sample_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def large_dir(data_root) -> str:
-    """Enough learners to judge a model by."""
+    """Enough learners to measure a model by."""
     return str(data_root / "sf0.1")
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lyceum.operators import overlap
+from lyceum.operators import ordered, overlap
 from lyceum.operators.graph import connected_components, page_rank
 from lyceum.operators.intervals import cut_at_grid, without_overlaps
 from lyceum.operators.lookup import lookup
@@ -32,9 +32,10 @@ def skewed_events(count: int = 3000) -> list[tuple]:
     return events
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
+@pytest.mark.parametrize("keys, probe_rows", [(["key"], 5000), (["key"], 100), ([], 5000)])
 @pytest.mark.parametrize("order", [["seq"], ["ts", "seq"]])
-def test_looking_back_equals_a_sequential_pass(spark, keys, order):
+def test_looking_back_equals_a_sequential_pass(spark, monkeypatch, keys, probe_rows, order):
+    monkeypatch.setattr(ordered, "PROBE_ROWS", probe_rows)
     events, expected, seen = skewed_events(), [], defaultdict(list)
     for key, ts, seq, value in events[:1] + sorted(events[1:], key=lambda row: row[3 - len(order) : 3]):
         past = seen[key if keys else None]

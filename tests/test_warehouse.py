@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import datetime
 from types import SimpleNamespace
@@ -10,6 +11,7 @@ from types import SimpleNamespace
 import pytest
 
 from lyceum.cli import JOBS, main
+from lyceum.functions.times import DAY
 from lyceum.plans.changelog.exam_upserts import publish_exam_upserts
 from lyceum.plans.registry import QUERIES
 from lyceum.plans.relay import relay_feed, relay_summary
@@ -17,8 +19,8 @@ from lyceum.plans.warehouse import inventory, run_all
 from lyceum.session import shared_folder
 from lyceum.sources.connectors import KafkaSource, Sink, from_database, from_kafka
 from lyceum.sources.schemas import SCHEMAS
-from lyceum.sources.tables import DailyTable
-from tests.support import Site, change, event, frame, rows_of, rule
+from lyceum.sources.tables import DailyTable, open_table
+from tests.support import T0, Site, change, event, frame, rows_of, rule
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +74,20 @@ def test_a_warehouse_that_keeps_running_outlives_its_catching_up(spark, warehous
     assert still_running
 
 
+def test_a_partitioned_backlog_is_worked_off_file_by_file_however_old(spark, site):
+    for video, seconds in [("a", 30), ("a", 5), ("b", 6)]:
+        site.deliver(video_feed=[{"mid": "m", "video_id": video, "play_sec": str(seconds)}])
+    for month, path in enumerate(sorted(site.root.rglob("part-*"))):
+        os.utime(path, (T0, T0 + month * 30 * DAY))
+        os.renames(path, path.parent / f"month={month}" / path.name)
+    job = site.job()
+    folders = ["--source", site.inputs, "--target", job.target, "--checkpoint", job.checkpoint]
+    main(["run", "play_marks", *folders, "--files-per-batch", "1"], spark)
+    marks = open_table(spark, f"{job.target}/dwd/play_marks")
+    assert marks.batches() == [0, 1, 2]
+    assert rows_of(marks.read(), "seq", "play") == [(1, 1), (2, 0), (3, 1)]
+
+
 def test_relays_pass_each_record_on_once(spark, warehouse, tmp_path):
     records, summary = (Sink("parquet", {"path": str(tmp_path / name)}) for name in ("records", "summary"))
     for _ in range(2):
