@@ -1,7 +1,7 @@
 """Building JSON records from pieces of other JSON, keeping every member's type and spelling.
 
-Objects are merged as text, which is several times faster than taking them apart. Only a record in which a name
-turns out to repeat is parsed again. While pieces are handled, decimal numbers travel as marked strings.
+Members are strung together as text, and only a record in which a name turns out to repeat is parsed again.
+While pieces are handled, decimal numbers travel as marked strings.
 """
 
 from __future__ import annotations
@@ -20,20 +20,25 @@ def protected(text: Column) -> Column:
     return quote_numbers(text, _NUMBER_MARK)
 
 
-def object_of(**members: Column) -> Column:
-    """A JSON object with the given scalar members."""
-    return F.to_json(F.struct(*(value.alias(name) for name, value in members.items())), {"ignoreNullFields": "false"})
+def member(name: str, json: Column) -> Column:
+    """One member, whose value is an integer or JSON text; null if that is."""
+    return F.concat(F.lit(f'"{name}":'), json.cast("string"))
 
 
-def member(name: str, json: Column) -> Column:
-    """An object with one member, whose value is an integer or JSON text; null if that is."""
-    return F.concat(F.lit(f'{{"{name}":'), json.cast("string"), F.lit("}"))
+def members_of(json_object: Column) -> Column:
+    """What stands between the braces of a compact JSON object; null if nothing does."""
+    size = F.octet_length(json_object) - 2
+    return F.when(size > 0, F.substr(json_object.cast("binary"), F.lit(2), size).cast("string"))
+
+
+def text_members(*columns: str) -> Column:
+    """One member per named string column, nulls included."""
+    return members_of(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
 
 
-def merged(*objects: Column) -> Column:
-    """One object with the members of all that are not null. Where names repeat, the last one counts."""
-    contents = (F.when(text != "{}", F.substr(text, F.lit(2), F.length(text) - 2)) for text in objects)
-    return F.concat(F.lit("{"), F.concat_ws(",", *contents), F.lit("}"))
+def object_from(*members: Column) -> Column:
+    """An object made of members, or arrays of them, skipping nulls. Where names repeat, the last one counts."""
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
 def rebuilt(record: Column, without: tuple[str, ...] = (), keep_nulls: bool = True) -> Column:

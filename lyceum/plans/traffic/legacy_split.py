@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lyceum.functions.json import with_object
 from lyceum.functions.numbers import integer
-from lyceum.functions.records import member, merged, with_value
+from lyceum.functions.records import member, members_of, object_from, with_value
 from lyceum.operators.rows import present
 from lyceum.plans.traffic.first_visits import correct_flags_the_legacy_way
 from lyceum.plans.traffic.split import FEEDS, accept_lines, with_texts
@@ -22,18 +22,17 @@ from lyceum.streaming.job import Batch, Job
 
 def legacy_records(events: DataFrame) -> DataFrame:
     """The ``topic`` and JSON ``value`` of at most one record per line and topic. Later fields win; nulls go."""
-    common, ts = F.col("common_text"), member("ts", F.col("ts"))
+    common, ts = F.col("common_members"), member("ts", F.col("ts"))
 
     def all_elements(part: str) -> Column:
-        objects = F.zip_with(part, F.col("text")[part], lambda shape, text: F.when(shape.isNotNull(), text))
-        return F.aggregate(objects, F.lit("{}"), lambda so_far, more: merged(so_far, more))
+        return F.zip_with(part, F.col("text")[part], lambda shape, text: F.when(shape.isNotNull(), members_of(text)))
 
     shapes = {
         "start": ("start", F.col("text.start")),
-        "display": ("displays", merged(F.col("displays"), ts, common)),
-        "action": ("actions", merged(F.col("actions"), common)),
-        "video": ("appVideo", merged(common, ts, F.col("text.appVideo"))),
-        "page": ("page", merged(common, ts)),
+        "display": ("displays", object_from(F.col("displays"), ts, common)),
+        "action": ("actions", object_from(F.col("actions"), common)),
+        "video": ("appVideo", object_from(common, ts, members_of(F.col("text.appVideo")))),
+        "page": ("page", object_from(common, ts)),
         "err": ("err", F.col("error_report")),
     }
     records = F.array(*(F.when(F.isnotnull(part), record) for part, record in shapes.values()))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.functions.numbers import integer
-from lyceum.functions.records import member, merged, object_of, protected, rebuilt, with_value
+from lyceum.functions.records import member, members_of, object_from, protected, rebuilt, text_members, with_value
 from lyceum.operators.rows import present
 from lyceum.plans.traffic.first_visits import correct_flags
 from lyceum.sources.behaviour_log import ARRAY_PARTS, screen_log
@@ -47,19 +47,26 @@ def accept_lines(batch: Batch, dated: bool = True) -> DataFrame:
 
 
 def with_texts(events: DataFrame) -> DataFrame:
-    """Add JSON texts: ``text`` has those of the parts, and ``common_text`` holds the flag from ``is_new``.
+    """Add JSON texts: ``text`` has those of the parts, and ``common_members`` holds the flag from ``is_new``.
 
     ``error_report`` is a line with an error, still nested, without the parts that have feeds of their own.
     """
     parts = ("common", "start", *FLAT_PARTS)
     schema = ", ".join(f"{part} {'array<string>' if part in ARRAY_PARTS else 'string'}" for part in parts)
     line, sent = protected(F.col("payload")), F.col("text.common")
-    corrected = F.when(_is_corrected(), rebuilt(merged(sent, object_of(is_new=F.col("is_new"))))).otherwise(sent)
-    report = F.when(F.isnotnull("err"), rebuilt(line, without=FLAT_PARTS))
-    events = events.withColumn("text", F.from_json(line, schema))
-    events = events.withColumns({"common_text": corrected, "error_report": report})
-    correction = F.when(_is_corrected(), member("common", F.col("common_text")))
-    return events.withColumn("error_report", F.when(F.isnotnull("err"), merged(F.col("error_report"), correction)))
+    is_corrected = F.col("is_new") != F.col("common.is_new")
+    pieces = {
+        "corrected": F.when(is_corrected, rebuilt(object_from(members_of(sent), text_members("is_new")))),
+        "rest": F.when(F.isnotnull("err"), rebuilt(line, without=FLAT_PARTS)),
+    }
+    report = object_from(members_of(F.col("rest")), member("common", F.col("corrected")))
+    return (
+        events.withColumn("text", F.from_json(line, schema))
+        .withColumns(pieces)
+        .withColumn("common_members", members_of(F.coalesce("corrected", sent)))
+        .withColumn("error_report", F.when(F.isnotnull("err"), report))
+        .drop(*pieces)
+    )
 
 
 def traffic_records(events: DataFrame) -> DataFrame:
@@ -70,7 +77,7 @@ def traffic_records(events: DataFrame) -> DataFrame:
     An error record keeps ``common`` and ``err`` nested, with the device and flag beside them.
     """
     launch, others = F.array(_objects("start")), F.array(*(_objects(name) for name in TOPICS if name != "start"))
-    topic, part, common, number = F.col("topic"), F.col("part"), F.col("common_text"), F.col("element_no")
+    topic, part, common, number = F.col("topic"), F.col("part"), F.col("common_members"), F.col("element_no")
     parts = (
         with_texts(events)
         .select("*", F.inline(F.when(F.isnotnull("start"), launch).otherwise(others)))
@@ -80,13 +87,11 @@ def traffic_records(events: DataFrame) -> DataFrame:
     )
     # These two rarely apply: they hide a common field named like the subject, and a part's own device or flag.
     subject = F.concat(F.lit('"'), "subject", F.lit('"'))
-    no_subject = F.when(common.contains(subject), F.concat(F.lit("{"), subject, F.lit(":null}")))
-    identity = F.when(
-        part.contains('"mid"') | part.contains('"is_new"'), object_of(mid=F.col("mid"), is_new=F.col("is_new"))
-    )
+    no_subject = F.when(common.contains(subject), F.concat(subject, F.lit(":null")))
+    identity = F.when(part.contains('"mid"') | part.contains('"is_new"'), text_members("mid", "is_new"))
     ts = member("ts", F.when(F.isnull(integer("shape.ts")), F.col("ts")))
     stamps = (member("line_seq", F.col("seq")), member("element_no", number))
-    record = merged(F.when(topic != "err", common), no_subject, part, identity, ts, *stamps)
+    record = object_from(F.when(topic != "err", common), no_subject, members_of(part), identity, ts, *stamps)
     return with_value(parts, record).select("topic", "value")
 
 
@@ -116,10 +121,6 @@ def traffic_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_index(split_traffic(Job.one_off(spark, "traffic_split", data_dir)))
 
 
-def _is_corrected() -> Column:
-    return F.col("is_new") != F.col("common.is_new")
-
-
 def _objects(name: str) -> Column:
     """A topic's objects in a line: their JSON ``texts``, and ``shapes`` that are null where there is no object."""
     part, subject = TOPICS[name]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lyceum.functions.json import may_hold_string, with_object
 from lyceum.functions.names import camel_case, original_name, snake_case, storage_name
 from lyceum.functions.numbers import floor_div, integer, plain_decimal, quantity
-from lyceum.functions.records import member, merged, protected, with_value
+from lyceum.functions.records import member, members_of, object_from, protected, with_value
 from lyceum.functions.text import distinct_words, listed_names, tidy_answer
 from lyceum.functions.times import (
     CALENDAR_END,
@@ -63,7 +63,7 @@ def test_a_member_of_the_wrong_type_spares_its_neighbours(spark):
 
 def test_merged_records_have_each_name_once_and_keep_types_and_spellings(spark):
     rest = '"b":"30.0","d":{"e":[true,null],"f":1.50},"g":"é\\n"'
-    record = merged(protected(F.col("payload")), F.lit(None).cast("string"), member("n", F.lit(7)))
+    record = object_from(members_of(protected(F.col("payload"))), F.lit(None).cast("string"), member("n", F.lit(7)))
     cases = {
         "{}": '{"n":7}',
         f'{{"a":30.0,"c":null,{rest}}}': f'{{"a":30.0,"c":null,{rest},"n":7}}',
