@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from lyceum.plans.crosscheck import equivalent_sql
 from lyceum.plans.registry import QUERIES
+from lyceum.plans.warehouse import inventory, run_all, warehouse_run_all
+from lyceum.sources.folders import Folder
 from lyceum.sources.inputs import ParquetSource
 from lyceum.sources.schemas import DIMENSIONS
 from lyceum.streaming.job import Job
@@ -71,3 +75,18 @@ def resumed_answers(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("name", STREAMED)
 def test_three_runs_and_a_crash_equal_one_run(request, resumed_answers, name):
     assert_same_rows(*resumed_answers[request.node.nodeid].result())
+
+
+def test_the_warehouse_recovers_from_a_batch_that_wrote_only_some_of_its_tables(spark, site, hostile_dir):
+    job, publish = replace(site.job(), source=ParquetSource(spark, hostile_dir)), Folder.publish
+
+    def publish_or_fail(folder: Folder, name: str, fill) -> None:
+        if folder.path.endswith(("dim_test_paper", "first_days")):
+            raise OSError("storage outage made up for the test")
+        publish(folder, name, fill)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="storage outage"):
+        patch.setattr(Folder, "publish", publish_or_fail)
+        run_all(job)
+    run_all(job)
+    assert_same_rows(rows_of(inventory(job)), duck(hostile_dir).sql(equivalent_sql(warehouse_run_all)).fetchall())

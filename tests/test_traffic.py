@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 from lyceum.functions.times import DAY
+from lyceum.plans.traffic.errors import alert_on_error_bursts
 from lyceum.plans.traffic.first_visits import new_visitor_flag_as_coded, rebuild_devices
 from lyceum.plans.traffic.legacy_split import split_legacy_traffic
 from lyceum.plans.traffic.searches import search_keywords_segmented, segment
@@ -81,6 +82,16 @@ def test_legacy_records_merge_elements_and_lose_fields(site):
     }
 
 
+def test_late_lines_can_withdraw_a_days_only_alert_and_unusable_ones_change_nothing(site):
+    def run(*lines):
+        return rows_of(alert_on_error_bursts(site.deliver(ods_log=lines).job()).read(), "error_code", "device_share")
+
+    assert run(event("a", err={"code": 7}), event("b", err={"code": 7})) == [("7", 1.0)]
+    assert run(None) == [("7", 1.0)]
+    assert run(*(event(mid) for mid in "cdefgh")) == [("7", 0.25)]
+    assert run(event("i")) == []
+
+
 def test_segmenting_equals_taking_the_longest_match_from_the_left(spark):
     chance, characters = random.Random(2), "甲乙丙丁𠀀"
     words = {"".join(chance.choices(characters, k=chance.randint(2, 6))) for _ in range(25)}
