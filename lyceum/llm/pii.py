@@ -20,6 +20,9 @@ from lyceum.llm.tasks import share, with_computed
 
 SPANS = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 
+# No address or number that identifies anybody is shorter than this.
+SHORTEST_SPAN = 5
+
 
 def fit_pii_tagger(
     documents: DataFrame,
@@ -74,7 +77,8 @@ def _merged(text: str, tagged: Sequence[Span]) -> list[tuple[str, int, int, bool
     certain, known = pattern_spans(text), bytearray(len(text))
     for _, start, end in certain:
         known[start:end] = b"\1" * (end - start)
-    added = [span for span in tagged if 2 * known.count(1, span.start, span.end) <= span.end - span.start]
+    plausible = (span for span in tagged if span.end - span.start >= SHORTEST_SPAN)
+    added = [span for span in plausible if 2 * known.count(1, span.start, span.end) <= span.end - span.start]
     return [(*span, True) for span in certain] + [(*span, False) for span in added]
 
 

@@ -49,9 +49,9 @@ class Training:
 
     embedding_size: int = 8
     units: int = 12
-    steps: int = 700
+    steps: int = 1000
     windows_per_step: int = 32
-    learning_rate: float = 0.03
+    learning_rate: float = 0.02
     seed: int = 0
 
 
