@@ -27,12 +27,12 @@ def stale_key_records(routed: DataFrame) -> DataFrame:
 
 
 def publish_stale_keys(job: Job) -> JsonFeeds:
-    """Write the keys that the whole change log has made stale under the current rules, to flush a cache."""
+    """Write the keys that the whole change log has made stale under the current rules, in place of the last list."""
     rules = routing_rules(job.source.table("config_changes")).where(F.col("sink_type") == DIMENSION_SINK)
     lines = job.source.table("ods_db").where(may_hold_string(F.col("payload"), ["update"]))
     updates = parse_changes(lines).where(is_site_change(["update"])).withColumnRenamed("table", "source_table")
     feed = JsonFeeds(job.warehouse.backfill.dwd / FEED)
-    feed.append(stale_key_records(lookup(updates, rules, "source_table", missing="drop")))
+    feed.publish(stale_key_records(lookup(updates, rules, "source_table", missing="drop")))
     return feed
 
 

@@ -3,15 +3,16 @@
 A stream-to-stream join would pair every copy of an exam with every one of its answers. Instead both streams flow
 into the same windows, where answers are summed per exam and second first. Windows overlap by the tolerance on either
 side, so the window that checks an exam holds all of its answers, and closes only when none can still come.
+Times beyond the calendar share the windows at its two ends, where they are still matched by their own ``ts``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lyceum.functions.numbers import plain_decimal, sum_or_zero
-from lyceum.functions.times import MINUTE, SECONDS, instant
+from lyceum.functions.times import CALENDAR_END, CALENDAR_START, DAY, MINUTE
 from lyceum.operators.lookup import lookup
 from lyceum.operators.rows import screen, union_all
 from lyceum.plans.exams.question_stats import correctness
@@ -33,18 +34,22 @@ SHEETS = Windows(
 )
 
 
-def screen_entries(entries: DataFrame) -> DataFrame:
-    """Prepare the stacked rows of both feeds, where only exams have a ``seq``."""
+def screen_entries(entries: DataFrame, live: bool = False) -> DataFrame:
+    """Prepare the stacked rows of both feeds, where only exams have a ``seq``.
+
+    A ``live`` run rejects times beyond the calendar, whose windows a watermark could never close in good time.
+    """
     digest = F.unhex(F.sha2(F.to_json(F.struct(*FEEDS["exam_question_feed"].names)), 256)).substr(1, DIGEST_BYTES)
     prepared = entries.withColumns(
         {
-            "event_time": instant("ts", SECONDS),
+            "event_time": F.timestamp_seconds(_window_second()),
             "answer_digest": F.when(F.isnull("seq"), digest),
             "correct": correctness(),
             "points": plain_decimal("score"),
         }
     )
-    return screen(prepared, no_exam=F.isnull("exam_id"), bad_ts=F.isnull("event_time"))
+    unusable = F.isnull("ts") | (F.lit(live) & (_window_second() != F.col("ts")))
+    return screen(prepared, no_exam=F.isnull("exam_id"), bad_ts=unusable)
 
 
 def verdicts(entries: DataFrame) -> DataFrame:
@@ -56,10 +61,12 @@ def verdicts(entries: DataFrame) -> DataFrame:
         F.sum("correct").alias("correct_answers"),
         sum_or_zero(F.when(is_answer, F.col("points"))).alias("answer_score"),
     )
-    nearby = Window.partitionBy("window", "exam_id").orderBy("ts").rangeBetween(-TOLERANCE_SEC, TOLERANCE_SEC)
+    # As a decimal, the time can be moved by the tolerance even at the ends of the 64-bit range.
+    in_order = Window.partitionBy("window", "exam_id").orderBy(F.col("ts").cast("decimal(20)"))
+    nearby = in_order.rangeBetween(-TOLERANCE_SEC, TOLERANCE_SEC)
     sums = {name: F.sum(name).over(nearby) for name in ("answers", "correct_answers", "answer_score")}
 
-    offset = F.col("ts") - F.unix_seconds("window.start") - TOLERANCE_SEC
+    offset = _window_second() - F.unix_seconds("window.start") - TOLERANCE_SEC
     exams = entries.where(~is_answer & offset.between(0, SHEETS.slide - 1))
     difference = F.round(F.abs(F.col("points") - F.col("answer_score")), 9)
     status = (
@@ -79,7 +86,7 @@ def check_exam_answers(job: Job) -> DailyTable:
     """
 
     def prepare(batch: Batch) -> DataFrame:
-        return accept_timed(batch, screen_entries(batch.rows))
+        return accept_timed(batch, screen_entries(batch.rows, job.live))
 
     entries = union_all(job.source.stream("exam_paper_feed"), job.source.stream("exam_question_feed").drop("seq"))
     return publish_windows(job, entries, prepare, SHEETS, verdicts, DailyTable(job.warehouse.dws / "exam_verdicts"))
@@ -88,3 +95,8 @@ def check_exam_answers(job: Job) -> DailyTable:
 def exam_answers_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exam with the count and sum of its answers and whether they agree with its score."""
     return published_figures(check_exam_answers(Job.one_off(spark, "answer_check", data_dir))).drop("stt", "edt")
+
+
+def _window_second() -> Column:
+    """``ts``, or the nearest time that has a window. Rows within the tolerance of each other stay so."""
+    return F.least(F.greatest("ts", F.lit(CALENDAR_START + DAY)), F.lit(CALENDAR_END - 2 * DAY))

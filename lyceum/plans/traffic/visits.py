@@ -2,7 +2,7 @@
 
 Every batch is first reduced to *pieces*: a device's events within one half hour of the clock, which cannot contain
 a break. A live run joins pieces with Spark's session window and appends each visit once it has ended. A catch-up run
-merges them with the visits that it has stored, which a late event may extend or bridge.
+merges them with the stored visits nearby, which a late event may extend or bridge.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lyceum.functions.numbers import floor_div, quantity, sum_or_zero
 from lyceum.functions.times import MILLIS, MINUTE, instant
+from lyceum.operators.lookup import lookup
 from lyceum.operators.rows import union_all
 from lyceum.sources.behaviour_log import screen_log
 from lyceum.sources.tables import KeyedTable, PlainTable
@@ -49,6 +50,16 @@ def merge_pieces(pieces: DataFrame) -> DataFrame:
     )
 
 
+def within_reach(visits: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The visits that lie less than the idle time from a piece of their device. No other can be changed by them."""
+
+    def is_near(piece: Column) -> Column:
+        return (piece.start_ts - F.col("end_ts") < IDLE_MS) & (F.col("start_ts") - piece.end_ts < IDLE_MS)
+
+    by_device = pieces.groupBy("mid").agg(F.collect_list(F.struct("start_ts", "end_ts")).alias("pieces"))
+    return lookup(visits, by_device, "mid", missing="drop").where(F.exists("pieces", is_near)).drop("pieces")
+
+
 def publish_visits(job: Job) -> PlainTable | KeyedTable:
     """Keep the table of visits up to date with the behaviour log."""
     return _append_ended_visits(job) if job.live else _revise_visits(job)
@@ -68,7 +79,8 @@ def _revise_visits(job: Job) -> KeyedTable:
         if stored is None:
             batch.write(table.upsert, merge_pieces(pieces))
             return
-        merged = batch.keep(merge_pieces(union_all(pieces, batch.keep(stored))))
+        stored = batch.keep(within_reach(stored, batch.keep(pieces)))
+        merged = batch.keep(merge_pieces(union_all(pieces, stored)))
         absorbed = stored.select(*table.keys).join(merged, table.keys, "left_anti")
         changed = merged.join(stored, merged.columns, "left_anti")
         batch.write(table.upsert, union_all(changed, absorbed), deleted=F.isnull("end_ts"))

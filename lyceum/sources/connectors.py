@@ -10,20 +10,26 @@ from pyspark.sql import functions as F
 
 from lyceum.functions.names import respell, snake_case
 from lyceum.sources.inputs import Source
-from lyceum.sources.schemas import RAW_TOPICS, SCHEMAS
+from lyceum.sources.schemas import RAW_TOPICS, RULE_TOPIC, SCHEMAS
 
 # A Kafka record's seq is its offset followed by this many bits for its partition.
 PARTITION_BITS = 16
 
 JDBC_BATCH_ROWS = 100_000
 
+# How the Kafka connector's options begin that skip records or hold them back.
+_POSITION_OPTIONS = ("starting", "maxoffsetspertrigger", "minoffsetspertrigger")
+
 
 @dataclass(frozen=True)
 class KafkaSource(Source):
     """Raw topics and fact feeds as Kafka topics of the same names.
 
-    Kafka orders records only within a partition, so producers must key them by device or by primary key.
-    ``options`` override the defaults, such as that a new stream starts at the latest offsets.
+    Kafka orders records only within a partition, and so does ``seq``: producers must key records by device or primary
+    key. The jobs ``current_papers`` and ``late_rows`` compare ``seq`` across keys, and need a topic of one partition.
+
+    ``options`` override the defaults, such as that a new stream starts at the latest offsets. The routing rules begin
+    with a snapshot, so they are always read from the earliest offsets and without a limit per batch.
     """
 
     spark: SparkSession
@@ -38,12 +44,16 @@ class KafkaSource(Source):
 
     def settings(self, topic: str, start: str) -> dict[str, str]:
         """The connector's options; records of open or aborted transactions are never read."""
+        options = self.options
+        if topic == RULE_TOPIC:
+            start = "earliest"
+            options = {key: value for key, value in options.items() if not key.lower().startswith(_POSITION_OPTIONS)}
         return {
             "kafka.bootstrap.servers": self.servers,
             "kafka.isolation.level": "read_committed",
             "subscribe": topic,
             "startingOffsets": start,
-            **self.options,
+            **options,
         }
 
 
@@ -78,6 +88,10 @@ class Sink:
     def jdbc(cls, url: str, table: str) -> Sink:
         return cls("jdbc", {"url": url, "dbtable": table, "batchsize": str(JDBC_BATCH_ROWS)})
 
+    def with_options(self, options: Mapping[str, str]) -> Sink:
+        """The sink with further or other connector options, such as credentials, a driver or a batch size."""
+        return Sink(self.format, {**self.options, **options})
+
     def append(self, rows: DataFrame) -> None:
         rows.write.format(self.format).mode("append").options(**self.options).save()
 

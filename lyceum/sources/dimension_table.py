@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lyceum.functions.names import original_name, storage_name
 from lyceum.functions.text import listed_names
 from lyceum.sources.folders import Folder
-from lyceum.sources.tables import KeyedTable
+from lyceum.sources.tables import ARCHIVE, KeyedTable
 
 CELL = "sink_table string, row_key string, column_name string, column_value string"
 
@@ -29,8 +29,12 @@ class DimensionTable(KeyedTable):
     @classmethod
     def all_in(cls, parent: Folder) -> list[DimensionTable]:
         """The tables that exist in ``parent``, by name."""
-        tables = (cls(parent, original_name(name)) for name in sorted(parent.names()))
-        return [table for table in tables if table.exists()]
+        return [table for name in cls.names_in(parent) if (table := cls(parent, name)).exists()]
+
+    @staticmethod
+    def names_in(parent: Folder) -> list[str]:
+        """The names of the tables that have ever been written to ``parent``."""
+        return [original_name(name) for name in sorted(parent.names()) if name != ARCHIVE]
 
     def attributes(self, names: Sequence[str] | None = None) -> DataFrame:
         """The table as its users see it: all configured columns, or ``names`` with null for any that it lacks."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -26,18 +27,30 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rstrip("/").removesuffix(self.name) or ".")
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
-        if not self.exists():
-            return []
-        # One call into the JVM for the whole listing: a long-running job's table has thousands of entries.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._location))
-        listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
-        return [path.rpartition("/")[2] for path in listing.split("\n") if path]
+        entries = self._listed(self._file_system.listStatus(self._location)) if self.exists() else []
+        return [entry.name for entry in entries]
 
-    def modified_at(self) -> int:
-        """The time of the last change, in epoch milliseconds."""
-        return self._file_system.getFileStatus(self._location).getModificationTime()
+    def find(self, pattern: str) -> list[Folder]:
+        """What matches a glob pattern below the folder."""
+        literal = Folder(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))
+        depth = pattern.count("/") + 1
+        found = self._listed(self._file_system.globStatus((literal / pattern)._location))
+        return [self / "/".join(entry.path.split("/")[-depth:]) for entry in found]
+
+    def move_to(self, target: Folder) -> None:
+        """Give the folder a path that is not in use."""
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise OSError(f"could not create {target.path}; is another job writing to the same table?")
 
     def write_note(self, name: str, text: str) -> None:
         """Create a small text file in the folder."""
@@ -60,10 +73,17 @@ class Folder:
 
         ``fill`` writes into a hidden folder, which is then renamed. An attempt that fails halfway stays hidden.
         """
-        staging, final = self / f"_staging-{uuid.uuid4().hex}", self / name
+        staging = self / f"_staging-{uuid.uuid4().hex}"
         fill(staging)
-        if final.exists() or not self._file_system.rename(staging._location, final._location):
-            raise OSError(f"could not publish {final.path}; is another job writing to the same table?")
+        staging.move_to(self / name)
+
+    def _listed(self, statuses) -> list[Folder]:
+        """Fetch a whole listing from the JVM in one call, since it may have thousands of entries."""
+        if statuses is None:
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
+        return [Folder(self.spark, path) for path in listing.split("\n") if path]
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)

@@ -8,12 +8,12 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lyceum.session import configure
-from lyceum.sources.folders import Folder
-from lyceum.sources.schemas import DIMENSIONS, SCHEMAS
+from lyceum.sources.schemas import DIMENSIONS, RULE_TOPIC, SCHEMAS
 
 
 class Source(ABC):
@@ -36,12 +36,14 @@ class Source(ABC):
 class ParquetSource(Source):
     """A folder with one ``<name>.parquet`` file or subfolder per input; streams follow the files added below these.
 
-    Without ``files_per_batch`` all waiting files form one batch, which is put in ``seq`` order as a whole.
+    All waiting files form one batch, which is put in ``seq`` order as a whole, unless ``files_per_batch`` or
+    ``bytes_per_batch`` sets a limit. Neither applies to the routing rules.
     """
 
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
 
     def __post_init__(self) -> None:
         configure(self.spark)
@@ -52,14 +54,16 @@ class ParquetSource(Source):
     def stream(self, name: str) -> DataFrame:
         # By default Spark would ignore a file that is copied in with a modification time over a week old.
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        limits = {"maxFilesPerTrigger": self.files_per_batch, "maxBytesPerTrigger": self.bytes_per_batch}
+        if name != RULE_TOPIC:
+            reader = reader.options(**{option: limit for option, limit in limits.items() if limit})
         # A plain path must be a folder, whereas a pattern may also match a single file.
         return reader.parquet(f"{self.path}/{{{name}.parquet}}", recursiveFileLookup=True)
 
     def version(self, name: str) -> object:
-        location = Folder(self.spark, f"{self.path}/{name}.parquet")
-        return location.modified_at(), location.names()
+        """A digest of the names, sizes and times of the data files, at any depth. No file is opened."""
+        files = self.spark.read.format("binaryFile").load(f"{self.path}/{name}.parquet", recursiveFileLookup=True)
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-_TYPED_COLUMNS = {"seq": LongType(), "ts": LongType(), "arrived_at": TimestampType()}
+_TYPED_COLUMNS = {"seq": LongType(), "ts": LongType(), "entry_id": LongType(), "arrived_at": TimestampType()}
 
 
 def _schema(names: str) -> StructType:
@@ -17,7 +17,10 @@ def _schema(names: str) -> StructType:
 
 RAW_LINE = _schema("seq arrived_at payload")
 
-RAW_TOPICS = {"ods_log": RAW_LINE, "ods_db": RAW_LINE, "config_changes": RAW_LINE}
+# Rules must be known before the changes that they route, so a stream always delivers all of this topic that waits.
+RULE_TOPIC = "config_changes"
+
+RAW_TOPICS = {"ods_log": RAW_LINE, "ods_db": RAW_LINE, RULE_TOPIC: RAW_LINE}
 
 FEEDS = {
     "exam_paper_feed": _schema("seq exam_id user_id paper_id score duration_sec submit_time ts"),
@@ -33,4 +36,6 @@ DIMENSIONS = {
     "dim_test_paper": _schema("id paper_title course_id"),
 }
 
-SCHEMAS = {**RAW_TOPICS, **FEEDS, **DIMENSIONS}
+SEARCH_INPUTS = {"search_feed": _schema("seq mid search_text ts"), "search_dictionary": _schema("entry_id word")}
+
+SCHEMAS = {**RAW_TOPICS, **FEEDS, **DIMENSIONS, **SEARCH_INPUTS}

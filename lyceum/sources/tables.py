@@ -2,14 +2,16 @@
 
 Structured Streaming repeats a batch after a failure, and plain files have no ``MERGE``. So every write adds a new
 ``batch=N`` folder in one rename, and a repeated write finds its folder and does nothing. Readers never see half a
-batch, and nothing is ever deleted: a newer batch supersedes older rows. A table has one writer at a time.
+batch, and nothing is ever deleted. What a newer batch supersedes is kept in an archive beside the table, so that other
+systems find each row once and a listing does not grow with the table's past. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from lyceum.operators.rows import latest_by_key, union_all
 from lyceum.sources.folders import Folder
 
 NOTES = "_batch.json"
+ARCHIVE = "_superseded"
 COMPACT_AFTER = 16
 
 # The local property in which Spark names the running streaming query. The name lasts as long as its progress record.
@@ -34,12 +37,12 @@ class Table(ABC):
         self.file_format = file_format
 
     @abstractmethod
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's current rows, or those that it held before a batch."""
+    def read(self) -> DataFrame:
+        """The table's current rows."""
 
-    @abstractmethod
     def superseded(self) -> list[Folder]:
         """The folders that neither the current rows nor a repeat of the last batch need, and that may be expired."""
+        return [self._archive / name for name in sorted(self._archive.names())]
 
     @abstractmethod
     def _definition(self) -> dict:
@@ -50,14 +53,22 @@ class Table(ABC):
         numbers = (int(name.removeprefix("batch=")) for name in self.folder.names() if name.startswith("batch="))
         return sorted(number for number in numbers if before is None or number < before)
 
-    def stream(self, schema: str | None = None) -> DataFrame:
-        """Follow the rows as they are written, superseded or not. Given its ``schema``, the table may be unwritten."""
-        columns = StructType.fromDDL(schema) if schema else self._schema(self.batches())
-        in_files = [column for column in columns if column.name not in self.partition_by]
-        in_paths = [StructField("batch", LongType()), *(columns[name] for name in self.partition_by)]
-        self.folder.create()
-        reader = self.folder.spark.readStream.schema(StructType(in_files + in_paths))
-        return reader.format(self.file_format).load(self.folder.path).select(*columns.names)
+    def last_batch(self) -> int:
+        """The number of the batch written last; -1 before the first."""
+        return max(self.batches(), default=-1)
+
+    def archive_before(self, batch: int) -> None:
+        """Take the batches below a number, which nothing needs any more, out of the table."""
+        for number in self.batches(batch):
+            self._move_to_archive(self._batch_folder(number), f"batch-{number}")
+
+    @property
+    def _archive(self) -> Folder:
+        return self.folder.parent / ARCHIVE / self.folder.name
+
+    def _move_to_archive(self, part: Folder, name: str) -> None:
+        self._archive.create()
+        part.move_to(self._archive / f"{name}-{uuid.uuid4().hex}")
 
     def _commit(self, rows: DataFrame | None, batch: int | None, **notes) -> None:
         """Write one batch unless the same streaming query already has; without a number it becomes the next one."""
@@ -70,15 +81,12 @@ class Table(ABC):
                 notes["schema"] = rows.schema.jsonValue()
             staging.write_note(NOTES, json.dumps(notes))
 
-        batch = self._next_batch() if batch is None else batch
+        batch = self.last_batch() + 1 if batch is None else batch
         if not self._batch_folder(batch).exists():
             self.folder.publish(f"batch={batch}", fill)
         elif self._notes(batch)["writer"] != notes["writer"]:
             raise ValueError(f"{self.folder.path} was written by a job with another progress record")
 
-    def _next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
-
     def _batch_folder(self, batch: int) -> Folder:
         return self.folder / f"batch={batch}"
 
@@ -109,18 +117,39 @@ class PlainTable(Table):
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         self._commit(rows, batch)
 
-    def replace(self, rows: DataFrame) -> PlainTable:
-        self._commit(rows, None, whole=True)
+    def replace(self, rows: DataFrame, batch: int | None = None) -> PlainTable:
+        """Write a new version. Earlier ones stay in place for those who are still reading them."""
+        self._commit(rows, batch, whole=True)
+        return self
+
+    def publish(self, rows: DataFrame, batch: int | None = None) -> PlainTable:
+        """Write a new version and archive the earlier ones, for systems that read the whole folder."""
+        self.replace(rows, batch).archive_before(self.last_batch())
         return self
 
     def read(self, before: int | None = None) -> DataFrame:
+        """The table's current rows, or those that it held before a batch."""
         return self._scan(self._current(before))
 
     def read_batch(self, batch: int) -> DataFrame:
         return self._scan([batch])
 
+    def read_after(self, batch: int) -> DataFrame | None:
+        """What has been appended since a batch; None if that was the last."""
+        later = [number for number in self.batches() if number > batch]
+        return self._scan(later) if later else None
+
+    def stream(self, schema: str) -> DataFrame:
+        """Follow the rows as they are appended. The table may still be unwritten."""
+        columns = StructType.fromDDL(schema)
+        in_files = [column for column in columns if column.name not in self.partition_by]
+        in_paths = [StructField("batch", LongType()), *(columns[name] for name in self.partition_by)]
+        self.folder.create()
+        reader = self.folder.spark.readStream.schema(StructType(in_files + in_paths))
+        return reader.format(self.file_format).load(self.folder.path).select(*columns.names)
+
     def superseded(self) -> list[Folder]:
-        return [self._batch_folder(batch) for batch in self.batches(before=self._current(None)[0])]
+        return [*super().superseded(), *map(self._batch_folder, self.batches(before=self._current(None)[0]))]
 
     def _current(self, before: int | None) -> list[int]:
         batches = self.batches(before)
@@ -152,34 +181,49 @@ class DailyTable(Table):
         super().__init__(folder, ["event_date"])
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        self.archive_replaced()
         self._commit(rows.hint("rebalance", "event_date"), batch)
 
     def replace_days(self, rows: DataFrame, batch: int | None = None, emptied: Iterable[str] = ()) -> DailyTable:
         """Replace the days that occur in ``rows``, and the ISO dates in ``emptied`` even if they do not."""
-        self._commit(rows.hint("rebalance", "event_date"), batch, replaces=sorted(emptied))
+        self.supersede_days(rows, batch, emptied)
+        self.archive_replaced()
         return self
 
-    def read(self, before: int | None = None) -> DataFrame:
-        batches = self.batches(before)
-        return self._scan(batches, self._day_folders(batches)[0])
+    def supersede_days(self, rows: DataFrame, batch: int | None = None, emptied: Iterable[str] = ()) -> None:
+        """:meth:`replace_days`, but the former days stay in place until the next write, for reads under way."""
+        self.archive_replaced()
+        self._commit(rows.hint("rebalance", "event_date"), batch, replaces=sorted(emptied))
+
+    def archive_replaced(self) -> None:
+        """Archive the days that the last batch replaced. Every write begins with this, so no others can be left."""
+        batches = self.batches()
+        if len(batches) < 2 or "replaces" not in self._notes(batches[-1]):
+            return
+        current, outdated = self._day_folders(batches[-1])
+        for folder in outdated:
+            self._move_to_archive(folder, f"batch-{_batch_of(folder)}-{_day_of(folder)}")
+        for emptied in set(batches[:-1]) - set(map(_batch_of, current)):
+            self._move_to_archive(self._batch_folder(emptied), f"batch-{emptied}")
+
+    def read(self, days: Collection[str] | None = None, after: int = -1) -> DataFrame:
+        """The current rows: all, or those of some ISO dates, or those written ``after`` a batch."""
+        last = self.batches()[-1:]
+        folders = [folder for folder in self._day_folders(*last)[0] if _batch_of(folder) > after] if last else []
+        return self._scan(last, (folder for folder in folders if days is None or _day_of(folder) in days))
 
     def days(self) -> list[str]:
         """The ISO dates for which the table has rows, in rising order."""
-        return sorted({folder.path.rpartition("=")[2] for folder in self._day_folders(self.batches())[0]})
-
-    def superseded(self) -> list[Folder]:
-        return self._day_folders(self.batches())[1]
-
-    def _day_folders(self, batches: Sequence[int]) -> tuple[list[Folder], list[Folder]]:
-        """The folders of days that are current, and of those that a later batch has replaced."""
-        current, outdated, replaced = [], [], set()
-        for batch in reversed(batches):
-            folder, notes = self._batch_folder(batch), self._notes(batch)
-            days = sorted(name.partition("=")[2] for name in folder.names() if name.startswith("event_date="))
-            for day in days:
-                (outdated if day in replaced else current).append(folder / f"event_date={day}")
-            if "replaces" in notes:
-                replaced.update(days, notes["replaces"])
+        return sorted({_day_of(folder) for last in self.batches()[-1:] for folder in self._day_folders(last)[0]})
+
+    def _day_folders(self, last: int) -> tuple[list[Folder], list[Folder]]:
+        """The folders of days that are current, and of those that the ``last`` batch has replaced."""
+        folders = [folder for folder in self.folder.find("batch=*/event_date=*") if _batch_of(folder) <= last]
+        notes, replaced, current, outdated = self._notes(last), set(), [], []
+        if "replaces" in notes:
+            replaced = {*notes["replaces"], *(_day_of(folder) for folder in folders if _batch_of(folder) == last)}
+        for folder in folders:
+            (outdated if _batch_of(folder) < last and _day_of(folder) in replaced else current).append(folder)
         return current, outdated
 
     def _definition(self) -> dict:
@@ -211,11 +255,12 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, batch: int | None = None, deleted: Column | None = None) -> None:
         """Write at most one row per key; rows for which ``deleted`` holds remove their key instead."""
-        batch = self._next_batch() if batch is None else batch
+        batch = self.last_batch() + 1 if batch is None else batch
         rows, current = _stamped(rows, batch, deleted), self._current(batch)
         if len(current) > COMPACT_AFTER:
             merged = self._latest(union_all(self._stack(current), rows))
             self._commit(merged.where(~F.col("_deleted")), batch, whole=True)
+            self.archive_before(current[0])
         else:
             self._commit(rows, batch, whole=not current)
 
@@ -228,8 +273,9 @@ class KeyedTable(Table):
         self._commit(None, batch, dropped=True)
 
     def superseded(self) -> list[Folder]:
-        last = self._next_batch() - 1
-        return [self._batch_folder(batch) for batch in self.batches(before=min(self._current(last), default=last))]
+        last = self.last_batch()
+        outdated = self.batches(before=min(self._current(last), default=last))
+        return [*super().superseded(), *map(self._batch_folder, outdated)]
 
     def _current(self, before: int | None) -> list[int]:
         """The last whole copy and the upserts since."""
@@ -270,6 +316,14 @@ def open_table(spark: SparkSession, path: str) -> Table:
     return kind(table.folder, **definition)
 
 
+def _day_of(folder: Folder) -> str:
+    return folder.name.removeprefix("event_date=")
+
+
+def _batch_of(day_folder: Folder) -> int:
+    return int(day_folder.parent.name.removeprefix("batch="))
+
+
 def _stamped(rows: DataFrame, batch: int, deleted: Column | None) -> DataFrame:
     gone = F.lit(False) if deleted is None else deleted
     return rows.withColumns({"_batch": F.lit(batch).cast("bigint"), "_deleted": gone})

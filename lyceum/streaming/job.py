@@ -35,10 +35,12 @@ class Job:
         target: The warehouse folder that it writes to.
         checkpoint: The folder for progress records and state. A rerun with the same one resumes.
         live: Close each time window once event time has passed it, publish it once and drop its late rows.
-            Otherwise no row is late: every batch republishes the days that it touches, open ones included.
+            Otherwise no row is late: a run ends by publishing what has changed, open windows included.
         lateness: How long a live run keeps a window open after its end.
         every: Keep running in the background with a batch this often, such as ``"3 seconds"``.
             Otherwise the job processes what is waiting and returns.
+        max_ahead: If set, windowed jobs quarantine rows stamped more than this many seconds ahead of the clock.
+            In a live run one such row would close every window up to its time.
     """
 
     spark: SparkSession
@@ -49,6 +51,7 @@ class Job:
     live: bool = False
     lateness: str = "0 seconds"
     every: str | None = None
+    max_ahead: int | None = None
 
     def __post_init__(self) -> None:
         configure(self.spark)
@@ -93,6 +96,29 @@ class Job:
 
         self.start(rows.writeStream.foreachBatch(handle_and_wait), step)
 
+    def gather_then(self, rows: DataFrame, gather: Callable[[Batch], None], publish: Callable[[], None]) -> None:
+        """Call ``gather`` with every waiting batch and then ``publish`` once; after each if the job keeps running.
+
+        ``publish`` must find out from what is stored whether anything is left to do, since a stop may precede it.
+        """
+
+        def gather_and_publish(batch: Batch) -> None:
+            with Batch(self, batch.rows, batch.number) as gathering:
+                gather(gathering)
+            publish()
+
+        self.each_batch(rows, gather_and_publish if self.every else gather)
+        if not self.every:
+            publish()
+
+    def repeat(self, action: Callable[[], None]) -> None:
+        """Call ``action`` once, or at every interval if the job keeps running."""
+        if self.every:
+            ticks = self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
+            self.each_batch(ticks, lambda _: action())
+        else:
+            action()
+
     def append_files(self, rows: DataFrame, folder: Folder, file_format: str, partition_by: Sequence[str] = ()) -> None:
         """Append a stream to a folder exactly once, with Spark's own file sink."""
         if folder.exists() and not (self._progress / "main").exists():
@@ -152,13 +178,14 @@ class Batch:
         """Start a table's write ``method`` for this batch in the background; the batch ends only after it has."""
         self._start(lambda: method(rows, self.number, **options))
 
-    def accept(self, screened: DataFrame, raw_lines: bool = False) -> DataFrame:
-        """Quarantine the faulty rows of a screened frame, as they arrived, and return the others.
+    def keep_parsed(self, screened: DataFrame) -> DataFrame:
+        """:meth:`keep` for screened raw lines, so that they are parsed once; only the faulty keep their payload."""
+        return self.keep(screened.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))))
 
-        Parsed ``raw_lines`` are cached so that they are parsed once; only the faulty ones keep their payload.
-        """
+    def accept(self, screened: DataFrame, raw_lines: bool = False) -> DataFrame:
+        """Quarantine the faulty rows of a screened frame, as they arrived, and return the others."""
         if raw_lines:
-            screened = self.keep(screened.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))))
+            screened = self.keep_parsed(screened)
         self._start(lambda: self._quarantine(rejected(screened).select(*self.rows.columns, "reason")))
         return accepted(screened)
 

@@ -4,7 +4,8 @@ Every batch is first reduced to *panes*: partial totals per key and slice of tim
 state. From there the two kinds of run differ:
 
 * a live run follows the panes with a watermarked window aggregation, and appends each window once when it closes;
-* a catch-up run adds up the panes of the days that the batch touched, and replaces those days.
+* a catch-up run ends by folding its panes into those stored for the same days. It publishes the days whose figures
+  have changed, and a row that has not changed keeps its write time and revision, so nothing passes it on again.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lyceum.functions.times import DAY, clock_text, day_of
+from lyceum.operators.rows import union_all
 from lyceum.sources.tables import DailyTable, PlainTable
 from lyceum.streaming.job import Batch, Job
 
 Finish = Callable[[DataFrame], DataFrame]
 
-# A live run rejects rows stamped further ahead of the clock, because one of them would close every open window.
-MAX_SECONDS_AHEAD = DAY
+# The column in which a catch-up run notes the batch that last changed a row.
+REVISION = "revision"
 
 
 @dataclass(frozen=True)
@@ -87,9 +89,9 @@ def with_date(figures: DataFrame) -> DataFrame:
 
 
 def accept_timed(batch: Batch, screened: DataFrame, raw_lines: bool = False) -> DataFrame:
-    """:meth:`Batch.accept` for rows with an ``event_time``, which in a live run must not be far in the future."""
-    if batch.job.live:
-        ahead = F.unix_seconds("event_time") > int(time.time()) + MAX_SECONDS_AHEAD
+    """:meth:`Batch.accept` for rows with an ``event_time``, which must be within the job's ``max_ahead``, if any."""
+    if batch.job.max_ahead is not None:
+        ahead = F.unix_seconds("event_time") > int(time.time()) + batch.job.max_ahead
         screened = screened.withColumn("reason", F.coalesce("reason", F.when(ahead, "future_ts")))
     return batch.accept(screened, raw_lines)
 
@@ -113,22 +115,16 @@ def publish_windows(
         return with_bounds(finish(totals)).withColumn("ts", F.unix_millis(F.current_timestamp()))
 
     def store_panes(batch: Batch) -> None:
+        if batch.number == 0 and table.batches() and not panes.batches():
+            raise ValueError(f"{table.folder.path} was written by a job with another progress record")
         batch.write(panes.append, windows.panes(prepare(batch)))
 
-    def replace_touched_days(batch: Batch) -> None:
-        panes.append(windows.panes(prepare(batch)).sortWithinPartitions("event_date"), batch.number)
-        if panes.batches(before=batch.number):
-            days, totals = _totals_of_touched_days(windows, panes, batch.number)
-        else:
-            days, totals = [], windows.first_totals(panes.read())
-        batch.write(table.replace_days, figures(totals), emptied=days)
-
     if job.live:
         job.each_batch(stream, store_panes)
         timed = panes.stream(f"{windows.columns}, event_time timestamp").withWatermark("event_time", job.lateness)
         append_closed(job, windows.totals(timed), table, figures)
     else:
-        job.each_batch(stream, replace_touched_days)
+        job.gather_then(stream, store_panes, lambda: _publish_changes(job, windows, panes, figures, table))
     return table
 
 
@@ -152,15 +148,57 @@ def append_closed(job: Job, closed: DataFrame, table: PlainTable | DailyTable, f
 
 
 def published_figures(table: DailyTable) -> DataFrame:
-    """A summary table without its write times and its folder column."""
-    return table.read().drop("ts", "event_date")
-
-
-def _totals_of_touched_days(windows: Windows, panes: PlainTable, batch: int) -> tuple[list[str], DataFrame]:
-    """The days on which the windows of a batch start, and the totals of all windows of those days."""
-    start_day = day_of("window.start").cast("string")
-    days = [row[0] for row in panes.read_batch(batch).select(windows.window()).select(start_day).distinct().collect()]
-    needed = [F.lit(day).cast("date") for day in days]
-    if windows.slide:
-        needed += [F.date_add(day, 1) for day in needed]
-    return days, windows.totals(panes.read().where(F.col("event_date").isin(needed))).where(start_day.isin(days))
+    """A summary table without its write times, revisions and folder column."""
+    return table.read().drop("ts", REVISION, "event_date")
+
+
+def _publish_changes(job: Job, windows: Windows, panes: PlainTable, figures: Finish, table: DailyTable) -> None:
+    """Bring the table, and the panes stored by day, up to the last batch of ``panes``.
+
+    Each of the two is numbered by the last batch that it holds, so either can be completed after a stop.
+    """
+    by_day, last = DailyTable(job.state / "daily_panes"), panes.last_batch()
+    published, folded = table.last_batch(), by_day.last_batch()
+    table.archive_replaced()
+    if (unsettled := panes.read_after(min(published, folded))) is None:
+        return
+    with Batch(job, unsettled, last) as batch:
+        if published == folded == -1:
+            gathered, stored = unsettled, None
+            totals = windows.totals(gathered) if last else windows.first_totals(gathered)
+        else:
+            days, pane_days = _touched_days(windows, unsettled)
+            gathered = union_all(by_day.read(pane_days) if folded >= 0 else None, panes.read_after(folded))
+            stored = table.read(days) if published >= 0 else None
+            totals = windows.totals(gathered).where(day_of("window.start").cast("string").isin(days))
+        if folded < last:
+            batch.write(by_day.supersede_days, windows.panes(gathered) if last else gathered)
+        if published < last:
+            _write_changed_days(batch, figures(totals).withColumn(REVISION, F.lit(last).cast("bigint")), stored, table)
+    panes.archive_before(last)
+
+
+def _write_changed_days(batch: Batch, figures: DataFrame, stored: DataFrame | None, table: DailyTable) -> None:
+    """Replace the days on which ``figures`` differ from the ``stored`` rows, of which the unchanged are taken over."""
+    if stored is None:
+        batch.write(table.replace_days, figures)
+        return
+    # Sums of doubles vary in their last digits with the order of adding, which is no change.
+    values = {name: F.round(name, 9) if kind == "double" else F.col(name) for name, kind in figures.dtypes}
+    content = F.struct(*(value.alias(name) for name, value in values.items() if name not in ("ts", REVISION)))
+    new, old = (
+        rows.select(content.alias("content"), F.struct(*figures.columns).alias(side))
+        for side, rows in (("new", figures), ("old", stored))
+    )
+    both = batch.keep(new.join(old, "content", "full").withColumn("day", F.col("content.event_date").cast("string")))
+    changed = [row.day for row in both.where(F.isnull("new") | F.isnull("old")).select("day").distinct().collect()]
+    current = both.where(F.isnotnull("new") & F.col("day").isin(changed)).select(F.coalesce("old", "new").alias("row"))
+    batch.write(table.replace_days, current.select("row.*"), emptied=changed)
+
+
+def _touched_days(windows: Windows, panes: DataFrame) -> tuple[set[str], set[str]]:
+    """The days on which the windows of some panes start, and the days that any window of those days reaches into."""
+    start = day_of("window.start")
+    reach = F.array(start, F.date_add(start, 1 if windows.slide else 0)).cast("array<string>")
+    pairs = [row[0] for row in panes.select(windows.window()).select(reach).distinct().collect()]
+    return {pair[0] for pair in pairs}, {day for pair in pairs for day in pair}

@@ -44,9 +44,9 @@ class Site:
             hidden.rename(folder / f"part-{len(list(folder.glob('part-*'))):03}.parquet")
         return self
 
-    def job(self, name: str = "job", **settings) -> Job:
+    def job(self, name: str = "job", files_per_batch: int | None = None, **settings) -> Job:
         folders = {"target": str(self.root / "warehouse"), "checkpoint": str(self.root / "progress")}
-        return Job(self.spark, name, ParquetSource(self.spark, self.inputs), **{**folders, **settings})
+        return Job(self.spark, name, ParquetSource(self.spark, self.inputs, files_per_batch), **{**folders, **settings})
 
     def query(self, query: Callable[[SparkSession, str], DataFrame], *columns: str) -> list[tuple]:
         return rows_of(query(self.spark, self.inputs), *columns)

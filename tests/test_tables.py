@@ -74,6 +74,18 @@ def test_replacing_days_leaves_other_days_alone(spark, folder):
     assert rows_of(table.replace_days(days(), emptied=table.days()).read()) == []
 
 
+def test_a_replaced_day_that_a_stop_left_in_place_is_ignored_and_archived_by_the_next_write(spark, tmp_path):
+    def day(*row):
+        return frame(spark, "event_date date, n int", [row])
+
+    table = DailyTable(Folder(spark, str(tmp_path / "table"))).replace_days(day(MONDAY, 1))
+    table.supersede_days(day(MONDAY, 2))
+    assert rows_of(table.read(), "n") == [(2,)]
+    table.append(day(TUESDAY, 3))
+    assert rows_of(table.read(), "n") == rows_of(spark.read.parquet(table.folder.path), "n") == [(2,), (3,)]
+    assert table.batches() == [1, 2]
+
+
 def test_upserts_and_deletes_survive_compaction(spark, folder, monkeypatch):
     monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
     table, expected = KeyedTable(folder, ["key"]), {}
@@ -82,8 +94,10 @@ def test_upserts_and_deletes_survive_compaction(spark, folder, monkeypatch):
         table.upsert(frame(spark, "key string, n int", changes.items()), deleted=F.isnull("n"))
         expected = {key: n for key, n in (expected | changes).items() if n is not None}
         assert dict(rows_of(table.read())) == expected
+        if table.last_batch() == 3:
+            assert rows_of(table.recall(frame(spark, "key string", [("b",), ("b",), ("z",)]), before=3)) == [("b", 1)]
     assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) <= 3
-    assert rows_of(table.recall(frame(spark, "key string", [("b",), ("b",), ("z",)]), before=3)) == [("b", 1)]
+    assert table.batches() == [3, 4, 5, 6]
     assert dict(after_expiry(table)) == expected
 
 
