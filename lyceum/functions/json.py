@@ -12,20 +12,27 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
+from secrets import token_hex
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Decimals = Literal["rare", "common", "irrelevant"]
+Decimals = Literal["rare", "common", "irrelevant", "marked"]
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
 
-_FRAGILE_NUMBER = r"""(?x)
-    : (?= \s*+ (?: -?[0-9]++[.eE] | -0 | -?[0-9]{19} ))     # a number whose spelling parsing could change
-    (?<= [^\s:,\[{\\] " \s{0,16} : )                        # the colon follows a name, so it is not in a string
-    \s*+ ( -?(?:0|[1-9][0-9]*+) (?:\.[0-9]++)? (?:[eE][+-]?[0-9]++)? ) (?= \s*+ [,}] )
+# No line can know these, so none can imitate the frame around it or a marked number. They never reach a result.
+_OPENING, _CLOSING, _NUMBER_MARK = (f"~{token_hex(8)}" for _ in range(3))
+
+_UP_TO_FRAGILE_NUMBER = r"""(?x) \G
+    ( (?: " [^"\\]* (?: \\. [^"\\]* )*+ "                       # whole tokens that stay as they are: strings,
+        | [^"0-9-]+                                             # punctuation and literals,
+        | (?: 0 | -?[1-9][0-9]{0,17}+ ) (?! [0-9.eE] )          # and integers that fit 64 bits
+      )*+ )
+    ( -? (?: 0 | [1-9][0-9]*+ ) (?: \.[0-9]++ )? (?: [eE][+-]?[0-9]++ )? ) (?= \s*+ [,}\]] )
 """
+_SIGN_OF_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-?[0-9]++[.eE]|-0|-?[0-9]{19})"
 
 
 def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -34,8 +41,23 @@ def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def quote_numbers(text: Column, mark: str = "") -> Column:
-    """Turn the member values whose spelling a parser would change into strings that start with ``mark``."""
-    return F.regexp_replace(text, _FRAGILE_NUMBER, f':"{mark}$1"')
+    """Turn the numbers whose spelling a parser could change into strings that start with ``mark``."""
+    return F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{mark}$2"')
+
+
+def mark_numbers(text: Column) -> Column:
+    """JSON text that can be parsed and written again without any number being respelled."""
+    return F.when(text.rlike(_SIGN_OF_FRAGILE_NUMBER), quote_numbers(text, _NUMBER_MARK)).otherwise(text)
+
+
+def restore_numbers(text: Column) -> Column:
+    """Undo :func:`mark_numbers` in JSON text."""
+    return F.when(text.contains(_NUMBER_MARK), F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")).otherwise(text)
+
+
+def unmarked(value: Column) -> Column:
+    """A string or variant that was parsed from marked text, as text; a number is as it was written."""
+    return F.replace(value.cast("string"), F.lit(_NUMBER_MARK))
 
 
 def with_object(lines: DataFrame, schema: str, decimals: Decimals = "rare", text: str = "payload") -> DataFrame:
@@ -43,21 +65,32 @@ def with_object(lines: DataFrame, schema: str, decimals: Decimals = "rare", text
 
     String fields take any scalar as text, a number as it was written. A member of another shape than the schema
     declares is null. Whether ``decimals``, or other dots, are "rare" or "common" in the wanted fields only affects
-    speed. If they are "irrelevant", which is fastest, their spelling may change.
+    speed. If they are "irrelevant", which is fastest, their spelling may change. Lines that are to be written as JSON
+    again are read with their numbers "marked".
     """
-    frame = f"found array<{schema}>, whole boolean"
+    frame = f"frame map<string, array<{schema}>>"
     raw, line = F.col(text), F.col("line")
-    framed = F.concat(F.lit('{"found":['), raw, F.lit('],"whole":true}'))
+    found = line.frame[_OPENING]
+
+    def framed(payload: Column) -> Column:
+        return F.concat(F.lit(f'{{"frame":{{"{_OPENING}":['), payload, F.lit(f'],"{_CLOSING}":[]}}}}'))
 
     doubtful = line.trouble.isNotNull()
     if decimals == "rare":
         minus_zero = raw.contains("-0") & reduce(or_, (raw.contains(f"-0{end}") for end in ",} \t\r\n"))
-        doubtful |= line.found.cast("string").contains(".") | minus_zero
-    quick = F.from_json(quote_numbers(framed) if decimals == "common" else framed, f"{frame}, trouble string", _STRICT)
-    careful = F.try_variant_get(F.try_parse_json(quote_numbers(framed)), "$", f"struct<{frame}>")
+        doubtful |= found.cast("string").rlike(r"\.|Infinity") | minus_zero
+    exact = framed(mark_numbers(raw) if decimals == "marked" else quote_numbers(raw))
+    quick = F.from_json(exact if decimals in ("common", "marked") else framed(raw), f"{frame}, trouble string", _STRICT)
+    careful = F.try_variant_get(F.try_parse_json(exact), "$", f"struct<{frame}>")
     lines = evaluated_once(lines, "line", quick)
     lines = evaluated_once(lines, "line", F.when(doubtful, careful).otherwise(line.dropFields("trouble")))
-    return lines.withColumn("line", F.when(line.whole & (F.size(line.found) == 1), F.get(line.found, 0)))
+    is_whole = (F.size(line.frame) == 2) & line.frame[_CLOSING].isNotNull() & (F.size(found) == 1)
+    return lines.withColumn("line", F.when(is_whole, F.get(found, 0)))
+
+
+def malformed(lines: DataFrame) -> DataFrame:
+    """The lines that are not one strict JSON object. No member is read, so this is the cheapest full check."""
+    return with_object(lines, "struct<>", "irrelevant").where(F.isnull("line")).drop("line")
 
 
 def may_hold_string(text: Column, values: Iterable[str]) -> Column:
@@ -65,8 +98,3 @@ def may_hold_string(text: Column, values: Iterable[str]) -> Column:
     values = list(values)
     escape = "\\u" if all(value.replace("-", "_").isidentifier() for value in values) else "\\"
     return reduce(or_, [*(text.contains(f'"{value}"') for value in values), text.contains(escape)])
-
-
-def looks_damaged(text: Column) -> Column:
-    """A cheap test before parsing: whether ``text`` lacks the usual start or end of a JSON object."""
-    return text.isNull() | ~(text.startswith('{"') & text.endswith("}"))

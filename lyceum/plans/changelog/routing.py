@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.functions.text import listed_names
-from lyceum.plans.changelog.rulebook import Rulebook, route, rules_and_changes, screen_changes
+from lyceum.plans.changelog.rulebook import Rulebook, rules_and_changes
 from lyceum.sources.change_log import RELOAD_PREFIX
 from lyceum.sources.tables import JsonFeeds
 from lyceum.streaming.job import Batch, Job
@@ -33,9 +33,8 @@ def route_changes(job: Job) -> JsonFeeds:
     feeds = JsonFeeds(job.warehouse.dwd / FEEDS)
 
     def send(batch: Batch) -> None:
-        routes = Rulebook.advance(batch).latest()
-        changes = batch.accept(screen_changes(batch.rows, routes), raw_lines=True)
-        batch.write(feeds.append, routed_records(route(changes, routes)))
+        routed = batch.accept(Rulebook(batch).latest().screen(batch.rows), raw_lines=True)
+        batch.write(feeds.append, routed_records(routed))
 
     job.each_batch(rules_and_changes(job), send)
     return feeds

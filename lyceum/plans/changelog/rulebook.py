@@ -1,139 +1,145 @@
 """The routing rules as a running job knows them, and the join that applies them to changes.
 
-Rules decide which tables exist and what columns they have, so a job holds them as plain objects. They are settings
-that people edit by hand; their number is checked against ``MAX_RULE_EVENTS``, which also bounds the broadcast.
+The config lines are folded in Spark and stored with the job's state, so their history may be of any length. Only the
+forms that rules still have come to the job's own process, where they decide which tables exist and with what columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
-from operator import attrgetter
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lyceum.functions.json import looks_damaged, may_hold_string
-from lyceum.operators.rows import screen, spread, union_all
+from lyceum.functions.json import malformed, may_hold_string
+from lyceum.operators.lookup import lookup
+from lyceum.operators.rows import latest_by_key, screen, spread, union_all
 from lyceum.sources.change_log import UPSERTS, is_site_change, parse_changes
 from lyceum.sources.inputs import local_frame
-from lyceum.sources.rules import ALL_TYPES, DELETED, DIMENSION_SINK, RULE_FIELDS, UPDATED, rule_events
-from lyceum.sources.tables import PlainTable
+from lyceum.sources.rules import ALL_TYPES, DEFAULT_KEY, DELETED, DIMENSION_SINK, UPDATED, rule_events
+from lyceum.sources.schemas import RULE_TOPIC
+from lyceum.sources.tables import KeyedTable
 from lyceum.streaming.job import Batch, Job
 
-MAX_RULE_EVENTS = 100_000
-
-_RULE_TEXTS = ", ".join(f"{name} string" for name in ("op", *RULE_FIELDS))
-_RULE_SCHEMA = f"seq bigint, arrival bigint, until bigint, {_RULE_TEXTS}"
+RULE_KEY = ("source_table", "source_type")
+ROUTE = ("source_table", "sink_table", "sink_columns", "sink_pk")
 
 
 @dataclass(frozen=True)
-class Rule:
-    """A config line. As a route it applies from ``arrival`` up to ``until``, where None leaves that end open."""
+class Route:
+    """Where the changes of a table go, with which comma-separated columns, and by which key."""
 
-    seq: int
-    arrival: int | None
-    op: str | None
     source_table: str
-    source_type: str | None
     sink_table: str | None
-    sink_type: str | None
     sink_columns: str | None
-    sink_pk: str
-    until: int | None = None
+    sink_pk: str = DEFAULT_KEY
+    in_force: bool = True
 
     @property
     def columns(self) -> list[str]:
         return [] if self.sink_columns is None else list(dict.fromkeys(self.sink_columns.split(",")))
 
-    @property
-    def is_removal(self) -> bool:
-        return self.op == DELETED
-
-    @property
-    def resets_table(self) -> bool:
-        """Updating a dimension's rule recreates its table, and deleting the rule drops it."""
-        return self.op in (UPDATED, DELETED) and self.sink_type == DIMENSION_SINK
-
 
 @dataclass(frozen=True)
-class Rulebook:
-    """All config lines up to a batch in order of arrival, and those that are ``new`` in it."""
+class Routing:
+    """The distinct ``routes``, and the ``periods`` in which each applies: ``since`` and ``until``, null if open."""
 
-    events: Sequence[Rule]
-    new: Sequence[Rule]
+    routes: Sequence[Route]
+    periods: DataFrame
 
     @classmethod
-    def advance(cls, batch: Batch) -> Rulebook:
-        """Add the batch's config lines to those that the job remembers. A replayed line is not new."""
-        log = PlainTable(batch.job.state / "rules")
-        known = log.read(batch.number).withColumn("known", F.lit(True)) if log.batches(batch.number) else None
-        arrived = rule_events(batch.rows.where("is_config")).withColumn("known", F.lit(False))
-        rows = [row.asDict() for row in union_all(arrived, known).orderBy("seq").take(MAX_RULE_EVENTS + 1)]
-        if len(rows) > MAX_RULE_EVENTS:
-            raise ValueError(f"config_changes holds more than {MAX_RULE_EVENTS} rule changes")
-        seen = {row["seq"] for row in rows if row.pop("known")}
-        events = list({row["seq"]: Rule(**row) for row in rows}.values())
-        new = [event for event in events if event.seq not in seen]
-        if new:
-            batch.write(log.append, _as_frame(batch.rows, new))
-        return cls(events, new)
-
-    def latest(self) -> list[Rule]:
-        """Each source table's current routing rule, applying to changes whenever they arrived."""
-        last = {event.source_table: event for event in self.events if event.source_type == ALL_TYPES}
-        return [replace(event, arrival=None) for event in last.values() if not event.is_removal]
-
-    def timeline(self) -> list[Rule]:
-        """Every form that a routing rule has had, applying only to the changes that arrived while it was in force.
+    def always(cls, spark: SparkSession, routes: Sequence[Route]) -> Routing:
+        """Routes that apply to changes whenever these arrived."""
+        schema = ", ".join(f"{name} string" for name in ROUTE) + ", since bigint, until bigint"
+        return cls(routes, local_frame(spark, [asdict(route) for route in routes], schema))
 
-        Resetting a table wipes out the changes before, so no route begins earlier than its table's last reset.
-        """
-        events = sorted(self.events, key=attrgetter("arrival", "seq"))
-        resets = {event.sink_table: event.arrival for event in events if event.resets_table}
-        routes, ends = [], {}
-        for event in reversed([event for event in events if event.source_type == ALL_TYPES]):
-            start, end = max(event.arrival, resets.get(event.sink_table, event.arrival)), ends.get(event.source_table)
-            if not event.is_removal and (end is None or start < end):
-                routes.append(replace(event, arrival=start, until=end))
-            ends[event.source_table] = event.arrival
-        return routes[::-1]
+    def screen(self, lines: DataFrame) -> DataFrame:
+        """The inserts, updates and reloads that have a route, with its sink; and the malformed lines, with a reason.
 
+        Lines that cannot name a routed table are only checked for their form. ``arrival`` is given only under routes
+        that depend on it. Under the others, ``seq`` alone orders the changes.
+        """
+        named = may_hold_string(F.col("payload"), sorted({route.source_table for route in self.routes}))
+        relevant = F.coalesce(~F.col("is_config") & named, F.lit(False))
+        lines = spread(lines)
+        parsed = parse_changes(union_all(lines.where(relevant), malformed(lines.where(~relevant))))
 
-def rules_and_changes(job: Job) -> DataFrame:
-    """Both topics as one stream, so that one progress record covers them and rules need no restart."""
-    return union_all(
-        job.source.stream("config_changes").withColumn("is_config", F.lit(True)),
-        job.source.stream("ods_db").withColumn("is_config", F.lit(False)),
-    )
+        arrival, since, until = F.unix_micros("arrived_at"), F.col("since"), F.col("until")
+        in_period = (since.isNull() | (since <= arrival)) & (until.isNull() | (arrival < until))
+        applies = (F.col("table") == F.col("source_table")) & is_site_change(UPSERTS) & in_period
+        routed = screen(parsed, not_object=~F.col("is_object")).join(self.periods, applies, "left")
+        return routed.where(F.isnotnull("reason") | F.isnotnull("source_table")).select(
+            *lines.columns, "reason", F.when(since.isNotNull(), arrival).alias("arrival"), "type", "data", *ROUTE
+        )
 
 
-def screen_changes(lines: DataFrame, routes: Iterable[Rule]) -> DataFrame:
-    """Parse the change lines that may concern ``routes``, and give the malformed ones a reason.
+class Rulebook:
+    """The config lines that a job remembers, and those that have arrived with a batch."""
+
+    def __init__(self, batch: Batch):
+        self._batch = batch
+        self._memory = KeyedTable(batch.job.state / "rules", ["seq"])
+        self._known = self._memory.read(batch.number) if self._memory.exists(batch.number) else None
+        self._arrived = rule_events(batch.rows.where("is_config"))
+
+    def latest(self, sink_type: str | None = None) -> Routing:
+        """Each source table's current rule, for any kind of sink or for one. Only a rule's last line is remembered."""
+        last = latest_by_key(union_all(self._arrived, self._known), RULE_KEY, ["seq"])
+        self._remember(last)
+        in_force = last.where((F.col("source_type") == ALL_TYPES) & ~F.col("op").eqNullSafe(DELETED))
+        if sink_type:
+            in_force = in_force.where(F.col("sink_type") == sink_type)
+        return Routing.always(last.sparkSession, _collected(in_force.select(*ROUTE)))
+
+    def timeline(self) -> Routing:
+        """Every form that a routing rule has had, applying only to the changes that arrived while it was in force.
 
-    A line that looks whole and names none of the routed tables is skipped unparsed.
-    """
-    payload = F.col("payload")
-    routed = ~F.col("is_config") & may_hold_string(payload, {route.source_table for route in routes})
-    parsed = parse_changes(spread(lines.where(routed | looks_damaged(payload))))
-    return screen(parsed, not_object=~F.col("is_object"))
+        Resetting a table wipes out the changes before, so no period begins earlier than its table's last reset.
+        """
+        events = self._batch.keep(union_all(self._arrived, self._known).dropDuplicates(["seq"]))
+        self._remember(events)
+        resets = events.where(_resets([UPDATED, DELETED])).groupBy("sink_table").agg(F.max("arrival").alias("reset"))
+        until = F.lead("arrival").over(Window.partitionBy("source_table").orderBy("arrival", "seq"))
+        forms = lookup(events.where(F.col("source_type") == ALL_TYPES).withColumn("until", until), resets, "sink_table")
+        periods = (
+            forms.where(~F.col("op").eqNullSafe(DELETED))
+            .select(*ROUTE, F.greatest("arrival", "reset").alias("since"), "until")
+            .where(F.isnull("until") | (F.col("since") < F.col("until")))
+        )
+        return Routing(_collected(self._batch.keep(periods).select(*ROUTE, F.isnull("until")).distinct()), periods)
+
+    def reset_tables(self, among: Collection[str], ops: Sequence[str] = (UPDATED, DELETED)) -> set[str]:
+        """Which of some dimensions have their rule changed by one of ``ops`` in this batch, replays aside."""
+        if not among:
+            return set()
+        resets = self._arrived.where(_resets(ops) & F.col("sink_table").isin(*among))
+        if self._known is not None:
+            seen = self._known.groupBy(F.struct(*RULE_KEY).alias("rule")).agg(F.max("seq").alias("seen"))
+            resets = lookup(resets.withColumn("rule", F.struct(*RULE_KEY)), seen, "rule")
+            resets = resets.where(F.isnull("seen") | (F.col("seq") > F.col("seen")))
+        return {row.sink_table for row in resets.select("sink_table").distinct().collect()}
+
+    def _remember(self, events: DataFrame) -> None:
+        self._memory.archive_before(self._batch.number - 1)
+        self._batch.write(self._memory.replace, events)
 
 
-def route(changes: DataFrame, routes: Sequence[Rule]) -> DataFrame:
-    """Each insert, update or reload with the sink of the route that applies to it; without one it is dropped.
+def rules_and_changes(job: Job) -> DataFrame:
+    """Both topics as one stream, so that one progress record covers them and rules need no restart.
 
-    ``arrival`` is given only under routes that depend on it. Under the others, ``seq`` alone orders the changes.
+    Sources put no limit on the rules per batch, so a batch of changes comes with all the rules that were waiting.
     """
-    rules = _as_frame(changes, routes).withColumnRenamed("arrival", "since").drop("seq")
-    arrival, since, until = F.unix_micros("arrived_at"), F.col("since"), F.col("until")
-    in_force = (since.isNull() | (since <= arrival)) & (until.isNull() | (arrival < until))
-    return (
-        changes.where(~F.col("is_config") & is_site_change(UPSERTS))
-        .join(F.broadcast(rules), (F.col("table") == F.col("source_table")) & in_force)
-        .withColumn("arrival", F.when(since.isNotNull(), arrival))
-        .select("seq", "arrival", "type", "data", "sink_table", "sink_columns", "sink_pk")
+    return union_all(
+        job.source.stream(RULE_TOPIC).withColumn("is_config", F.lit(True)),
+        job.source.stream("ods_db").withColumn("is_config", F.lit(False)),
     )
 
 
-def _as_frame(like: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    return local_frame(like.sparkSession, [asdict(rule) for rule in rules], _RULE_SCHEMA)
+def _resets(ops: Sequence[str]) -> Column:
+    """Updating a dimension's rule recreates its table, and deleting the rule drops it."""
+    return F.col("op").isin(*ops) & (F.col("sink_type") == DIMENSION_SINK)
+
+
+def _collected(routes: DataFrame) -> list[Route]:
+    return sorted((Route(*row) for row in routes.collect()), key=repr)

@@ -15,10 +15,10 @@ from lyceum.sources.tables import PlainTable
 from lyceum.streaming.job import Job
 
 
-def dimension_changes(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+def dimension_changes(lines: DataFrame, names: Sequence[str], keep: Sequence[str] = ("seq",)) -> DataFrame:
     """The inserts, updates and reloads of the named dimensions' source tables that have an ``id``."""
     fields = dict.fromkeys(column for name in names for column in DIMENSIONS[name].names)
-    return table_changes(lines, [_source_table(name) for name in names], UPSERTS, list(fields)).where(present("id"))
+    return table_changes(lines, list(map(_source_table, names)), UPSERTS, list(fields), keep).where(present("id"))
 
 
 def update_dimensions(job: Job, *names: str) -> list[DataFrame]:

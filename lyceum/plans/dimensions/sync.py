@@ -1,8 +1,8 @@
 """Keeping every configured dimension table up to date from the change log and the routing rules.
 
-Within a batch the rules come first: tables are created, recreated or dropped, and then all of the batch's changes
-are applied under the rules as they now stand. The latest change of a key replaces its whole row. Deletes are
-ignored, so that old facts keep their names.
+All waiting rules come first: tables are created, recreated or dropped, and then a batch's changes are applied under
+the rules as they now stand. The latest change of a key replaces its whole row, and one without a key is quarantined.
+Deletes are ignored, so that old facts keep their names.
 
 The legacy variant exists to reconcile a migration. It interleaves rules and changes by their time of arrival, so a
 change that comes before its rule is lost. It also stores sinks that are not dimensions, and removes the reload
@@ -11,20 +11,20 @@ prefix from a change's whole text, values included.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.functions.json import evaluated_once
 from lyceum.operators.rows import latest_by_key, present, union_all
-from lyceum.plans.changelog.rulebook import Rule, Rulebook, route, rules_and_changes, screen_changes
+from lyceum.plans.changelog.rulebook import Route, Routing, Rulebook, rules_and_changes
 from lyceum.plans.dimensions import invalidation
 from lyceum.sources.change_log import RELOAD_PREFIX, UPSERTS, is_site_change, parse_changes
 from lyceum.sources.dimension_table import CELL, DimensionTable, rows_from_changes, rows_from_snapshot
 from lyceum.sources.folders import Folder
 from lyceum.sources.inputs import local_frame
-from lyceum.sources.rules import DIMENSION_SINK
+from lyceum.sources.rules import DELETED, DIMENSION_SINK, UPDATED
 from lyceum.sources.tables import JsonFeeds
 from lyceum.sources.warehouse import Warehouse
 from lyceum.streaming.job import Batch, Job
@@ -38,12 +38,11 @@ def sync_dimensions(job: Job, seed: Sequence[str] = (), recreate_on_update: bool
     """
 
     def apply(batch: Batch) -> None:
-        rules = Rulebook.advance(batch)
-        routes = [rule for rule in rules.latest() if rule.sink_type == DIMENSION_SINK]
-        reset = {rule.sink_table for rule in rules.new if rule.resets_table and (recreate_on_update or rule.is_removal)}
-        changes = batch.accept(screen_changes(batch.rows, routes), raw_lines=True)
+        rules = Rulebook(batch)
+        resetting = [UPDATED, DELETED] if recreate_on_update else [DELETED]
+        reset = rules.reset_tables(DimensionTable.names_in(job.warehouse.dim), resetting)
         seeds = {name: job.source.table(name) for name in seed} if batch.number == 0 else {}
-        _store(batch, job.warehouse, route(changes, routes), routes, reset, seeds)
+        _sync(batch, batch.rows, job.warehouse, rules.latest(DIMENSION_SINK), reset, seeds)
 
     job.each_batch(rules_and_changes(job), apply)
     return job.warehouse.dim
@@ -53,16 +52,25 @@ def sync_legacy_dimensions(job: Job) -> Folder:
     """Maintain dimension tables by the legacy rules."""
 
     def apply(batch: Batch) -> None:
-        rules = Rulebook.advance(batch)
-        routes = rules.timeline()
-        reset = {rule.sink_table for rule in rules.new if rule.resets_table}
-        changes = batch.accept(screen_changes(_without_reload_prefix(batch.rows), routes), raw_lines=True)
-        _store(batch, job.warehouse.legacy, route(changes, routes), routes, reset, {})
+        rules, warehouse = Rulebook(batch), job.warehouse.legacy
+        reset = rules.reset_tables(DimensionTable.names_in(warehouse.dim))
+        _sync(batch, _without_reload_prefix(batch.rows), warehouse, rules.timeline(), reset, {})
 
     job.each_batch(rules_and_changes(job), apply)
     return job.warehouse.legacy.dim
 
 
+def with_row_key(screened: DataFrame, key: Column) -> DataFrame:
+    """Add ``row_key`` to routed changes, and a reason to those for which it is null."""
+    return screened.withColumns({"row_key": key, "reason": F.coalesce("reason", F.when(key.isNull(), "no_key"))})
+
+
+def latest_rows(keyed: DataFrame) -> DataFrame:
+    """The last change of each row of each table."""
+    changes = keyed.select("sink_table", "row_key", "arrival", "seq", "sink_columns", "data")
+    return latest_by_key(changes, ["sink_table", "row_key"], ["arrival", "seq"])
+
+
 def dimension_cells(folder: Folder) -> DataFrame:
     """The contents of all dimension tables in a folder, one row per stored value."""
     nothing = local_frame(folder.spark, [], CELL)
@@ -79,26 +87,25 @@ def dim_sync_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension_cells(sync_legacy_dimensions(Job.one_off(spark, "legacy_dimension_sync", data_dir)))
 
 
-def _store(
+def _sync(
     batch: Batch,
+    lines: DataFrame,
     warehouse: Warehouse,
-    routed: DataFrame,
-    routes: Sequence[Rule],
-    reset: set[str | None],
+    routing: Routing,
+    reset: Collection[str],
     seeds: Mapping[str, DataFrame],
 ) -> None:
-    """Write one batch of routed changes, starting the tables in ``reset`` afresh or dropping those without a rule."""
-    batch.write(JsonFeeds(warehouse.dwd / invalidation.FEED).append, invalidation.stale_key_records(routed))
-    keyed = routed.withColumn("row_key", F.col("data")[F.col("sink_pk")]).where(present("sink_table", "row_key"))
-    latest = latest_by_key(keyed, ["sink_table", "row_key"], ["arrival", "seq"])
-    latest = batch.keep(latest.sortWithinPartitions("sink_table"))
+    """Write one batch of changes, starting the tables in ``reset`` afresh or dropping those without a rule."""
+    screened = batch.keep_parsed(with_row_key(routing.screen(lines), F.col("data")[F.col("sink_pk")]))
+    keyed = batch.accept(screened).where(present("sink_table"))
+    batch.write(JsonFeeds(warehouse.dwd / invalidation.FEED).append, invalidation.stale_key_records(screened))
+    latest = batch.keep(latest_rows(keyed).sortWithinPartitions("sink_table"))
     changed = {row.sink_table for row in latest.select("sink_table").distinct().collect()}
-    wanted = {rule.sink_table for rule in routes if rule.until is None} | changed | set(seeds)
+    wanted = {route.sink_table for route in routing.routes if route.in_force} | changed | set(seeds)
 
-    for name in (wanted | reset) - {None}:
+    for name in {*wanted, *reset} - {None}:
         table = DimensionTable(warehouse.dim, name)
-        columns = dict.fromkeys(column for rule in routes if rule.sink_table == name for column in rule.columns)
-        rows = rows_from_changes(latest.where(F.col("sink_table") == name), list(columns))
+        rows = rows_from_changes(latest.where(F.col("sink_table") == name), _columns_of(name, routing.routes))
         if name not in wanted:
             table.drop(batch.number)
         elif name in seeds:
@@ -110,6 +117,10 @@ def _store(
             batch.write(table.upsert, rows)
 
 
+def _columns_of(table: str, routes: Sequence[Route]) -> list[str]:
+    return list(dict.fromkeys(column for route in routes if route.sink_table == table for column in route.columns))
+
+
 def _without_reload_prefix(lines: DataFrame) -> DataFrame:
     """Remove the prefix from changes that qualify with it still in place; it must not make others qualify."""
     affected = F.coalesce(F.col("payload").contains(RELOAD_PREFIX), F.lit(False))

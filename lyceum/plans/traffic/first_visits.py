@@ -33,6 +33,13 @@ def flagged_events(lines: DataFrame, *wanted: str) -> DataFrame:
     return log_events(lines, "common.is_new", *wanted).withColumn("is_new", F.col("common.is_new"))
 
 
+def accept_flags(batch: Batch, dated: bool = True) -> DataFrame:
+    """Quarantine a batch's unusable lines. Of the others, only ``seq``, device, day and flag as sent are kept."""
+    screened = screen_log(batch.rows, "common.is_new", dated=dated)
+    flags = screened.select(*batch.rows.columns, "reason", "mid", "event_date", "common.is_new")
+    return batch.accept(flags, raw_lines=True).select("seq", "mid", "event_date", "is_new")
+
+
 def device_days(events: DataFrame, *keys: str, **figures: Column) -> DataFrame:
     """``figures`` per device, day and further ``keys``, each row with the device's ``first_day``.
 
@@ -52,12 +59,12 @@ def device_days(events: DataFrame, *keys: str, **figures: Column) -> DataFrame:
 def device_summary(events: DataFrame) -> DataFrame:
     """Each device's first and last day, its lines, and its false claims to be new."""
     days = device_days(events, lines=F.count("*"), new_claims=F.count_if(F.col("is_new") == NEW))
-    false_claims = F.when(F.col("event_date") != F.col("first_day"), F.col("new_claims")).otherwise(0)
+    refused = F.when(F.col("event_date") != F.col("first_day"), F.col("new_claims")).otherwise(0)
     return days.groupBy("mid").agg(
         F.min("first_day").alias("first_day"),
         F.max("event_date").alias("last_day"),
         F.sum("lines").alias("line_count"),
-        F.sum(false_claims).alias("false_new_count"),
+        F.sum(refused).alias("false_new_count"),
     )
 
 
@@ -71,8 +78,8 @@ def rebuild_devices(job: Job) -> KeyedTable:
     return device_table(job).replace(device_summary(flagged_events(job.source.table("ods_log"))))
 
 
-def correct_flags(events: DataFrame, batch: Batch) -> DataFrame:
-    """Turn ``is_new`` off on every day but the device's first, which is remembered from batch to batch."""
+def false_claims(events: DataFrame, batch: Batch) -> DataFrame:
+    """The ``seq`` of lines that claim to be new off their device's first day, which is remembered between batches."""
     remembered = KeyedTable(batch.job.state / "first_days", ["mid"])
     fresh = events.groupBy("mid").agg(F.min_by(claim().first_day, claim().seq).alias("first_day")).transform(complete)
     known = remembered.recall(fresh.select("mid"), batch.number)
@@ -81,13 +88,9 @@ def correct_flags(events: DataFrame, batch: Batch) -> DataFrame:
     elif device_table(batch.job).exists():
         rebuilt = device_table(batch.job).read().select("mid", "first_day").transform(complete)
         fresh = union_all(rebuilt, fresh.join(rebuilt, "mid", "left_anti"))
-    batch.write(remembered.upsert, batch.keep(fresh))
-
-    # Only a few devices lie, so the events are joined with those alone, which seldom needs a shuffle.
-    claims = events.where(F.col("is_new") == NEW).select("mid", "event_date", "is_new").distinct()
-    lies = claims.join(union_all(fresh, known), "mid").where(F.col("event_date") != F.col("first_day"))
-    checked = lookup(events, batch.keep(lies.drop("first_day")), claims.columns, found="is_lie")
-    return checked.withColumn("is_new", F.when(F.col("is_lie"), RETURNING).otherwise(F.col("is_new"))).drop("is_lie")
+    batch.write(remembered.upsert, fresh)
+    claims = lookup(events.where(F.col("is_new") == NEW), union_all(fresh, known), "mid", missing="drop")
+    return claims.where(F.col("event_date") != F.col("first_day")).select("seq")
 
 
 def correct_flags_the_legacy_way(events: DataFrame, batch: Batch | None = None) -> DataFrame:
@@ -102,8 +105,7 @@ def publish_legacy_flags(job: Job) -> PlainTable:
     table = PlainTable(job.warehouse.legacy.dwd / "visitor_flags")
 
     def correct(batch: Batch) -> None:
-        events = batch.accept(screen_log(batch.rows, "common.is_new"), raw_lines=True)
-        flags = events.select("seq", "mid", F.col("common.is_new").alias("is_new_sent"), "common.is_new", "event_date")
+        flags = accept_flags(batch).select("seq", "mid", F.col("is_new").alias("is_new_sent"), "is_new", "event_date")
         batch.write(table.append, correct_flags_the_legacy_way(flags, batch).drop("event_date"))
 
     job.each_batch(job.source.stream("ods_log"), correct)

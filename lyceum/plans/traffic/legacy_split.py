@@ -11,38 +11,32 @@ from pyspark.sql import functions as F
 
 from lyceum.functions.json import with_object
 from lyceum.functions.numbers import integer
-from lyceum.functions.records import member, members_of, object_from, with_value
+from lyceum.functions.records import members, merged, with_value, without_nulls
 from lyceum.operators.rows import present
-from lyceum.plans.traffic.first_visits import correct_flags_the_legacy_way
-from lyceum.plans.traffic.split import FEEDS, accept_lines, with_texts
-from lyceum.sources.behaviour_log import ARRAY_PARTS
+from lyceum.plans.traffic.first_visits import accept_flags, correct_flags_the_legacy_way
+from lyceum.plans.traffic.split import FEEDS, TOPICS, whole_events
 from lyceum.sources.tables import PlainTable
 from lyceum.streaming.job import Batch, Job
 
 
 def legacy_records(events: DataFrame) -> DataFrame:
     """The ``topic`` and JSON ``value`` of at most one record per line and topic. Later fields win; nulls go."""
-    common, ts = F.col("common_members"), member("ts", F.col("ts"))
+    common, ts = F.col("common"), members(ts=F.col("ts"))
 
     def all_elements(part: str) -> Column:
-        return F.zip_with(part, F.col("text")[part], lambda shape, text: F.when(shape.isNotNull(), members_of(text)))
+        return F.aggregate(part, members(), lambda so_far, element: merged(so_far, element))
 
     shapes = {
-        "start": ("start", F.col("text.start")),
-        "display": ("displays", object_from(F.col("displays"), ts, common)),
-        "action": ("actions", object_from(F.col("actions"), common)),
-        "video": ("appVideo", object_from(common, ts, members_of(F.col("text.appVideo")))),
-        "page": ("page", object_from(common, ts)),
-        "err": ("err", F.col("error_report")),
+        "start": [F.col("start")],
+        "display": [all_elements("displays"), ts, common],
+        "action": [all_elements("actions"), common],
+        "video": [common, ts, F.col("appVideo")],
+        "page": [common, ts],
+        "err": [F.col("err")],
     }
-    records = F.array(*(F.when(F.isnotnull(part), record) for part, record in shapes.values()))
-    reached = (
-        with_texts(events)
-        .withColumns({part: all_elements(part) for part in ARRAY_PARTS})
-        .select("seq", F.inline(F.arrays_zip(F.lit(list(shapes)), records)).alias("topic", "record"))
-        .where(present("record"))
-    )
-    return with_value(reached, F.col("record"), keep_nulls=False).drop("record")
+    records = F.array(*(F.when(F.isnotnull(TOPICS[name].part), merged(*objects)) for name, objects in shapes.items()))
+    reached = events.select("seq", F.inline(F.arrays_zip(F.lit(list(shapes)), records)).alias("topic", "record"))
+    return with_value(reached.where(present("record")), without_nulls(F.col("record"))).drop("record")
 
 
 def legacy_feeds(job: Job) -> PlainTable:
@@ -58,10 +52,11 @@ def split_legacy_traffic(job: Job, correct_flags: bool = False) -> PlainTable:
     feeds = legacy_feeds(job)
 
     def split(batch: Batch) -> None:
-        events = accept_lines(batch, dated=correct_flags)
+        flags, refused = accept_flags(batch, dated=correct_flags), None
         if correct_flags:
-            events = correct_flags_the_legacy_way(events, batch)
-        batch.write(feeds.append, legacy_records(events))
+            corrected = correct_flags_the_legacy_way(flags.withColumn("sent", F.col("is_new")), batch)
+            refused = batch.keep(corrected.where(F.col("is_new") != F.col("sent")).select("seq"))
+        batch.write(feeds.append, legacy_records(whole_events(batch.rows, refused, dated=correct_flags)))
 
     job.each_batch(job.source.stream("ods_log"), split)
     return feeds

@@ -1,6 +1,7 @@
 """Splitting the behaviour log into six JSON feeds: start, page, display, action, video and err.
 
-Records keep every field that the client sent, known or not, with its JSON type.
+Records keep every field that the client sent, known or not, with its JSON type. A batch is read twice instead of being
+cached: first only for devices and flags, and then whole, straight from the source into the feeds.
 """
 
 from __future__ import annotations
@@ -10,17 +11,24 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lyceum.functions.json import evaluated_once, mark_numbers, unmarked, with_object
 from lyceum.functions.numbers import integer
-from lyceum.functions.records import member, members_of, object_from, protected, rebuilt, text_members, with_value
-from lyceum.operators.rows import present
-from lyceum.plans.traffic.first_visits import correct_flags
-from lyceum.sources.behaviour_log import ARRAY_PARTS, screen_log
+from lyceum.functions.records import MEMBERS, members, merged, nested, with_value, without
+from lyceum.functions.times import MILLIS, on_calendar
+from lyceum.operators.rows import present, spread, union_all
+from lyceum.plans.traffic.first_visits import NEW, RETURNING, accept_flags, false_claims
+from lyceum.sources.behaviour_log import ARRAY_PARTS
 from lyceum.sources.tables import JsonFeeds
 from lyceum.streaming.job import Batch, Job
 
 FEEDS = "traffic"
 FLAT_PARTS = ("page", "appVideo", *ARRAY_PARTS)
 
+WHOLE_LINE = f"""struct<
+    ts string, common {MEMBERS}, start {MEMBERS}, page {MEMBERS}, appVideo {MEMBERS},
+    displays array<{MEMBERS}>, actions array<{MEMBERS}>, err struct<>
+>"""
+
 
 class Topic(NamedTuple):
     """The ``part`` of a line that feeds a topic, and the field of its records that says what they are about."""
@@ -39,33 +47,35 @@ TOPICS = {
 }
 
 
-def accept_lines(batch: Batch, dated: bool = True) -> DataFrame:
-    """The usable lines of a batch, with the shapes of their parts and the flag as sent in ``is_new``."""
-    wanted = ("common.is_new", "page", "appVideo", "err", "displays.ts", "actions.ts")
-    screened = screen_log(batch.rows, *wanted, dated=dated)
-    return batch.accept(batch.keep(screened.withColumn("is_new", F.col("common.is_new"))))
+def with_refusals(lines: DataFrame, refused: DataFrame) -> DataFrame:
+    """Add ``is_refused``, true for lines whose ``seq`` is listed. Only those that may claim to be new are joined."""
+    # Any other spelling of the claim needs an escape for an ASCII character.
+    may_claim = F.col("payload").rlike(rf'"is_new"\s*:\s*"?{NEW}') | F.col("payload").contains("\\u00")
+    claims = lines.where(may_claim).join(refused.select("seq", F.lit(True).alias("is_refused")), "seq", "left")
+    return union_all(lines.where(~may_claim), claims)
 
 
-def with_texts(events: DataFrame) -> DataFrame:
-    """Add JSON texts: ``text`` has those of the parts, and ``common_members`` holds the flag from ``is_new``.
+def whole_events(lines: DataFrame, refused: DataFrame | None = None, dated: bool = True) -> DataFrame:
+    """The usable lines with ``seq``, ``ts``, ``common`` and their parts as objects; ``refused`` flags are turned off.
 
-    ``error_report`` is a line with an error, still nested, without the parts that have feeds of their own.
+    ``err`` is the whole line, still nested, without the parts that have feeds of their own.
     """
-    parts = ("common", "start", *FLAT_PARTS)
-    schema = ", ".join(f"{part} {'array<string>' if part in ARRAY_PARTS else 'string'}" for part in parts)
-    line, sent = protected(F.col("payload")), F.col("text.common")
-    is_corrected = F.col("is_new") != F.col("common.is_new")
-    pieces = {
-        "corrected": F.when(is_corrected, rebuilt(object_from(members_of(sent), text_members("is_new")))),
-        "rest": F.when(F.isnotnull("err"), rebuilt(line, without=FLAT_PARTS)),
-    }
-    report = object_from(members_of(F.col("rest")), member("common", F.col("corrected")))
-    return (
-        events.withColumn("text", F.from_json(line, schema))
-        .withColumns(pieces)
-        .withColumn("common_members", members_of(F.coalesce("corrected", sent)))
-        .withColumn("error_report", F.when(F.isnotnull("err"), report))
-        .drop(*pieces)
+    lines, line = spread(lines.select("seq", "payload")), F.col("line")
+    lines = lines.withColumn("is_refused", F.lit(False)) if refused is None else with_refusals(lines, refused)
+    timed = evaluated_once(with_object(lines, WHOLE_LINE, "marked"), "ts", integer(unmarked(line.ts)))
+    correction = F.when(F.col("is_refused"), members(is_new=F.lit(RETURNING)))
+    events = evaluated_once(timed, "common", merged(line.common, correction))
+
+    rest = without(F.from_json(mark_numbers(F.col("payload")), MEMBERS), *FLAT_PARTS)
+    report = F.when(line.err.isNotNull(), merged(rest, members(common=nested(F.col("common")))))
+    parts = {**{part: line[part] for part in FLAT_PARTS}, "err": report}
+    has_time = F.isnotnull(on_calendar("ts", MILLIS) if dated else "ts")
+    return events.where(has_time & F.col("common")["mid"].cast("string").isNotNull()).select(
+        "seq",
+        "ts",
+        "common",
+        "line.start",
+        *(F.when(line.start.isNull(), value).alias(part) for part, value in parts.items()),
     )
 
 
@@ -76,23 +86,20 @@ def traffic_records(events: DataFrame) -> DataFrame:
     ``element_no``, which identify it. If names clash, the device and flag are the line's and the subject the part's.
     An error record keeps ``common`` and ``err`` nested, with the device and flag beside them.
     """
-    launch, others = F.array(_objects("start")), F.array(*(_objects(name) for name in TOPICS if name != "start"))
-    topic, part, common, number = F.col("topic"), F.col("part"), F.col("common_members"), F.col("element_no")
+    part, common, subject = F.col("part"), F.col("common"), F.col("subject")
     parts = (
-        with_texts(events)
-        .select("*", F.inline(F.when(F.isnotnull("start"), launch).otherwise(others)))
-        .select("*", F.posexplode("shapes").alias("element_no", "shape"))
-        .where(present("shape"))
-        .withColumn("part", F.get("texts", number))
+        events.select("seq", "ts", "common", F.inline(F.array(*map(_objects, TOPICS))))
+        .select("*", F.posexplode("objects").alias("element_no", "part"))
+        .where(present("part"))
     )
-    # These two rarely apply: they hide a common field named like the subject, and a part's own device or flag.
-    subject = F.concat(F.lit('"'), "subject", F.lit('"'))
-    no_subject = F.when(common.contains(subject), F.concat(subject, F.lit(":null")))
-    identity = F.when(part.contains('"mid"') | part.contains('"is_new"'), text_members("mid", "is_new"))
-    ts = member("ts", F.when(F.isnull(integer("shape.ts")), F.col("ts")))
-    stamps = (member("line_seq", F.col("seq")), member("element_no", number))
-    record = object_from(F.when(topic != "err", common), no_subject, members_of(part), identity, ts, *stamps)
-    return with_value(parts, record).select("topic", "value")
+    is_error = F.col("topic") == "err"
+    shared = F.when(F.map_contains_key(common, subject), without(common, subject)).otherwise(common)
+    needs_identity = is_error | F.map_contains_key(part, "mid") | F.map_contains_key(part, "is_new")
+    identity = F.when(needs_identity, members(mid=common["mid"], is_new=common["is_new"]))
+    own_ts = F.when(F.col("is_element") & F.map_contains_key(part, "ts"), merged(part)["ts"])
+    ts = F.when(integer(unmarked(own_ts)).isNotNull(), own_ts).otherwise(F.col("ts").cast("variant"))
+    stamps = members(ts=ts, line_seq=F.col("seq"), element_no=F.col("element_no"))
+    return with_value(parts, merged(F.when(~is_error, shared), part, identity, stamps)).select("topic", "value")
 
 
 def split_traffic(job: Job) -> JsonFeeds:
@@ -100,7 +107,8 @@ def split_traffic(job: Job) -> JsonFeeds:
     feeds = JsonFeeds(job.warehouse.dwd / FEEDS)
 
     def split(batch: Batch) -> None:
-        batch.write(feeds.append, traffic_records(correct_flags(accept_lines(batch), batch)))
+        refused = batch.keep(false_claims(accept_flags(batch), batch))
+        batch.write(feeds.append, traffic_records(whole_events(batch.rows, refused)))
 
     job.each_batch(job.source.stream("ods_log"), split)
     return feeds
@@ -122,11 +130,8 @@ def traffic_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _objects(name: str) -> Column:
-    """A topic's objects in a line: their JSON ``texts``, and ``shapes`` that are null where there is no object."""
+    """A topic's ``objects`` in a line, with null for anything else that stands in their place."""
     part, subject = TOPICS[name]
-    shapes, texts = F.col(part), F.col("text")[part]
-    if part not in ARRAY_PARTS:
-        texts = F.when(shapes.isNotNull(), F.array(F.col("error_report") if name == "err" else texts))
-        shapes = F.when(shapes.isNotNull(), F.array(F.struct(F.lit(None).cast("string").alias("ts"))))
-    columns = {"topic": F.lit(name), "subject": F.lit(subject), "shapes": shapes, "texts": texts}
-    return F.struct(*(value.alias(column) for column, value in columns.items()))
+    objects = F.col(part) if part in ARRAY_PARTS else F.when(F.isnotnull(part), F.array(part))
+    labels = {"topic": name, "subject": subject, "is_element": part in ARRAY_PARTS}
+    return F.struct(*(F.lit(value).alias(label) for label, value in labels.items()), objects.alias("objects"))

@@ -1,4 +1,8 @@
-"""Each chapter's daily plays, watch time, viewers and watch time per viewer."""
+"""Each chapter's daily plays, watch time, viewers and watch time per viewer.
+
+The legacy variant exists to reconcile a migration. Where it should add up a day's plays and viewers, it doubles those
+of the day's first report with every further one, until the numbers overflow 64 bits and become 0.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,7 @@ from lyceum.operators.rows import accepted, rejected, screen, union_all
 from lyceum.plans.dimensions.current import update_dimensions
 from lyceum.plans.video.plays import mark_plays, played_seconds
 from lyceum.session import materialize
-from lyceum.sources.behaviour_log import mentioning, screen_log
+from lyceum.sources.behaviour_log import screen_log
 from lyceum.sources.tables import DailyTable
 from lyceum.streaming.job import Batch, Job
 from lyceum.streaming.windows import Windows, accept_timed, publish_windows, published_figures, with_date
@@ -22,6 +26,10 @@ TABLE = "dws_video_display_window"
 DAILY_VIEWING = Windows(
     "chapter_id string, mid string, play bigint, seconds bigint", measures={"play": F.sum, "seconds": F.sum}
 )
+DAILY_LEGACY_VIEWING = Windows(
+    "chapter_id string, reports bigint, seconds bigint, first_report struct<seq bigint, play int>",
+    measures={"reports": F.sum, "seconds": F.sum, "first_report": F.min},
+)
 
 
 def screen_reports(reports: DataFrame, videos: DataFrame) -> DataFrame:
@@ -53,18 +61,46 @@ def chapter_figures(viewing: DataFrame, chapters: DataFrame) -> DataFrame:
     return named.select("window", "chapter_id", "chapter_name", *figures.columns[2:])
 
 
+def legacy_figures(totals: DataFrame, chapters: DataFrame) -> DataFrame:
+    """The doubled figures. A chapter that is stored without a name is called "null"."""
+    doublings = F.col("reports") - 1
+    power = F.call_function("shiftleft", F.lit(1).cast("bigint"), doublings.cast("int"))
+    views = F.when(doublings < 64, power).otherwise(0)
+    return enrich(totals, chapters, "chapter_id", "chapter_name", found="is_stored").select(
+        "window",
+        "chapter_id",
+        F.when(F.col("is_stored"), F.coalesce("chapter_name", F.lit("null"))).alias("chapter_name"),
+        "reports",
+        (views * F.col("first_report.play")).alias("number_playback"),
+        F.col("seconds").alias("duration_playback"),
+        views.alias("views"),
+        F.try_divide("seconds", views).alias("duration_capita"),
+    )
+
+
 def publish_chapter_viewing(job: Job) -> DailyTable:
     """Publish the daily chapter figures from the video feed."""
+    return publish_windows(
+        job,
+        job.source.stream("video_feed"),
+        _accept_reports,
+        DAILY_VIEWING,
+        lambda viewing: chapter_figures(viewing, job.dimension("dim_chapter_info", "chapter_name")),
+        DailyTable(job.warehouse.dws / TABLE),
+    )
 
-    def prepare(batch: Batch) -> DataFrame:
-        screened = screen_reports(batch.rows, job.dimension("dim_video_info", "chapter_id"))
-        return marked_reports(accept_timed(batch, screened), batch)
-
-    def finish(viewing: DataFrame) -> DataFrame:
-        return chapter_figures(viewing, job.dimension("dim_chapter_info", "chapter_name"))
 
-    table = DailyTable(job.warehouse.dws / TABLE)
-    return publish_windows(job, job.source.stream("video_feed"), prepare, DAILY_VIEWING, finish, table)
+def publish_legacy_chapter_viewing(job: Job) -> DailyTable:
+    """Publish the daily chapter figures by the legacy rules."""
+    measures = {"reports": F.lit(1), "first_report": F.struct("seq", "play")}
+    return publish_windows(
+        job,
+        job.source.stream("video_feed"),
+        lambda batch: _accept_reports(batch).withColumns(measures),
+        DAILY_LEGACY_VIEWING,
+        lambda totals: legacy_figures(totals, job.dimension("dim_chapter_info", "chapter_name")),
+        DailyTable(job.warehouse.legacy.dws / TABLE),
+    )
 
 
 def backfill_chapter_viewing(job: Job) -> DailyTable:
@@ -72,7 +108,7 @@ def backfill_chapter_viewing(job: Job) -> DailyTable:
     videos, chapters = update_dimensions(job, "dim_video_info", "dim_chapter_info")
     is_faulty = F.isnotnull("reason")
     lines = (
-        screen_log(mentioning(job.source.table("ods_log"), "appVideo"), "appVideo.video_id", "appVideo.play_sec")
+        screen_log(job.source.table("ods_log"), "appVideo.video_id", "appVideo.play_sec")
         .where(is_faulty | F.isnotnull("appVideo"))
         .select("seq", F.when(is_faulty, F.col("payload")).alias("payload"), "mid", "appVideo.*", "ts", "reason")
     )
@@ -88,6 +124,16 @@ def chapter_video_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_figures(publish_chapter_viewing(Job.one_off(spark, "chapter_viewing", data_dir)))
 
 
+def chapter_video_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewing figures per chapter and UTC day by the legacy rules."""
+    return published_figures(publish_legacy_chapter_viewing(Job.one_off(spark, "legacy_chapter_viewing", data_dir)))
+
+
 def chapter_video_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewing figures per chapter and UTC day, straight from the behaviour log."""
     return backfill_chapter_viewing(Job.one_off(spark, "chapter_viewing_backfill", data_dir)).read()
+
+
+def _accept_reports(batch: Batch) -> DataFrame:
+    screened = screen_reports(batch.rows, batch.job.dimension("dim_video_info", "chapter_id"))
+    return marked_reports(accept_timed(batch, screened), batch)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lyceum.functions.json import evaluated_once, looks_damaged, may_hold_string, with_object
+from lyceum.functions.json import evaluated_once, may_hold_string, with_object
 from lyceum.functions.numbers import integer
 from lyceum.functions.times import MILLIS, utc_day
 from lyceum.operators.rows import accepted, screen, spread
@@ -21,8 +21,8 @@ STAND_IN_DEVICE = "mid_000000"
 
 
 def mentioning(lines: DataFrame, *strings: str) -> DataFrame:
-    """Skip, unparsed, the whole-looking lines in which none of ``strings`` can be a member's name or value."""
-    return lines.where(may_hold_string(F.col("payload"), strings) | looks_damaged(F.col("payload")))
+    """Skip, unparsed, the lines in which none of ``strings`` can be a member's name or value."""
+    return lines.where(may_hold_string(F.col("payload"), strings))
 
 
 def screen_log(lines: DataFrame, *wanted: str, dated: bool = True) -> DataFrame:

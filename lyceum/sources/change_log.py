@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lyceum.functions.json import evaluated_once, may_hold_string, with_object
+from lyceum.functions.json import evaluated_once, mark_numbers, may_hold_string, restore_numbers, with_object
 from lyceum.functions.numbers import integer
 from lyceum.operators.rows import spread
 
@@ -36,15 +36,17 @@ def parse_changes(lines: DataFrame, images: Sequence[str] = ("data",), exact_val
     return parsed.select(*lines.columns, F.isnotnull("line").alias("is_object"), *_envelope(), *images)
 
 
-def table_changes(lines: DataFrame, tables: Sequence[str], types: Sequence[str], fields: Sequence[str]) -> DataFrame:
-    """The site's changes of some tables and types: ``seq``, the envelope, and the data ``fields`` as text columns.
+def table_changes(
+    lines: DataFrame, tables: Sequence[str], types: Sequence[str], fields: Sequence[str], keep: Sequence[str] = ("seq",)
+) -> DataFrame:
+    """The site's changes of some tables and types: the columns to ``keep``, the envelope, and data ``fields`` as text.
 
     Lines that cannot name one of the tables are skipped unparsed, which is most of them.
     """
-    candidates = spread(lines.select("seq", "payload").where(may_hold_string(F.col("payload"), tables)))
+    candidates = spread(lines.select(*keep, "payload").where(may_hold_string(F.col("payload"), tables)))
     data = ", ".join(f"{name} string" for name in fields)
     parsed = with_object(candidates, f"struct<{_ENVELOPE}, data struct<{data}>>", decimals="common")
-    return parsed.select("seq", *_envelope(), "line.data.*").where(is_site_change(types) & F.col("table").isin(*tables))
+    return parsed.select(*keep, *_envelope(), "line.data.*").where(is_site_change(types) & F.col("table").isin(*tables))
 
 
 def is_site_change(types: Sequence[str]) -> Column:
@@ -57,11 +59,14 @@ def _envelope() -> list[Column]:
 
 
 def _mend_nested(values: Column, image: str) -> Column:
-    """Read the rare nested value again from the untouched line, in which its numbers have not been put in quotes."""
+    """Read the rare nested value again in such a way that its numbers lose their quotes, but not their spelling."""
 
     def is_nested(value: Column) -> Column:
         return value.startswith("{") | value.startswith("[")
 
-    untouched = F.from_json("payload", f"{image} {_ALL_FIELDS}")[image]
-    mended = F.map_zip_with(values, untouched, lambda _, text, nested: F.when(is_nested(text), nested).otherwise(text))
-    return F.when(F.exists(F.map_values(F.col("line")[image]), is_nested), mended).otherwise(values)
+    def mend(_: Column, quoted: Column, marked: Column) -> Column:
+        return F.when(is_nested(quoted), restore_numbers(marked)).otherwise(quoted)
+
+    again = F.map_concat(F.from_json(mark_numbers(F.col("payload")), f"{image} {_ALL_FIELDS}")[image])
+    has_nested = F.exists(F.map_values(F.col("line")[image]), is_nested)
+    return F.when(has_nested, F.map_zip_with(values, again, mend)).otherwise(values)

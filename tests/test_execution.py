@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from lyceum.operators.lookup import lookup
 from lyceum.plans.changelog.facts import exam_facts
 from lyceum.plans.registry import QUERIES
+from lyceum.plans.traffic.split import split_traffic, traffic_records, whole_events
 from lyceum.session import configure
 from lyceum.sources.inputs import read_table
+from lyceum.streaming.job import Batch
+from tests.support import event
 
 
 @pytest.fixture
@@ -60,6 +63,19 @@ def test_the_log_is_parsed_once_and_inside_the_jvm(spark, sample_dir, plan_of, n
     assert "Python" not in plan
 
 
+def test_traffic_records_come_from_one_parse_of_a_line_and_one_more_if_it_has_an_error(spark, sample_dir, plan_of):
+    refused = spark.range(1).toDF("seq")
+    plan = plan_of(traffic_records(whole_events(read_table(spark, sample_dir, "ods_log"), refused)))
+    assert plan.count("from_json(") == 2 and "json_object_keys" not in plan.lower()
+
+
+def test_the_traffic_split_caches_no_usable_payload(site, monkeypatch):
+    kept, keep = [], Batch.keep
+    monkeypatch.setattr(Batch, "keep", lambda batch, rows: kept.extend(rows.collect()) or keep(batch, rows))
+    split_traffic(site.deliver(ods_log=[event("m", page={"page_id": "bulky"})]).job())
+    assert kept and "bulky" not in str(kept)
+
+
 def test_lines_of_other_tables_are_skipped_at_the_scan(spark, sample_dir, plan_of):
     plan = plan_of(exam_facts(read_table(spark, sample_dir, "ods_db")))
     assert 'StringContains(payload,"test_exam")' in plan

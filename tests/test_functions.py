@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import json
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from lyceum.functions.json import may_hold_string, with_object
+from lyceum.functions.json import malformed, may_hold_string, with_object
 from lyceum.functions.names import camel_case, original_name, snake_case, storage_name
 from lyceum.functions.numbers import floor_div, integer, plain_decimal, quantity
-from lyceum.functions.records import member, members_of, object_from, protected, with_value
+from lyceum.functions.records import MEMBERS, members, merged, with_value, without_nulls
 from lyceum.functions.text import distinct_words, listed_names, tidy_answer
 from lyceum.functions.times import (
     CALENDAR_END,
@@ -39,14 +40,21 @@ def test_only_one_strict_object_is_accepted(spark, schema):
     bad += ['{"a":1}x', '{"a":1}}', '{"a":1}]', '{"a":1},{"a":2}', '{"a":1}{"a":2}']
     bad += ['{"a":NaN}', '{"a":1.}', '{"a":01.5}']
     bad += ['{"a":"tab\t"}', '{"a":"\\q"}', '{"b":{"c":NaN},"a":1}', '{"z":"\\q","a":1}', '{"a":1/**/}', '{"a":1}]}']
+    breakouts = ['],"x":[1', '],"x":[', '],"whole":true} junk', '],"x":[]}}', ']},"frame":{"x":[{}', ']},"y":{"x":[']
+    bad += ["{1.5:2}", '{"a":[1.5 2.5]}', '{"a":+1.5}', *(f'{{"a":1}}{tail}' for tail in breakouts)]
     cases = {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)}
-    check(spark, F.isnotnull("line"), cases, prepare=lambda rows: with_object(rows, schema))
+    for decimals in ("rare", "common", "marked"):
+        check(spark, F.isnotnull("line"), cases, prepare=partial(with_object, schema=schema, decimals=decimals))
+    check(spark, F.lit(False), dict.fromkeys(bad, False), prepare=malformed)
+    assert malformed(frame(spark, "payload string", zip(good))).count() == 0
 
 
 @pytest.mark.parametrize("decimals", ["rare", "common"])
 def test_numbers_are_read_as_written(spark, decimals):
     numbers = ["30", "-3", "199.00", "0.0000001", "12345678.90", "1e3", "1E+03", "-0", "-0.0", "1" + "0" * 30]
     cases = {f'{{"x":"1.5", "a" : {number} }}': number for number in numbers}
+    cases |= {f'{{"a"{" " * 40}:{" " * 40}199.00}}': "199.00", '{"a":1e999}': "1e999"}
+    cases |= {json.dumps({"b": '"\n' * 20_000, "c": [7] * 20_000})[:-1] + ',"a":1.50}': "1.50"}
     lookalikes = [":1.50,", '":1.50,"', 'x":1.50}', "\\", "true"]
     cases |= {json.dumps({"a": text, "b": 2.5}, separators=",:"): text for text in lookalikes}
     cases |= {'{"a":true}': "true", '{"a":null}': None, '{"A":1}': None, '{"a":1,"a":2.50}': "2.50"}
@@ -62,16 +70,17 @@ def test_a_member_of_the_wrong_type_spares_its_neighbours(spark):
 
 
 def test_merged_records_have_each_name_once_and_keep_types_and_spellings(spark):
-    rest = '"b":"30.0","d":{"e":[true,null],"f":1.50},"g":"é\\n"'
-    record = object_from(members_of(protected(F.col("payload"))), F.lit(None).cast("string"), member("n", F.lit(7)))
+    rest = '"b":"30.0","d":{"e":[true,null,0.12345678901234567890123,1e2],"f":1.50},"g":"é\\n"'
+    record = merged(F.col("line"), F.lit(None).cast(MEMBERS), members(n=F.lit(7)))
     cases = {
         "{}": '{"n":7}',
         f'{{"a":30.0,"c":null,{rest}}}': f'{{"a":30.0,"c":null,{rest},"n":7}}',
         f'{{"n":1,"a":30.0,"c":null,{rest}}}': f'{{"n":7,"a":30.0,"c":null,{rest}}}',
     }
-    check(spark, "value", cases, prepare=lambda rows: with_value(rows, record))
-    without_nulls = {given: value.replace('"c":null,', "") for given, value in cases.items()}
-    check(spark, "value", without_nulls, prepare=lambda rows: with_value(rows, record, keep_nulls=False))
+    parse = partial(with_object, schema=MEMBERS, decimals="marked")
+    check(spark, "value", cases, prepare=lambda rows: with_value(parse(rows), record))
+    filled = {given: value.replace('"c":null,', "") for given, value in cases.items()}
+    check(spark, "value", filled, prepare=lambda rows: with_value(parse(rows), without_nulls(record)))
 
 
 def test_row_images_hold_scalars_as_text_and_nested_values_as_json(spark):
@@ -80,6 +89,12 @@ def test_row_images_hold_scalars_as_text_and_nested_values_as_json(spark):
     check(spark, "data", {line: expected, '{"data":{}}': {}, '{"data":[]}': None}, prepare=parse_changes)
 
 
+def test_numbers_keep_their_spelling_under_any_name_and_at_any_depth(spark):
+    names, nested = ["price ", "a:", "b,", "c[", "d{", "e\\", ""], '{"p":0.12345678901234567890123,"q":[9.90,-0,"1.0"]}'
+    line = '{"data":{' + "".join(f"{json.dumps(name)}:9.90," for name in names) + f'"deep":{nested}}}}}'
+    check(spark, "data", {line: {**dict.fromkeys(names, "9.90"), "deep": nested}}, prepare=parse_changes)
+
+
 def test_the_text_test_never_hides_an_escaped_string(spark):
     cases = {'{"t":"ab"}': True, '{"t":"\\u0061b"}': True, '{"t":"abc"}': False, '{"t":"a\\nb"}': False}
     check(spark, may_hold_string(F.col("payload"), ["ab"]), cases)
