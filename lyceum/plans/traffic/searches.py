@@ -1,8 +1,7 @@
 """What visitors search for.
 
-Chinese is written without spaces, so its words have to be found with a dictionary. The dictionary is a DataFrame
-that is joined with the texts, and may be of any size. By default it is a starter list plus the words that
-:func:`discover_words` finds in the searches themselves.
+Chinese is written without spaces, so its words have to be found with a dictionary. The dictionary is a table that is
+joined with the texts; it may have any number of words, of any length.
 """
 
 from __future__ import annotations
@@ -11,29 +10,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.functions.text import distinct_words
+from lyceum.functions.times import MILLIS, utc_day
 from lyceum.operators.lookup import lookup
-from lyceum.operators.rows import present, union_all
+from lyceum.operators.rows import complete, present
 from lyceum.session import materialize
 from lyceum.sources.behaviour_log import log_events, mentioning
-from lyceum.sources.inputs import local_frame, read_table
+from lyceum.sources.inputs import read_table
 
 KEYWORD_ITEM = "keyword"
-LONGEST_WORD = 6
 
-# A string counts as a word once this many different characters have stood on each side of it.
-MIN_NEIGHBOURS = 4
+HAN = r"\p{IsHan}"
 
-# Everyday vocabulary of a learning site: kinds of material, levels, and subjects.
-STARTER_WORDS = """
-    课程 教程 视频 章节 考试 试卷 题库 答案 练习 作业 笔记 项目 实战 面试 证书 免费 老师 学习
-    入门 基础 进阶 初级 中级 高级 精通 原理
-    数学 英语 物理 统计 编程 语言 算法 结构 数据 数据库 大数据 网络 安全 系统 操作系统 计算机
-    前端 后端 开发 测试 运维 架构 框架 设计 图形 图像 分析 人工智能 机器学习 深度学习
-""".split()
+# What a dictionary word cannot cut through: a whole word of another script, or else one character.
+UNIT = rf"(?s)[\p{{L}}\p{{Nd}}&&[^{HAN}]]+|."
 
 
 def keyword_searches(lines: DataFrame) -> DataFrame:
-    """The day, device and ``text`` of every search."""
+    """The day, device and ``text`` of every search in the behaviour log."""
     events = log_events(mentioning(lines, KEYWORD_ITEM), "page.item_type", "page.item")
     searches = events.where(F.col("page.item_type") == KEYWORD_ITEM)
     return searches.select("event_date", "mid", F.col("page.item").alias("text")).where(present("text"))
@@ -48,51 +41,31 @@ def count_words(searches: DataFrame) -> DataFrame:
     )
 
 
-def han_strings(texts: DataFrame) -> DataFrame:
-    """Every string of Han characters in ``text`` that could be a ``word``: its place and the characters beside it."""
-    # For each character of the text, the Han characters that run on from it, with one to spare for the neighbour.
-    runs = F.regexp_extract_all("text", F.lit(rf"(?s)(?=(\p{{IsHan}}{{0,{LONGEST_WORD + 1}}}))."), 1)
-    run, position, size = F.col("run"), F.col("position"), F.col("size")
-    return (
-        texts.select(_text_id().alias("text_id"), runs.alias("runs"))
-        .select("*", F.posexplode("runs").alias("position", "run"))
-        .where(F.length(run) >= 2)
-        .withColumn("size", F.explode(F.sequence(F.lit(2), F.least(F.length(run), F.lit(LONGEST_WORD)))))
-        .select(
-            "text_id",
-            "position",
-            F.left(run, size).alias("word"),
-            F.coalesce(F.left(F.get("runs", position - 1), F.lit(1)), F.lit("")).alias("before"),
-            F.substr(run, size + 1, F.lit(1)).alias("after"),
-        )
-    )
-
-
-def discover_words(strings: DataFrame) -> DataFrame:
-    """The strings that turn up in many different surroundings, as words do and their fragments do not.
-
-    This is the accessor variety of Feng, Chen, Deng and Zheng (Computational Linguistics, 2004).
-    """
-    variety = F.least(F.count_distinct("before"), F.count_distinct("after"))
-    return strings.groupBy("word").agg(variety.alias("variety")).where(F.col("variety") >= MIN_NEIGHBOURS)
-
-
-def segment(searches: DataFrame, dictionary: DataFrame | None = None) -> DataFrame:
-    """Put spaces around the dictionary words in each ``text``, taking the longest match from left to right.
+def segment(searches: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Lower-case each ``text`` and put spaces around its dictionary words, taking the longest match from the left.
 
-    Han characters that match nothing stay together, apart from any other script. Each distinct text is cut once.
+    A ``word`` counts without its case and outer spaces, and may mix scripts. Han characters that match nothing stay
+    together, apart from any other script. Each distinct text is cut once.
     """
-    texts = materialize(searches.select("text").where(F.col("text").rlike(r"\p{IsHan}{2}")).distinct())
-    strings = han_strings(texts)
-    if dictionary is None:
-        starter = local_frame(searches.sparkSession, [{"word": word} for word in STARTER_WORDS], "word string")
-        dictionary = union_all(starter, discover_words(strings))
-    match = F.struct("position", (-F.length("word")).alias("longest_first"), "word")
-    matches = strings.join(dictionary, "word", "left_semi").groupBy("text_id")
+    words = dictionary.select(F.trim(F.lower("word")).alias("word")).where(F.col("word").rlike(HAN))
+    # There are few of these: to have n different lengths, a dictionary must hold n * n / 2 characters.
+    sizes = [row[0] for row in words.select(F.size(_units("word"))).distinct().collect()]
+
+    searches = searches.withColumn("text", F.lower("text"))
+    texts = searches.select("text").where(F.col("text").rlike(HAN)).distinct()
+    texts = materialize(texts.withColumns({"text_id": F.unhex(F.sha2("text", 256)), "units": _units("text")}))
+    start, size, units = F.col("start"), F.col("size"), F.col("units")
+    candidates = (
+        texts.withColumn("size", F.explode(F.lit(sizes).cast("array<int>")))
+        .where(size <= F.size(units))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.size(units) - size)))
+        .select("text_id", "start", (start + size).alias("end"), _spelled(start, start + size).alias("word"))
+    )
+    match = F.struct("start", (-F.col("end")).alias("longest_first"), "end")
+    matches = candidates.join(words, "word", "left_semi").groupBy("text_id")
     matches = matches.agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    cut = texts.withColumn("text_id", _text_id()).join(matches, "text_id").select("text", _spaced().alias("spaced"))
-    by_script = F.regexp_replace(F.coalesce("spaced", "text"), r"\p{IsHan}+", " $0 ")
-    return lookup(searches, cut, "text").withColumn("text", by_script).drop("spaced")
+    cut = texts.join(matches, "text_id").select("text", _spaced().alias("spaced"))
+    return lookup(searches, cut, "text").withColumn("text", F.coalesce("spaced", _by_script("text"))).drop("spaced")
 
 
 def search_keywords_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,27 +74,40 @@ def search_keywords_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_keywords_segmented(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Searches and devices per day and word, with Chinese text split into dictionary words."""
-    return count_words(segment(materialize(keyword_searches(read_table(spark, data_dir, "ods_log")))))
+    """Searches and devices per day and word in the behaviour log, with Chinese text split into dictionary words."""
+    searches = materialize(keyword_searches(read_table(spark, data_dir, "ods_log")))
+    return count_words(segment(searches, read_table(spark, data_dir, "search_dictionary")))
+
+
+def search_feed_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches and devices per day and word in the search feed, with Chinese text split into dictionary words."""
+    feed = read_table(spark, data_dir, "search_feed")
+    searches = feed.select(utc_day("ts", MILLIS).alias("event_date"), "mid", F.col("search_text").alias("text"))
+    return count_words(segment(complete(searches), read_table(spark, data_dir, "search_dictionary")))
+
+
+def _units(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(UNIT), 0)
+
+
+def _spelled(start: Column, end: Column) -> Column:
+    return F.array_join(F.slice("units", start + 1, end - start), "")
 
 
-def _text_id() -> Column:
-    return F.unhex(F.sha2("text", 256))
+def _by_script(text: Column | str) -> Column:
+    return F.regexp_replace(text, f"{HAN}+", " $0 ")
 
 
 def _spaced() -> Column:
-    """``text`` with spaces around those of its ordered ``matches`` that do not overlap one taken before."""
+    """``units`` as text, with spaces around those of the ordered ``matches`` that do not overlap one taken before."""
 
     def take(done: Column, match: Column) -> Column:
-        skipped = F.substr("text", done.length + 1, match.position - done.length)
-        taken = F.struct(
-            (match.position + F.length(match.word)).alias("length"),
-            F.concat_ws(" ", done.output, skipped, match.word).alias("output"),
-        )
-        return F.when(match.position >= done.length, taken).otherwise(done)
+        skipped, word = _by_script(_spelled(done.end, match.start)), _spelled(match.start, match.end)
+        taken = F.struct(match.end.alias("end"), F.concat_ws(" ", done.output, skipped, word).alias("output"))
+        return F.when(match.start >= done.end, taken).otherwise(done)
 
     def add_rest(done: Column) -> Column:
-        return F.concat_ws(" ", done.output, F.substr("text", done.length + 1))
+        return F.concat_ws(" ", done.output, _by_script(_spelled(done.end, F.size("units"))))
 
-    nothing = F.struct(F.lit(0).alias("length"), F.lit("").alias("output"))
+    nothing = F.struct(F.lit(0).alias("end"), F.lit("").alias("output"))
     return F.aggregate("matches", nothing, take, add_rest)

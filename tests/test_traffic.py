@@ -11,7 +11,7 @@ from lyceum.functions.times import DAY
 from lyceum.plans.traffic.errors import alert_on_error_bursts
 from lyceum.plans.traffic.first_visits import new_visitor_flag_as_coded, rebuild_devices
 from lyceum.plans.traffic.legacy_split import split_legacy_traffic
-from lyceum.plans.traffic.searches import search_keywords_segmented, segment
+from lyceum.plans.traffic.searches import search_feed_keywords, search_keywords_segmented, segment
 from lyceum.plans.traffic.split import split_traffic, traffic_index, traffic_split_job
 from tests.support import T0, Site, event, frame, rows_of
 
@@ -94,7 +94,7 @@ def test_late_lines_can_withdraw_a_days_only_alert_and_unusable_ones_change_noth
 
 def test_segmenting_equals_taking_the_longest_match_from_the_left(spark):
     chance, characters = random.Random(2), "甲乙丙丁𠀀"
-    words = {"".join(chance.choices(characters, k=chance.randint(2, 6))) for _ in range(25)}
+    words = {"".join(chance.choices(characters, k=chance.randint(1, 9))) for _ in range(25)}
     texts = ["".join(chance.choices(characters * 4 + "a \n😀", k=chance.choice([0, 1, 5, 30, 2000]))) for _ in range(60)]
     longest_first = "|".join(sorted(words, key=len, reverse=True))
     spaced = [re.sub(longest_first, r" \g<0> ", text) for text in texts]
@@ -103,8 +103,29 @@ def test_segmenting_equals_taking_the_longest_match_from_the_left(spark):
     assert [text.split() for _, text in rows_of(cut, "n", "text")] == expected
 
 
-def test_unlisted_words_are_discovered_from_their_surroundings(site):
-    texts = ["书法入门", "书法课程", "书法考试", "高级书法", "学习书法", "免费书法", "Java数据库入门", "琵琶"]
-    site.deliver(ods_log=[event("m", page={"item_type": "keyword", "item": text}) for text in texts])
-    once = dict.fromkeys(["课程", "考试", "高级", "学习", "免费", "java", "数据库", "琵琶"], 1)
-    assert dict(site.query(search_keywords_segmented, "word", "searches")) == {"书法": 6, "入门": 2, **once}
+def test_dictionary_words_of_any_length_and_script_match_and_other_characters_stay_together(site):
+    words = ["中华人民共和国", "人民", " 书 ", "C语言", "java", "", None, "人民"]
+    texts = ["中华人民共和国的人民", "琵琶书", "学c语言javascript", "abc语言", None]
+    site.deliver(
+        search_dictionary=[{"word": word} for word in words],
+        ods_log=[event("m", page={"item_type": "keyword", "item": text}) for text in texts],
+        search_feed=[{"mid": "m", "search_text": text, "ts": T0 * 1000} for text in texts],
+    )
+    expected = sorted(["中华人民共和国", "的", "人民", "琵琶", "书", "学", "c语言", "javascript", "abc", "语言"])
+    for query in (search_keywords_segmented, search_feed_keywords):
+        assert site.query(query, "word", "searches") == [(word, 1) for word in expected]
+
+
+def test_numbers_in_records_keep_every_digit(site):
+    numbers = '{"spot":[0.12345678901234567890123,1.50,{"z":1E2}],"price ":9.90}'
+    line = event("m", page="?", err="?", displays=["?"]).replace('"?"', numbers)
+    records = rows_of(split_traffic(site.deliver(ods_log=[line]).job()).read(), "value")
+    assert len(records) == 3
+    assert all(piece in value for (value,) in records for piece in numbers[1:-1].rsplit(",", 1))
+
+
+def test_a_claim_to_be_new_is_refused_however_it_is_spelled(site):
+    claim = event("m", DAY, "1", page={})
+    spellings = [claim.replace('"1"', "\n1"), claim.replace('"1"', r'"\u0031"'), claim.replace("is_", r"is\u005F")]
+    site.deliver(ods_log=[event("m", 0, "1", page={}), *spellings])
+    assert [flag for _, flag in site.query(traffic_split_job, "seq", "is_new")] == [*"1000"]
