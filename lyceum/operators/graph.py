@@ -6,10 +6,7 @@ Every pass is written to the shared folder, so plans stay short and a lost execu
 from __future__ import annotations
 
 from itertools import count
-from math import ceil, log
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +14,8 @@ from lyceum.operators.lookup import lookup
 from lyceum.operators.rows import union_all
 from lyceum.session import materialize, materialize_with
 
-# The most edges and nodes, on average, that one task of a ranking holds in memory.
-BLOCK_SIZE = 2_000_000
+# A ranking takes this many steps of its walk between two writes.
+STEPS_PER_PASS = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,47 +49,26 @@ def _renamed(rows: DataFrame, names: DataFrame, column: str) -> DataFrame:
     return lookup(rows, new_names, column).withColumn(column, F.coalesce("_name", column)).drop("_name")
 
 
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-12, block_size: int = BLOCK_SIZE
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node``'s long-run share ``rank`` of a walk along edges with a ``weight``, which jumps from dead ends.
 
-    Nodes are hashed into blocks of bounded size. In a pass, every task settles the flow inside its block while the
-    flow from other blocks is held fixed, and a join then renews the flow between blocks (block Jacobi iteration).
-    Jumps land everywhere alike, so they are left out until the end, where the visits are scaled to add up to 1.
+    A step is one join, which sends every node's visits along its edges, and one sum. Steps go on until no rank can be
+    off by more than ``tolerance``. Jumps land everywhere alike, so every node simply gains one visit per step, and the
+    visits are scaled to add up to 1 at the end.
     """
-    blocks = max(1, ceil((edges.count() + nodes.count()) / block_size))
-    steps = ceil(log(tolerance) / log(damping))
-
-    def block_of(column: str):
-        return F.pmod(F.xxhash64(column), F.lit(blocks))
-
-    def settle(members: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        index = pd.Index(members["node"])
-        sources, targets = index.get_indexer(links["source"]), index.get_indexer(links["target"])
-        shares, inflow = links["share"].to_numpy(float), members["inflow"].to_numpy(float)
-        visits = inflow
-        for _ in range(steps):
-            visits = inflow + np.bincount(targets, shares * visits[sources], len(index))
-        return pd.DataFrame({"node": members["node"], "visits": visits})
-
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    links = materialize(lookup(edges, outgoing, "source").select("source", "target", share))
-    is_inner = block_of("source") == block_of("target")
-    inner = links.where(is_inner).withColumn("block", block_of("target")).groupBy("block")
-    jumps = nodes.select("node", F.lit(1.0).alias("inflow"))
-    schema = jumps.withColumnRenamed("inflow", "visits").schema
-
-    inflows, settled = jumps, 0.0
-    for _ in range(steps if blocks > 1 else 1):
-        members = inflows.withColumn("block", block_of("node")).groupBy("block")
-        visits, sums = materialize_with(members.cogroup(inner).applyInPandas(settle, schema), total=F.sum("visits"))
-        # Visits only ever grow, so the growth of their total is the size of the whole change.
-        total = sums["total"] or 1.0
-        if total - settled <= tolerance * total:
-            break
-        crossing = lookup(links.where(~is_inner), visits.withColumnRenamed("node", "source"), "source")
-        arrivals = crossing.select(F.col("target").alias("node"), (F.col("share") * F.col("visits")).alias("inflow"))
-        inflows, settled = union_all(jumps, arrivals).groupBy("node").agg(F.sum("inflow").alias("inflow")), total
-    return visits.select("node", (F.col("visits") / total).alias("rank"))
+    # An empty edge from each node to itself keeps those in the result that nothing leads to.
+    loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(0.0).alias("share"))
+    links = materialize(union_all(lookup(edges, outgoing, "source").select("source", "target", share), loops))
+
+    visits, total, fading = loops.select("source", F.lit(1.0).alias("visits")), 0.0, damping**STEPS_PER_PASS
+    while True:
+        for _ in range(STEPS_PER_PASS):
+            arrivals = links.join(visits, "source").groupBy(F.col("target").alias("source"))
+            visits = arrivals.agg((1 + F.sum(F.col("share") * F.col("visits"))).alias("visits"))
+        visits, sums = materialize_with(visits, total=F.sum("visits"))
+        growth, total = (sums["total"] or 0.0) - total, sums["total"] or 0.0
+        # Visits only grow, and each pass adds at most `fading` times what the one before did.
+        if growth * fading / (1 - fading) <= tolerance * total:
+            return visits.select(F.col("source").alias("node"), F.try_divide("visits", F.lit(total)).alias("rank"))

@@ -104,8 +104,8 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     assert sorted(members.values()) == [["", "x"], sorted(chain), sorted(star)]
 
 
-@pytest.mark.parametrize("block_size, damping, tolerance", [(1000, 0.85, 1e-12), (40, 0.3, 1e-7)])
-def test_page_rank_solves_the_linear_system_in_one_block_or_several(spark, block_size, damping, tolerance):
+@pytest.mark.parametrize("damping, tolerance", [(0.85, 1e-12), (0.3, 1e-7)])
+def test_page_rank_solves_the_linear_system(spark, damping, tolerance):
     chance, size = random.Random(5), 30
     weights = Counter((chance.randrange(20), chance.choice([0, chance.randrange(25)])) for _ in range(120))
     moves = np.zeros((size, size))
@@ -116,7 +116,7 @@ def test_page_rank_solves_the_linear_system_in_one_block_or_several(spark, block
     expected = np.linalg.solve(np.eye(size) - damping * moves.T, np.full(size, (1 - damping) / size))
     nodes = frame(spark, "node int", [(node,) for node in range(size)])
     edges = frame(spark, "source int, target int, weight bigint", [(*pair, weight) for pair, weight in weights.items()])
-    ranks = [rank for _, rank in rows_of(page_rank(nodes, edges, damping, tolerance, block_size))]
+    ranks = [rank for _, rank in rows_of(page_rank(nodes, edges, damping, tolerance))]
     assert ranks == pytest.approx(expected, abs=10 * tolerance)
 
 
