@@ -23,13 +23,10 @@ from lyceum.plans.learners import MODEL_CUTOFF
 from lyceum.session import materialize
 from lyceum.sources.inputs import read_table
 
-# The furthest that a reported difficulty may be from the optimum, and the sweeps allowed for getting there.
+# The furthest that a parameter may be from the optimum, and the sweeps allowed for getting there.
 TOLERANCE = 0.019
 MAX_SWEEPS = 300
 
-# Predictions stop improving long before the parameters settle.
-PREDICTION_SWEEPS = 2
-
 # Newton steps overshoot far from the optimum, so none may be longer than this.
 MAX_STEP = 1.0
 
@@ -93,7 +90,7 @@ def predict_correctness(answers: DataFrame, cutoff: date = MODEL_CUTOFF) -> Data
     """
     usable = answers.where(present("user_id", "question_id", "ts")).withColumn("correct", correctness())
     is_past = F.col("ts") < epoch_seconds(cutoff)
-    *_, (fit, _) = islice(rasch_fits(materialize(_tally(usable.where(is_past)))), PREDICTION_SWEEPS)
+    fit = converged_fit(materialize(_tally(usable.where(is_past))))
     averages = {name: side.agg(F.avg(name)).first()[0] or 0.0 for side, name in zip(fit, ("ability", "difficulty"))}
     return (
         _with_parameters(_tally(usable.where(~is_past)), fit)

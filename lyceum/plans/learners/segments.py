@@ -18,6 +18,7 @@ HABITS = ("active_days", "videos", "watch_sec")
 
 # K-means can settle on a poor split, so it is started from this many seeds and the tightest result is kept.
 STARTS = 3
+MAX_ITERATIONS = 500
 
 
 def viewing_habits(reports: DataFrame) -> DataFrame:
@@ -51,9 +52,11 @@ def segment_learners(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     def cluster(seed: int) -> KMeansModel:
         # The block solver fails when there are fewer distinct points than segments.
-        return KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, solver="row").fit(points)
+        return KMeans(k=segments, seed=seed, tol=0.01, maxIter=MAX_ITERATIONS, solver="row").fit(points)
 
     model = min(concurrently(habits.sparkSession, cluster, range(STARTS)), key=lambda fit: fit.summary.trainingCost)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"the segments were still moving after {MAX_ITERATIONS} iterations")
     weights = [(centre.sum(), number) for number, centre in enumerate(model.clusterCenters())]
     places = F.lit([sorted(weights).index(weight) for weight in weights])
     return model.transform(points).select(*habits.columns, places[F.col("prediction")].alias("segment"))
