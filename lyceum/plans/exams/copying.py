@@ -1,20 +1,19 @@
 """Pairs of exams handed in minutes apart by different learners with nearly the same wrong answers.
 
-Comparing all sheets of a busy paper would be quadratic, so sheets meet only through signatures (after Deng, Li, Wen
-and Feng, "An Efficient Partition Based Method for Exact Set Similarity Joins", VLDB 2015). Similar sheets differ in
-few mistakes. Hashed into enough parts, some part differs in at most one mistake, so that part is either the same on
-both sheets or becomes so when one mistake is left out. No similar pair is missed, and every candidate is checked
-against the real answers. No step gathers a whole sheet into one row.
+Comparing all sheets of a busy paper would be quadratic, so sheets meet only through signatures, each of which is three
+real mistakes. This is a prefix filter: with mistakes ordered from rare to common, similar sheets must share some that
+come early on both. No similar pair is missed, and every candidate is checked against the real answers. No step gathers
+a whole sheet into one row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lyceum.functions.numbers import floor_div
 from lyceum.operators.lookup import lookup
-from lyceum.operators.rows import present, union_all
+from lyceum.operators.rows import present
 from lyceum.plans.exams.question_review import wrong_answer
 from lyceum.session import materialize
 from lyceum.sources.inputs import read_table
@@ -23,6 +22,9 @@ MAX_GAP_SEC = 180
 MIN_SHARED = 3
 MIN_SIMILARITY = 0.75
 
+# Long sheets are split into one part per this many mistakes, so that their signatures grow only with their length.
+PART_SIZE = 8
+
 
 def sheet_mistakes(answers: DataFrame) -> DataFrame:
     """One row per ``mistake`` of each ``sheet`` that has enough of them; a sheet knows its time and size."""
@@ -41,24 +43,26 @@ def sheet_mistakes(answers: DataFrame) -> DataFrame:
 
 
 def signatures(mistakes: DataFrame) -> DataFrame:
-    """Per sheet, a hash of each part as a ``whole`` and of the part without each one of its mistakes.
+    """Per sheet, a hash of every three of its rarest mistakes that fall into the same part.
 
-    Two sheets must split into the same number of parts, which the larger one sets. So a sheet is split for its own
-    size and for that of its largest possible partner; the number doubles too rarely for there to be one between.
+    Of ``2 * parts + 1`` shared mistakes, three are in one part, and the rarest shared ones follow at most those that
+    the other sheet lacks. Two sheets must use the same number of parts, which the larger one sets. So a sheet is split
+    for its own size and for that of its largest possible partner; the number doubles too rarely to take a third value.
     """
     size = F.col("sheet.size")
-    splits = F.array_distinct(F.array(_parts_needed(size), _parts_needed(F.floor(size / MIN_SIMILARITY))))
-    hashed = mistakes.select("sheet", F.xxhash64("mistake").alias("hash"), F.explode(splits).alias("parts"))
-    filled = hashed.withColumn("part", F.pmod("hash", "parts"))
-    part_numbers = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    every_part = hashed.select("sheet", "parts").distinct().withColumn("part", part_numbers)
-    parts = union_all(filled, every_part).groupBy("sheet", "parts", "part")
-    parts = parts.agg(F.coalesce(F.bit_xor("hash"), F.lit(0)).alias("content"), F.collect_list("hash").alias("hashes"))
-    content = F.col("content").bitwiseXOR(F.col("left_out"))
-    return parts.select("*", F.posexplode(F.array_prepend("hashes", 0)).alias("position", "left_out")).select(
+    hashed = mistakes.select("sheet", F.xxhash64("sheet.paper_id", "mistake").alias("hash"))
+    counted = lookup(hashed, hashed.groupBy("hash").agg(F.count("*").alias("sheets")), "hash")
+    ranked = counted.withColumn("rank", F.row_number().over(Window.partitionBy("sheet").orderBy("sheets", "hash")))
+
+    splits = F.array_distinct(F.array(_parts(size), _parts(F.floor(size / MIN_SIMILARITY))))
+    unshared = size - F.greatest(F.ceil(MIN_SIMILARITY * size), F.lit(MIN_SHARED))
+    rarest = ranked.withColumn("parts", F.explode(splits)).where(F.col("rank") <= unshared + 2 * F.col("parts") + 1)
+    triples = rarest.groupBy("sheet", "parts", F.pmod("hash", "parts")).agg(F.collect_list("hash").alias("hashes"))
+    for member in ("first", "second", "third"):
+        triples = triples.withColumn(member, F.explode("hashes"))
+    return triples.where((F.col("first") < F.col("second")) & (F.col("second") < F.col("third"))).select(
         "sheet",
-        F.xxhash64("sheet.paper_id", "parts", "part", content).alias("signature"),
-        (F.col("position") == 0).alias("whole"),
+        F.xxhash64("first", "second", "third").alias("signature"),
         floor_div("sheet.time", MAX_GAP_SEC).alias("slot"),
         F.col("sheet.user_id").alias("user"),
     )
@@ -69,19 +73,18 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
 
     Users meet before their sheets do, so one account's many copies of a sheet are never paired with each other.
     """
-    wholes = signed.where("whole").drop("whole")
     others = signed.select("signature", *(F.col(name).alias(f"other_{name}") for name in ("sheet", "slot", "user")))
     meetings = (
-        wholes.drop("sheet")
+        signed.drop("sheet")
         .distinct()
         .withColumn("other_slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)))
         .join(others.drop("other_sheet").distinct(), ["signature", "other_slot"])
-        .where(F.col("user") != F.col("other_user"))
+        .where(F.col("user") < F.col("other_user"))
     )
-    pairs = meetings.join(wholes, ["signature", "slot", "user"]).join(others, ["signature", "other_slot", "other_user"])
+    pairs = meetings.join(signed, ["signature", "slot", "user"]).join(others, ["signature", "other_slot", "other_user"])
     times, sizes = ("a.time", "b.time"), ("a.size", "b.size")
     return (
-        pairs.select(F.least("sheet", "other_sheet").alias("a"), F.greatest("sheet", "other_sheet").alias("b"))
+        pairs.select(F.col("sheet").alias("a"), F.col("other_sheet").alias("b"))
         .withColumn("gap_sec", F.greatest(*times) - F.least(*times))
         .where((F.col("gap_sec") <= MAX_GAP_SEC) & (F.least(*sizes) >= MIN_SIMILARITY * F.greatest(*sizes)))
         .distinct()
@@ -115,8 +118,6 @@ def answer_copy_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
     return copy_suspects(read_table(spark, data_dir, "exam_question_feed"))
 
 
-def _parts_needed(larger_size: Column) -> Column:
-    """A power of two above half the number of mistakes in which two similar sheets can differ."""
-    half_difference = F.floor(larger_size * (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY))
-    bits = F.when(half_difference > 0, F.length(F.bin(half_difference))).otherwise(0)
-    return F.pow(2, bits).cast("bigint")
+def _parts(larger_size: Column) -> Column:
+    """The highest power of two that leaves ``PART_SIZE`` mistakes per part, and at least 1."""
+    return F.pow(2, F.length(F.bin(F.floor(larger_size / PART_SIZE))) - 1).cast("bigint")

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lyceum.functions.numbers import quantity
 from lyceum.functions.times import MILLIS, epoch_seconds
 from lyceum.operators.lookup import lookup
 from lyceum.operators.overlap import distinct_baskets, item_overlaps
-from lyceum.operators.rows import complete, top_per_key, union_all
+from lyceum.operators.rows import complete, top_per_key
 from lyceum.plans.dimensions.catalog import reports_by_course
 from lyceum.plans.learners import MODEL_CUTOFF
 from lyceum.plans.video.plays import PLAY_THRESHOLD_SEC
@@ -54,23 +56,18 @@ def recommend(reports: DataFrame, cutoff: date = MODEL_CUTOFF, count: int = LIST
     learners = materialize(courses_per_learner(reports.where(F.col("ts") < epoch_seconds(cutoff) * MILLIS)))
     baskets = distinct_baskets(learners)
     overlaps = item_overlaps(baskets)
-    cosine = F.col("shared") / (F.sqrt("item_owners") * F.sqrt("other_owners"))
-    similar = baskets.withColumn("item", F.explode("basket")).join(overlaps, "item").withColumn("score", cosine)
-
     # This window spans one row per course.
-    by_audience = F.row_number().over(Window.orderBy(F.desc("other_owners"), "other"))
-    charts = overlaps.where(F.col("item") == F.col("other")).select("other", "other_owners", by_audience.alias("chart"))
-    enough = baskets.withColumn("chart", F.explode(F.sequence(F.lit(1), F.size("basket") + count)))
-    popular = lookup(enough, charts, "chart", missing="drop").withColumn("score", F.lit(0.0))
-
-    scored = (
-        union_all(similar, popular)
-        .where(~F.array_contains("basket", F.col("other")))
-        .groupBy("basket", F.col("other").alias("course_id"), "other_owners")
-        .agg(F.round(F.sum("score"), 9).alias("score"))
+    by_audience = F.row_number().over(Window.orderBy(F.desc("other_owners"), "other")) - 1
+    charts = materialize(overlaps.where(F.col("item") == F.col("other")).select("other", by_audience.alias("chart")))
+
+    basket_id = F.unhex(F.sha2(F.to_json("basket"), 256)).alias("basket_id")
+    watched = lookup(baskets.select(basket_id, F.explode("basket").alias("item")), _vectors(overlaps, charts), "item")
+    scores = watched.groupBy("basket_id").agg(vector_to_array(Summarizer.sum(F.col("vector"))).alias("scores"))
+    lists = scores.select("basket_id", F.posexplode(_best(F.col("scores"), count)).alias("ahead", "entry"))
+    named = lookup(lists.select("basket_id", "ahead", "entry.*"), charts, "chart")
+    return lookup(learners.select("uid", basket_id), named, "basket_id", missing="drop").select(
+        "uid", (F.col("ahead") + 1).alias("place"), F.col("other").alias("course_id"), "score"
     )
-    lists = top_per_key(scored, ["basket"], [F.desc("score"), F.desc("other_owners"), "course_id"], count)
-    return lookup(learners, lists, "basket", missing="drop").select("uid", "place", "course_id", "score")
 
 
 def related_courses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +78,27 @@ def related_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 def course_recommendations(spark: SparkSession, data_dir: str, cutoff: date = MODEL_CUTOFF) -> DataFrame:
     """Five new courses for each learner."""
     return recommend(reports_by_course(ParquetSource(spark, data_dir)), cutoff)
+
+
+def _vectors(overlaps: DataFrame, charts: DataFrame) -> DataFrame:
+    """Per ``item`` one ``vector`` of its cosine similarities to all courses, in the order of the charts.
+
+    Its own entry is so far below zero that no sum with it can rise above, which marks the courses already watched.
+    """
+    courses = charts.count()
+    cosine = F.col("shared") / (F.sqrt("item_owners") * F.sqrt("other_owners"))
+    value = F.when(F.col("item") == F.col("other"), -float(courses)).otherwise(cosine).alias("value")
+    related = lookup(overlaps, charts, "other").select("item", "chart", value)
+    every = charts.select("other", F.explode(F.sequence(F.lit(0), F.lit(courses - 1)))).toDF("item", "chart")
+    entries = F.sort_array(F.collect_list(F.struct("chart", F.coalesce("value", F.lit(0.0)).alias("value"))))
+    filled = every.join(related, ["item", "chart"], "left")
+    return materialize(filled.groupBy("item").agg(array_to_vector(entries["value"]).alias("vector")))
+
+
+def _best(scores: Column, count: int) -> Column:
+    """``chart`` and ``score`` of the highest entries that are not negative; of equal ones, the first."""
+
+    def entry(score: Column, chart: Column) -> Column:
+        return F.struct((-F.round(score, 9)).alias("order"), chart.alias("chart"), F.round(score, 9).alias("score"))
+
+    return F.slice(F.sort_array(F.filter(F.transform(scores, entry), lambda each: each.score >= 0)), 1, count)

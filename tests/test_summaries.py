@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-from lyceum.functions.times import DAY, HOUR
+from lyceum.functions.times import CALENDAR_END, DAY, HOUR
+from lyceum.plans.exams.answer_check import exam_answers_join_stream
 from lyceum.plans.exams.copying import answer_copy_suspects, candidate_pairs, sheet_mistakes, signatures
 from lyceum.plans.exams.course_stats import backfill_course_exams, course_exam_as_coded, course_exam_job
 from lyceum.plans.exams.paper_scores import BANDS, paper_score_job
@@ -13,7 +14,7 @@ from lyceum.plans.exams.question_stats import backfill_local_question_stats, que
 from lyceum.plans.exams.regrades import track_regrades
 from lyceum.plans.exams.score_repair import repair_paper_scores
 from lyceum.plans.quality.late_rows import collect_late_rows
-from lyceum.plans.video.chapter_stats import backfill_chapter_viewing, chapter_video_job
+from lyceum.plans.video.chapter_stats import backfill_chapter_viewing, chapter_video_as_coded, chapter_video_job
 from lyceum.plans.video.plays import video_play_marks_stream
 from lyceum.sources.inputs import read_table
 from tests.support import T0, change, event, rows_of
@@ -152,3 +153,35 @@ def test_a_crowded_minute_yields_few_candidate_pairs(spark, site):
     answers = read_table(spark, site.deliver(exam_question_feed=wrong_answers(sheets)).inputs, "exam_question_feed")
     all_pairs = len(sheets) * (len(sheets) - 1) / 2
     assert candidate_pairs(signatures(sheet_mistakes(answers))).count() < 0.02 * all_pairs
+
+
+def test_sheets_with_under_three_mistakes_in_common_are_never_candidates(spark, site):
+    own = {(str(user), "e", 0): {(question, str(user)) for question in range(1 + user % 30)} for user in range(600)}
+    sheets = {sheet: mistakes | {(98, "X"), (99, "X")} for sheet, mistakes in own.items()}
+    answers = read_table(spark, site.deliver(exam_question_feed=wrong_answers(sheets)).inputs, "exam_question_feed")
+    assert candidate_pairs(signatures(sheet_mistakes(answers))).count() == 0
+
+
+def test_legacy_chapter_figures_double_until_they_overflow(site):
+    watched = {"few": [30, 5, 5], "short": [5, 30], "edge": [30] * 64, "many": [30] * 65}
+    reports = [(name, str(seconds)) for name in watched for seconds in watched[name]]
+    site.deliver(
+        video_feed=[{"mid": name, "video_id": name, "play_sec": seconds, "ts": T0 * 1000} for name, seconds in reports],
+        dim_video_info=[{"id": name, "chapter_id": name} for name in watched],
+        dim_chapter_info=[{"id": "few", "chapter_name": "Few"}, {"id": "short"}],
+    )
+    assert [row[2:] for row in site.query(chapter_video_as_coded)] == [
+        ("edge", None, 64, -(2**63), 1920, -(2**63), -1920 / 2**63),
+        ("few", "Few", 3, 4, 40, 4, 10.0),
+        ("many", None, 65, 0, 1950, 0, None),
+        ("short", "null", 2, 0, 35, 2, 17.5),
+    ]
+
+
+def test_exams_meet_their_answers_within_a_minute_at_any_time(site):
+    times = [T0, T0 * 1000, 2**63 - 62, -(2**63) + 61, CALENDAR_END - 2 * DAY]
+    site.deliver(
+        exam_paper_feed=[{"exam_id": "e", "score": "2", "ts": ts} for ts in times],
+        exam_question_feed=[{"exam_id": "e", "score": "1", "ts": ts + by} for ts in times for by in (-61, -60, 60, 61)],
+    )
+    assert site.query(exam_answers_join_stream, "answers", "status") == [(2, "ok")] * len(times)
