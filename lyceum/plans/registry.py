@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lyceum.plans import warehouse
 from lyceum.plans.changelog import exam_upserts, facts, landing, routing
-from lyceum.plans.dimensions import exam_lookups, invalidation, sync, users
+from lyceum.plans.dimensions import backfill, exam_lookups, invalidation, releases, sync, users
 from lyceum.plans.exams import (
     answer_check,
     copying,
@@ -22,7 +22,7 @@ from lyceum.plans.exams import (
     results,
     score_repair,
 )
-from lyceum.plans.learners import activity, dropout, identity, preparation, recommendations, segments
+from lyceum.plans.learners import activity, dropout, erasure, feedback, identity, preparation, recommendations, segments
 from lyceum.plans.quality import drift, keys, late_rows, migration, raw_lines, rejects
 from lyceum.plans.traffic import audience, errors, first_visits, journeys, legacy_split, searches, split, visits
 from lyceum.plans.video import chapter_stats, coverage, dashboard, paths, plays, reach
@@ -37,6 +37,9 @@ STREAMING_JOBS: dict[str, Callable[[Job], object]] = {
     "change_log_landing": landing.land_change_log,
     "change_routing": routing.route_changes,
     "exam_upserts": exam_upserts.publish_exam_upserts,
+    "dimension_backfill": backfill.backfill_dimension,
+    "dimension_releases": releases.publish_dimensions,
+    "course_feedback": feedback.track_course_feedback,
     "current_papers": exam_lookups.attach_current_papers,
     "regrades": regrades.track_regrades,
     "exam_dedupe": dedupe.dedupe_exams,
@@ -51,6 +54,7 @@ STREAMING_JOBS: dict[str, Callable[[Job], object]] = {
     "legacy_traffic_split": legacy_split.split_legacy_traffic,
     "legacy_question_stats": question_stats.publish_legacy_question_stats,
     "legacy_course_exams": course_stats.publish_legacy_course_exams,
+    "legacy_chapter_viewing": chapter_stats.publish_legacy_chapter_viewing,
 }
 
 # These read their inputs whole, and may be run again at any time.
@@ -64,6 +68,7 @@ BATCH_JOBS: dict[str, Callable[[Job], object]] = {
     "user_merge": users.merge_users,
     "user_history": users.build_user_history,
     "user_export": users.export_users,
+    "erasure": erasure.erase_closed_accounts,
     "wide_exams": exam_lookups.widen_exams,
     "stale_keys": invalidation.publish_stale_keys,
     "viewer_sketches": reach.store_viewer_sketches,
@@ -78,9 +83,11 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         facts.exam_question_fact_job,
         landing.change_log_landing,
         routing.routed_change_feeds,
+        backfill.dim_backfill_job,
         exam_lookups.exam_wide_lookup,
         exam_lookups.exam_lookup_fresh_stream,
         invalidation.cache_invalidation_keys,
+        releases.dim_publish_job,
         sync.dim_sync_job,
         sync.dim_sync_as_coded,
         users.user_dim_merge,
@@ -109,6 +116,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         activity.learner_course_progress,
         activity.learner_study_streaks,
         dropout.learner_dropout_model,
+        erasure.learner_erasure_job,
+        feedback.course_feedback_job,
         identity.visitor_identity_groups,
         preparation.watch_time_before_exam,
         recommendations.related_courses,
@@ -134,9 +143,11 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         legacy_split.traffic_split_as_coded,
         searches.search_keywords_daily,
         searches.search_keywords_segmented,
+        searches.search_feed_keywords,
         split.traffic_split_job,
         visits.visit_sessions_stream,
         chapter_stats.chapter_video_job,
+        chapter_stats.chapter_video_as_coded,
         chapter_stats.chapter_video_from_raw,
         coverage.video_completion,
         coverage.video_dropoff_curve,

@@ -140,6 +140,12 @@ class Chance(random.Random):
             "old": self.part(0.2, {"score": self.score()}),
         }
 
+    def feedback_line(self) -> dict:
+        data = {"id": self.key(60), "user_id": self.key(), "course_id": self.key(12)}
+        data["deleted"] = self.choice(["0", "0", "1", None, ABSENT])
+        data["review_stars"] = self.mostly(self.choice("12345"), ["0", "6", "4.0", "", None], 0.2)
+        return {**self.change_line(), "table": self.choice(["cart_info", "favor_info", "review_info"]), "data": data}
+
     def config_line(self, table: str, op: str) -> dict:
         columns = ",".join(DIMENSIONS[f"dim_{table}"].names)
         odd = 0.0 if op == "r" else 0.3
@@ -180,7 +186,7 @@ def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
         for _ in range(900)
     ]
     ids = ["1", "2", "3", "4", "5", "8", "9", "10", "", "a", "😀", "ﬁ"]
-    return {
+    tables = {
         **{name: chance.arrivals([{"payload": chance.payload(line)} for line in topics[name]]) for name in topics},
         **{f"dim_{table}": [{**chance.fields(table), "id": key} for key in ids] for table in TABLES},
         "exam_paper_feed": chance.arrivals(
@@ -192,3 +198,7 @@ def hostile_tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "video_feed": chance.arrivals(reports),
     }
+    for line in tables["ods_db"][::4]:
+        tables["ods_db"].append({**line, "seq": line["seq"] + 1, "payload": chance.payload(chance.feedback_line())})
+    tables["ods_db"].sort(key=lambda line: line["seq"])
+    return tables
