@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
+import os
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lyceum.plans import relay
+from lyceum.plans.changelog.rulebook import Route
 from lyceum.plans.registry import BATCH_JOBS, QUERIES, STREAMING_JOBS
 from lyceum.session import build_session, shared_folder
 from lyceum.sources.connectors import JdbcSource, KafkaSource, Sink
@@ -23,6 +26,20 @@ from lyceum.streaming.job import Job
 
 JOBS = {**STREAMING_JOBS, **BATCH_JOBS}
 
+
+def rule(text: str) -> Route:
+    """A routing rule from a JSON object with ``source_table``, ``sink_table``, ``sink_columns`` and ``sink_pk``."""
+    return Route(**json.loads(text))
+
+
+def setting(text: str) -> tuple[str, str]:
+    """``KEY=VALUE``. A value of ``env:NAME`` comes from the environment, which keeps secrets out of process lists."""
+    key, value = text.split("=", 1)
+    if value.startswith("env:") and (value := os.environ.get(value.removeprefix("env:"))) is None:
+        raise argparse.ArgumentTypeError(f"{text} names an environment variable that is not set")
+    return key, value
+
+
 # Settings that only some jobs or queries have, by the name of their function's parameter.
 JOB_OPTIONS = {
     "seed": {"nargs": "*", "choices": DIMENSIONS, "metavar": "DIMENSION", "help": "stored dimensions to start from"},
@@ -30,6 +47,7 @@ JOB_OPTIONS = {
     "correct_flags": {"action": argparse.BooleanOptionalAction, "help": "apply the legacy new-visitor rules"},
     "missing": {"choices": ("keep", "drop", "fail"), "help": "what to do with an exam that lacks a dimension row"},
     "utc_offset": {"type": int, "metavar": "SECONDS", "help": "how far the local calendar is ahead of UTC"},
+    "rule": {"type": rule, "metavar": "JSON", "help": "source_table, sink_table, sink_columns and sink_pk to backfill"},
 }
 QUERY_OPTIONS = {
     "cutoff": {"type": date.fromisoformat, "metavar": "DATE", "help": "a model learns from the days before this one"},
@@ -58,7 +76,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _start_session(args: argparse.Namespace) -> SparkSession:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lyceum").setLevel(logging.INFO)
-    return build_session(f"lyceum {args.what}", args.master, dict(pair.split("=", 1) for pair in args.conf))
+    return build_session(f"lyceum {args.what}", args.master, dict(args.conf))
 
 
 def _list() -> None:
@@ -94,28 +112,31 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _relay(spark: SparkSession, args: argparse.Namespace) -> None:
     job = _job(spark, args, f"relay_{args.what}", Warehouse(Folder(spark, args.target)))
-    if args.kafka:
-        relay.relay_feed(job, args.what, Sink.kafka(args.kafka), args.topic_prefix)
+    sink = (Sink.kafka(args.kafka) if args.kafka else Sink.jdbc(args.jdbc, args.what)).with_options(dict(args.option))
+    if args.kafka or args.what in relay.FEEDS:
+        relay.relay_feed(job, args.what, sink, args.topic_prefix)
     else:
-        relay.relay_summary(job, args.what, Sink.jdbc(args.jdbc, args.what))
+        relay.relay_summary(job, args.what, sink)
 
 
 def _job(spark: SparkSession, args: argparse.Namespace, default_name: str, source: Source) -> Job:
     checkpoint = args.checkpoint or f"{shared_folder(spark)}/lyceum-progress"
-    return Job(spark, args.name or default_name, source, args.target, checkpoint, args.live, args.lateness, args.every)
+    timing = {name: getattr(args, name) for name in ("live", "lateness", "every", "max_ahead")}
+    return Job(spark, args.name or default_name, source, args.target, checkpoint, **timing)
 
 
 def _sources(spark: SparkSession, args: argparse.Namespace) -> Source:
-    def source(location: str) -> Source:
+    def source(location: str, options: Sequence[tuple[str, str]]) -> Source:
         if location == "warehouse":
             return Warehouse(Folder(spark, args.target))
         if location.startswith("kafka://"):
-            return KafkaSource(spark, location.removeprefix("kafka://"))
+            return KafkaSource(spark, location.removeprefix("kafka://"), dict(options))
         if location.startswith("jdbc:"):
-            return JdbcSource(spark, location)
-        return ParquetSource(spark, location, args.files_per_batch)
+            return JdbcSource(spark, location, dict(options))
+        return ParquetSource(spark, location, args.files_per_batch, args.bytes_per_batch)
 
-    return SplitSource(source(args.source), source(args.dimensions or args.source))
+    topics = source(args.source, args.source_option)
+    return SplitSource(topics, source(args.dimensions, args.dimension_option) if args.dimensions else topics)
 
 
 def _options(args: argparse.Namespace) -> dict[str, object]:
@@ -127,16 +148,17 @@ def _flag(name: str) -> str:
 
 
 def _parser() -> argparse.ArgumentParser:
+    pairs = {"action": "append", "type": setting, "default": [], "metavar": "KEY=VALUE"}
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master, if not set by spark-submit")
-    session.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    session.add_argument("--conf", **pairs, help="a Spark setting")
 
     job = argparse.ArgumentParser(add_help=False, parents=[session])
     job.add_argument("--target", required=True, help="the warehouse folder")
     job.add_argument("--checkpoint", help="folder for progress records (default: inside spark.checkpoint.dir)")
     job.add_argument("--name", help="name of the progress record (default: that of the job)")
     job.add_argument("--every", metavar="INTERVAL", help="keep running with a batch this often, such as '3 seconds'")
-    job.set_defaults(live=False, lateness=Job.lateness)
+    job.set_defaults(live=False, lateness=Job.lateness, max_ahead=None)
 
     parser = argparse.ArgumentParser(prog="lyceum", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -146,9 +168,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("what", choices=JOBS, metavar="JOB")
     run.add_argument("--source", required=True, help="a folder of Parquet inputs, kafka://SERVERS, or 'warehouse'")
     run.add_argument("--dimensions", help="a folder, a jdbc: URL, or 'warehouse' (default: as --source)")
-    run.add_argument("--files-per-batch", type=int, help="work off a backlog of files in batches of this many")
+    run.add_argument("--source-option", **pairs, help="a connector option, such as startingOffsets=earliest")
+    run.add_argument("--dimension-option", **pairs, help="the same for --dimensions, such as password=env:DB_PASSWORD")
+    limit = run.add_mutually_exclusive_group()
+    limit.add_argument("--files-per-batch", type=int, help="work off a backlog of files in batches of this many")
+    limit.add_argument("--bytes-per-batch", type=int, help="or in batches of about this size")
     run.add_argument("--live", action="store_true", help="publish each window once it has closed and drop late rows")
     run.add_argument("--lateness", default=Job.lateness, help="how long a live run waits for late rows")
+    run.add_argument("--max-ahead", type=int, metavar="SECONDS", help="quarantine rows further ahead of the clock")
     for name, settings in JOB_OPTIONS.items():
         run.add_argument(_flag(name), **settings)
 
@@ -169,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     forward.add_argument("what", metavar="OUTPUT", help=f"a daily summary table, or a feed: {', '.join(relay.FEEDS)}")
     destination = forward.add_mutually_exclusive_group(required=True)
     destination.add_argument("--kafka", metavar="SERVERS", help="where to send a feed")
-    destination.add_argument("--jdbc", metavar="URL", help="where to append a summary table")
+    destination.add_argument("--jdbc", metavar="URL", help="where to append a summary table or a feed")
+    forward.add_argument("--option", **pairs, help="a connector option, such as user, password, driver or batchsize")
     forward.add_argument("--topic-prefix", default="", help="put before every topic's name")
     return parser

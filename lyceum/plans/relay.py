@@ -1,4 +1,4 @@
-"""Passing what the warehouse has written on to outside systems: feeds to Kafka, summary tables to a database.
+"""Passing what the warehouse has written on to outside systems: feeds and dimension releases, and summary tables.
 
 Jobs write only to the warehouse, where every record lands exactly once. A relay follows one output with a progress
 record of its own, so an outage outside never holds up a job. Delivery is at least once.
@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,34 +17,55 @@ from lyceum.functions.names import respell, snake_case
 from lyceum.operators.rows import latest_by_key, present
 from lyceum.plans.changelog import exam_upserts, routing
 from lyceum.plans.changelog.facts import FACT_FEEDS
-from lyceum.plans.dimensions import invalidation
+from lyceum.plans.dimensions import invalidation, releases
 from lyceum.plans.traffic import legacy_split, split
 from lyceum.sources.connectors import Sink
-from lyceum.sources.tables import DailyTable, JsonFeeds
+from lyceum.sources.tables import DailyTable, JsonFeeds, PlainTable
 from lyceum.streaming.job import Batch, Job
+from lyceum.streaming.windows import REVISION
 
 MULTI_TOPIC_FEEDS = (split.FEEDS, routing.FEEDS, invalidation.FEED)
 LEGACY_TRAFFIC = "legacy_traffic"
-FEEDS = (*FACT_FEEDS, *MULTI_TOPIC_FEEDS, LEGACY_TRAFFIC, exam_upserts.FEED)
+FEEDS = (*FACT_FEEDS, *MULTI_TOPIC_FEEDS, LEGACY_TRAFFIC, exam_upserts.FEED, releases.FEED)
 
 
 def relay_feed(job: Job, feed: str, sink: Sink, topic_prefix: str = "") -> None:
-    """Send the records of one of :data:`FEEDS` on as ``topic`` and ``value``, with ``key`` for the keyed feed."""
+    """Send the records of one of :data:`FEEDS` on as ``topic`` and ``value``, with ``key`` for a keyed feed."""
 
     def send(batch: Batch) -> None:
         records = batch.rows.withColumn("topic", F.concat(F.lit(topic_prefix), "topic"))
         if "key" in records.columns:
             # Tasks send in no particular order, so only each key's last record of the batch may go out.
-            records = latest_by_key(records, ["key"], ["seq"])
+            records = latest_by_key(records, ["topic", "key"], ["seq"])
         sink.append(records.where(present("topic")).drop("seq"))
 
     job.each_batch(_records(job, feed), send)
 
 
 def relay_summary(job: Job, table: str, sink: Sink, exclude: Sequence[str] = ("event_date",)) -> None:
-    """Append the rows of a daily summary table to ``sink``. Of a republished row, the highest ``ts`` is current."""
-    rows = DailyTable(job.warehouse.dws / table).stream()
-    job.each_batch(respell(rows.drop(*exclude), snake_case), lambda batch: sink.append(batch.rows))
+    """Append to ``sink`` the current rows of a daily summary table that are new or have changed since the last time.
+
+    A version that was replaced in between is never sent. Of a row that is sent again, the highest ``ts`` is current.
+    """
+    summary, marks = DailyTable(job.warehouse.dws / table), job.state / "relayed"
+    if not marks.names():
+        (marks / "-1").create()
+
+    def send() -> None:
+        while (sent := int(marks.names()[0])) < (last := summary.last_batch()):
+            try:
+                rows = summary.read(after=sent)
+                if REVISION in rows.columns:
+                    rows = rows.where(F.col(REVISION) > sent).drop(REVISION)
+                if summary.last_batch() == last:
+                    sink.append(respell(rows.drop(*exclude), snake_case))
+                    (marks / str(sent)).move_to(marks / str(last))
+            except (PySparkException, Py4JJavaError):
+                # If the table has moved on, its writer may have archived a day while it was being read.
+                if summary.last_batch() == last:
+                    raise
+
+    job.repeat(send)
 
 
 def _records(job: Job, feed: str) -> DataFrame:
@@ -55,4 +78,6 @@ def _records(job: Job, feed: str) -> DataFrame:
         return legacy_split.legacy_feeds(job).stream("value string, topic string")
     if feed == exam_upserts.FEED:
         return reader.schema(exam_upserts.RECORD).parquet(folder.path).withColumn("topic", F.lit(feed))
+    if feed == releases.FEED:
+        return releases.keyed_records(PlainTable(folder).stream(releases.RECORD))
     raise KeyError(f"there is no feed named {feed}; choose from {', '.join(FEEDS)}")

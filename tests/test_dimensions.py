@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 
 import pytest
-from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.errors import PySparkException
 
 from lyceum.functions.times import DAY
-from lyceum.plans.changelog import rulebook
 from lyceum.plans.changelog.landing import land_change_log, landed_changes
 from lyceum.plans.changelog.routing import route_changes
+from lyceum.plans.dimensions.backfill import backfill_dimension
 from lyceum.plans.dimensions.exam_lookups import widen_exams
-from lyceum.plans.dimensions.sync import dim_sync_as_coded, dim_sync_job, sync_dimensions
+from lyceum.plans.dimensions.invalidation import publish_stale_keys
+from lyceum.plans.dimensions.releases import FEED, publish_dimensions
+from lyceum.plans.dimensions.sync import (
+    dim_sync_as_coded,
+    dim_sync_job,
+    dimension_cells,
+    sync_dimensions,
+    sync_legacy_dimensions,
+)
 from lyceum.plans.dimensions.users import export_users, merge_users
+from lyceum.plans.relay import relay_feed
+from lyceum.sources.connectors import Sink
 from lyceum.sources.dimension_table import DimensionTable
-from lyceum.sources.tables import JsonFeeds, PlainTable
+from lyceum.sources.schemas import DIMENSIONS
+from lyceum.sources.tables import JsonFeeds, PlainTable, open_table
 from lyceum.streaming.dimension_cache import DimensionCache
 from tests.support import T0, Site, change, rows_of, rule
 
@@ -66,10 +78,66 @@ def test_the_legacy_rules_lose_early_changes_and_strip_values(site):
     assert site.query(dim_sync_as_coded, "row_key", "column_value") == [("2", "css")]
 
 
-def test_too_many_rules_stop_the_job_instead_of_being_cut_off(site, monkeypatch):
-    monkeypatch.setattr(rulebook, "MAX_RULE_EVENTS", 2)
-    with pytest.raises(StreamingQueryException, match="more than 2 rule changes"):
-        synced(site, [rule("c", table) for table in "abc"])
+def test_lines_that_only_look_whole_and_changes_without_a_key_are_set_aside(site):
+    cut_rule, cut_change, keyless = rule("c", "b")[:-1], change("unrouted", id=1)[:-1], change("a", x=1, y=2)
+    assert synced(site, [rule("r", "a", sink_pk="x,y"), cut_rule], [cut_change, keyless]) == {"dim_a": []}
+    set_aside = dict(rows_of(site.job().quarantine.read(), "payload", "reason"))
+    assert set_aside == {cut_rule: "not_object", cut_change: "not_object", keyless: "no_key"}
+
+
+def test_a_long_rule_history_is_folded_into_the_rules_that_are_left(spark, site):
+    history = [rule("u", "a", "id"), rule("c", "b"), rule("d", "b")] * 40_000
+    assert synced(site, history, [change("a", id=1), change("b", id=2)]) == {"dim_a": [{"id": "1"}]}
+    assert open_table(spark, (site.job().state / "rules").path).read().count() == 2
+
+
+@pytest.mark.parametrize("run", [sync_dimensions, sync_legacy_dimensions, route_changes])
+def test_waiting_rules_apply_to_every_change_however_the_files_are_batched(site, run):
+    for line in (rule("r", "a"), rule("c", "b"), rule("u", "a", "id")):
+        site.deliver(config_changes=[line])
+    site.deliver(ods_db=[change("a", id=1), change("b", id=2, name="x")]).deliver(ods_db=[change("a", id=3)])
+
+    def outcome(name: str, files_per_batch: int | None) -> list[tuple]:
+        written = run(site.job(name, files_per_batch, target=str(site.root / name)))
+        return rows_of(written.read() if run is route_changes else dimension_cells(written))
+
+    at_once = outcome("at_once", None)
+    assert len(at_once) >= 3 and outcome("file_by_file", 1) == at_once
+
+
+def test_listing_stale_keys_again_replaces_the_list(site):
+    job = site.deliver(config_changes=[rule("r", "a")], ods_db=[change("a", "update", id=1)]).job()
+    publish_stale_keys(job)
+    assert rows_of(publish_stale_keys(job).parsed("cache_key string"), "cache_key") == [("DIM_A:1",)]
+
+
+def test_a_backfill_keeps_compound_keys_apart_and_upserts_later_changes(site):
+    def run(*keys):
+        reviews = [change("review_info", user_id=user, course_id=course, id=key) for user, course, key in keys]
+        table = backfill_dimension(site.deliver(ods_db=reviews).job())
+        return rows_of(table.attributes(), "user_id", "course_id", "id")
+
+    apart = [("1", "23", "1"), ("12", "3", "2"), ("a", "b,c", "3"), ("a,b", "c", "4")]
+    assert run(*apart, ("1", None, "5")) == apart
+    assert run(("1", "23", "6")) == [("1", "23", "6"), *apart[1:]]
+    assert rows_of(site.job("job_dim_course_review").quarantine.read(), "seq", "reason") == [(5, "no_key")]
+
+
+def test_released_dimensions_can_be_read_plainly_and_only_real_changes_are_sent(spark, site):
+    sink = Sink("parquet", {"path": str(site.root / "sent")})
+
+    def run(*courses):
+        changes = [change("test_paper", "update", id=1, course_id=course) for course in courses]
+        publish_dimensions(site.deliver(ods_db=changes).job())
+        relay_feed(site.job("relay"), FEED, sink)
+        exported = spark.read.parquet(str(site.root / "warehouse" / "export" / "dim_test_paper"))
+        sent = spark.read.parquet(sink.options["path"]).selectExpr("get_json_object(value, '$.course_id')")
+        return rows_of(exported, "id", "course_id"), "".join(course for (course,) in rows_of(sent))
+
+    site.deliver(**{**dict.fromkeys(DIMENSIONS, []), "dim_test_paper": [{"id": "1", "course_id": "a"}]})
+    assert run("x", "b") == ([("1", "b")], "b")
+    assert run("x", "b") == ([("1", "b")], "b")
+    assert run("a") == ([("1", "a")], "ab")
 
 
 def test_a_new_rule_starts_a_new_feed(site):
@@ -131,3 +199,11 @@ def test_the_cache_serves_one_copy_until_the_table_changes_or_the_copy_expires(s
     assert expiring.get("dim_test_paper") is not expiring.get("dim_test_paper")
     synced(site, changes=[change("test_paper", "update", id=1, course_id=20)])
     assert rows_of(cache.get("dim_test_paper", "course_id")) == [("1", "20")]
+
+
+def test_the_cache_sees_a_file_that_is_added_inside_a_partition(site):
+    cache, folder = DimensionCache(site.job().source), site.root / "inputs" / "dim_test_paper.parquet"
+    for count, key in enumerate("pq", 1):
+        elsewhere = Site(site.spark, site.root / key).deliver(dim_test_paper=[{"id": key}])
+        os.renames(next(elsewhere.root.rglob("part-*")), folder / "region=north" / f"{key}.parquet")
+        assert cache.get("dim_test_paper").count() == count

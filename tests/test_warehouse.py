@@ -12,6 +12,7 @@ import pytest
 
 from lyceum.cli import JOBS, main
 from lyceum.functions.times import DAY
+from lyceum.plans import relay
 from lyceum.plans.changelog.exam_upserts import publish_exam_upserts
 from lyceum.plans.registry import QUERIES
 from lyceum.plans.relay import relay_feed, relay_summary
@@ -25,8 +26,9 @@ from tests.support import T0, Site, change, event, frame, rows_of, rule
 
 @pytest.fixture(scope="module")
 def warehouse(spark, tmp_path_factory) -> Site:
-    """A small warehouse that the command line has filled."""
-    site = Site(spark, tmp_path_factory.mktemp("warehouse")).deliver(
+    """A small warehouse that the command line has filled file by file; the rule that it needs is in a later file."""
+    site = Site(spark, tmp_path_factory.mktemp("warehouse")).deliver(config_changes=[rule("d", "test_paper")])
+    site.deliver(
         config_changes=[rule("r", "test_paper", "id,course_id")],
         dim_video_info=[{"id": "v", "chapter_id": "c"}],
         ods_db=[
@@ -38,7 +40,7 @@ def warehouse(spark, tmp_path_factory) -> Site:
     )
     job = site.job()
     folders = ["--source", site.inputs, "--target", job.target, "--checkpoint", job.checkpoint]
-    main(["run", "all", *folders, "--seed", "dim_video_info"], spark)
+    main(["run", "all", *folders, "--seed", "dim_video_info", "--files-per-batch", "1"], spark)
     return site
 
 
@@ -124,6 +126,29 @@ def test_kafka_records_get_the_schema_of_their_input(spark):
     assert (settings["startingOffsets"], settings["kafka.isolation.level"]) == ("earliest", "read_committed")
 
 
+def test_rules_are_read_from_their_snapshot_on_and_all_at_once(spark):
+    source = KafkaSource(spark, "broker.invalid:9092", {"startingOffsets": "latest", "maxOffsetsPerTrigger": "5"})
+    settings = source.settings("config_changes", "latest")
+    assert settings["startingOffsets"] == "earliest" and "maxOffsetsPerTrigger" not in settings
+
+
+def test_connector_options_reach_their_connectors(spark, monkeypatch):
+    # The addresses and the password are made up for the test; nothing connects to them.
+    monkeypatch.setenv("REPORTS_PASSWORD", "made-up")
+    seen, folders = [], ["--target", "unused", "--checkpoint", "unused"]
+    monkeypatch.setitem(JOBS, "visits", lambda job: seen.extend([job.source.topics, job.source.dimensions]))
+    monkeypatch.setattr(relay, "relay_feed", lambda job, feed, sink, prefix: seen.append(sink))
+    sources = ["--source", "kafka://broker.invalid", "--source-option", "startingOffsets=earliest"]
+    sources += ["--dimensions", "jdbc:none", "--dimension-option", "password=env:REPORTS_PASSWORD"]
+    main(["run", "visits", *folders, *sources], spark)
+    main(["relay", "dimension_releases", *folders, "--jdbc", "jdbc:none", "--option", "batchsize=7"], spark)
+    assert [each.options for each in seen] == [
+        {"startingOffsets": "earliest"},
+        {"password": "made-up"},
+        {"url": "jdbc:none", "dbtable": "dimension_releases", "batchsize": "7"},
+    ]
+
+
 def test_database_rows_get_the_schema_of_their_input(spark):
     rows = frame(spark, "ID int, paperTitle string, COURSE_ID bigint, unused string", [(1, "Quiz", 10, "")])
     papers = from_database(rows, "dim_test_paper")
