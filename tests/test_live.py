@@ -26,6 +26,7 @@ WINDOWED = {
     "chapter_viewing": "chapter_video_job",
     "legacy_course_exams": "course_exam_as_coded",
     "legacy_question_stats": "question_stats_as_coded",
+    "legacy_chapter_viewing": "chapter_video_as_coded",
     "answer_check": "exam_answers_join_stream",
     "trending_videos": "trending_videos_stream",
     "error_bursts": "error_burst_stream",
@@ -68,7 +69,7 @@ def test_a_row_from_today_closes_all_past_windows_and_stays_open_itself(request,
 
 def test_a_day_closes_when_the_next_begins_and_drops_its_late_rows(site):
     def run(*exams):
-        table = publish_paper_scores(site.deliver(exam_paper_feed=exams).job(live=True))
+        table = publish_paper_scores(site.deliver(exam_paper_feed=exams).job(live=True, max_ahead=DAY))
         return rows_of(table.read(), "stt", "cheer_up", "better_up", "super_up")
 
     assert run(exam(0.1, "10"), exam(0.2, "NaN"), exam(500_000)) == []
@@ -77,6 +78,11 @@ def test_a_day_closes_when_the_next_begins_and_drops_its_late_rows(site):
     assert rows_of(site.job().quarantine.read(), "seq", "reason") == [(2, "bad_score"), (3, "future_ts")]
 
 
+def test_rows_ahead_of_the_clock_count_unless_the_job_sets_a_limit(site):
+    job = site.deliver(exam_paper_feed=[exam(500_000), exam(500_001)]).job(live=True)
+    assert rows_of(publish_paper_scores(job).read(), "stt", "better_up") == [("3392-12-14 00:00:00", 1)]
+
+
 def test_allowed_lateness_keeps_a_day_open(site):
     job = site.job(live=True, lateness="6 hours")
     for exams in ([exam(0.5), exam(1.1)], [exam(0.6)], [exam(1.3)], [exam(0.7)]):
