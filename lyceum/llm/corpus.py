@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lyceum.llm.tasks import prepare
+from lyceum.session import materialize
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -14,6 +15,7 @@ SCHEMAS = {
     "conversations": "conv_id long, turn long, role string, text string",
 }
 
+DOCUMENT_KEY = "struct<doc_id: long, text_hash: int>"
 FOLDS = 5
 
 
@@ -23,8 +25,8 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def whole_text() -> Column:
-    """The column ``text``, where null counts as empty."""
-    return F.coalesce(F.col("text"), F.lit(""))
+    """The column ``text``, where null counts as empty and bytes that are no UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
 def document_key() -> Column:
@@ -32,17 +34,19 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash"))
 
 
-DOCUMENT_KEY = "struct<doc_id: long, text_hash: int>"
-
-
 def held_out() -> Column:
     """Whether a ``doc_id`` is in the fifth whose labels are only ever used to measure a model; false for null."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
-def lowest_hashes(ids: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows, chosen by ``doc_id`` alone, so that neither row order nor partitioning matters."""
-    return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+def lowest_hashes(rows: DataFrame, limit: int, *columns: str) -> DataFrame:
+    """At most ``limit`` rows, chosen by a hash of ``columns``, so that neither row order nor partitioning matters.
+
+    A threshold first lets about twice as many through, or the final ranking would get ``limit`` rows from every task.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*columns), 1)
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    return rows.where(draw < share * 2.0**63).orderBy(draw).limit(limit)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -52,6 +56,6 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int) -> Data
     """
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("mean"))
     agreed = verdicts.where(F.col("mean").isin(0, 1)).select("doc_id", (F.col("mean") == 1).alias("good"))
-    chosen = lowest_hashes(agreed.join(documents.select("doc_id"), "doc_id", "left_semi"), limit)
+    chosen = lowest_hashes(materialize(agreed.join(documents.select("doc_id"), "doc_id", "left_semi")), limit, "doc_id")
     texts = documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "good").agg(F.min("text").alias("text"))

@@ -62,7 +62,7 @@ def redact_pii(documents: DataFrame, tagger: SpanTagger) -> DataFrame:
         redacted = [_redacted(text, spans) if spans else text for text, spans in zip(strings(texts), found)]
         return {"text": redacted, "n_redacted": [len(spans) for spans in found]}
 
-    return with_computed(documents, redact, "text string, n_redacted long", F.col("text"))
+    return with_computed(documents, redact, "text string, n_redacted long", F.make_valid_utf8("text"))
 
 
 def _all_spans(texts: Sequence[str], tagger: SpanTagger) -> list[list[tuple[str, int, int, bool]]]:
