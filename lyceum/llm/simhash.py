@@ -20,6 +20,7 @@ from lyceum.llm.golay import flips, fuzzy_keys
 from lyceum.llm.ragged import Words, offsets_of, ranges
 from lyceum.llm.tasks import flat_map, spare_name, with_computed
 from lyceum.operators.graph import connected_components
+from lyceum.operators.lookup import lookup
 from lyceum.session import materialize
 
 HASH_SEED = 42
@@ -75,7 +76,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, small_bucket:
 
     keyed = flat_map(fingerprints.select("fingerprint"), key_batch, "fingerprint long, key long")
     sizes = keyed.groupBy("key").agg(F.count("*").alias("members")).where(F.col("members") > 1)
-    buckets = materialize(keyed.join(sizes, "key"))
+    buckets = materialize(lookup(keyed, sizes, "key", missing="drop"))
 
     small = buckets.where(F.col("members") <= small_bucket)
     source, target = (small.select("key", F.col("fingerprint").alias(end)) for end in ("source", "target"))
@@ -111,7 +112,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     no rows.
     """
     prints, leaders = _group(documents, shingle_words, max_distance)
-    grouped = prints.join(leaders, "fingerprint")
+    grouped = lookup(prints, leaders, "fingerprint")
     return grouped.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
@@ -135,4 +136,4 @@ def _group(documents: DataFrame, shingle_words: int, max_distance: int) -> tuple
     component = F.coalesce("component", "fingerprint")
     labelled = distinct.join(labels, "fingerprint", "left").withColumn("component", component)
     leaders = labelled.groupBy("component").agg(F.min("first")["key"].alias("leader"))
-    return prints, labelled.join(leaders, "component").select("fingerprint", "leader")
+    return prints, lookup(labelled, leaders, "component").select("fingerprint", "leader")
