@@ -6,6 +6,7 @@ the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+import argparse
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from lyceum.llm.corpus import read_corpus, whole_text
 from lyceum.llm.mixing import mix_sources, word_count
 from lyceum.llm.pii import fit_pii_tagger, redact_pii
 from lyceum.llm.simhash import drop_near_duplicates
-from lyceum.session import materialize
+from lyceum.session import build_session, materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -73,3 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
