@@ -6,14 +6,16 @@ subquery in ``sources/name.sql``, which reads one of the inputs.
 
 from __future__ import annotations
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 
 def equivalent_sql(query: Callable) -> str | None:
     """One self-contained statement over views named like the inputs; None if SQL cannot state the result."""
-    statement = files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    statement = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return _expand(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
 
