@@ -1,4 +1,4 @@
-"""The command line: run a job, compute a query, read a table, or relay an output to Kafka or a database."""
+"""The command line: run a job, compute a query, read or compact a table, or relay an output to Kafka or a database."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lyceum.plans import relay
 from lyceum.plans.changelog.rulebook import Route
+from lyceum.plans.compaction import ROWS_PER_FILE, compact_feed
 from lyceum.plans.registry import BATCH_JOBS, QUERIES, STREAMING_JOBS
 from lyceum.session import build_session, shared_folder
 from lyceum.sources.connectors import JdbcSource, KafkaSource, Sink
@@ -50,7 +51,7 @@ JOB_OPTIONS = {
     "rule": {"type": rule, "metavar": "JSON", "help": "source_table, sink_table, sink_columns and sink_pk to backfill"},
 }
 QUERY_OPTIONS = {
-    "cutoff": {"type": date.fromisoformat, "metavar": "DATE", "help": "a model learns from the days before this one"},
+    "cutoff": {"type": date.fromisoformat, "metavar": "DATE", "help": "only earlier days are learned or compacted"},
 }
 
 
@@ -66,7 +67,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     spark = spark or _start_session(args)
     spark.streams.resetTerminated()
-    {"run": _run, "query": _query, "read": _read, "relay": _relay}[args.command](spark, args)
+    {"run": _run, "query": _query, "read": _read, "compact": _compact, "relay": _relay}[args.command](spark, args)
     while getattr(args, "every", None) and spark.streams.active:
         # This raises if a query has failed, but also returns at once for those that have merely caught up.
         spark.streams.awaitAnyTermination()
@@ -103,6 +104,10 @@ def _read(spark: SparkSession, args: argparse.Namespace) -> None:
         _deliver(table.read(), args.output)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    compact_feed(open_table(spark, args.what), args.cutoff, args.rows_per_file)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -140,7 +145,8 @@ def _sources(spark: SparkSession, args: argparse.Namespace) -> Source:
 
 
 def _options(args: argparse.Namespace) -> dict[str, object]:
-    return {name: value for name in JOB_OPTIONS | QUERY_OPTIONS if (value := getattr(args, name, None)) is not None}
+    offered = {"run": JOB_OPTIONS, "query": QUERY_OPTIONS}.get(args.command, {})
+    return {name: value for name in offered if (value := getattr(args, name)) is not None}
 
 
 def _flag(name: str) -> str:
@@ -192,6 +198,11 @@ def _parser() -> argparse.ArgumentParser:
     read.add_argument("what", metavar="FOLDER")
     read.add_argument("--superseded", action="store_true", help="instead, list its folders that may be expired")
 
+    compact = commands.add_parser("compact", parents=[session], help="merge the small files of a feed's closed days")
+    compact.add_argument("what", metavar="FOLDER")
+    compact.add_argument("--cutoff", required=True, type=date.fromisoformat, metavar="DATE", help="the first open day")
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, help="how many rows a file should hold")
+
     forward = commands.add_parser("relay", parents=[job], help="pass an output on to Kafka or a database")
     forward.add_argument("what", metavar="OUTPUT", help=f"a daily summary table, or a feed: {', '.join(relay.FEEDS)}")
     destination = forward.add_mutually_exclusive_group(required=True)

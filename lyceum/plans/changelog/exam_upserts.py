@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lyceum.operators.rows import latest_by_key, present
 from lyceum.plans.changelog.facts import EXAM_FIELDS, EXAM_TABLE
 from lyceum.sources.change_log import ROW_CHANGES, table_changes
-from lyceum.sources.folders import Folder
+from lyceum.sources.tables import PlainTable
 from lyceum.streaming.job import Job
 
 FEED = "exam_upserts"
@@ -37,14 +37,11 @@ def latest_exams(records: DataFrame) -> DataFrame:
     )
 
 
-def publish_exam_upserts(job: Job) -> Folder:
+def publish_exam_upserts(job: Job) -> PlainTable:
     """Append every change of an exam to the keyed feed."""
-    feed = job.warehouse.dwd / FEED
-    job.append_files(keyed_exam_records(job.source.stream("ods_db")), feed, "parquet")
-    return feed
+    return job.append_each(job.source.stream("ods_db"), keyed_exam_records, PlainTable(job.warehouse.dwd / FEED))
 
 
 def exam_upsert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed exam feed, read back to its latest record per exam."""
-    feed = publish_exam_upserts(Job.one_off(spark, "exam_upserts", data_dir))
-    return latest_exams(spark.read.schema(RECORD).parquet(feed.path))
+    return latest_exams(publish_exam_upserts(Job.one_off(spark, "exam_upserts", data_dir)).read())

@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lyceum.sources.change_log import table_changes
-from lyceum.sources.warehouse import FEED_PATHS
+from lyceum.sources.tables import PlainTable
+from lyceum.sources.warehouse import ANSWER_FEED, EXAM_FEED
 from lyceum.streaming.job import Job
 
-FACT_FEEDS = (FEED_PATHS["exam_paper_feed"], FEED_PATHS["exam_question_feed"])
+FACT_FEEDS = (EXAM_FEED, ANSWER_FEED)
 
 EXAM_TABLE = "test_exam"
 ANSWER_TABLE = "test_exam_question"
@@ -31,16 +32,16 @@ def answer_facts(lines: DataFrame) -> DataFrame:
     return table_changes(lines, [ANSWER_TABLE], ["insert"], ANSWER_FIELDS).select("seq", *ANSWER_FIELDS, "ts")
 
 
-def publish_exam_facts(job: Job) -> None:
+def publish_exam_facts(job: Job) -> PlainTable:
     """Append inserted exams to the exam-paper feed."""
-    facts = exam_facts(job.source.stream("ods_db"))
-    job.append_files(facts, job.warehouse.dwd / FEED_PATHS["exam_paper_feed"], "json")
+    feed = PlainTable(job.warehouse.dwd / EXAM_FEED, file_format="json")
+    return job.append_each(job.source.stream("ods_db"), exam_facts, feed)
 
 
-def publish_answer_facts(job: Job) -> None:
+def publish_answer_facts(job: Job) -> PlainTable:
     """Append inserted answers to the exam-question feed."""
-    facts = answer_facts(job.source.stream("ods_db"))
-    job.append_files(facts, job.warehouse.dwd / FEED_PATHS["exam_question_feed"], "json")
+    feed = PlainTable(job.warehouse.dwd / ANSWER_FEED, file_format="json")
+    return job.append_each(job.source.stream("ods_db"), answer_facts, feed)
 
 
 def exam_paper_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lyceum.plans import warehouse
+from lyceum.plans import compaction, warehouse
 from lyceum.plans.changelog import exam_upserts, facts, landing, routing
 from lyceum.plans.dimensions import backfill, exam_lookups, invalidation, releases, sync, users
 from lyceum.plans.exams import (
@@ -46,6 +46,7 @@ STREAMING_JOBS: dict[str, Callable[[Job], object]] = {
     "answer_check": answer_check.check_exam_answers,
     "visits": visits.publish_visits,
     "error_bursts": errors.alert_on_error_bursts,
+    "video_reports": compaction.store_video_feed,
     "play_marks": plays.publish_play_marks,
     "trending_videos": dashboard.publish_trending_videos,
     "viewers_today": dashboard.track_viewers_today,
@@ -78,6 +79,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     query.__name__: query
     for query in (
         warehouse.warehouse_run_all,
+        compaction.feed_compaction_job,
         exam_upserts.exam_upsert_feed,
         facts.exam_paper_fact_job,
         facts.exam_question_fact_job,

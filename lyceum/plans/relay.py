@@ -69,15 +69,15 @@ def relay_summary(job: Job, table: str, sink: Sink, exclude: Sequence[str] = ("e
 
 
 def _records(job: Job, feed: str) -> DataFrame:
-    folder, reader = job.warehouse.dwd / feed, job.spark.readStream
+    folder = job.warehouse.dwd / feed
     if feed in FACT_FEEDS:
-        return reader.text(folder.path).withColumn("topic", F.lit(feed))
+        return PlainTable(folder, file_format="text").stream("value string").withColumn("topic", F.lit(feed))
     if feed in MULTI_TOPIC_FEEDS:
         return JsonFeeds(folder).stream("value string, topic string")
     if feed == LEGACY_TRAFFIC:
         return legacy_split.legacy_feeds(job).stream("value string, topic string")
     if feed == exam_upserts.FEED:
-        return reader.schema(exam_upserts.RECORD).parquet(folder.path).withColumn("topic", F.lit(feed))
+        return PlainTable(folder).stream(exam_upserts.RECORD).withColumn("topic", F.lit(feed))
     if feed == releases.FEED:
         return releases.keyed_records(PlainTable(folder).stream(releases.RECORD))
     raise KeyError(f"there is no feed named {feed}; choose from {', '.join(FEEDS)}")

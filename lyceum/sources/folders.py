@@ -52,6 +52,9 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not create {target.path}; is another job writing to the same table?")
 
+    def set_modified(self, epoch_millis: int) -> None:
+        self._file_system.setTimes(self._location, epoch_millis, -1)
+
     def write_note(self, name: str, text: str) -> None:
         """Create a small text file in the folder."""
         stream = self._file_system.create((self / name)._location, False)

@@ -24,6 +24,9 @@ NOTES = "_batch.json"
 ARCHIVE = "_superseded"
 COMPACT_AFTER = 16
 
+# The rename shows that a batch is complete, so it needs no marker file.
+WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 # The local property in which Spark names the running streaming query. The name lasts as long as its progress record.
 STREAMING_QUERY_ID = "sql.streaming.queryId"
 
@@ -57,19 +60,26 @@ class Table(ABC):
         """The number of the batch written last; -1 before the first."""
         return max(self.batches(), default=-1)
 
+    def only_grows(self) -> bool:
+        """Whether the table's job appends to it, and never supersedes a row."""
+        return not {"whole", "replaces", "dropped"} & set(self._last_notes(self.batches()))
+
+    def archive(self, batches: Iterable[int]) -> None:
+        """Take batches that nothing needs any more out of the table."""
+        for batch in batches:
+            self.move_to_archive(self._batch_folder(batch), f"batch-{batch}")
+
     def archive_before(self, batch: int) -> None:
-        """Take the batches below a number, which nothing needs any more, out of the table."""
-        for number in self.batches(batch):
-            self._move_to_archive(self._batch_folder(number), f"batch-{number}")
+        self.archive(self.batches(batch))
+
+    def move_to_archive(self, part: Folder, label: str) -> None:
+        self._archive.create()
+        part.move_to(self._archive / f"{label}-{uuid.uuid4().hex}")
 
     @property
     def _archive(self) -> Folder:
         return self.folder.parent / ARCHIVE / self.folder.name
 
-    def _move_to_archive(self, part: Folder, name: str) -> None:
-        self._archive.create()
-        part.move_to(self._archive / f"{name}-{uuid.uuid4().hex}")
-
     def _commit(self, rows: DataFrame | None, batch: int | None, **notes) -> None:
         """Write one batch unless the same streaming query already has; without a number it becomes the next one."""
         notes["table"] = self._definition()
@@ -77,7 +87,7 @@ class Table(ABC):
 
         def fill(staging: Folder) -> None:
             if rows is not None:
-                rows.write.format(self.file_format).partitionBy(*self.partition_by).save(staging.path)
+                rows.write.partitionBy(*self.partition_by).save(staging.path, self.file_format, **WRITE_OPTIONS)
                 notes["schema"] = rows.schema.jsonValue()
             staging.write_note(NOTES, json.dumps(notes))
 
@@ -202,9 +212,8 @@ class DailyTable(Table):
             return
         current, outdated = self._day_folders(batches[-1])
         for folder in outdated:
-            self._move_to_archive(folder, f"batch-{_batch_of(folder)}-{_day_of(folder)}")
-        for emptied in set(batches[:-1]) - set(map(_batch_of, current)):
-            self._move_to_archive(self._batch_folder(emptied), f"batch-{emptied}")
+            self.move_to_archive(folder, f"batch-{_batch_of(folder)}-{_day_of(folder)}")
+        self.archive(set(batches[:-1]) - set(map(_batch_of, current)))
 
     def read(self, days: Collection[str] | None = None, after: int = -1) -> DataFrame:
         """The current rows: all, or those of some ISO dates, or those written ``after`` a batch."""

@@ -12,10 +12,12 @@ from lyceum.sources.folders import Folder
 from lyceum.sources.inputs import Source, local_frame
 from lyceum.sources.schemas import DIMENSIONS, FEEDS
 
+EXAM_FEED, ANSWER_FEED = "exam_paper", "exam_question"
+
 # Where the jobs that make each fact feed put its JSON records, below the ``dwd`` folder.
 FEED_PATHS = {
-    "exam_paper_feed": "exam_paper",
-    "exam_question_feed": "exam_question",
+    "exam_paper_feed": f"{EXAM_FEED}/batch=*",
+    "exam_question_feed": f"{ANSWER_FEED}/batch=*",
     "video_feed": "traffic/batch=*/topic=video",
 }
 

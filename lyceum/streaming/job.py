@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
@@ -119,11 +119,12 @@ class Job:
         else:
             action()
 
-    def append_files(self, rows: DataFrame, folder: Folder, file_format: str, partition_by: Sequence[str] = ()) -> None:
-        """Append a stream to a folder exactly once, with Spark's own file sink."""
-        if folder.exists() and not (self._progress / "main").exists():
-            raise ValueError(f"{folder.path} was written by a job with another progress record")
-        self.start(rows.writeStream.format(file_format).partitionBy(*partition_by).option("path", folder.path))
+    def append_each(self, rows: DataFrame, shape: Callable[[DataFrame], DataFrame], table: PlainTable) -> PlainTable:
+        """Append what ``shape`` makes of every batch of a stream to a table, exactly once."""
+        if table.batches() and not (self._progress / "main").exists():
+            raise ValueError(f"{table.folder.path} was written by a job with another progress record")
+        self.each_batch(rows, lambda batch: table.append(shape(batch.rows), batch.number))
+        return table
 
     def start(self, writer: DataStreamWriter, step: str = "main") -> None:
         """Start one of the job's queries; wait for its end unless the job keeps running."""

@@ -123,3 +123,22 @@ def test_only_visits_within_thirty_minutes_of_a_new_line_are_merged_again(site,
     table = visits.publish_visits(site.deliver(ods_log=[event("m", 129 * MINUTE)]).job())
     assert [(start / 1000 - T0) / MINUTE for (start,) in merged] == [100, 129]
     assert [count for _, count in rows_of(table.read(), "start_ts", "line_count")] == [1, 2, 1, 1]
+
+
+def test_a_job_and_a_relay_that_keep_running_pass_every_change_on(spark, site):
+    def wait_for(expected: list[tuple]) -> None:
+        deadline = time.monotonic() + 120
+        while len(list(sent.glob("part-*"))) < len(expected) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        assert rows_of(spark.read.parquet(str(sent)), "paper_id") == expected
+
+    sent = site.root / "sent"
+    try:
+        publish_paper_scores(site.deliver(exam_paper_feed=[exam(0)]).job(every="200 milliseconds"))
+        relay_summary(site.job("relay", every="500 milliseconds"), TABLE, Sink("parquet", {"path": str(sent)}))
+        wait_for([("p",)])
+        site.deliver(exam_paper_feed=[exam(0, paper="q")])
+        wait_for([("p",), ("q",)])
+    finally:
+        for query in spark.streams.active:
+            query.stop()

@@ -18,7 +18,8 @@ from lyceum.streaming.job import Job
 from tests.hostile_data import hostile_tables
 from tests.support import T0, Site, assert_same_rows, computed_ahead, duck, rows_of
 
-STREAMED = [name for name in QUERIES if name.endswith(("_job", "_stream", "_as_coded"))] + [
+STATED_IN_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
+STREAMED = [name for name in STATED_IN_SQL if name.endswith(("_job", "_stream", "_as_coded"))] + [
     "change_log_landing",
     "exam_upsert_feed",
     "raw_line_quarantine",
