@@ -27,6 +27,9 @@ SCORE_UNIT = 2.0**-16
 # How much less probable, in nats, a character outside the vocabulary is than the rarest piece.
 UNKNOWN_PENALTY = 10.0
 
+# A longer pre-token shares next to nothing, so its forward pass runs alone instead of over levels of one node each.
+TRIE_DEPTH = 256
+
 _ALPHABET = 0x110000
 _NONE = np.iinfo(np.int64).max
 
@@ -52,6 +55,7 @@ class UnigramModel:
             for character in piece:
                 state = edges.setdefault(state * _ALPHABET + ord(character), len(edges) + 1)
             ends[state] = round(-score / SCORE_UNIT)
+        self._moves, self._ends = edges, ends
         self._edges = np.array([*sorted(edges), _NONE])
         self._targets = np.array([*(edges[edge] for edge in sorted(edges)), 0])
         self._costs = np.full(len(edges) + 1, _NONE)
@@ -63,7 +67,9 @@ class UnigramModel:
         lengths = np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens))
         characters, starts = code_points("".join(pre_tokens)), offsets_of(lengths)
         counts = np.zeros(len(pre_tokens), np.int64)
-        words = np.flatnonzero(lengths)
+        for word in np.flatnonzero(lengths > TRIE_DEPTH):
+            counts[word] = self._forward_alone(pre_tokens[word])
+        words = np.flatnonzero((lengths > 0) & (lengths <= TRIE_DEPTH))
         nodes = np.zeros(len(words), np.int64)
         matches, depth = _Matches(*np.zeros((4, 1), np.int64)), 0
         while len(words):
@@ -99,6 +105,19 @@ class UnigramModel:
         by_node = np.argsort(columns[0], kind="stable")
         return _Matches(*(column[by_node] for column in columns)), best_tokens
 
+    def _forward_alone(self, pre_token: str) -> int:
+        """The count that :meth:`_forward` would reach along the path of one pre-token."""
+        best, matches = (0, 0), []
+        for character in pre_token:
+            code = ord(character)
+            moved = [(self._moves.get(state * _ALPHABET + code), path) for state, path in (*matches, (0, best))]
+            matches = [(state, path) for state, path in moved if state]
+            paths = [(cost + self._ends[state], tokens + 1) for state, (cost, tokens) in matches if state in self._ends]
+            if moved[-1][0] not in self._ends:
+                paths.append((best[0] + self._unknown_cost, best[1] + len(character.encode())))
+            best = min(paths)
+        return best[1]
+
 
 def count_tokens(documents: DataFrame, model: UnigramModel) -> DataFrame:
     """Add ``n_pre_tokens`` and ``n_tokens`` of each whole ``text``, replacing columns of these names.

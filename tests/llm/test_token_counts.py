@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import models
 
+from lyceum.llm import token_counts
 from lyceum.llm.presets import unigram_model
 from lyceum.llm.token_counts import SPACE, UNKNOWN_PENALTY, UnigramModel, count_tokens
 from lyceum.llm.vocabularies import read_piece_scores, tokenizer_file
@@ -36,6 +37,14 @@ def test_counts_equal_segmenting_each_word_alone_and_ties_go_to_fewer_tokens(sco
     assert UnigramModel(scores).count(words).tolist() == [best_count(word, scores) for word in words]
 
 
+def test_a_pre_token_counts_alike_inside_and_outside_the_trie(monkeypatch):
+    model, chance = unigram_model(), random.Random(1)
+    words = [prose(chance, 20).replace(" ", chance.choice(["", "\n", "𠀀"])) for _ in range(200)]
+    shared = model.count(words).tolist()
+    monkeypatch.setattr(token_counts, "TRIE_DEPTH", 0)
+    assert model.count(words).tolist() == shared
+
+
 def test_counts_equal_those_of_an_independent_unigram_tokenizer():
     scores = read_piece_scores(tokenizer_file("piece_bpe_32k.model"))
     rarest = min(scores.values())
