@@ -14,7 +14,7 @@ from random import Random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lyceum.llm.corpus import whole_text
+from lyceum.llm.corpus import lowest_hashes, whole_text
 from lyceum.llm.tagger import TRAINING_WINDOW, LabelledText, Span
 
 # In a shape, # is a digit, N a number up to 255, H a hexadecimal digit, W a word, M a mailbox and D a host name.
@@ -51,11 +51,11 @@ EXCERPT_CHARS = 400
 
 
 def sample_prose(documents: DataFrame, limit: int) -> list[str]:
-    """An excerpt of up to ``EXCERPT_CHARS`` from anywhere in each of at most ``limit`` texts, chosen by hash."""
-    text, draw = whole_text(), F.xxhash64("doc_id", "text")
-    start = F.pmod(draw, F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(0)) + 1).cast("int") + 1
-    excerpts = documents.select(draw.alias("draw"), text.substr(start, F.lit(EXCERPT_CHARS)).alias("excerpt"))
-    return [row.excerpt for row in excerpts.orderBy("draw").limit(limit).select("excerpt").distinct().collect()]
+    """An excerpt of up to ``EXCERPT_CHARS`` from anywhere in each of at most ``limit`` texts, chosen by id."""
+    text = whole_text()
+    start = F.pmod(F.hash(text), F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(0)) + 1) + 1
+    excerpts = documents.select("doc_id", text.substr(start, F.lit(EXCERPT_CHARS)).alias("excerpt"))
+    return sorted({row.excerpt for row in lowest_hashes(excerpts, limit, "doc_id").collect()})
 
 
 def invent_examples(prose: Sequence[str], count: int, seed: int = 0) -> list[LabelledText]:
