@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import chain
 
@@ -21,64 +22,94 @@ from lyceum.llm.utf8 import Utf8Stream
 # The pre-tokens of GPT-2 style vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A worker remembers the transducer's output for this many pre-tokens of up to this many characters.
+REMEMBERED_PIECES, REMEMBERED_LENGTH = 300_000, 40
+
 TOKENS_PER_CHUNK = 4096
 
 
-def encode(documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """Add ``token_ids`` for each whole ``text``, replacing a column of that name.
+class Encoder:
+    """Cuts texts into the matches of ``pattern`` and runs each through the transducer. There are no special tokens."""
 
-    Each match of ``pattern`` is encoded separately, and there are no special tokens. Null and empty texts have no ids.
-    Each row is encoded on its own, so repeated rows stay repeated and no rows give no rows. Nothing is shuffled.
-    """
-    splitter = regex.compile(pattern)
-    if splitter.groups:
-        raise ValueError("the split pattern must not have capturing groups")
-    shared = share(documents.sparkSession, MergeTransducer(ranks))
+    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+        self._splitter, self._machine = regex.compile(pattern), MergeTransducer(ranks)
+        self._remembered: dict[str, bytes] = {}
+        if self._splitter.groups:
+            raise ValueError("the split pattern must not have capturing groups")
 
-    def encode_batch(texts: pa.Array) -> dict:
-        pieces = [splitter.findall(text) for text in strings(texts)]
-        distinct = pa.array(list(chain.from_iterable(pieces)), pa.binary()).dictionary_encode()
-        encodings = pa.array(list(map(shared.value.encode, strings(distinct.dictionary))), pa.list_(pa.int32()))
-        tokens = encodings.take(distinct.indices)
-        offsets = offsets_of(list_lengths(tokens))[offsets_of([len(each) for each in pieces])]
-        return {"token_ids": lists(offsets, tokens.flatten())}
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        known, split = self._remembered.get, self._splitter.findall
+        packed = [b"".join([known(piece) or self._packed(piece) for piece in split(text)]) for text in strings(texts)]
+        return lists(offsets_of([len(ids) // 4 for ids in packed]), np.frombuffer(b"".join(packed), np.int32))
 
-    return with_computed(documents, encode_batch, "token_ids array<int>", whole_text())
+    def _packed(self, piece: str) -> bytes:
+        """The ids of one pre-token as 32-bit integers."""
+        ids = array("i", self._machine.encode(piece.encode())).tobytes()
+        if len(self._remembered) >= REMEMBERED_PIECES:
+            self._remembered.clear()
+        if len(piece) <= REMEMBERED_LENGTH:
+            self._remembered[piece] = ids
+        return ids
 
 
 class Decoder:
     """Turns ids back into text. A null or unknown id reads as U+FFFD, as do bytes that form no character."""
 
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        spellings = ["�".encode()] * (max(ranks.values()) + 2)
+    def __init__(self, ranks: Mapping[bytes, int], tokens_per_chunk: int = TOKENS_PER_CHUNK) -> None:
+        spellings = ["\N{REPLACEMENT CHARACTER}".encode()] * (max(ranks.values()) + 2)
         for token, rank in ranks.items():
             spellings[rank] = token
-        self._spellings = pa.array(spellings, pa.binary())
+        self._spellings, self._tokens_per_chunk = pa.array(spellings, pa.binary()), tokens_per_chunk
 
-    def spell(self, chunks: pa.ListArray) -> list[bytes]:
-        """The bytes of each list of ids."""
-        unknown = len(self._spellings) - 1
-        ids = chunks.flatten().fill_null(unknown).to_numpy()
-        tokens = self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        return strings(pc.binary_join(lists(offsets_of(list_lengths(chunks)), tokens), b""))
+    def __call__(self, token_ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids, which passes through the state machine chunk by chunk."""
+        offsets = offsets_of(list_lengths(token_ids)).tolist()
+        cuts = [range(start, end, self._tokens_per_chunk) for start, end in zip(offsets, offsets[1:])]
+        chunks = iter(self._spell(lists(np.array([*chain(*cuts), offsets[-1]]), token_ids.flatten())))
+        text = Utf8Stream()
+        return ["".join([text.push(next(chunks)) for _ in row]) + text.close() for row in cuts]
 
     def stream(self, chunks: Iterable[Sequence[int]]) -> Iterator[str]:
         """The text that each chunk of ids completes as it arrives, and at last what was left unfinished."""
         text = Utf8Stream()
         for chunk in chunks:
-            yield text.push(*self.spell(pa.array([chunk], pa.list_(pa.int64()))))
+            yield text.push(*self._spell(pa.array([chunk], pa.list_(pa.int64()))))
         yield text.close()
 
+    def _spell(self, chunks: pa.ListArray) -> list[bytes]:
+        unknown = len(self._spellings) - 1
+        ids = chunks.flatten().fill_null(unknown).to_numpy()
+        tokens = self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        return strings(pc.binary_join(lists(offsets_of(list_lengths(chunks)), tokens), b""))
+
+
+def encode(documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Add ``token_ids`` for each whole ``text``, replacing a column of that name.
+
+    Null and empty texts have no ids. Each row is encoded on its own, so repeated rows stay repeated and no rows give no
+    rows. Nothing is shuffled.
+    """
+    shared = share(documents.sparkSession, Encoder(ranks, pattern))
+
+    def encode_batch(texts: pa.Array) -> dict:
+        return {"token_ids": shared.value(texts)}
+
+    return with_computed(documents, encode_batch, "token_ids array<int>", whole_text())
+
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int], tokens_per_chunk: int = TOKENS_PER_CHUNK) -> DataFrame:
     """Add the text ``decoded`` from ``token_ids``, replacing a column of that name. A null list is an empty text."""
-    shared = share(rows.sparkSession, Decoder(ranks))
+    shared = share(rows.sparkSession, Decoder(ranks, tokens_per_chunk))
+    return with_computed(rows, lambda ids: {"decoded": shared.value(ids)}, "decoded string", F.col("token_ids"))
 
-    def decode_batch(token_ids: pa.ListArray) -> dict:
-        offsets = offsets_of(list_lengths(token_ids)).tolist()
-        cuts = [range(start, end, tokens_per_chunk) for start, end in zip(offsets, offsets[1:])]
-        chunks = iter(shared.value.spell(lists(np.array([*chain(*cuts), offsets[-1]]), token_ids.flatten())))
-        text = Utf8Stream()
-        return {"decoded": ["".join([text.push(next(chunks)) for _ in row]) + text.close() for row in cuts]}
 
-    return with_computed(rows, decode_batch, "decoded string", F.col("token_ids"))
+def encode_and_decode(documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode` and then :func:`decode` in one worker, so that the ids do not travel to the JVM and back."""
+    shared = share(documents.sparkSession, (Encoder(ranks, pattern), Decoder(ranks)))
+
+    def both_ways(texts: pa.Array) -> dict:
+        encoder, decoder = shared.value
+        token_ids = encoder(texts)
+        return {"token_ids": token_ids, "decoded": decoder(token_ids)}
+
+    return with_computed(documents, both_ways, "token_ids array<int>, decoded string", whole_text())

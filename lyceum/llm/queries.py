@@ -27,8 +27,7 @@ def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of byte-level BPE tokens, and digests of their ids and of the text they decode to."""
-    ranks = presets.byte_ranks()
-    return bpe.decode(bpe.encode(read_corpus(spark, data_dir, "documents"), ranks), ranks).select(
+    return bpe.encode_and_decode(read_corpus(spark, data_dir, "documents"), presets.byte_ranks()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

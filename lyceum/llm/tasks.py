@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from lyceum.session import configure
 
 # A batch is closed once it holds this much, so a task's memory follows this figure or else its longest text.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 512 << 10
 
 # The code of this package travels with its tasks, so executors do not need it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])

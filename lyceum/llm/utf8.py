@@ -58,4 +58,4 @@ class Utf8Stream:
     def close(self) -> str:
         """U+FFFD if the stream ended inside a character. The stream can then be used anew."""
         unfinished, self._unfinished = self._unfinished, b""
-        return "�" if unfinished else ""
+        return "\N{REPLACEMENT CHARACTER}" if unfinished else ""
