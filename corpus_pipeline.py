@@ -48,8 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its ``token_ids``, none for a null text, and tell by decoding whether they are ``lossless``."""
-    ranks = presets.byte_ranks()
-    return bpe.decode(bpe.encode(docs.select(COLUMNS), ranks), ranks).select(
+    return bpe.encode_and_decode(docs.select(COLUMNS), presets.byte_ranks()).select(
         "doc_id",
         "lang",
         "source",
