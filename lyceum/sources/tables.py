@@ -23,6 +23,7 @@ from lyceum.sources.folders import Folder
 NOTES = "_batch.json"
 ARCHIVE = "_superseded"
 COMPACT_AFTER = 16
+KEY_BUCKETS = 32
 
 # The rename shows that a batch is complete, so it needs no marker file.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
@@ -80,14 +81,15 @@ class Table(ABC):
     def _archive(self) -> Folder:
         return self.folder.parent / ARCHIVE / self.folder.name
 
-    def _commit(self, rows: DataFrame | None, batch: int | None, **notes) -> None:
+    def _commit(self, rows: DataFrame | None, batch: int | None, layout: Sequence[str] = (), **notes) -> None:
         """Write one batch unless the same streaming query already has; without a number it becomes the next one."""
         notes["table"] = self._definition()
         notes["writer"] = self.folder.spark.sparkContext.getLocalProperty(STREAMING_QUERY_ID)
 
         def fill(staging: Folder) -> None:
             if rows is not None:
-                rows.write.partitionBy(*self.partition_by).save(staging.path, self.file_format, **WRITE_OPTIONS)
+                writer = rows.write.partitionBy(*self.partition_by, *layout)
+                writer.save(staging.path, self.file_format, **WRITE_OPTIONS)
                 notes["schema"] = rows.schema.jsonValue()
             staging.write_note(NOTES, json.dumps(notes))
 
@@ -243,7 +245,8 @@ class KeyedTable(Table):
     """One row per key: the one with the highest ``order``, and among equals the one written last.
 
     An upsert writes only its own rows. After ``COMPACT_AFTER`` of them the next one writes the whole table, so
-    a reader never merges more than that many batches.
+    a reader never merges more than that many batches. That copy is laid out by a hash bucket of the first key column,
+    and :meth:`recall` opens only the buckets that it needs.
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str], order: Sequence[str] = ()):
@@ -268,7 +271,8 @@ class KeyedTable(Table):
         rows, current = _stamped(rows, batch, deleted), self._current(batch)
         if len(current) > COMPACT_AFTER:
             merged = self._latest(union_all(self._stack(current), rows))
-            self._commit(merged.where(~F.col("_deleted")), batch, whole=True)
+            bucketed = merged.where(~F.col("_deleted")).withColumn("_bucket", self._bucket())
+            self._commit(bucketed.hint("rebalance", "_bucket"), batch, ["_bucket"], whole=True)
             self.archive_before(current[0])
         else:
             self._commit(rows, batch, whole=not current)
@@ -308,10 +312,17 @@ class KeyedTable(Table):
     def _merge(self, batches: Sequence[int], wanted: DataFrame | None = None) -> DataFrame:
         rows = self._stack(batches)
         if wanted is not None:
+            if "_bucket" in rows.columns and self.keys[0] in wanted.columns:
+                needed = [row[0] for row in wanted.select(self._bucket()).distinct().collect()]
+                rows = rows.where(F.isnull("_bucket") | F.col("_bucket").isin(needed))
             rows = rows.join(wanted, wanted.columns, "left_semi")
         if len(batches) > 1:
             rows = self._latest(rows)
-        return rows.where(~F.col("_deleted")).drop("_batch", "_deleted")
+        return rows.where(~F.col("_deleted")).drop("_batch", "_deleted", "_bucket")
+
+    def _bucket(self) -> Column:
+        # Spark shuffles by another hash, so a bucket's rows are not all in one partition.
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(KEY_BUCKETS))
 
     def _definition(self) -> dict:
         return {"kind": "keyed", "keys": self.keys, "order": self.order}

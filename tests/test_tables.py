@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from datetime import date
 
@@ -101,6 +102,16 @@ def test_upserts_and_deletes_survive_compaction(spark, folder, monkeypatch):
     assert dict(after_expiry(table)) == expected
 
 
+def test_a_recall_opens_only_the_buckets_of_its_keys(spark, folder, monkeypatch, capsys):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 0)
+    table = KeyedTable(folder, ["id"]).replace(spark.range(500))
+    table.upsert(spark.range(500, 501))
+    recalled = table.recall(spark.range(7, 8), before=2)
+    recalled.explain("formatted")
+    assert re.search(r"PartitionFilters: .*_bucket#\d+L = \d+", capsys.readouterr().out)
+    assert rows_of(recalled) == [(7,)] and table.read().count() == 501
+
+
 def test_the_order_column_outranks_the_time_of_writing(spark, folder):
     table = KeyedTable(folder, ["key"], order=["seq"])
     table.upsert(frame(spark, "key string, seq int", [("a", 5), ("b", 1)]))
