@@ -48,7 +48,9 @@ def remove_repeats(
 
     requests = _requests(occurrences, crowd).toDF(key, spans)
     # Rows are sorted so that a repeated task forms the same batches, and with them the same routes.
-    wanted = keyed.join(requests, key).sortWithinPartitions(key).select("text", F.col(spans).alias("requests"))
+    wanted = keyed.join(requests, key).sortWithinPartitions(key)
+    # With the id, this join reads the same columns as the last one usually does, and the two share one shuffle.
+    wanted = wanted.select("doc_id", "text", F.col(spans).alias("requests"))
     fields = "route long, anchor long, digest long, offset int, words string"
     excerpts = flat_map(wanted, lambda batch: _excerpts(batch, min_words), fields)
 
