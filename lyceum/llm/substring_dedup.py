@@ -23,6 +23,7 @@ from lyceum.llm.passages import cut_passages, hash_all, stirred
 from lyceum.llm.ragged import Words, covered, list_lengths, lists, offsets_of, owners, ranges, row_sums
 from lyceum.llm.rlz import long_factors
 from lyceum.llm.tasks import flat_map, map_groups, spare_name, with_computed
+from lyceum.operators.lookup import lookup
 from lyceum.session import materialize
 
 PASSAGE = ["anchor", "digest"]
@@ -75,7 +76,7 @@ def _shared_passages(texts: DataFrame, min_words: int) -> DataFrame:
     anchors = flat_map(texts, describe, "anchor long, anchor_count int")
     shared = anchors.groupBy("anchor").agg(F.sum("anchor_count").alias("places")).where(F.col("places") > 1)
     passages = flat_map(texts, describe, f"anchor long, digest long, key {DOCUMENT_KEY}, start int, length int")
-    return passages.join(shared, "anchor", "left_semi")
+    return lookup(passages, shared.select("anchor"), "anchor", missing="drop")
 
 
 def _requests(occurrences: DataFrame, crowd: int) -> DataFrame:
@@ -83,7 +84,7 @@ def _requests(occurrences: DataFrame, crowd: int) -> DataFrame:
     place = F.struct("key", "start", "length")
     distinct = occurrences.groupBy(*PASSAGE).agg(F.array_distinct(F.array(F.min(place), F.max(place))).alias("places"))
     variants = occurrences.groupBy("anchor").agg(F.count_distinct("digest").alias("variants"))
-    marked = distinct.join(variants.where(F.col("variants") > crowd), "anchor", "left")
+    marked = lookup(distinct, variants.where(F.col("variants") > crowd), "anchor")
     each = marked.select(*PASSAGE, F.col("variants").isNotNull().alias("crowded"), F.inline("places"))
     return each.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "length", *PASSAGE, "crowded"))))
 
