@@ -10,7 +10,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 from secrets import token_hex
 from typing import Literal
@@ -22,8 +22,8 @@ Decimals = Literal["rare", "common", "irrelevant", "marked"]
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "trouble"}
 
-# No line can know these, so none can imitate the frame around it or a marked number. They never reach a result.
-_OPENING, _CLOSING, _NUMBER_MARK = (f"~{token_hex(8)}" for _ in range(3))
+# No line can know these, so none can imitate the frame around it or a mark. They never reach a result.
+_OPENING, _CLOSING, _MARK = (f"~{token_hex(8)}" for _ in range(3))
 
 _UP_TO_FRAGILE_NUMBER = r"""(?x) \G
     ( (?: " [^"\\]* (?: \\. [^"\\]* )*+ "                       # whole tokens that stay as they are: strings,
@@ -32,7 +32,8 @@ _UP_TO_FRAGILE_NUMBER = r"""(?x) \G
       )*+ )
     ( -? (?: 0 | [1-9][0-9]*+ ) (?: \.[0-9]++ )? (?: [eE][+-]?[0-9]++ )? ) (?= \s*+ [,}\]] )
 """
-_SIGN_OF_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-?[0-9]++[.eE]|-0|-?[0-9]{19})"
+_OPENING_BRACE = r"(?:\{|\\u007[bB])"
+_MAY_NEED_MARKS = rf'[:,\[]\s*+(?:-?[0-9]++[.eE]|-0|-?[0-9]{{19}}|"{_OPENING_BRACE})'
 
 
 def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -45,19 +46,24 @@ def quote_numbers(text: Column, mark: str = "") -> Column:
     return F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{mark}$2"')
 
 
-def mark_numbers(text: Column) -> Column:
-    """JSON text that can be parsed and written again without any number being respelled."""
-    return F.when(text.rlike(_SIGN_OF_FRAGILE_NUMBER), quote_numbers(text, _NUMBER_MARK)).otherwise(text)
+def marked(text: Column) -> Column:
+    """JSON text from which pieces can be cut as text, since neither of two confusions can arise.
+
+    Fragile numbers become marked strings, and a string that begins like an object gets the mark too.
+    """
+    with_marks = quote_numbers(F.regexp_replace(text, f'"(?={_OPENING_BRACE})', f'"{_MARK}'), _MARK)
+    return F.when(text.rlike(_MAY_NEED_MARKS), with_marks).otherwise(text)
 
 
-def restore_numbers(text: Column) -> Column:
-    """Undo :func:`mark_numbers` in JSON text."""
-    return F.when(text.contains(_NUMBER_MARK), F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")).otherwise(text)
+def restored(text: Column) -> Column:
+    """Undo :func:`marked` in JSON text."""
+    without_marks = F.regexp_replace(text, f'"{_MARK}([-+.eE0-9]+)"|{_MARK}', "$1")
+    return F.when(text.contains(_MARK), without_marks).otherwise(text)
 
 
 def unmarked(value: Column) -> Column:
-    """A string or variant that was parsed from marked text, as text; a number is as it was written."""
-    return F.replace(value.cast("string"), F.lit(_NUMBER_MARK))
+    """A scalar that was parsed from marked text, with a number as it was written."""
+    return F.replace(value, F.lit(_MARK))
 
 
 def with_object(lines: DataFrame, schema: str, decimals: Decimals = "rare", text: str = "payload") -> DataFrame:
@@ -65,9 +71,16 @@ def with_object(lines: DataFrame, schema: str, decimals: Decimals = "rare", text
 
     String fields take any scalar as text, a number as it was written. A member of another shape than the schema
     declares is null. Whether ``decimals``, or other dots, are "rare" or "common" in the wanted fields only affects
-    speed. If they are "irrelevant", which is fastest, their spelling may change. Lines that are to be written as JSON
-    again are read with their numbers "marked".
+    speed. If they are "irrelevant", which is fastest, their spelling may change. Lines whose pieces are to be written
+    as JSON again are read "marked".
     """
+    quick, checked, whole = _reading_steps(schema, decimals, text)
+    return evaluated_once(evaluated_once(lines, "line", quick), "line", checked).withColumn("line", whole)
+
+
+@cache
+def _reading_steps(schema: str, decimals: Decimals, text: str) -> tuple[Column, Column, Column]:
+    """The three successive values of ``line``. A running job needs the same ones for every batch."""
     frame = f"frame map<string, array<{schema}>>"
     raw, line = F.col(text), F.col("line")
     found = line.frame[_OPENING]
@@ -77,20 +90,19 @@ def with_object(lines: DataFrame, schema: str, decimals: Decimals = "rare", text
 
     doubtful = line.trouble.isNotNull()
     if decimals == "rare":
-        minus_zero = raw.contains("-0") & reduce(or_, (raw.contains(f"-0{end}") for end in ",} \t\r\n"))
+        minus_zero = raw.contains("-0") & raw.rlike(r"-0[,}\s]")
         doubtful |= found.cast("string").rlike(r"\.|Infinity") | minus_zero
-    exact = framed(mark_numbers(raw) if decimals == "marked" else quote_numbers(raw))
+    exact = framed(marked(raw) if decimals == "marked" else quote_numbers(raw))
     quick = F.from_json(exact if decimals in ("common", "marked") else framed(raw), f"{frame}, trouble string", _STRICT)
     careful = F.try_variant_get(F.try_parse_json(exact), "$", f"struct<{frame}>")
-    lines = evaluated_once(lines, "line", quick)
-    lines = evaluated_once(lines, "line", F.when(doubtful, careful).otherwise(line.dropFields("trouble")))
     is_whole = (F.size(line.frame) == 2) & line.frame[_CLOSING].isNotNull() & (F.size(found) == 1)
-    return lines.withColumn("line", F.when(is_whole, F.get(found, 0)))
+    return quick, F.when(doubtful, careful).otherwise(line.dropFields("trouble")), F.when(is_whole, F.get(found, 0))
 
 
-def malformed(lines: DataFrame) -> DataFrame:
-    """The lines that are not one strict JSON object. No member is read, so this is the cheapest full check."""
-    return with_object(lines, "struct<>", "irrelevant").where(F.isnull("line")).drop("line")
+def wanted_or_malformed(lines: DataFrame, wanted: Column) -> DataFrame:
+    """The ``wanted`` lines, unparsed, and any others that are not one strict JSON object. No member is read."""
+    others = evaluated_once(lines, "_other", F.when(~wanted, F.col("payload")))
+    return with_object(others, "struct<>", "irrelevant", "_other").where(F.isnull("line")).drop("line", "_other")
 
 
 def may_hold_string(text: Column, values: Iterable[str]) -> Column:

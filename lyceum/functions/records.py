@@ -1,44 +1,65 @@
-"""Building JSON records from the members of other JSON objects, keeping every value's type and spelling.
+"""Building JSON records from pieces of other JSON, keeping every member's type and spelling.
 
-An object is held as a map of ``MEMBERS``, parsed from text with marked numbers (see :mod:`lyceum.functions.json`).
+Members are strung together as text, and only a record in which a name turns out to repeat is parsed again. The pieces
+come from marked text (see :func:`lyceum.functions.json.marked`).
 """
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lyceum.functions.json import evaluated_once, restore_numbers
+from lyceum.functions.json import evaluated_once, restored, unmarked
+
+
+def if_object(piece: Column) -> Column:
+    """The text of a member's value if that is an object, otherwise null."""
+    return F.when(piece.startswith("{"), piece)
+
 
-MEMBERS = "map<string,variant>"
+def scalar(json_object: Column, name: str) -> Column:
+    """One member's value as text. An object that cannot have the member is not parsed."""
+    return F.when(json_object.contains(f'"{name}":'), unmarked(F.from_json(json_object, f"{name} string")[name]))
 
 
-def members(**values: Column) -> Column:
-    """An object of the given scalars or variants."""
-    entries = ((F.lit(name), value.cast("variant")) for name, value in values.items())
-    return F.create_map(*chain(*entries)).cast(MEMBERS)
+def member(name: str, json: Column) -> Column:
+    """One member, whose value is an integer or JSON text; null if that is."""
+    return F.concat(F.lit(f'"{name}":'), json.cast("string"))
 
 
-def merged(*objects: Column) -> Column:
-    """The members of all objects that are not null. Where a name repeats, the last value counts."""
-    return F.map_concat(*(F.coalesce(each, members()) for each in objects))
+def members_of(json_object: Column) -> Column:
+    """What stands between the braces of a compact JSON object; null if nothing does."""
+    size = F.octet_length(json_object) - 2
+    return F.when(size > 0, F.substr(json_object.cast("binary"), F.lit(2), size).cast("string"))
 
 
-def nested(json_object: Column) -> Column:
-    """An object as the value of a member."""
-    return F.to_variant_object(merged(json_object))
+def object_from(*members: Column) -> Column:
+    """An object made of members, or arrays of them, skipping nulls. Where names repeat, the last one counts."""
+    return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
 
 
-def without(json_object: Column, *names: Column | str) -> Column:
-    return F.map_filter(json_object, lambda name, _: ~name.isin(*names))
+def only(json_object: Column, *names: str) -> Column:
+    """An object of just the named members, which are null if they are absent."""
+    schema = ", ".join(f"{name} variant" for name in names)
+    return F.to_json(F.from_json(json_object, schema), {"ignoreNullFields": "false"})
 
 
-def without_nulls(json_object: Column) -> Column:
-    return F.map_filter(json_object, lambda _, value: value.isNotNull() & ~F.is_variant_null(value))
+def rebuilt(record: Column, without: tuple[str, ...] = (), keep_nulls: bool = True) -> Column:
+    """An object with each name once, less the members named in ``without``."""
+    members = F.map_concat(F.from_json(record, "map<string,variant>"))
+    if without:
+        members = F.map_filter(members, lambda name, _: ~name.isin(*without))
+    if not keep_nulls:
+        members = F.map_filter(members, lambda _, value: ~F.is_variant_null(value))
+    return F.to_json(members)
 
 
-def with_value(rows: DataFrame, record: Column) -> DataFrame:
-    """Add ``value``, the JSON text of an object."""
-    return evaluated_once(rows, "value", F.to_json(record)).withColumn("value", restore_numbers(F.col("value")))
+def with_value(rows: DataFrame, record: Column, keep_nulls: bool = True) -> DataFrame:
+    """Add ``value``: the finished text of a ``record`` that was put together from marked pieces."""
+    value, names = F.col("value"), F.col("_names")
+    rows = evaluated_once(evaluated_once(rows, "value", record), "_names", F.json_object_keys(value))
+    untidy = F.size(F.array_distinct(names)) < F.size(names)
+    if not keep_nulls:
+        untidy |= value.contains(":null")
+    rows = rows.withColumn("value", F.when(untidy, rebuilt(value, keep_nulls=keep_nulls)).otherwise(value))
+    return rows.withColumn("value", restored(value)).drop("_names")

@@ -12,7 +12,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lyceum.functions.json import malformed, may_hold_string
+from lyceum.functions.json import may_hold_string, wanted_or_malformed
 from lyceum.operators.lookup import lookup
 from lyceum.operators.rows import latest_by_key, screen, spread, union_all
 from lyceum.sources.change_log import UPSERTS, is_site_change, parse_changes
@@ -61,9 +61,7 @@ class Routing:
         that depend on it. Under the others, ``seq`` alone orders the changes.
         """
         named = may_hold_string(F.col("payload"), sorted({route.source_table for route in self.routes}))
-        relevant = F.coalesce(~F.col("is_config") & named, F.lit(False))
-        lines = spread(lines)
-        parsed = parse_changes(union_all(lines.where(relevant), malformed(lines.where(~relevant))))
+        parsed = parse_changes(wanted_or_malformed(spread(lines), ~F.col("is_config") & named))
 
         arrival, since, until = F.unix_micros("arrived_at"), F.col("since"), F.col("until")
         in_period = (since.isNull() | (since <= arrival)) & (until.isNull() | (arrival < until))

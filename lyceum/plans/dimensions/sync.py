@@ -20,6 +20,7 @@ from lyceum.functions.json import evaluated_once
 from lyceum.operators.rows import latest_by_key, present, union_all
 from lyceum.plans.changelog.rulebook import Route, Routing, Rulebook, rules_and_changes
 from lyceum.plans.dimensions import invalidation
+from lyceum.session import concurrently
 from lyceum.sources.change_log import RELOAD_PREFIX, UPSERTS, is_site_change, parse_changes
 from lyceum.sources.dimension_table import CELL, DimensionTable, rows_from_changes, rows_from_snapshot
 from lyceum.sources.folders import Folder
@@ -74,7 +75,7 @@ def latest_rows(keyed: DataFrame) -> DataFrame:
 def dimension_cells(folder: Folder) -> DataFrame:
     """The contents of all dimension tables in a folder, one row per stored value."""
     nothing = local_frame(folder.spark, [], CELL)
-    return union_all(nothing, *(table.cells() for table in DimensionTable.all_in(folder)))
+    return union_all(nothing, *concurrently(folder.spark, DimensionTable.cells, DimensionTable.all_in(folder)))
 
 
 def dim_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,18 +104,20 @@ def _sync(
     changed = {row.sink_table for row in latest.select("sink_table").distinct().collect()}
     wanted = {route.sink_table for route in routing.routes if route.in_force} | changed | set(seeds)
 
-    for name in {*wanted, *reset} - {None}:
+    def store(name: str) -> None:
         table = DimensionTable(warehouse.dim, name)
         rows = rows_from_changes(latest.where(F.col("sink_table") == name), _columns_of(name, routing.routes))
         if name not in wanted:
             table.drop(batch.number)
         elif name in seeds:
             untouched = rows_from_snapshot(seeds[name]).join(rows, "_key", "left_anti")
-            batch.write(table.replace, union_all(rows, untouched))
+            table.replace(union_all(rows, untouched), batch.number)
         elif name in reset or not table.exists(batch.number):
-            batch.write(table.replace, rows)
+            table.replace(rows, batch.number)
         elif name in changed:
-            batch.write(table.upsert, rows)
+            table.upsert(rows, batch.number)
+
+    concurrently(lines.sparkSession, store, {*wanted, *reset} - {None})
 
 
 def _columns_of(table: str, routes: Sequence[Route]) -> list[str]:

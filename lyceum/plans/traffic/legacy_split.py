@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lyceum.functions.json import with_object
 from lyceum.functions.numbers import integer
-from lyceum.functions.records import members, merged, with_value, without_nulls
+from lyceum.functions.records import if_object, member, members_of, object_from, with_value
 from lyceum.operators.rows import present
 from lyceum.plans.traffic.first_visits import accept_flags, correct_flags_the_legacy_way
 from lyceum.plans.traffic.split import FEEDS, TOPICS, whole_events
@@ -21,22 +21,22 @@ from lyceum.streaming.job import Batch, Job
 
 def legacy_records(events: DataFrame) -> DataFrame:
     """The ``topic`` and JSON ``value`` of at most one record per line and topic. Later fields win; nulls go."""
-    common, ts = F.col("common"), members(ts=F.col("ts"))
+    common, ts = F.col("common"), member("ts", F.col("ts"))
 
     def all_elements(part: str) -> Column:
-        return F.aggregate(part, members(), lambda so_far, element: merged(so_far, element))
+        return F.transform(part, lambda element: members_of(if_object(element)))
 
     shapes = {
-        "start": [F.col("start")],
-        "display": [all_elements("displays"), ts, common],
-        "action": [all_elements("actions"), common],
-        "video": [common, ts, F.col("appVideo")],
-        "page": [common, ts],
-        "err": [F.col("err")],
+        "start": F.col("start"),
+        "display": object_from(all_elements("displays"), ts, common),
+        "action": object_from(all_elements("actions"), common),
+        "video": object_from(common, ts, members_of(F.col("appVideo"))),
+        "page": object_from(common, ts),
+        "err": F.col("err"),
     }
-    records = F.array(*(F.when(F.isnotnull(TOPICS[name].part), merged(*objects)) for name, objects in shapes.items()))
+    records = F.array(*(F.when(F.isnotnull(TOPICS[name].part), record) for name, record in shapes.items()))
     reached = events.select("seq", F.inline(F.arrays_zip(F.lit(list(shapes)), records)).alias("topic", "record"))
-    return with_value(reached.where(present("record")), without_nulls(F.col("record"))).drop("record")
+    return with_value(reached.where(present("record")), F.col("record"), keep_nulls=False).drop("record")
 
 
 def legacy_feeds(job: Job) -> PlainTable:

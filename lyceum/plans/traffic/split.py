@@ -6,16 +6,17 @@ cached: first only for devices and flags, and then whole, straight from the sour
 
 from __future__ import annotations
 
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lyceum.functions.json import evaluated_once, mark_numbers, unmarked, with_object
+from lyceum.functions.json import evaluated_once, marked, unmarked, with_object
 from lyceum.functions.numbers import integer
-from lyceum.functions.records import MEMBERS, members, merged, nested, with_value, without
+from lyceum.functions.records import if_object, member, members_of, object_from, only, rebuilt, scalar, with_value
 from lyceum.functions.times import MILLIS, on_calendar
-from lyceum.operators.rows import present, spread, union_all
+from lyceum.operators.rows import spread, union_all
 from lyceum.plans.traffic.first_visits import NEW, RETURNING, accept_flags, false_claims
 from lyceum.sources.behaviour_log import ARRAY_PARTS
 from lyceum.sources.tables import JsonFeeds
@@ -24,9 +25,9 @@ from lyceum.streaming.job import Batch, Job
 FEEDS = "traffic"
 FLAT_PARTS = ("page", "appVideo", *ARRAY_PARTS)
 
-WHOLE_LINE = f"""struct<
-    ts string, common {MEMBERS}, start {MEMBERS}, page {MEMBERS}, appVideo {MEMBERS},
-    displays array<{MEMBERS}>, actions array<{MEMBERS}>, err struct<>
+PART_TEXTS = """struct<
+    ts string, common string, start string, page string, appVideo string, err string,
+    displays array<string>, actions array<string>
 >"""
 
 
@@ -56,27 +57,15 @@ def with_refusals(lines: DataFrame, refused: DataFrame) -> DataFrame:
 
 
 def whole_events(lines: DataFrame, refused: DataFrame | None = None, dated: bool = True) -> DataFrame:
-    """The usable lines with ``seq``, ``ts``, ``common`` and their parts as objects; ``refused`` flags are turned off.
+    """Usable lines with ``seq``, ``ts``, the members of ``common`` and the parts as JSON; ``refused`` flags are off.
 
     ``err`` is the whole line, still nested, without the parts that have feeds of their own.
     """
-    lines, line = spread(lines.select("seq", "payload")), F.col("line")
+    lines = spread(lines.select("seq", "payload"))
     lines = lines.withColumn("is_refused", F.lit(False)) if refused is None else with_refusals(lines, refused)
-    timed = evaluated_once(with_object(lines, WHOLE_LINE, "marked"), "ts", integer(unmarked(line.ts)))
-    correction = F.when(F.col("is_refused"), members(is_new=F.lit(RETURNING)))
-    events = evaluated_once(timed, "common", merged(line.common, correction))
-
-    rest = without(F.from_json(mark_numbers(F.col("payload")), MEMBERS), *FLAT_PARTS)
-    report = F.when(line.err.isNotNull(), merged(rest, members(common=nested(F.col("common")))))
-    parts = {**{part: line[part] for part in FLAT_PARTS}, "err": report}
-    has_time = F.isnotnull(on_calendar("ts", MILLIS) if dated else "ts")
-    return events.where(has_time & F.col("common")["mid"].cast("string").isNotNull()).select(
-        "seq",
-        "ts",
-        "common",
-        "line.start",
-        *(F.when(line.start.isNull(), value).alias(part) for part, value in parts.items()),
-    )
+    timed = evaluated_once(with_object(lines, PART_TEXTS, "marked"), "ts", integer(unmarked(F.col("line.ts"))))
+    usable = timed.where(F.isnotnull(on_calendar("ts", MILLIS) if dated else "ts") & _has_device())
+    return evaluated_once(usable, "redone", _redone()).select("seq", "ts", F.inline(F.array(_pieces())))
 
 
 def traffic_records(events: DataFrame) -> DataFrame:
@@ -86,20 +75,9 @@ def traffic_records(events: DataFrame) -> DataFrame:
     ``element_no``, which identify it. If names clash, the device and flag are the line's and the subject the part's.
     An error record keeps ``common`` and ``err`` nested, with the device and flag beside them.
     """
-    part, common, subject = F.col("part"), F.col("common"), F.col("subject")
-    parts = (
-        events.select("seq", "ts", "common", F.inline(F.array(*map(_objects, TOPICS))))
-        .select("*", F.posexplode("objects").alias("element_no", "part"))
-        .where(present("part"))
-    )
-    is_error = F.col("topic") == "err"
-    shared = F.when(F.map_contains_key(common, subject), without(common, subject)).otherwise(common)
-    needs_identity = is_error | F.map_contains_key(part, "mid") | F.map_contains_key(part, "is_new")
-    identity = F.when(needs_identity, members(mid=common["mid"], is_new=common["is_new"]))
-    own_ts = F.when(F.col("is_element") & F.map_contains_key(part, "ts"), merged(part)["ts"])
-    ts = F.when(integer(unmarked(own_ts)).isNotNull(), own_ts).otherwise(F.col("ts").cast("variant"))
-    stamps = members(ts=ts, line_seq=F.col("seq"), element_no=F.col("element_no"))
-    return with_value(parts, merged(F.when(~is_error, shared), part, identity, stamps)).select("topic", "value")
+    parts = events.select("seq", "ts", "common", F.inline(F.array(*map(_objects, TOPICS))))
+    elements = parts.select("*", F.posexplode("objects").alias("element_no", "part"))
+    return with_value(elements.where(if_object(F.col("part")).isNotNull()), _record()).select("topic", "value")
 
 
 def split_traffic(job: Job) -> JsonFeeds:
@@ -129,8 +107,49 @@ def traffic_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_index(split_traffic(Job.one_off(spark, "traffic_split", data_dir)))
 
 
+def _has_device() -> Column:
+    """Whether ``common`` has a ``mid``. In the usual flat object without nulls, its name tells without parsing."""
+    common = F.col("line.common")
+    is_usual = common.rlike(r'[{,]"mid":') & ~common.rlike(r'":[n{\[]')
+    return if_object(common).isNotNull() & (is_usual | scalar(common, "mid").isNotNull())
+
+
+@cache
+def _redone() -> Column:
+    """What must be parsed again, for few lines: a corrected ``common``, and the ``rest`` of an error."""
+    turned_off = rebuilt(object_from(members_of(F.col("line.common")), F.lit(f'"is_new":"{RETURNING}"')))
+    rest = F.when(if_object(F.col("line.err")).isNotNull(), rebuilt(marked(F.col("payload")), without=FLAT_PARTS))
+    return F.struct(F.when(F.col("is_refused"), turned_off).alias("common"), rest.alias("rest"))
+
+
+@cache
+def _pieces() -> Column:
+    """The members of ``common`` and the parts of a parsed line, as one struct. A launch has no other parts."""
+    line, corrected, rest = F.col("line"), F.col("redone.common"), F.col("redone.rest")
+    parts = {part: line[part] if part in ARRAY_PARTS else if_object(line[part]) for part in FLAT_PARTS}
+    parts["err"] = F.when(rest.isNotNull(), object_from(members_of(rest), member("common", corrected)))
+    launch = if_object(line.start)
+    others = (F.when(launch.isNull(), value).alias(part) for part, value in parts.items())
+    return F.struct(members_of(F.coalesce(corrected, line.common)).alias("common"), launch.alias("start"), *others)
+
+
+@cache
+def _record() -> Column:
+    part, common, is_error = F.col("part"), F.col("common"), F.col("topic") == "err"
+    # These two rarely apply: they hide a common field named like the subject, and a part's own device or flag.
+    subject = F.concat(F.lit('"'), "subject", F.lit('":'))
+    no_subject = F.when(common.contains(subject), F.concat(subject, F.lit("null")))
+    needs_identity = is_error | part.contains('"mid":') | part.contains('"is_new":')
+    identity = F.when(needs_identity, members_of(only(object_from(common), "mid", "is_new")))
+    has_own_ts = F.col("is_element") & integer(scalar(part, "ts")).isNotNull()
+    stamps = {"ts": F.when(~has_own_ts, F.col("ts")), "line_seq": F.col("seq"), "element_no": F.col("element_no")}
+    stamped = (member(name, value) for name, value in stamps.items())
+    return object_from(F.when(~is_error, common), no_subject, members_of(part), identity, *stamped)
+
+
+@cache
 def _objects(name: str) -> Column:
-    """A topic's ``objects`` in a line, with null for anything else that stands in their place."""
+    """The texts that stand where a line may have a topic's ``objects``."""
     part, subject = TOPICS[name]
     objects = F.col(part) if part in ARRAY_PARTS else F.when(F.isnotnull(part), F.array(part))
     labels = {"topic": name, "subject": subject, "is_element": part in ARRAY_PARTS}

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lyceum.functions.json import evaluated_once, mark_numbers, may_hold_string, restore_numbers, with_object
+from lyceum.functions.json import evaluated_once, marked, may_hold_string, restored, with_object
 from lyceum.functions.numbers import integer
 from lyceum.operators.rows import spread
 
@@ -64,9 +64,9 @@ def _mend_nested(values: Column, image: str) -> Column:
     def is_nested(value: Column) -> Column:
         return value.startswith("{") | value.startswith("[")
 
-    def mend(_: Column, quoted: Column, marked: Column) -> Column:
-        return F.when(is_nested(quoted), restore_numbers(marked)).otherwise(quoted)
+    def mend(_: Column, quoted: Column, exact: Column) -> Column:
+        return F.when(is_nested(quoted), restored(exact)).otherwise(quoted)
 
-    again = F.map_concat(F.from_json(mark_numbers(F.col("payload")), f"{image} {_ALL_FIELDS}")[image])
+    again = F.map_concat(F.from_json(marked(F.col("payload")), f"{image} {_ALL_FIELDS}")[image])
     has_nested = F.exists(F.map_values(F.col("line")[image]), is_nested)
     return F.when(has_nested, F.map_zip_with(values, again, mend)).otherwise(values)

@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from functools import cache, cached_property
 
 from pyspark.sql import SparkSession
 
@@ -17,9 +17,10 @@ class Folder:
 
     spark: SparkSession
     path: str
+    _above: Folder | None = field(default=None, compare=False, repr=False)
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}", self)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
@@ -84,17 +85,21 @@ class Folder:
         """Fetch a whole listing from the JVM in one call, since it may have thousands of entries."""
         if statuses is None:
             return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\n")
-        return [Folder(self.spark, path) for path in listing.split("\n") if path]
-
-    def _java(self, class_name: str):
-        return getattr(self.spark._jvm, class_name)
+        paths = _java_class(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        sequence = _java_class(self.spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return [Folder(self.spark, path) for path in sequence.mkString("\n").split("\n") if path]
 
     @cached_property
     def _location(self):
-        return self._java("org.apache.hadoop.fs.Path")(self.path)
+        return _java_class(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
+        if self._above:
+            return self._above._file_system
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)

@@ -63,10 +63,10 @@ def test_the_log_is_parsed_once_and_inside_the_jvm(spark, sample_dir, plan_of, n
     assert "Python" not in plan
 
 
-def test_traffic_records_come_from_one_parse_of_a_line_and_one_more_if_it_has_an_error(spark, sample_dir, plan_of):
+def test_traffic_records_come_from_one_parse_of_a_line(spark, sample_dir, plan_of):
     refused = spark.range(1).toDF("seq")
     plan = plan_of(traffic_records(whole_events(read_table(spark, sample_dir, "ods_log"), refused)))
-    assert plan.count("from_json(") == 2 and "json_object_keys" not in plan.lower()
+    assert plan.count("from_json(StructField(frame") == 1
 
 
 def test_the_traffic_split_caches_no_usable_payload(site, monkeypatch):

@@ -9,10 +9,10 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from lyceum.functions.json import malformed, may_hold_string, with_object
+from lyceum.functions.json import marked, may_hold_string, wanted_or_malformed, with_object
 from lyceum.functions.names import camel_case, original_name, snake_case, storage_name
 from lyceum.functions.numbers import floor_div, integer, plain_decimal, quantity
-from lyceum.functions.records import MEMBERS, members, merged, with_value, without_nulls
+from lyceum.functions.records import member, members_of, object_from, with_value
 from lyceum.functions.text import distinct_words, listed_names, tidy_answer
 from lyceum.functions.times import (
     CALENDAR_END,
@@ -45,8 +45,8 @@ def test_only_one_strict_object_is_accepted(spark, schema):
     cases = {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)}
     for decimals in ("rare", "common", "marked"):
         check(spark, F.isnotnull("line"), cases, prepare=partial(with_object, schema=schema, decimals=decimals))
-    check(spark, F.lit(False), dict.fromkeys(bad, False), prepare=malformed)
-    assert malformed(frame(spark, "payload string", zip(good))).count() == 0
+    keep_empty_objects = partial(wanted_or_malformed, wanted=F.col("payload") == "{}")
+    check(spark, F.lit(0), dict.fromkeys(["{}", *bad], 0), prepare=keep_empty_objects)
 
 
 @pytest.mark.parametrize("decimals", ["rare", "common"])
@@ -70,17 +70,16 @@ def test_a_member_of_the_wrong_type_spares_its_neighbours(spark):
 
 
 def test_merged_records_have_each_name_once_and_keep_types_and_spellings(spark):
-    rest = '"b":"30.0","d":{"e":[true,null,0.12345678901234567890123,1e2],"f":1.50},"g":"é\\n"'
-    record = merged(F.col("line"), F.lit(None).cast(MEMBERS), members(n=F.lit(7)))
+    rest = '"b":"30.0","d":{"e":[true,null,0.12345678901234567890123,1e2],"f":1.50},"g":"{é\\n"'
+    record = object_from(members_of(marked(F.col("payload"))), F.lit(None).cast("string"), member("n", F.lit(7)))
     cases = {
         "{}": '{"n":7}',
         f'{{"a":30.0,"c":null,{rest}}}': f'{{"a":30.0,"c":null,{rest},"n":7}}',
         f'{{"n":1,"a":30.0,"c":null,{rest}}}': f'{{"n":7,"a":30.0,"c":null,{rest}}}',
     }
-    parse = partial(with_object, schema=MEMBERS, decimals="marked")
-    check(spark, "value", cases, prepare=lambda rows: with_value(parse(rows), record))
-    filled = {given: value.replace('"c":null,', "") for given, value in cases.items()}
-    check(spark, "value", filled, prepare=lambda rows: with_value(parse(rows), without_nulls(record)))
+    check(spark, "value", cases, prepare=lambda rows: with_value(rows, record))
+    without_nulls = {given: value.replace('"c":null,', "") for given, value in cases.items()}
+    check(spark, "value", without_nulls, prepare=lambda rows: with_value(rows, record, keep_nulls=False))
 
 
 def test_row_images_hold_scalars_as_text_and_nested_values_as_json(spark):
