@@ -120,7 +120,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """Keep one row of each group of :func:`near_duplicate_groups`, with all its columns: one of the smallest id."""
     key = spare_name(documents, "_key")
     leaders = _group(documents, shingle_words, max_distance)[1].select(F.col("leader").alias(key)).distinct()
-    # The partial aggregate merges repeated rows before the shuffle, whose partitioning the join then reuses.
+    # Repeated rows share their key, so all of them would otherwise stay with the leader.
     distinct = documents.withColumn(key, document_key()).dropDuplicates([key])
     return distinct.join(leaders, key, "left_semi").drop(key)
 
