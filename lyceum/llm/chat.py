@@ -125,6 +125,7 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor | None = None, s
     conversation of any length is spread over tasks, and the texts of its segments in order are its whole text.
 
     * ``formatted`` is the text, and ``n_turns`` the turns in it.
+    * ``is_whole`` is true if all of the conversation lies in segment 0, so that it needs no putting together.
     * ``loss_spans`` (``start``, ``end``) cover the text parts of trained roles, in code points of ``formatted``.
     * ``attachments`` lists ``placeholder``, ``kind``, ``uri``, ``tokens`` and ``start``, numbered from 1 in order.
     * ``expanded_tokens`` adds up the tokens of all parts.
@@ -140,12 +141,10 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor | None = None, s
         F.coalesce("role", F.lit("")).alias("role"),
         F.transform(F.coalesce("parts", F.array()), lambda part: visitor.visit(part)).alias("pieces"),
     )
-    segment = F.call_function("div", turn, F.lit(segment_turns)).alias("segment")
-    segments = turns.groupBy("conv_id", segment).agg(F.sort_array(F.collect_list(flattened)).alias("turns"))
+    segments = _gather(turns, F.call_function("div", turn, F.lit(segment_turns)), flattened)
 
     pieces = F.flatten(F.transform("turns", lambda each: _framed(each, template)))
-    framed = segments.withColumns({"n_turns": F.size("turns").cast("long"), "pieces": pieces})
-    placed = framed.withColumn("layout", _layout(F.col("pieces"), template))
+    placed = segments.withColumn("pieces", pieces).withColumn("layout", _layout(F.col("pieces"), template))
     marked = placed.withColumn(
         "placeholders", F.map_from_arrays("layout.attachments.piece", "layout.attachments.placeholder")
     )
@@ -153,6 +152,7 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor | None = None, s
     return marked.select(
         "conv_id",
         "segment",
+        "is_whole",
         "n_turns",
         F.array_join(texts, "").alias("formatted"),
         "layout.loss_spans",
@@ -161,6 +161,19 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor | None = None, s
     )
 
 
+def _gather(turns: DataFrame, segment: Column, flattened: Column) -> DataFrame:
+    """The sorted ``turns`` of each segment. Those outside segment 0 send it an empty row, which is only counted."""
+    placed = turns.select("conv_id", segment.alias("segment"), flattened.alias("flattened"))
+    is_first = F.col("segment").eqNullSafe(0)
+    elsewhere = placed.where(~is_first).select("conv_id", F.lit(0).alias("segment"))
+    grouped = placed.unionByName(elsewhere, allowMissingColumns=True).groupBy("conv_id", "segment")
+    return grouped.agg(
+        F.sort_array(F.collect_list("flattened")).alias("turns"),
+        F.count("flattened").alias("n_turns"),
+        F.every(is_first & F.isnotnull("flattened")).alias("is_whole"),
+    ).where(F.col("n_turns") > 0)
+
+
 def _framed(turn: Column, template: ChatTemplate) -> Column:
     """The pieces of a turn between its markers, each with whether it is ``trained`` on."""
     header = F.concat(F.lit(template.turn_start), template.escape(turn["role"]), F.lit(template.role_end))

@@ -25,8 +25,8 @@ def audit_conversations(segments: DataFrame, template: ChatTemplate | None = Non
     """Figures per ``conv_id`` that are parsed from the output of ``format_conversations``.
 
     ``turns_sha256`` digests role, newline, text, newline of every turn. ``loss_chars`` and ``loss_sha256`` are the
-    length and digest of the unescaped text under the loss spans. A digest has to see its text in order, so the segments
-    of a conversation stream through one task, which holds only one batch of them at a time.
+    length and digest of the unescaped text under the loss spans. Whole conversations are read where they are. A digest
+    has to see its text in order, so the segments of any other stream through one task, one batch of them at a time.
     """
     template = template or ChatTemplate()
     prepare(segments.sparkSession)
@@ -39,8 +39,9 @@ def audit_conversations(segments: DataFrame, template: ChatTemplate | None = Non
         while finished := list(islice(audits, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(finished, layout)
 
-    in_order = segments.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
-    return in_order.mapInArrow(audit, schema)
+    whole, divided = segments.where("is_whole"), segments.where(~F.col("is_whole"))
+    in_order = divided.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("segment"))
+    return whole.mapInArrow(audit, schema).unionByName(in_order.mapInArrow(audit, schema))
 
 
 def _read_back(segments: Iterable[dict], template: ChatTemplate) -> dict:

@@ -79,6 +79,19 @@ def test_any_texts_are_read_back_exactly_however_conversations_are_segmented(spa
     assert audit_conversations(format_conversations(turns.limit(0))).count() == 0
 
 
+def test_only_conversations_of_several_segments_are_shuffled_again(spark):
+    numbers = {1: [0, 3], 2: [0, 4], 3: [1, None], 4: [9], None: [2]}
+    turns = [(key, number, "user", [text("hi")]) for key in numbers for number in numbers[key]]
+    segments = format_conversations(frame(spark, TYPED_TURNS, turns), segment_turns=4)
+    divided = [(2, 0), (2, 1), (3, 0), (3, None), (4, 2)]
+    expected = [(1, 0, True, 2), (None, 0, True, 1), *((*place, False, 1) for place in divided)]
+    assert rows_of(segments.select("conv_id", "segment", "is_whole", "n_turns")) == in_order(expected)
+
+    audits = audit_conversations(segments)
+    assert {row.conv_id: row.n_turns for row in audits.collect()} == {key: len(numbers[key]) for key in numbers}
+    assert "ReusedExchange" in audits._jdf.queryExecution().executedPlan().toString()
+
+
 def test_turns_that_tie_are_ordered_by_role_and_content(spark):
     turns = [(1, 0, role, [text(said)]) for role, said in [("user", "b"), ("user", "a"), ("assistant", "c")]]
     formatted = format_conversations(frame(spark, TYPED_TURNS, turns)).first().formatted
