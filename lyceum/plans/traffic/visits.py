@@ -75,11 +75,11 @@ def _revise_visits(job: Job) -> KeyedTable:
 
     def revise(batch: Batch) -> None:
         pieces = _pieces_of(batch)
-        stored = table.recall(pieces.select("mid"), batch.number)
-        if stored is None:
+        if not table.exists(batch.number):
             batch.write(table.upsert, merge_pieces(pieces))
             return
-        stored = batch.keep(within_reach(stored, batch.keep(pieces)))
+        period = _period_around(batch.keep(pieces))
+        stored = batch.keep(within_reach(table.recall(pieces.select("mid"), batch.number, period), pieces))
         merged = batch.keep(merge_pieces(union_all(pieces, stored)))
         absorbed = stored.select(*table.keys).join(merged, table.keys, "left_anti")
         changed = merged.join(stored, merged.columns, "left_anti")
@@ -89,6 +89,13 @@ def _revise_visits(job: Job) -> KeyedTable:
     return table
 
 
+def _period_around(pieces: DataFrame) -> Column:
+    """Whether a visit comes near the time that the pieces span, so that a scan can skip the files of other times."""
+    first, last = pieces.agg(F.min("start_ts") - IDLE_MS, F.max("end_ts") + IDLE_MS).first()
+    # A visit's end only ever moves on, and the row that deletes a visit has none.
+    return (F.col("start_ts") < F.lit(last)) & ((F.col("end_ts") > F.lit(first)) | F.isnull("end_ts"))
+
+
 def _append_ended_visits(job: Job) -> PlainTable:
     table, pieces = PlainTable(job.warehouse.dws / "visits"), PlainTable(job.state / "pieces")
     job.each_batch(job.source.stream("ods_log"), lambda batch: batch.write(pieces.append, _pieces_of(batch)))

@@ -12,6 +12,7 @@ import json
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -245,8 +246,8 @@ class KeyedTable(Table):
     """One row per key: the one with the highest ``order``, and among equals the one written last.
 
     An upsert writes only its own rows. After ``COMPACT_AFTER`` of them the next one writes the whole table, so
-    a reader never merges more than that many batches. That copy is laid out by a hash bucket of the first key column,
-    and :meth:`recall` opens only the buckets that it needs.
+    a reader never merges more than that many batches. That copy is laid out by a hash bucket of the first key column
+    and sorted by the others, so :meth:`recall` reads only the buckets and ranges that it needs.
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str], order: Sequence[str] = ()):
@@ -260,10 +261,13 @@ class KeyedTable(Table):
     def read(self, before: int | None = None) -> DataFrame:
         return self._merge(self._current(before))
 
-    def recall(self, wanted: DataFrame, before: int) -> DataFrame | None:
-        """The rows that matched ``wanted``, which has key columns only, before a batch; None if there was no table."""
+    def recall(self, wanted: DataFrame, before: int, within: Column | None = None) -> DataFrame | None:
+        """The rows that matched ``wanted``, which has key columns only, before a batch; None if there was no table.
+
+        The condition ``within`` goes to the scan. If a row meets it, so must its later versions and its deletion.
+        """
         current = self._current(before)
-        return self._merge(current, wanted.distinct()) if current else None
+        return self._merge(current, wanted.distinct(), within) if current else None
 
     def upsert(self, rows: DataFrame, batch: int | None = None, deleted: Column | None = None) -> None:
         """Write at most one row per key; rows for which ``deleted`` holds remove their key instead."""
@@ -272,7 +276,8 @@ class KeyedTable(Table):
         if len(current) > COMPACT_AFTER:
             merged = self._latest(union_all(self._stack(current), rows))
             bucketed = merged.where(~F.col("_deleted")).withColumn("_bucket", self._bucket())
-            self._commit(bucketed.hint("rebalance", "_bucket"), batch, ["_bucket"], whole=True)
+            laid_out = bucketed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self.keys[1:])
+            self._commit(laid_out, batch, ["_bucket"], whole=True)
             self.archive_before(current[0])
         else:
             self._commit(rows, batch, whole=not current)
@@ -303,14 +308,19 @@ class KeyedTable(Table):
         return current
 
     def _stack(self, batches: Sequence[int]) -> DataFrame:
-        """Scan each batch in its own schema, because columns may have been added in between."""
-        return union_all(self._scan(batches[:1]), *(self._scan([batch]) for batch in batches[1:]))
+        """One scan for the whole copy, and one per run of upserts between which no column was added."""
+        runs = groupby(batches[1:], lambda batch: [(field.name, field.dataType) for field in self._schema([batch])])
+        return union_all(self._scan(batches[:1]), *(self._scan(list(run)) for _, run in runs))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_by_key(rows, self.keys, [*self.order, "_batch"])
 
-    def _merge(self, batches: Sequence[int], wanted: DataFrame | None = None) -> DataFrame:
+    def _merge(
+        self, batches: Sequence[int], wanted: DataFrame | None = None, within: Column | None = None
+    ) -> DataFrame:
         rows = self._stack(batches)
+        if within is not None:
+            rows = rows.where(within)
         if wanted is not None:
             if "_bucket" in rows.columns and self.keys[0] in wanted.columns:
                 needed = [row[0] for row in wanted.select(self._bucket()).distinct().collect()]

@@ -126,6 +126,13 @@ def test_only_visits_within_thirty_minutes_of_a_new_line_are_merged_again(site,
     assert [count for _, count in rows_of(table.read(), "start_ts", "line_count")] == [1, 2, 1, 1]
 
 
+def test_a_visit_that_was_absorbed_stays_gone_and_a_batch_without_events_changes_nothing(site):
+    for minutes in ([0, 50], [25], [], [60, 90]):
+        lines = [event("m", minute * MINUTE) for minute in minutes] or [None]
+        table = visits.publish_visits(site.deliver(ods_log=lines).job())
+    assert [count for _, count in rows_of(table.read(), "start_ts", "line_count")] == [4, 1]
+
+
 def test_a_job_and_a_relay_that_keep_running_pass_every_change_on(spark, site):
     def wait_for(expected: list[tuple]) -> None:
         deadline = time.monotonic() + 120

@@ -112,6 +112,17 @@ def test_a_recall_opens_only_the_buckets_of_its_keys(spark, folder, monkeypatch,
     assert rows_of(recalled) == [(7,)] and table.read().count() == 501
 
 
+def test_a_recall_reads_all_upserts_in_one_scan_and_hands_it_the_range(spark, folder, capsys):
+    table = KeyedTable(folder, ["key", "start"])
+    for start in range(5):
+        table.upsert(frame(spark, "key string, start int", [("a", start), ("b", start)]))
+    recalled = table.recall(frame(spark, "key string", [("a",)]), before=5, within=F.col("start") > 2)
+    recalled.explain("formatted")
+    scans = re.findall(r"PushedFilters: .*", capsys.readouterr().out)
+    assert len(scans) == 2 and all("GreaterThan(start,2)" in scan for scan in scans)
+    assert rows_of(recalled) == [("a", 3), ("a", 4)]
+
+
 def test_the_order_column_outranks_the_time_of_writing(spark, folder):
     table = KeyedTable(folder, ["key"], order=["seq"])
     table.upsert(frame(spark, "key string, seq int", [("a", 5), ("b", 1)]))
