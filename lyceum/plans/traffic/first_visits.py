@@ -33,11 +33,15 @@ def flagged_events(lines: DataFrame, *wanted: str) -> DataFrame:
     return log_events(lines, "common.is_new", *wanted).withColumn("is_new", F.col("common.is_new"))
 
 
-def accept_flags(batch: Batch, dated: bool = True) -> DataFrame:
-    """Quarantine a batch's unusable lines. Of the others, only ``seq``, device, day and flag as sent are kept."""
-    screened = screen_log(batch.rows, "common.is_new", dated=dated)
-    flags = screened.select(*batch.rows.columns, "reason", "mid", "event_date", "common.is_new")
-    return batch.accept(flags, raw_lines=True).select("seq", "mid", "event_date", "is_new")
+def accept_flags(batch: Batch, dated: bool = True, **texts: Column) -> DataFrame:
+    """Quarantine a batch's unusable lines. Of the others, ``seq``, device, day and flag as sent are kept.
+
+    So are any ``texts`` taken from the line. These may be bulky, so with them the rows are kept on disk.
+    """
+    screened = screen_log(batch.rows, "common.is_new", dated=dated).withColumns(texts)
+    flags = screened.select(*batch.rows.columns, "reason", "mid", "event_date", "common.is_new", *texts)
+    kept = batch.keep_parsed(flags, on_disk=bool(texts))
+    return batch.accept(kept).select("seq", "mid", "event_date", "is_new", *texts)
 
 
 def device_days(events: DataFrame, *keys: str, **figures: Column) -> DataFrame:
@@ -88,6 +92,7 @@ def false_claims(events: DataFrame, batch: Batch) -> DataFrame:
     elif device_table(batch.job).exists():
         rebuilt = device_table(batch.job).read().select("mid", "first_day").transform(complete)
         fresh = union_all(rebuilt, fresh.join(rebuilt, "mid", "left_anti"))
+    fresh = batch.keep(fresh)
     batch.write(remembered.upsert, fresh)
     claims = lookup(events.where(F.col("is_new") == NEW), union_all(fresh, known), "mid", missing="drop")
     return claims.where(F.col("event_date") != F.col("first_day")).select("seq")

@@ -1,7 +1,8 @@
 """Splitting the behaviour log into six JSON feeds: start, page, display, action, video and err.
 
 Records keep every field that the client sent, known or not, with its JSON type. A batch is read twice instead of being
-cached: first only for devices and flags, and then whole, straight from the source into the feeds.
+cached: first only for devices and flags, and then whole, straight from the source into the feeds. Only the lines that
+may claim to be new must wait for their device's first day; the first reading puts these aside on disk.
 """
 
 from __future__ import annotations
@@ -48,21 +49,26 @@ TOPICS = {
 }
 
 
-def with_refusals(lines: DataFrame, refused: DataFrame) -> DataFrame:
-    """Add ``is_refused``, true for lines whose ``seq`` is listed. Only those that may claim to be new are joined."""
-    # Any other spelling of the claim needs an escape for an ASCII character.
-    may_claim = F.col("payload").rlike(rf'"is_new"\s*:\s*"?{NEW}') | F.col("payload").contains("\\u00")
-    claims = lines.where(may_claim).join(refused.select("seq", F.lit(True).alias("is_refused")), "seq", "left")
-    return union_all(lines.where(~may_claim), claims)
+def with_refusals(lines: DataFrame, refused: DataFrame, claims: DataFrame | None = None) -> DataFrame:
+    """Add ``is_refused``, true for lines whose ``seq`` is listed. Only those that may claim to be new are joined.
+
+    A caller that already holds these passes them as ``claims``, which saves one reading of all lines.
+    """
+    claims = lines.where(_may_claim()) if claims is None else claims
+    judged = claims.join(refused.select("seq", F.lit(True).alias("is_refused")), "seq", "left")
+    return union_all(lines.where(~_may_claim()), judged)
 
 
-def whole_events(lines: DataFrame, refused: DataFrame | None = None, dated: bool = True) -> DataFrame:
+def whole_events(
+    lines: DataFrame, refused: DataFrame | None = None, dated: bool = True, claims: DataFrame | None = None
+) -> DataFrame:
     """Usable lines with ``seq``, ``ts``, the members of ``common`` and the parts as JSON; ``refused`` flags are off.
 
     ``err`` is the whole line, still nested, without the parts that have feeds of their own.
+    For ``claims``, see :func:`with_refusals`.
     """
     lines = spread(lines.select("seq", "payload"))
-    lines = lines.withColumn("is_refused", F.lit(False)) if refused is None else with_refusals(lines, refused)
+    lines = lines.withColumn("is_refused", F.lit(False)) if refused is None else with_refusals(lines, refused, claims)
     timed = evaluated_once(with_object(lines, PART_TEXTS, "marked"), "ts", integer(unmarked(F.col("line.ts"))))
     usable = timed.where(F.isnotnull(on_calendar("ts", MILLIS) if dated else "ts") & _has_device())
     return evaluated_once(usable, "redone", _redone()).select("seq", "ts", F.inline(F.array(_pieces())))
@@ -85,8 +91,10 @@ def split_traffic(job: Job) -> JsonFeeds:
     feeds = JsonFeeds(job.warehouse.dwd / FEEDS)
 
     def split(batch: Batch) -> None:
-        refused = batch.keep(false_claims(accept_flags(batch), batch))
-        batch.write(feeds.append, traffic_records(whole_events(batch.rows, refused)))
+        flags = accept_flags(batch, claim_line=F.when(_may_claim(), F.col("payload")))
+        refused = batch.keep(false_claims(flags, batch))
+        claims = flags.select("seq", F.col("claim_line").alias("payload")).where(F.isnotnull("payload"))
+        batch.write(feeds.append, traffic_records(whole_events(batch.rows, refused, claims=claims)))
 
     job.each_batch(job.source.stream("ods_log"), split)
     return feeds
@@ -107,6 +115,11 @@ def traffic_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_index(split_traffic(Job.one_off(spark, "traffic_split", data_dir)))
 
 
+def _may_claim() -> Column:
+    """Whether an unparsed line may claim to be new. Any other spelling needs an escape for an ASCII character."""
+    return F.col("payload").rlike(rf'"is_new"\s*:\s*"?{NEW}') | F.col("payload").contains("\\u00")
+
+
 def _has_device() -> Column:
     """Whether ``common`` has a ``mid``. In the usual flat object without nulls, its name tells without parsing."""
     common = F.col("line.common")

@@ -8,7 +8,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -171,7 +171,7 @@ class Batch:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute and cache rows that several outputs share. A lost executor's part is recomputed."""
-        self._kept.append(rows.persist())
+        self._kept.append(rows if rows.is_cached else rows.persist())
         rows.count()
         return rows
 
@@ -179,9 +179,13 @@ class Batch:
         """Start a table's write ``method`` for this batch in the background; the batch ends only after it has."""
         self._start(lambda: method(rows, self.number, **options))
 
-    def keep_parsed(self, screened: DataFrame) -> DataFrame:
-        """:meth:`keep` for screened raw lines, so that they are parsed once; only the faulty keep their payload."""
-        return self.keep(screened.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload"))))
+    def keep_parsed(self, screened: DataFrame, on_disk: bool = False) -> DataFrame:
+        """:meth:`keep` for screened raw lines, so that they are parsed once; only the faulty keep their payload.
+
+        Rows kept ``on_disk`` lie beside the executors' shuffle files and take no memory from their tasks.
+        """
+        parsed = screened.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+        return self.keep(parsed.persist(StorageLevel.DISK_ONLY) if on_disk else parsed)
 
     def accept(self, screened: DataFrame, raw_lines: bool = False) -> DataFrame:
         """Quarantine the faulty rows of a screened frame, as they arrived, and return the others."""
