change_log_landing: stop counting rows that nobody asked for

Symptom: Every batch counted its cache only to fill it, and read its quarantine back for a log line even when that line was switched off.
Evidence: On 576,335 lines these two counts were 4 of 9 stages and 2 of 3 exchanges; the change log itself was already read and parsed once.
Fix: Batches of all streaming jobs fill their caches without a shuffle, and count quarantined rows only when INFO logging is on.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1014 -> 927 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 5.24 GB, longest task 50 -> 44 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 3845 -> 3409 s, shuffle 2.70 -> 2.70 GB, spill 0.82 -> 0.88 GB, read 37.45 -> 23.09 GB, longest task 110 -> 93 s, peak JVM execution memory of a task 470 -> 503 MB; with hot keys, at 1 GB of input CPU 867 -> 874 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 7.63 -> 5.24 GB, longest task 41 -> 43 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -172,7 +172,8 @@ class Batch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute and cache rows that several outputs share. A lost executor's part is recomputed."""
         self._kept.append(rows if rows.is_cached else rows.persist())
-        rows.count()
+        # This fills the cache with all columns, and unlike a count needs no shuffle to do so.
+        rows.select().write.format("noop").mode("append").save()
         return rows
 
     def write(self, method: Callable[..., object], rows: DataFrame, **options) -> None:
@@ -197,7 +198,7 @@ class Batch:
     def _quarantine(self, rows: DataFrame) -> None:
         table = self.job.quarantine
         table.append(rows, self.number)
-        if count := table.read_batch(self.number).count():
+        if log.isEnabledFor(logging.INFO) and (count := table.read_batch(self.number).count()):
             log.info("%s, batch %d: %d rows set aside in %s", self.job.name, self.number, count, table.folder.path)
 
     def _start(self, action: Callable[[], object]) -> None:
