@@ -79,7 +79,8 @@ class Rulebook:
         self._batch = batch
         self._memory = KeyedTable(batch.job.state / "rules", ["seq"])
         self._known = self._memory.read(batch.number) if self._memory.exists(batch.number) else None
-        self._arrived = rule_events(batch.rows.where("is_config"))
+        # Picking the config lines out of a batch reads all of its changes too, so it is done once.
+        self._arrived = batch.keep(rule_events(batch.rows.where("is_config")))
 
     def latest(self, sink_type: str | None = None) -> Routing:
         """Each source table's current rule, for any kind of sink or for one. Only a rule's last line is remembered."""

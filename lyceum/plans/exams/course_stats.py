@@ -64,7 +64,8 @@ def course_figures(last_exams: DataFrame, courses: DataFrame) -> DataFrame:
 def legacy_amounts(exams: DataFrame, batch: Batch | None = None) -> DataFrame:
     """What each accepted exam adds to its day's totals under the legacy rules."""
     exams = exams.select("course_id", "user_id", "seq", "event_time", "exam.score", "exam.duration")
-    linked = with_history(exams, ["course_id", "user_id"], batch, duration_before=Previous(F.col("duration")))
+    duration_before = Previous(F.col("duration"))
+    linked = with_history(exams, ["course_id", "user_id"], batch, kept=True, duration_before=duration_before)
     return linked.withColumns(
         {
             "number_exam": one_if(F.isnull("duration_before")),
@@ -130,4 +131,5 @@ def course_exam_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _accept_exams(batch: Batch) -> DataFrame:
-    return accept_timed(batch, screen_exams(batch.rows, batch.job.dimension("dim_test_paper", "course_id")))
+    screened = screen_exams(batch.rows, batch.job.dimension("dim_test_paper", "course_id"))
+    return accept_timed(batch, screened, needed=["seq", "course_id", "user_id", "exam"])

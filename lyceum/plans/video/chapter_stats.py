@@ -22,6 +22,9 @@ from lyceum.streaming.windows import Windows, accept_timed, publish_windows, pub
 
 TABLE = "dws_video_display_window"
 
+# What the summary needs of a report besides its time.
+REPORT_COLUMNS = ("seq", "mid", "video_id", "chapter_id", "seconds")
+
 # Totals are kept per device, which makes viewers a plain count and spreads a popular chapter over all tasks.
 DAILY_VIEWING = Windows(
     "chapter_id string, mid string, play bigint, seconds bigint", measures={"play": F.sum, "seconds": F.sum}
@@ -45,8 +48,8 @@ def screen_reports(reports: DataFrame, videos: DataFrame) -> DataFrame:
 
 
 def marked_reports(reports: DataFrame, batch: Batch | None = None) -> DataFrame:
-    """Accepted reports, cut down to what the summary needs, with their play marks."""
-    return mark_plays(reports.select("seq", "mid", "video_id", "chapter_id", "seconds", "event_time"), batch)
+    """Accepted reports, cut down to what the summary needs, with their play marks. A ``batch`` has kept them."""
+    return mark_plays(reports.select(*REPORT_COLUMNS, "event_time"), batch, kept=True)
 
 
 def chapter_figures(viewing: DataFrame, chapters: DataFrame) -> DataFrame:
@@ -136,4 +139,4 @@ def chapter_video_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _accept_reports(batch: Batch) -> DataFrame:
     screened = screen_reports(batch.rows, batch.job.dimension("dim_video_info", "chapter_id"))
-    return marked_reports(accept_timed(batch, screened), batch)
+    return marked_reports(accept_timed(batch, screened, needed=REPORT_COLUMNS), batch)

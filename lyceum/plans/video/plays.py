@@ -24,11 +24,14 @@ def played_seconds() -> Column:
     return quantity("play_sec", signed=True)
 
 
-def mark_plays(reports: DataFrame, batch: Batch | None = None) -> DataFrame:
-    """Add ``play``, 1 or 0, to reports with ``seq``, ``mid``, ``video_id`` and a number of ``seconds``."""
+def mark_plays(reports: DataFrame, batch: Batch | None = None, kept: bool = False) -> DataFrame:
+    """Add ``play``, 1 or 0, to reports with ``seq``, ``mid``, ``video_id`` and a number of ``seconds``.
+
+    Reports that the ``batch`` has already ``kept`` are not cached again.
+    """
     is_long = F.col("seconds") > PLAY_THRESHOLD_SEC
     report = F.struct("video_id", is_long.alias("is_long"))
-    seen = with_history(reports, ["mid"], batch, before=Previous(report), has_played=Highest(is_long))
+    seen = with_history(reports, ["mid"], batch, kept, before=Previous(report), has_played=Highest(is_long))
     is_browsing = F.col("has_played") & ~F.col("before.is_long") & (F.col("before.video_id") != F.col("video_id"))
     return seen.withColumn("play", one_if(is_long | is_browsing)).drop("before", "has_played")
 

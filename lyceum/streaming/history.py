@@ -14,17 +14,19 @@ from lyceum.sources.tables import KeyedTable
 from lyceum.streaming.job import Batch
 
 
-def with_history(rows: DataFrame, keys: Sequence[str], batch: Batch | None, **measures: Measure) -> DataFrame:
+def with_history(
+    rows: DataFrame, keys: Sequence[str], batch: Batch | None, kept: bool = False, **measures: Measure
+) -> DataFrame:
     """:func:`~lyceum.operators.ordered.look_back` in order of arrival; given a ``batch``, earlier batches count too.
 
     The past is kept as one summary row per key in a table beside the job's progress record, and enters the batch as
     that key's first row. Spark's keyed state would hand all rows of a hot key to a single task; this does not.
-    A job has one such history.
+    A job has one such history. The rows are cached for the batch, unless it has already ``kept`` them.
     """
     if batch is None:
         return look_back(rows, keys, ["seq"], **measures)
     summaries = KeyedTable(batch.job.state / "history", keys)
-    rows = with_values(batch.keep(rows), measures)
+    rows = with_values(rows if kept else batch.keep(rows), measures)
     if (past := summaries.recall(rows.select(*keys), batch.number)) is not None:
         rows = union_all(rows, batch.keep(past))
     batch.write(summaries.upsert, summarize(rows, keys, ["seq"], measures).dropna("all", subset=list(measures)))

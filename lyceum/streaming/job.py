@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
@@ -188,6 +188,12 @@ class Batch:
         parsed = screened.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
         return self.keep(parsed.persist(StorageLevel.DISK_ONLY) if on_disk else parsed)
 
+    def keep_needed(self, screened: DataFrame, needed: Sequence[str]) -> DataFrame:
+        """:meth:`keep`, on disk, the ``needed`` columns of screened rows; only the faulty also stay as they arrived."""
+        rest = F.struct(*(name for name in self.rows.columns if name not in needed))
+        narrow = screened.select(*needed, "reason", F.when(F.isnotnull("reason"), rest).alias("_rest"))
+        return self.keep(narrow.persist(StorageLevel.DISK_ONLY)).select(*needed, "reason", "_rest.*")
+
     def accept(self, screened: DataFrame, raw_lines: bool = False) -> DataFrame:
         """Quarantine the faulty rows of a screened frame, as they arrived, and return the others."""
         if raw_lines:

@@ -11,7 +11,7 @@ state. From there the two kinds of run differ:
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from math import gcd
 
@@ -88,11 +88,17 @@ def with_date(figures: DataFrame) -> DataFrame:
     return figures.select(day_of("window.start").alias("event_date"), "*").drop("window")
 
 
-def accept_timed(batch: Batch, screened: DataFrame, raw_lines: bool = False) -> DataFrame:
-    """:meth:`Batch.accept` for rows with an ``event_time``, which must be within the job's ``max_ahead``, if any."""
+def accept_timed(batch: Batch, screened: DataFrame, raw_lines: bool = False, needed: Sequence[str] = ()) -> DataFrame:
+    """:meth:`Batch.accept` for rows with an ``event_time``, which must be within the job's ``max_ahead``, if any.
+
+    Given the other columns that are ``needed`` afterwards, these are kept and the batch is screened only once.
+    That pays where screening involves a lookup; a plain scan is no dearer to repeat than to keep.
+    """
     if batch.job.max_ahead is not None:
         ahead = F.unix_seconds("event_time") > int(time.time()) + batch.job.max_ahead
         screened = screened.withColumn("reason", F.coalesce("reason", F.when(ahead, "future_ts")))
+    if needed:
+        screened = batch.keep_needed(screened, ["event_time", *needed])
     return batch.accept(screened, raw_lines)
 
 

@@ -6,9 +6,15 @@ import pytest
 from pyspark.sql.streaming import StreamingQuery
 
 from lyceum.functions.times import DAY
+from lyceum.plans.dimensions.sync import dimension_cells, sync_dimensions
+from lyceum.plans.exams.course_stats import publish_course_exams
 from lyceum.plans.traffic.split import split_traffic, traffic_index
+from lyceum.plans.video.chapter_stats import publish_chapter_viewing
 from lyceum.streaming.job import Batch
-from tests.support import event, rows_of
+from tests.support import T0, change, event, rows_of, rule
+
+EXAM = {"seq": 1, "exam_id": "e", "user_id": "u", "paper_id": "p", "score": "80", "duration_sec": "60", "ts": T0}
+REPORT = {"seq": 1, "mid": "m", "channel": "web", "video_id": "v", "play_sec": "30", "ts": T0 * 1000}
 
 
 @pytest.fixture
@@ -53,3 +59,32 @@ def test_lines_that_claim_to_be_new_do_not_wait_in_memory(site, monkeypatch):
     monkeypatch.setattr(Batch, "keep", keep_and_look)
     split_traffic(site.deliver(ods_log=[event("m", day * DAY, "1", page={"page_id": "bulky"}) for day in (0, 1)]).job())
     assert in_memory and "bulky" not in str(in_memory)
+
+
+@pytest.mark.parametrize(
+    ("publish", "feed", "row", "key", "reason", "figure", "expected"),
+    [
+        (publish_course_exams, "exam_paper_feed", EXAM, "paper_id", "no_course", "number_exam", 1),
+        (publish_chapter_viewing, "video_feed", REPORT, "video_id", "no_chapter", "duration_playback", 60),
+    ],
+)
+def test_a_summary_with_a_lookup_reads_its_feed_once_and_quarantines_whole_rows(
+    site, rows_read, publish, feed, row, key, reason, figure, expected
+):
+    keyless = {name: value for name, value in row.items() if name != key}
+    site.deliver(dim_test_paper=[{"id": "p", "course_id": "c"}], dim_video_info=[{"id": "v", "chapter_id": "c"}])
+    site.deliver(dim_course_info=[], dim_chapter_info=[])
+    for delivery in ([row, row, keyless], []):
+        job = site.deliver(**{feed: delivery}).job()
+        assert rows_of(publish(job).read(), figure) == [(expected,)]
+    (reject,) = job.quarantine.read().collect()
+    assert {name: value for name, value in reject.asDict().items() if value} == {**keyless, "reason": reason}
+    assert rows_read == [3, 0]
+
+
+def test_the_dimension_sync_reads_a_batch_once_for_rules_and_once_for_changes(site, rows_read):
+    for op, name in (("r", "first"), ("u", "second")):
+        changes = [change("a", id=name), change("a", id=name), change("a", id=None), None]
+        job = site.deliver(config_changes=[rule(op, "a", "id"), None], ods_db=changes).job()
+        assert rows_of(dimension_cells(sync_dimensions(job)), "row_key") == [(name,)]
+    assert rows_read == [2 * 6, 2 * 6]
